@@ -1,10 +1,9 @@
-"""Helpers for building small inputs and comparing results."""
+"""Helpers for finding the sample exports and comparing results."""
 
 import math
 import os
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -26,7 +25,6 @@ def ago(**span: float) -> datetime:
     return NOW - timedelta(**span)
 
 
-@cache
 def sql_result(folder: str, name: str) -> pa.Table:
     """What a job's SQL statement gives in DuckDB over the exports of a folder."""
     with duckdb.connect() as connection:
@@ -64,3 +62,9 @@ def differences(actual: pa.Table, expected: pa.Table) -> str:
         return f"{len(got)} rows instead of {len(wanted)}; extra {extra}; missing {missing}"
     unequal = [(row, other) for row, other in zip(got, wanted) if not all(map(_alike, row, other))]
     return f"{len(unequal)} rows differ, first {unequal[0][0]} instead of {unequal[0][1]}" if unequal else ""
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """Fail with the `differences`, if there are any."""
+    found = differences(actual, expected)
+    assert not found, found

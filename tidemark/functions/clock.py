@@ -28,6 +28,11 @@ def epoch_micros(instant: datetime) -> int:
     return micros(instant - _EPOCH)
 
 
+def from_epoch_micros(count: int) -> datetime:
+    """The inverse of `epoch_micros`."""
+    return _EPOCH + timedelta(microseconds=count)
+
+
 def day_of(instant: datetime) -> date:
     """The UTC day of an instant."""
     return instant.astimezone(timezone.utc).date()

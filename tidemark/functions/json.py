@@ -2,7 +2,7 @@
 
 `from_json` accepts single quotes, reads a number into a string field and ignores what follows the first value. Bodies
 written by vendors and language models have to be told apart more exactly than that. The accessors take the name of a
-variant column and a path below its root, such as 'status.indicator'; the empty path is the root.
+column made by `with_json` and a path below its root, such as 'status.indicator'; the empty path is the root.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 
 def with_json(rows: DataFrame, text: Column | str, name: str = "doc") -> DataFrame:
-    """Add a variant column that is null unless the text is exactly one complete JSON value."""
-    # Parsing the text as the first of two list items exposes anything that trails it. Unpacking the list with a
-    # generator keeps later filters from being pushed below it, where each of their terms would parse again.
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))).try_cast("array<variant>")
-    only_item = F.expr("explode_outer(IF(size(_items) = 2, slice(_items, 1, 1), NULL))")
-    return rows.withColumn("_items", items).withColumn(name, only_item).drop("_items")
+    """Add the parsed text as a column for the accessors below. It is null unless the text is exactly one JSON value."""
+    # Parsing the text as the first of two list items exposes anything that trails it. Passing it through a generator
+    # keeps later filters from being pushed below it, where each of their terms would parse again.
+    items = F.stack(F.lit(1), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
+    whole = F.expr(f"IF(try_variant_get({name}, '$[1]', 'string') = 'end', {name}, NULL)")
+    return rows.withColumn(name, items).withColumn(name, whole)
 
 
 def _get(doc: str, path: str, data_type: str = "variant") -> str:
-    return f"try_variant_get({doc}, '{'$.' + path if path else '$'}', '{data_type}')"
+    return f"try_variant_get({doc}, '$[0]{'.' + path if path else ''}', '{data_type}')"
 
 
 def _typed(doc: str, path: str, test: str, data_type: str) -> Column:
@@ -51,11 +51,6 @@ def boolean_at(doc: str, path: str) -> Column:
     return _typed(doc, path, "= 'BOOLEAN'", "boolean")
 
 
-def array_at(doc: str, path: str = "") -> Column:
-    """The items, as variants, if the value is a JSON array."""
-    return value_at(doc, path, "array<variant>")
-
-
-def keys_at(doc: str, path: str = "") -> Column:
-    """The keys, those with null values included, if the value is a JSON object."""
-    return F.map_keys(value_at(doc, path, "map<string, variant>"))
+def is_object(doc: str, path: str = "") -> Column:
+    """Whether the value is a JSON object."""
+    return F.expr(f"{_get(doc, path, 'struct<>')} IS NOT NULL")

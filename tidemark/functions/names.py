@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The columns that say which warehouse table a row is about, and which segment of it.
-TABLE = ("database_name", "table_name")
-SEGMENT = (*TABLE, "variable")
+TABLE = ["database_name", "table_name"]
+SEGMENT = [*TABLE, "variable"]
 
 # The columns that change capture adds to every mirrored row.
 VERSION_COLUMN = "_peerdb_version"

@@ -22,7 +22,7 @@ def non_empty(text: Column | str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """A key under which spellings that differ only in case or outer white space are equal, as 'ß' and 'SS' are."""
-    return F.upper(F.lower(strip(text)))
+    return F.upper(F.replace(F.lower(strip(text)), F.lit("ß"), F.lit("ss")))
 
 
 def any_of(words: Iterable[str]) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.clock import utc_midnight
 
-_DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 # The accepted spellings of a business date. Each needs its own guard, because a bare cast reads '202401' as a year
 # far in the future, which would look fresh for ever.
@@ -25,10 +25,10 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_number(text: Column) -> Column:
-    """Plain decimal text, with optional sign and exponent, as a double. 'NaN', 'inf' and '1,204.50' give null."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_DECIMAL_TEXT), trimmed.try_cast("double"))
+def parse_number(text: Column, unit: str = "") -> Column:
+    """Plain decimal text, with optional sign, exponent and `unit`, as a double. 'NaN' and '1,204.50' give null."""
+    digits = F.substring_index(text, unit, 1) if unit else text
+    return F.when(text.rlike(rf"^ *{_DECIMAL} *(?:{unit})?\z"), digits.try_cast("double"))
 
 
 def parse_event_time(text: Column) -> Column:

@@ -55,11 +55,12 @@ def _latest(health: DataFrame, platform: str) -> DataFrame:
 
 def _spiking(sums: DataFrame, rule: Departure) -> DataFrame:
     """Compare the two means through their decimal sums and counts, so that equality can never fire by rounding."""
-    baseline = sums.selectExpr("*", "all_sum - recent_sum AS base_sum", "all_count - recent_count AS base_count")
-    return baseline.where(
-        f"""base_count > 0 AND recent_sum > {rule.floor} * recent_count
-            AND recent_sum * base_count > {rule.factor} * base_sum * recent_count"""
-    ).selectExpr("*", "double(recent_sum) / recent_count AS recent_avg", "double(base_sum) / base_count AS baseline_avg")
+    return (
+        sums.selectExpr("*", "all_sum - recent_sum AS base_sum", "all_count - recent_count AS base_count")
+        .where(f"recent_sum > {rule.floor} * recent_count")
+        .where(f"base_count > 0 AND recent_sum * base_count > {rule.factor} * base_sum * recent_count")
+        .selectExpr("*", "double(recent_sum) / recent_count recent_avg", "double(base_sum) / base_count baseline_avg")
+    )
 
 
 def error_rate_spike(health: DataFrame, as_of: datetime, rule: Departure = ERROR_RATE_SPIKE) -> DataFrame:
@@ -72,14 +73,16 @@ def error_rate_spike(health: DataFrame, as_of: datetime, rule: Departure = ERROR
         F.expr("sum(error_rate_pct) AS all_sum"),
         F.expr("count(error_rate_pct) AS all_count"),
     )
-    message = "format_string('%s: %.1f%% of requests fail, against %.1f%% before', service_name, recent_avg, baseline_avg)"
+    message = """format_string('%s: %.1f%% of requests fail, against %.1f%% before',
+                               service_name, recent_avg, baseline_avg)"""
     return _finding(_spiking(sums, rule), "'error_rate_spike'", "'critical'", message, "recent_avg", "baseline_avg")
 
 
 def error_rate_spike_history(health: DataFrame, rule: Departure = ERROR_RATE_SPIKE) -> DataFrame:
     """Every snapshot at which `error_rate_spike` would have fired, knowing only the snapshots up to it."""
     spans = {"recent": rule.recent, "all": rule.baseline}
-    sums = trailing_sums(health.where("platform = 'service'"), ["service_name"], "collected_at", "error_rate_pct", spans)
+    services = health.where("platform = 'service'")
+    sums = trailing_sums(services, ["service_name"], "collected_at", "error_rate_pct", spans)
     return _spiking(sums, rule).select("service_name", "collected_at", "recent_avg", "baseline_avg")
 
 
@@ -158,13 +161,14 @@ def silent_failures(health: DataFrame) -> DataFrame:
 
 
 def endpoint_failures(health: DataFrame) -> DataFrame:
-    """The worst endpoint of each service's newest snapshot that has a failing one; `recovered` if later ones have none."""
+    """The worst endpoint in each service's newest snapshot with a failing one; `recovered` if a later one has none."""
     evidence = "struct(collected_at, get(bad_endpoints, 0) AS worst, size(bad_endpoints) - 1 AS others)"
     per_service = health.where("platform = 'service'").groupBy("service_name").agg(
         F.expr(f"max({evidence}) FILTER (WHERE {_HAS_BAD_ENDPOINT}) AS bad"), F.expr("max(collected_at) AS last_seen")
     )
-    message = """format_string('%s: %s failed %d of %d requests%s', service_name, bad.worst.path, bad.worst.errors,
-                               bad.worst.requests, IF(bad.others > 0, concat(', and ', bad.others, ' more fail'), ''))"""
+    message = """format_string('%s: %s failed %d of %d requests%s', service_name, bad.worst.path,
+                               bad.worst.errors, bad.worst.requests,
+                               IF(bad.others > 0, concat(', and ', bad.others, ' more fail'), ''))"""
     return _finding(
         per_service.where("bad IS NOT NULL"),
         "'endpoint_failure'",

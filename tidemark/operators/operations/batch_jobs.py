@@ -120,7 +120,8 @@ def next_firing(schedules: DataFrame, after: str, name: str) -> DataFrame:
         .withColumn("_at", midnight + F.expr("_hour * 3600 + _minute * 60 - _offset"))
     )
     fires = (F.col("_at") > F.unix_seconds(after)) & (offset_at(F.col("_at")) == F.col("_offset"))
-    return candidates.groupBy(*schedules.columns).agg(F.timestamp_seconds(F.min(F.when(fires, F.col("_at")))).alias(name))
+    earliest = F.timestamp_seconds(F.min(F.when(fires, F.col("_at"))))
+    return candidates.groupBy(*schedules.columns).agg(earliest.alias(name))
 
 
 def recent_executions(
@@ -132,7 +133,7 @@ def recent_executions(
         "job_name",
         "coalesce(start_time, create_time) AS started_at",
         "completion_time AS completed_at",
-        "CASE WHEN completion_time IS NULL THEN 'running' WHEN failed_count > 0 THEN 'failed' ELSE 'succeeded' END status",
+        "IF(completion_time IS NULL, 'running', IF(failed_count > 0, 'failed', 'succeeded')) AS status",
     )
     recent = runs.where(F.col("started_at") >= as_of - span).distinct()
     ranked = top_per_key(recent, ["job_name"], [F.desc("started_at"), F.desc("execution_name")], limit)

@@ -11,7 +11,9 @@ from tidemark.operators.relational.summary import side_by_side
 from tidemark.operators.relational.top import latest_per_key
 
 
-def service_rollup(health: DataFrame, active: DataFrame, as_of: datetime, span: timedelta = timedelta(hours=24)) -> DataFrame:
+def service_rollup(
+    health: DataFrame, active: DataFrame, as_of: datetime, span: timedelta = timedelta(hours=24)
+) -> DataFrame:
     """Each active service's latest gauges with its recent totals. The error rate is recomputed from those totals."""
     snapshots = health.where("platform = 'service'").withColumn("recent", F.col("collected_at") >= as_of - span)
     totals = snapshots.groupBy("service_name").agg(

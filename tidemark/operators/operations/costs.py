@@ -141,11 +141,14 @@ def _burn_severity(pct: str, warn: Column | float, critical: Column | float) ->
 def with_baseline(costs: DataFrame, floor_usd: float = 5, factor: float = 2) -> DataFrame:
     """Add each day's trailing mean and whether the day is a spike. Days without a row are not zeros."""
     before = Window.partitionBy(*RESOURCE).orderBy(F.unix_date("period_start")).rangeBetween(-BASELINE_DAYS, -1)
-    averaged = costs.withColumns({"avg_30d": F.avg("cost_usd").over(before), "baseline_days": F.count("*").over(before)})
-    return averaged.selectExpr("*", f"coalesce(cost_usd > {floor_usd} AND cost_usd > {factor} * avg_30d, false) is_spike")
+    baseline = {"avg_30d": F.avg("cost_usd").over(before), "baseline_days": F.count("*").over(before)}
+    is_spike = F.expr(f"coalesce(cost_usd > {floor_usd} AND cost_usd > {factor} * avg_30d, false)")
+    return costs.withColumns(baseline).withColumn("is_spike", is_spike)
 
 
-def judge_day(costs: DataFrame, budgets: DataFrame, day: date, warn_pct: float = 70, critical_pct: float = 90) -> DataFrame:
+def judge_day(
+    costs: DataFrame, budgets: DataFrame, day: date, warn_pct: float = 70, critical_pct: float = 90
+) -> DataFrame:
     """One day's cost rows with their spike verdict, and the share of the budget that the day's spend projects to."""
     rows = with_budgets(with_baseline(costs).where(F.col("period_start") == day), budgets)
     projected = rows.withColumn("budget_pct", _projected_pct("cost_usd"))
@@ -196,7 +199,8 @@ def _two_weeks(costs: DataFrame, keys: list[str], today: date) -> DataFrame:
 def cost_trend(costs: DataFrame, budgets: DataFrame, today: date, limit: int = 50) -> DataFrame:
     """This week's costliest resources beside last week's spend and their budget."""
     top = top_overall(_two_weeks(costs, RESOURCE, today), [F.desc("this_week_usd"), *RESOURCE], limit)
-    return with_budgets(top, budgets).select(*RESOURCE, "rank_no", "this_week_usd", "last_week_usd", "monthly_budget_usd")
+    budgeted = with_budgets(top, budgets)
+    return budgeted.select(*RESOURCE, "rank_no", "this_week_usd", "last_week_usd", "monthly_budget_usd")
 
 
 def weekly_digest(costs: DataFrame, budgets: DataFrame, today: date) -> DataFrame:
@@ -211,7 +215,9 @@ def weekly_digest(costs: DataFrame, budgets: DataFrame, today: date) -> DataFram
         "this_week_usd",
         "last_week_usd",
         "change_pct",
-        "CASE WHEN change_pct > 5 THEN 'up' WHEN change_pct >= -5 THEN 'stable' WHEN change_pct < -5 THEN 'down' END trend",
-        "CASE WHEN change_pct > 20 THEN 'red' WHEN change_pct > 5 THEN 'amber' WHEN change_pct <= 5 THEN 'green' END band",
+        """CASE WHEN change_pct > 5 THEN 'up' WHEN change_pct < -5 THEN 'down'
+                WHEN change_pct IS NOT NULL THEN 'stable' END AS trend""",
+        """CASE WHEN change_pct > 20 THEN 'red' WHEN change_pct > 5 THEN 'amber'
+                WHEN change_pct IS NOT NULL THEN 'green' END AS band""",
         "monthly_budget_usd",
     )

@@ -87,20 +87,20 @@ def background_errors(lines: DataFrame) -> DataFrame:
     return unexplained.select("log_id", "service_name", "ts", "message")
 
 
-def error_bursts(errors: DataFrame, gap: timedelta = BURST_GAP, examples: int = 5) -> DataFrame:
-    """Merge a service's error lines into bursts, so that a long traceback counts as one event.
-
-    `is_example` marks the first burst of each of the service's first few distinct texts.
-    """
+def burst_texts(errors: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
+    """Merge a service's error lines into numbered bursts, so that a long traceback counts as one event."""
     numbered = with_sessions(errors, ["service_name"], ["ts", "log_id"], "ts", gap, "burst_no")
-    bursts = materialize(
-        numbered.groupBy("service_name", "burst_no").agg(
-            F.expr("min(ts) AS started_at"),
-            F.expr("max(ts) AS ended_at"),
-            F.expr("count(*) AS line_count"),
-            F.expr(r"array_join(sort_array(collect_list(struct(ts, log_id, message))).message, '\n') AS burst_text"),
-        )
+    return numbered.groupBy("service_name", "burst_no").agg(
+        F.expr("min(ts) AS started_at"),
+        F.expr("max(ts) AS ended_at"),
+        F.expr("count(*) AS line_count"),
+        F.expr(r"array_join(sort_array(collect_list(struct(ts, log_id, message))).message, '\n') AS burst_text"),
     )
+
+
+def error_bursts(errors: DataFrame, gap: timedelta = BURST_GAP, examples: int = 5) -> DataFrame:
+    """`burst_texts`, with `is_example` on the first burst of each of a service's first few distinct texts."""
+    bursts = materialize(burst_texts(errors, gap))
     first_of_text = bursts.groupBy("service_name", "burst_text").agg(F.expr("min(burst_no) AS burst_no"))
     chosen = top_per_key(first_of_text.drop("burst_text"), ["service_name"], ["burst_no"], examples)
     return bursts.join(chosen, ["service_name", "burst_no"], "left").selectExpr(
@@ -164,24 +164,27 @@ def endpoint_breakdown(lines: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def failure_reasons(lines: DataFrame, registry: DataFrame, per_endpoint: int = 5) -> DataFrame:
-    """Each endpoint's newest server errors other than timeouts, with the reason found for each."""
+def failure_reasons(lines: DataFrame, registry: DataFrame, per_endpoint: int | None = 5) -> DataFrame:
+    """Each endpoint's newest server errors other than timeouts, or all of them, with the reason found for each."""
     failures = _requests(lines.where(IS_SERVER_ERROR), registry).where("NOT is_timeout").distinct()
-    newest = top_per_key(failures, ENDPOINT, _newest_first(), per_endpoint)
-    return _with_reasons(newest, lines).select("log_id", *ENDPOINT, "ts", "reason_source", "reason")
+    if per_endpoint is not None:
+        failures = top_per_key(failures, ENDPOINT, _newest_first(), per_endpoint)
+    return _with_reasons(failures, lines).select("log_id", *ENDPOINT, "ts", "reason_source", "reason")
 
 
 def endpoint_log_sample(lines: DataFrame, registry: DataFrame, size: int = 50, failures: int = 20) -> DataFrame:
     """Each endpoint's newest failures, topped up with its newest other requests so that these cannot crowd them out."""
     candidates = top_per_key(_requests(lines, registry).distinct(), [*ENDPOINT, "is_error"], _newest_first(), size)
     per_endpoint = Window.partitionBy(*ENDPOINT)
-    chosen = (
+    chosen = materialize(
         candidates.where(f"NOT is_error OR rank_no <= {failures}")
         .withColumn("room", size - F.count_if("is_error").over(per_endpoint))
         .where("is_error OR rank_no <= room")
         .withColumn("rank_no", F.row_number().over(per_endpoint.orderBy(*_newest_first())))
     )
-    return _with_reasons(chosen, lines).select("log_id", *ENDPOINT, "rank_no", "ts", "status", "is_timeout", "reason")
+    shown = ["log_id", *ENDPOINT, "rank_no", "ts", "status", "is_timeout"]
+    explained = _with_reasons(chosen.where("is_error"), lines).select(*shown, "reason")
+    return explained.unionByName(chosen.where("NOT is_error").select(*shown), allowMissingColumns=True)
 
 
 def headline(text: Column) -> Column:

@@ -117,7 +117,7 @@ def _iso_time(text: str) -> Column:
 
 
 def sync_triggers(pages: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The scheduler triggers as last listed: what each starts, how its last attempt went and whether it still exists."""
+    """The triggers as last listed: what each starts, how its last attempt went and whether it still exists."""
     fields = _items(pages).where("item.name IS NOT NULL").selectExpr(
         "*", r"nullif(regexp_extract(item.uri, r'/jobs/([^/:]+):run\z'), '') AS job_name"
     )
@@ -129,7 +129,8 @@ def sync_triggers(pages: DataFrame, stored: DataFrame | None = None) -> DataFram
         "item.state",
         F.expr(
             """CASE WHEN job_name IS NOT NULL THEN 'job' WHEN item.uri != '' THEN 'http'
-                    WHEN item.topic != '' THEN 'pubsub' WHEN item.relative_uri != '' THEN 'app_engine' END target_type"""
+                    WHEN item.topic != '' THEN 'pubsub'
+                    WHEN item.relative_uri != '' THEN 'app_engine' END AS target_type"""
         ),
         F.expr(
             """CASE WHEN item.uri != '' THEN job_name

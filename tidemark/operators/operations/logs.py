@@ -11,10 +11,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import json
 from tidemark.functions.clock import COLLECTION_LOOKBACK, collections_covering, hours_between, utc_day
 from tidemark.functions.text import any_of, non_empty, strip
-from tidemark.functions.values import finite, parse_number
+from tidemark.functions.values import parse_number
 from tidemark.operators.relational.top import latest_per_key, top_per_key
 
 MESSAGE_LENGTH = 4000
@@ -31,6 +30,7 @@ IS_SEVERE = "(severity IN ('ERROR', 'CRITICAL', 'ALERT', 'EMERGENCY'))"
 IS_APP_ERROR = f"({IS_APP_LINE} AND {IS_SEVERE})"
 IS_LOGGED_ERROR = f"({IS_SEVERE} AND ({IS_APP_LINE} OR http_request.status < 500))"
 
+_MESSAGE_PATHS = ("message", "msg", "status.message")
 _URL_PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)"
 # A whole path segment that is a number, a long token or a UUID.
 _ID_SEGMENT = r"(?<![^/])(?:\d++|[0-9A-Za-z]{20,}+|\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12})(?![^/])"
@@ -62,15 +62,14 @@ def endpoint_of(url: Column | str) -> Column:
 
 def latency_seconds() -> Column:
     """A request's latency, exported as text like '0.120s'; 0 if it is missing or unreadable."""
-    return F.coalesce(finite(parse_number(F.regexp_replace("http_request.latency", r"s\z", ""))), F.lit(0.0))
+    return F.coalesce(parse_number(F.col("http_request.latency"), unit="s"), F.lit(0.0))
 
 
 def with_message(entries: DataFrame) -> DataFrame:
     """Add `message`: the text inside a JSON payload if it has one, else the payload as it was written."""
-    inner = [non_empty(json.text_at("_payload", path)) for path in ("message", "msg", "status.message")]
-    message = F.substring(F.coalesce(*inner, "json_payload", "text_payload", F.lit("")), 1, MESSAGE_LENGTH)
-    parsed = entries.withColumn("_payload", F.try_parse_json("json_payload"))
-    return parsed.withColumn("message", message).drop("_payload")
+    inner = ", ".join(f"nullif(get_json_object(json_payload, '$.{path}'), '')" for path in _MESSAGE_PATHS)
+    message = f"IF(json_payload IS NULL, coalesce(text_payload, ''), coalesce({inner}, json_payload))"
+    return entries.selectExpr("*", f"substr({message}, 1, {MESSAGE_LENGTH}) AS message")
 
 
 def service_lines(entries: DataFrame, since: datetime | None = None, until: datetime | None = None) -> DataFrame:

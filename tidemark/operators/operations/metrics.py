@@ -28,7 +28,9 @@ def service_metrics(
     return joined.fillna(0, ["request_count", "error_count", "error_rate_pct", "instance_count"])
 
 
-def hourly_service_metrics(points: DataFrame, services: DataFrame, lookback: timedelta = COLLECTION_LOOKBACK) -> DataFrame:
+def hourly_service_metrics(
+    points: DataFrame, services: DataFrame, lookback: timedelta = COLLECTION_LOOKBACK
+) -> DataFrame:
     """`service_metrics` as of every whole hour, `collected_at`, in whose window a service has points."""
     measured = _measured(points)
     per_hour = measured.distinct().withColumn("collected_at", F.explode(collections_covering("ts", lookback)))

@@ -24,9 +24,10 @@ def _polls(responses: DataFrame, *kinds: str) -> DataFrame:
 
 def status_page_health(responses: DataFrame) -> DataFrame:
     """One status per recorded status page, with the components that are not operational if the provider is not."""
+    indicated = look_up(json.value_at("doc", "status.indicator"), INDICATOR_STATUS)
     pages = _polls(responses, "status_page").select(
         *_POLL,
-        F.coalesce(look_up(json.text_at("doc", "status.indicator"), INDICATOR_STATUS), F.lit("unknown")).alias("status"),
+        F.coalesce(indicated, F.lit("unknown")).alias("status"),
         json.value_at("doc", "components", "array<struct<name string, status string>>").alias("components"),
     )
     troubled = "concat_ws('|', filter(components, c -> NOT c.status <=> 'operational').name)"
@@ -56,7 +57,7 @@ def account_probe_health(responses: DataFrame) -> DataFrame:
     """Whether each probe found a working key with money left and, if not, the first `reason` that applies."""
     probes = _polls(responses, "key_probe", "balance_probe").withColumns(
         {
-            "readable": json.keys_at("doc").isNotNull(),
+            "readable": json.is_object("doc"),
             "refused": json.value_at("doc", "errorId").isNotNull() & ~json.number_at("doc", "errorId").eqNullSafe(0),
             "balance": json.value_at("doc", "balance", "double"),
         }

@@ -9,9 +9,9 @@ import pyarrow as pa
 def window_percentiles(key: str, fraction: float) -> Callable[[pa.Table], pa.Table]:
     """A function that answers one task's windows from that task's values.
 
-    Its table holds value rows (`at`, `value`) and window rows (`at`, `window`, `start`, `end`). `below` and `above`
-    count further values of a window that are known to lie on either side of the percentile. The function is
-    self-contained, so executors need not have this package installed.
+    Its table holds value rows (`at`, `value`) and window rows (`at`, `window`, `start`, `end`) of any number of keys.
+    `below` and `above` count further values of a window that are known to lie on either side of the percentile. The
+    function is self-contained, so executors need not have this package installed.
     """
 
     def kth_smallest(ranks, start, stop, k):
@@ -30,11 +30,18 @@ def window_percentiles(key: str, fraction: float) -> Callable[[pa.Table], pa.Tab
         return ranks[start]
 
     def answer(rows):
+        rows = rows.append_column("owner", rows[key].combine_chunks().dictionary_encode().indices.cast(pa.int64()))
         windows = rows.filter(rows["window"].is_valid())
-        points = rows.filter(rows["window"].is_null()).sort_by("at")
-        times, values = points["at"].to_numpy(), points["value"].to_numpy()
-        start = np.searchsorted(times, windows["start"].to_numpy(), "left")
-        stop = np.searchsorted(times, windows["end"].to_numpy(), "right")
+        points = rows.filter(rows["window"].is_null()).sort_by([("owner", "ascending"), ("at", "ascending")])
+        instants, values = np.unique(points["at"].to_numpy()), points["value"].to_numpy()
+
+        def place(table, time, side):
+            """One number that orders rows by key and then by time."""
+            return table["owner"].to_numpy() * len(instants) + np.searchsorted(instants, table[time].to_numpy(), side)
+
+        places = place(points, "at", "left")
+        start = np.searchsorted(places, place(windows, "start", "left"))
+        stop = np.searchsorted(places, place(windows, "end", "right"))
         filled = stop > start
         start, stop = start[filled], stop[filled]
         below, above = windows["below"].to_numpy()[filled], windows["above"].to_numpy()[filled]

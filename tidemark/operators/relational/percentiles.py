@@ -12,6 +12,8 @@ from tidemark.operators.relational.skew import hot_key_rows, split_hot_keys
 from tidemark.operators.relational.timeline import Timeline, with_rank
 from tidemark.session import materialize
 
+_POINTS_PER_CALL = 20_000
+
 
 def percentiles(
     rows: DataFrame,
@@ -80,8 +82,10 @@ def trailing_percentiles(
         return together.applyInArrow(window_percentiles(key, fraction), schema)
 
     ordinary, hot = split_hot_keys(timed, [key])
-    asked, values = split(ordinary)
-    found = answer(asked.selectExpr("*", "0L AS below", "0L AS above"), values, [key])
+    # Small keys share a call into Python, whose fixed cost would otherwise outweigh their work.
+    bundle = f"pmod(xxhash64({key}), {timed.count() // _POINTS_PER_CALL + 1}) AS bundle"
+    asked, values = (rows.selectExpr("*", bundle) for rows in split(ordinary))
+    found = answer(asked.selectExpr("*", "0L AS below", "0L AS above"), values, ["bundle"])
     if hot is not None:
         found = found.unionByName(answer(*_bounded_tasks(*split(materialize(hot)), key, fraction)))
     columns = [F.expr(f"max(IF(window = {index}, found, NULL)) AS {name}") for index, name in enumerate(windows)]

@@ -46,7 +46,8 @@ def _band(last: str, limit: Column, as_of: datetime) -> Column:
 
 def _business_band(limit: Column, as_of: datetime) -> Column:
     """Data without a business date in the last year is history, not a feed that broke."""
-    return F.when(F.col("last_event") >= as_of - INACTIVE_AFTER, _band("last_event", limit, as_of)).otherwise("inactive")
+    is_active = F.col("last_event") >= as_of - INACTIVE_AFTER
+    return F.when(is_active, _band("last_event", limit, as_of)).otherwise("inactive")
 
 
 def table_freshness(tables: DataFrame, listing: DataFrame, seen: DataFrame, as_of: datetime) -> DataFrame:
@@ -55,7 +56,7 @@ def table_freshness(tables: DataFrame, listing: DataFrame, seen: DataFrame, as_o
     The last write comes from storage metadata where the `listing` has it. `seen` is the tables' `activity`.
     """
     newest = seen.where("variable = ''").select(*TABLE, "last_event", "last_sync")
-    known = tables.join(listing.select(*TABLE, "storage_modified_at"), list(TABLE), "left").join(newest, list(TABLE), "left")
+    known = tables.join(listing.select(*TABLE, "storage_modified_at"), TABLE, "left").join(newest, TABLE, "left")
     limit, is_static = _limit("expected_cadence_weeks", "monitor_frequency_weeks"), F.col("is_static")
     judged = known.withColumn("last_write", F.coalesce("storage_modified_at", "last_sync")).select(
         *TABLE,
@@ -86,7 +87,7 @@ def adaptive_freshness(rows: DataFrame, watched: DataFrame, as_of: datetime) ->
         F.expr("count(active_day) AS active_days"),
     )
     cadence = "IF(auto_discovered AND active_days BETWEEN 2 AND 9, greatest(cadence_minutes, 10080), cadence_minutes)"
-    tables = watched.where("active").join(writes, list(TABLE), "left").selectExpr(
+    tables = watched.where("active").join(writes, TABLE, "left").selectExpr(
         *TABLE,
         "last_write_at",
         "coalesce(row_count, 0) AS row_count",
@@ -101,8 +102,8 @@ def adaptive_freshness(rows: DataFrame, watched: DataFrame, as_of: datetime) ->
 def recorded_counts(results: DataFrame) -> DataFrame:
     """The table-level volume results that hold a row count, as `recorded`."""
     volumes = json.with_json(results.where("check_type = 'volume' AND coalesce(variable, '') = ''"), "observed")
-    counts = volumes.select(*TABLE, "run_ts", "result_id", json.value_at("doc", "row_count", "bigint").alias("recorded"))
-    return counts.where("recorded IS NOT NULL")
+    recorded = json.value_at("doc", "row_count", "bigint").alias("recorded")
+    return volumes.select(*TABLE, "run_ts", "result_id", recorded).where("recorded IS NOT NULL")
 
 
 def volume_drop(
@@ -110,14 +111,13 @@ def volume_drop(
 ) -> DataFrame:
     """How many rows each table lost since its last recorded count. Without a count to compare with, it is ok."""
     last = latest_per_key(recorded_counts(results), TABLE, ["run_ts", "result_id"]).select(*TABLE, "recorded")
-    known = tables.select(*TABLE).join(listing.select(*TABLE, "total_rows"), list(TABLE), "left")
+    known = tables.select(*TABLE).join(listing.select(*TABLE, "total_rows"), TABLE, "left")
+    status = f"CASE WHEN drop_pct >= {fail_pct} THEN 'fail' WHEN drop_pct >= {warn_pct} THEN 'warn' ELSE 'ok' END"
     return (
-        known.join(last, list(TABLE), "left")
+        known.join(last, TABLE, "left")
         .selectExpr(*TABLE, "coalesce(total_rows, 0) AS row_count", "nullif(recorded, 0) AS baseline")
         .selectExpr("*", "100 * (double(baseline) - row_count) / baseline AS drop_pct")
-        .selectExpr(
-            "*", f"CASE WHEN drop_pct >= {fail_pct} THEN 'fail' WHEN drop_pct >= {warn_pct} THEN 'warn' ELSE 'ok' END status"
-        )
+        .selectExpr("*", f"{status} AS status")
     )
 
 
@@ -125,8 +125,8 @@ def schema_drift(tables: DataFrame, listing: DataFrame, catalog: DataFrame) -> D
     """Whether each table's columns differ from those it was catalogued with. A table that is gone has none."""
     hashes = (
         tables.select(*TABLE)
-        .join(catalog.select(*TABLE, "structure_hash"), list(TABLE), "left")
-        .join(listing.select(*TABLE, "column_list"), list(TABLE), "left")
+        .join(catalog.select(*TABLE, "structure_hash"), TABLE, "left")
+        .join(listing.select(*TABLE, "column_list"), TABLE, "left")
         .withColumn("current_hash", structure_hash())
     )
     drifted = "structure_hash != current_hash"
@@ -140,7 +140,7 @@ def schema_drift(tables: DataFrame, listing: DataFrame, catalog: DataFrame) -> D
 
 def _expected(segments: DataFrame, values: DataFrame, seen: DataFrame) -> DataFrame:
     """The active values of the segments, with the segments' settings and what `activity` found of each."""
-    expected = values.where("lifecycle = 'active'").select(*VALUE, "cadence_weeks").join(segments, list(SEGMENT))
+    expected = values.where("lifecycle = 'active'").select(*VALUE, "cadence_weeks").join(segments, SEGMENT)
     return expected.join(seen.selectExpr(*VALUE, "last_event", "true AS present"), VALUE, "left")
 
 
@@ -160,7 +160,7 @@ def segment_coverage(segments: DataFrame, values: DataFrame, seen: DataFrame) ->
     expected = _expected(segments.where(~is_entity("variable")).select(*SEGMENT), values, seen)
     judged = expected.selectExpr(*VALUE, "IF(present, 'present', 'missing') AS verdict")
     found = _count_and_list(judged, F.expr("count(*) AS expected_count"), ["missing"])
-    return segments.select(*SEGMENT).join(found, list(SEGMENT), "left").fillna(0).selectExpr(
+    return segments.select(*SEGMENT).join(found, SEGMENT, "left").fillna(0).selectExpr(
         "*",
         """CASE WHEN missing_count >= greatest(3, expected_count DIV 2) THEN 'fail'
                 WHEN missing_count > 0 THEN 'warn' ELSE 'ok' END AS status""",
@@ -185,7 +185,8 @@ def segment_freshness(segments: DataFrame, values: DataFrame, seen: DataFrame, a
         & (F.col("last_event") >= as_of - BATCH_MAX_AGE)
         & (F.count_if(F.col("verdict") != "inactive").over(ended_nearby) >= BATCH_MIN_VALUES)
     )
-    return judged.select(*VALUE, "last_event", F.when(in_batch, "in_batch").otherwise(F.col("verdict")).alias("verdict"))
+    verdict = F.when(in_batch, "in_batch").otherwise(F.col("verdict"))
+    return judged.select(*VALUE, "last_event", verdict.alias("verdict"))
 
 
 def segment_freshness_verdict(
@@ -202,7 +203,7 @@ def segment_freshness_verdict(
     unreadable = checked & ~F.col("event_date_column").isin(*columns)
     error = F.when(unreadable, F.expr("concat('no such date column: ', event_date_column)"))
     late = "(stale_count + dead_count)"
-    return segments.select(*SEGMENT, error.alias("error")).join(found, list(SEGMENT), "left").fillna(0).selectExpr(
+    return segments.select(*SEGMENT, error.alias("error")).join(found, SEGMENT, "left").fillna(0).selectExpr(
         "*",
         f"""CASE WHEN error IS NOT NULL THEN 'warn'
                  WHEN {late} IN (0, active_count) THEN 'ok'

@@ -40,7 +40,7 @@ def catalog_changes(
     stored = catalog.select(
         *TABLE, "structure_hash", "updated_by", (F.col("classifier_version") == version).alias("same_version")
     )
-    labelled = current.join(stored, list(TABLE), "full" if full_pass else "left").selectExpr(
+    labelled = current.join(stored, TABLE, "full" if full_pass else "left").selectExpr(
         "*",
         """CASE WHEN current_hash IS NULL THEN 'dropped'
                 WHEN columns = 0 THEN 'skipped'
@@ -56,12 +56,14 @@ def catalog_changes(
     )
 
 
-def extend_watch_list(watched: DataFrame, listing: DataFrame, cadence_minutes: int = DEFAULT_CADENCE_MINUTES) -> DataFrame:
+def extend_watch_list(
+    watched: DataFrame, listing: DataFrame, cadence_minutes: int = DEFAULT_CADENCE_MINUTES
+) -> DataFrame:
     """Add every non-empty mirrored table to the watch list, marked `is_new`. Existing entries keep their settings."""
     mirrored = listing.where(
         f"total_rows > 0 AND array_contains(column_list.column_name, '{SYNC_COLUMN}') AND NOT {_IS_STAGING_OR_BACKUP}"
     )
-    added = mirrored.join(watched, list(TABLE), "left_anti").selectExpr(
+    added = mirrored.join(watched, TABLE, "left_anti").selectExpr(
         *TABLE, f"{cadence_minutes} AS cadence_minutes", "true AS active", "true AS auto_discovered", "true AS is_new"
     )
     return watched.selectExpr("*", "false AS is_new").unionByName(added)

@@ -51,7 +51,7 @@ class TableRows:
             f"{SYNC_COLUMN} AS synced_at",
             *(f"{quoted(name)} AS {alias}" for name, alias in self._aliases.items()),
         )
-        self.frame = renamed.join(F.broadcast(settings) if size <= limit else settings, list(TABLE), how)
+        self.frame = renamed.join(F.broadcast(settings) if size <= limit else settings, TABLE, how)
 
     def column(self, name: str) -> Column:
         """A business column by its fixed name."""
@@ -63,7 +63,7 @@ class TableRows:
 
     def number(self, setting: str, name: Column | None = None) -> Column:
         """The column that a setting names, as a double; null unless it holds a number or plain decimal text."""
-        parsed = values.finite(values.parse_number(self._pick(setting, name, _only_text, "string")))
+        parsed = values.parse_number(self._pick(setting, name, _only_text, "string"))
         return F.coalesce(self._pick(setting, name, values.native_number, "double"), parsed)
 
     def event_time(self, setting: str = "event_date_column", name: Column | None = None) -> Column:
@@ -71,11 +71,15 @@ class TableRows:
         parsed = values.parse_event_time(self._pick(setting, name, _only_text, "string"))
         return F.coalesce(self._pick(setting, name, values.native_event_time, "timestamp"), parsed)
 
+    def fixed_text(self, name: str) -> Column:
+        """A business column by its fixed name, read as `text` reads it."""
+        return values.as_text(self.column(name), self.types.get(name, T.StringType()))
+
     def fixed_number(self, name: str) -> Column:
         """A business column by its fixed name, read as `number` reads it."""
         data_type = self.types.get(name, T.StringType())
         if isinstance(data_type, T.StringType):
-            return values.finite(values.parse_number(self.column(name)))
+            return values.parse_number(self.column(name))
         native = values.native_number(self.column(name), data_type)
         return F.lit(None).cast("double") if native is None else native
 

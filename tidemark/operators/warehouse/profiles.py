@@ -16,6 +16,7 @@ from tidemark.functions.names import TABLE, is_audit, is_technical
 from tidemark.functions.text import contains_any
 from tidemark.operators.relational.top import top_per_key
 from tidemark.operators.warehouse.mirror import TableRows
+from tidemark.session import materialize
 
 SENSITIVE_DATABASES = ("people_hr",)
 MIN_SEGMENT_VALUES = 3
@@ -70,14 +71,45 @@ def is_recent(event_time: Column, as_of: datetime) -> Column:
     return F.col("event_date_column").isNull() | (event_time >= midnight(day_of(as_of) - RECENT))
 
 
-def recent_values(rows: DataFrame, tables: DataFrame, columns: Column, as_of: datetime, live: bool = True) -> DataFrame:
-    """One row per non-null `value` of the given columns in recent rows, as text; with tombstones unless `live`."""
+def _recent_rows(
+    rows: DataFrame, tables: DataFrame, columns: Column, as_of: datetime, live: bool = True
+) -> tuple[TableRows, DataFrame]:
     settings = tables.select(*TABLE, "event_date_column", columns.alias("columns")).where("size(columns) > 0")
     bound = TableRows(rows, settings, ["event_date_column", "columns"])
-    recent = (bound.frame.where("is_live") if live else bound.frame).where(is_recent(bound.event_time(), as_of))
+    return bound, (bound.frame.where("is_live") if live else bound.frame).where(is_recent(bound.event_time(), as_of))
+
+
+def recent_values(rows: DataFrame, tables: DataFrame, columns: Column, as_of: datetime, live: bool = True) -> DataFrame:
+    """One row per non-null `value` of the given columns in recent rows, as text; with tombstones unless `live`."""
+    bound, recent = _recent_rows(rows, tables, columns, as_of, live)
     return _cells(recent, bound.text)
 
 
+def _sketch_text_columns(
+    rows: DataFrame, tables: DataFrame, as_of: datetime, sketch: Callable[[Column], Column]
+) -> DataFrame:
+    """The `value_count` and a `sketch` of each of the `segment_candidates` that has values in recent rows.
+
+    `sketch` makes an aggregate of fixed size. A table's columns are aggregated side by side and unpivoted only
+    afterwards, so no value is shuffled.
+    """
+    bound, recent = _recent_rows(rows, tables, segment_candidates(), as_of)
+    names = {f"text_{index}": name for index, name in enumerate(bound.used["columns"] or [""])}
+    texts = {
+        alias: F.when(F.array_contains("columns", name), bound.fixed_text(name)) for alias, name in names.items()
+    }
+    summaries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(alias).alias("value_count"),
+            sketch(F.col(alias)).alias("sketch"),
+        )
+        for alias, name in names.items()
+    ]
+    per_table = recent.withColumns(texts).groupBy(*TABLE).agg(F.array(*summaries).alias("summaries"))
+    return per_table.selectExpr(*TABLE, "inline(summaries)").where("value_count > 0")
+
+
 def _cells(frame: DataFrame, read: Callable[[str, Column], Column]) -> DataFrame:
     """Unpivot the columns listed in each row's `columns` setting."""
     named = frame.withColumn("column_name", F.explode("columns"))
@@ -107,11 +139,27 @@ def value_samples(
     return few_value_counts(short).selectExpr(*COLUMN, "value AS sample_value")
 
 
+def _least_distinct(value: Column) -> Column:
+    """An aggregate that never exceeds the number of distinct values: how many of 128 bits their hashes set."""
+    code = F.hash(value)
+    bit = F.call_function("shiftleft", value.isNotNull().cast("long"), code.bitwiseAND(63))
+    low, high = (F.bit_count(F.bit_or(F.when(code.bitwiseAND(64) == half, bit).otherwise(0))) for half in (0, 64))
+    return low + high
+
+
 def segment_profile(
     rows: DataFrame, tables: DataFrame, as_of: datetime, sensitive: Sequence[str] = SENSITIVE_DATABASES
 ) -> DataFrame:
-    """The most frequent values of the text columns that have a segment-like number of them."""
-    cells = recent_values(rows, tables.where(~is_sensitive(sensitive)), segment_candidates(), as_of)
+    """The most frequent values of the text columns that have a segment-like number of them.
+
+    Counting free text would shuffle nearly all of it, so a first pass rules out the columns that certainly have too
+    many values.
+    """
+    readable = tables.where(~is_sensitive(sensitive))
+    plausible = _sketch_text_columns(rows, readable, as_of, _least_distinct).where(f"sketch <= {MAX_SEGMENT_VALUES}")
+    per_table = plausible.groupBy(*TABLE).agg(F.collect_list("column_name").alias("plausible"))
+    survivors = materialize(readable.select(*TABLE, "event_date_column").join(per_table, TABLE))
+    cells = recent_values(rows, survivors, F.col("plausible"), as_of)
     top = few_value_counts(cells).where(f"distinct_count >= {MIN_SEGMENT_VALUES} AND value_rank <= {TOP_VALUES}")
     shown = f"left(value, {MAX_VALUE_LENGTH}) AS top_value"
     return top.selectExpr(*COLUMN, "value_rank", shown, "row_count", "distinct_count")
@@ -120,11 +168,14 @@ def segment_profile(
 def estimate_cardinalities(
     rows: DataFrame, tables: DataFrame, as_of: datetime, sensitive: Sequence[str] = SENSITIVE_DATABASES
 ) -> DataFrame:
-    """Distinct values per text column from HyperLogLog sketches, with a standard error under 1%. No value is shuffled."""
-    cells = recent_values(rows, tables.where(~is_sensitive(sensitive)), segment_candidates(), as_of)
-    # The sketch skips empty text, so it is fed hashes.
-    estimate = F.expr("hll_sketch_estimate(hll_sketch_agg(xxhash64(value), 14)) AS approx_distinct")
-    return cells.groupBy(*COLUMN).agg(F.count("*").alias("value_count"), estimate)
+    """Distinct values per text column from HyperLogLog sketches, with a standard error under 1%."""
+
+    def sketch(value: Column) -> Column:
+        # The sketch skips empty text, so it is fed hashes.
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14))
+
+    sketched = _sketch_text_columns(rows, tables.where(~is_sensitive(sensitive)), as_of, sketch)
+    return sketched.withColumnRenamed("sketch", "approx_distinct")
 
 
 def estimate_top_values(
@@ -135,15 +186,16 @@ def estimate_top_values(
     A sketch has room for several times the values of any segment. So a column is one exactly if its sketch reports
     few values and these account for all its rows.
     """
-    cells = recent_values(rows, tables.where(~is_sensitive(sensitive)), segment_candidates(), as_of)
-    sketched = cells.groupBy(*COLUMN).agg(
-        F.expr("count(*) AS value_count"), F.expr(f"approx_top_k(value, {MAX_SEGMENT_VALUES + 1}, 384) AS frequent")
-    )
-    segments = sketched.where(
-        f"""size(frequent) BETWEEN {MIN_SEGMENT_VALUES} AND {MAX_SEGMENT_VALUES}
-            AND aggregate(frequent, 0L, (total, entry) -> total + entry.count) = value_count"""
+
+    def sketch(value: Column) -> Column:
+        frequent = F.call_function("approx_top_k", value, F.lit(MAX_SEGMENT_VALUES + 2), F.lit(384))
+        return F.filter(frequent, lambda entry: entry["item"].isNotNull())
+
+    segments = _sketch_text_columns(rows, tables.where(~is_sensitive(sensitive)), as_of, sketch).where(
+        f"""size(sketch) BETWEEN {MIN_SEGMENT_VALUES} AND {MAX_SEGMENT_VALUES}
+            AND aggregate(sketch, 0L, (total, entry) -> total + entry.count) = value_count"""
     )
-    ordered = "array_sort(transform(frequent, entry -> struct(-entry.count AS fewer, entry.item)))"
+    ordered = "array_sort(transform(sketch, entry -> struct(-entry.count AS fewer, entry.item)))"
     listed = segments.selectExpr("*", f"posexplode(slice({ordered}, 1, {TOP_VALUES})) AS (position, entry)")
     return listed.selectExpr(
         *COLUMN, "position + 1 AS value_rank", "value_count", "entry.item AS top_value", "-entry.fewer AS approx_count"
@@ -172,7 +224,8 @@ def date_profile(
     settings = tables.where(~is_sensitive(sensitive)).select(*TABLE, date_candidates().alias("columns"))
     bound = TableRows(rows, settings, ["columns"])
     active_day = F.when(F.col("value") >= as_of - timedelta(days=90), utc_day("value"))
-    per_day = _cells(bound.frame.where("is_live"), bound.event_time).groupBy(*COLUMN, active_day.alias("active_day")).agg(
+    dates = _cells(bound.frame.where("is_live"), bound.event_time)
+    per_day = dates.groupBy(*COLUMN, active_day.alias("active_day")).agg(
         F.expr("min(value) AS oldest"),
         F.expr("max(value) AS newest"),
         F.expr("count(*) AS dates"),
@@ -214,4 +267,4 @@ def pick_event_date(tables: DataFrame, dates: DataFrame) -> DataFrame:
     by_ending = F.filter(names, lambda name: F.lower(name).endswith("date") & ~is_audit(name))
     fallbacks = F.when((F.size(by_priority) == 0) & (F.size(by_ending) == 1), by_ending).otherwise(by_priority)
     picked = F.when(~F.col("is_static"), F.coalesce(kept, F.get(F.filter(fallbacks, is_valid), 0)))
-    return tables.join(verdicts, list(TABLE), "left").select(*tables.columns, picked.alias("picked_column"))
+    return tables.join(verdicts, TABLE, "left").select(*tables.columns, picked.alias("picked_column"))

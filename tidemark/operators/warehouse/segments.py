@@ -30,46 +30,43 @@ TARGET_SETTINGS = ("event_date_column", "is_static", "monitor_frequency_weeks",
 
 
 def _is_trackable(name: Column, role: Column) -> Column:
-    return (F.lower(role) == "segment") & ~(is_technical(name) | is_category(name) | is_identifier(name) | is_entity(name))
+    unfit = is_technical(name) | is_category(name) | is_identifier(name) | is_entity(name)
+    return (F.lower(role) == "segment") & ~unfit
 
 
-def _ranked(
-    rows: DataFrame, tables: DataFrame, as_of: datetime, sensitive: Sequence[str], count_proposed: bool
-) -> DataFrame:
-    """Rank each table's variables. `distinct_count` is set for the counted columns that have 3 to 65 values."""
+def _with_candidates(tables: DataFrame, sensitive: Sequence[str]) -> DataFrame:
+    """Add the `proposed` variables that exist, each once, and the priority columns that the proposal `missed`."""
     proposed = F.expr(
         """coalesce(filter(variables, (v, i) -> array_contains(column_list.column_name, v.column_name)
                                                 AND array_position(variables.column_name, v.column_name) = i + 1),
                     array())"""
     )
-    obvious = F.filter(
-        profiles.segment_candidates(), lambda name: contains_any(name, PRIORITY_WORDS) & ~profiles.is_sensitive(sensitive)
-    )
-    listed = tables.withColumn("proposed", proposed).withColumn("missed", F.array_except(obvious, "proposed.column_name"))
+    readable = ~profiles.is_sensitive(sensitive)
+    obvious = F.filter(profiles.segment_candidates(), lambda name: readable & contains_any(name, PRIORITY_WORDS))
+    return tables.withColumn("proposed", proposed).withColumn("missed", F.array_except(obvious, "proposed.column_name"))
 
-    counted = F.col("missed")
-    if count_proposed:
-        trackable = F.filter("proposed", lambda v: _is_trackable(v["column_name"], v["role"]))["column_name"]
-        counted = F.concat(counted, trackable)
-    counts = profiles.few_value_counts(profiles.recent_values(rows, listed, counted, as_of))
+
+def _ranked(rows: DataFrame, candidates: DataFrame, counted: Column, as_of: datetime) -> DataFrame:
+    """Rank each table's variables. `distinct_count` is set for the `counted` columns that have 3 to 65 values."""
+    counts = profiles.few_value_counts(profiles.recent_values(rows, candidates, counted, as_of))
     segment_like = counts.where(f"value_rank = 1 AND distinct_count >= {profiles.MIN_SEGMENT_VALUES}")
     sizes = segment_like.groupBy(*TABLE).agg(
         F.expr("map_from_entries(collect_list(struct(column_name, distinct_count))) AS sizes")
     )
-
-    added = "transform(filter(missed, name -> sizes[name] IS NOT NULL), name -> struct(name column_name, 'segment' role))"
-    variables = listed.join(sizes, list(TABLE), "left").selectExpr(
-        *TABLE, "sizes", "size(proposed) AS proposals", f"posexplode(concat(proposed, {added})) AS (position, v)"
+    added = """transform(filter(missed, name -> sizes[name] IS NOT NULL),
+                         name -> struct(name AS column_name, 'segment' AS role))"""
+    variables = (
+        candidates.join(sizes, TABLE, "left")
+        .selectExpr("*", f"posexplode(concat(proposed, {added})) AS (position, v)")
+        .selectExpr(*TABLE, "v.*", "position", "position >= size(proposed) AS added", "sizes[v.column_name] AS size")
     )
-    other_score = F.when(contains_any("v.column_name", MINOR_WORDS), _MINOR_SCORE).otherwise(_PLAIN_SCORE)
+    other_score = F.when(contains_any("column_name", MINOR_WORDS), _MINOR_SCORE).otherwise(_PLAIN_SCORE)
     by_score = Window.partitionBy(*TABLE).orderBy("score", "position")
     return (
-        variables.withColumn("score", F.coalesce(first_contained("v.column_name", PRIORITY_WORDS), other_score))
+        variables.withColumn("score", F.coalesce(first_contained("column_name", PRIORITY_WORDS), other_score))
         .withColumns({"rank_no": F.row_number().over(by_score), "best": F.min("score").over(by_score)})
         .where(f"score < {_MINOR_SCORE} OR best = {_MINOR_SCORE}")
-        .selectExpr(
-            *TABLE, "v.*", "position >= proposals AS added", "score", "rank_no", "sizes[v.column_name] AS distinct_count"
-        )
+        .selectExpr(*TABLE, "column_name", "role", "added", "score", "rank_no", "size AS distinct_count")
     )
 
 
@@ -80,14 +77,15 @@ def rank_segments(
 
     Status flags are kept only in a table that has nothing better.
     """
-    return _ranked(rows, tables, as_of, sensitive, count_proposed=False).drop("distinct_count")
+    return _ranked(rows, _with_candidates(tables, sensitive), F.col("missed"), as_of).drop("distinct_count")
 
 
 def select_segments(
     rows: DataFrame, tables: DataFrame, as_of: datetime, sensitive: Sequence[str] = profiles.SENSITIVE_DATABASES
 ) -> DataFrame:
     """The best-ranked few columns of each table that are true business segments with a manageable number of values."""
-    ranked = _ranked(rows, tables, as_of, sensitive, count_proposed=True)
+    trackable = F.filter("proposed", lambda v: _is_trackable(v["column_name"], v["role"]))["column_name"]
+    ranked = _ranked(rows, _with_candidates(tables, sensitive), F.concat("missed", trackable), as_of)
     fit = ranked.where(F.col("distinct_count").isNotNull() & _is_trackable(F.col("column_name"), F.col("role")))
     chosen = top_per_key(fit, TABLE, ["rank_no"], SEGMENTS_PER_TABLE, "segment_no")
     return chosen.select(*TABLE, "segment_no", "column_name", "distinct_count")
@@ -164,10 +162,10 @@ def sync_targets(targets: DataFrame, tables: DataFrame, chosen: DataFrame) -> Da
     are.
     """
     stored_tables = tables.where("NOT is_view").select(*TABLE)
-    segments = chosen.join(stored_tables, list(TABLE), "left_semi").selectExpr(*TABLE, "column_name AS variable")
+    segments = chosen.join(stored_tables, TABLE, "left_semi").selectExpr(*TABLE, "column_name AS variable")
     wanted = stored_tables.selectExpr("*", "'' AS variable").unionByName(segments).selectExpr("*", "true AS wanted")
     entries = tables.selectExpr(*TABLE, f"struct(is_view IS NULL AS gone, {', '.join(TARGET_SETTINGS)}) AS entry")
-    return targets.join(wanted, list(SEGMENT), "full").join(entries, list(TABLE), "left").selectExpr(
+    return targets.join(wanted, SEGMENT, "full").join(entries, TABLE, "left").selectExpr(
         *SEGMENT,
         "status AS previous_status",
         """CASE WHEN wanted THEN IF(status = 'paused', 'paused', 'active')
@@ -182,4 +180,4 @@ def refresh_target_settings(targets: DataFrame, catalog: DataFrame) -> DataFrame
     """Give every target the settings that its table now has in the catalog."""
     entries = catalog.selectExpr(*TABLE, f"struct({', '.join(TARGET_SETTINGS)}) AS entry")
     settings = {name: F.expr(f"IF(entry IS NULL, {name}, entry.{name})") for name in TARGET_SETTINGS}
-    return targets.join(entries, list(TABLE), "left").withColumns(settings).drop("entry")
+    return targets.join(entries, TABLE, "left").withColumns(settings).drop("entry")

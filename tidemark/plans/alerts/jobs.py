@@ -5,8 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.clock import DEFAULT_AS_OF
-from tidemark.operators.operations import alerts, anomalies
+from tidemark.functions.clock import DAY, DEFAULT_AS_OF
+from tidemark.operators.operations import alerts, anomalies, explain
 from tidemark.operators.relational.chains import throttle
 from tidemark.plans.alerts import steps
 from tidemark.session import concurrently
@@ -46,6 +46,14 @@ def alerter_run(
     )
 
 
+def triage_critical_alerts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """A likely cause and a next action for every critical alert that the alerter is about to put in the outbox."""
+    workspace = Workspace(spark, input_dir, output_dir)
+    return explain.triage(steps.pending(workspace, as_of), workspace.read(tables.ALERT_QUEUE, as_of - DAY), as_of)
+
+
 def acknowledge_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge recorded acknowledgements into the alert queue so that the first wins, and report the others."""
     with Workspace(spark, input_dir, output_dir) as workspace:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.clock import DEFAULT_AS_OF
 from tidemark.functions.names import TABLE
-from tidemark.operators.warehouse import annotations, catalog, inventory, segments
+from tidemark.operators.warehouse import annotations, catalog, inference, inventory, segments
 from tidemark.plans.catalog import steps
 from tidemark.session import concurrently, materialize
 from tidemark.sources import tables
@@ -104,6 +104,36 @@ def annotation_agreement(spark: SparkSession, input_dir: str, output_dir: str |
     return settled.select(*TABLE, "annotation.response_id", "source_type", "by_name", "agreed", "review_status")
 
 
+def infer_table_annotations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Infer each table's meaning, key, cadence and column roles from its schema, its rows and its catalogued peers.
+
+    `annotation` holds the same as JSON in the layout of a model's answer, which discovery can merge.
+    """
+    workspace = Workspace(spark, input_dir, output_dir)
+    rows, entries = workspace.read(tables.MIRROR_ROWS), workspace.read(tables.CATALOG)
+    inferred = inference.infer_annotations(rows, _inventory(workspace), entries, as_of)
+    return inferred.withColumn("annotation", inference.annotation_body()).selectExpr(
+        *TABLE,
+        "concept",
+        "source_type",
+        "concat_ws(',', business_key) AS business_key",
+        "requires_dedup",
+        "event_date_column",
+        "is_static",
+        "expected_cadence_weeks",
+        f"concat_ws(',', {inference.columns_in_role('segment')}) AS segments",
+        f"concat_ws(',', {inference.columns_in_role('measure')}) AS measures",
+        "first_concept",
+        "second_concept",
+        "third_concept",
+        "confidence",
+        "review_status",
+        "annotation",
+    )
+
+
 def elect_authority(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Elect one authoritative table per concept, scope and source type, and point the others to it."""
     elected = catalog.elect_authority(Workspace(spark, input_dir, output_dir).read(tables.CATALOG))
@@ -125,5 +155,5 @@ def catalog_listing(spark: SparkSession, input_dir: str, output_dir: str | None
     """The catalog in reading order, with each entry's place in the review queue if it has one."""
     entries = Workspace(spark, input_dir, output_dir).read(tables.CATALOG).select(*TABLE, *_LISTING_COLUMNS, "retired")
     listed, queue = concurrently(spark, lambda: catalog.reading_order(entries), lambda: catalog.review_queue(entries))
-    placed = listed.join(queue.select(*TABLE, "queue_no"), list(TABLE), "left")
+    placed = listed.join(queue.select(*TABLE, "queue_no"), TABLE, "left")
     return placed.select(*TABLE, "list_no", "queue_no", *_LISTING_COLUMNS)

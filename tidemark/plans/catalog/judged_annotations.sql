@@ -18,7 +18,8 @@ SELECT response_id, kind, subject, fetched_at, doc, method, CASE
         'expected_cadence_weeks', 'requires_dedup', 'dedup_method', 'dedup_key', 'authority_confidence', 'is_static'
     ]) THEN 'missing'
     WHEN NOT coalesce(list_bool_and([
-            coalesce(json_type(doc, '$.description.' || k) = 'VARCHAR' AND trim(doc ->> ('$.description.' || k)) != '', false)
+            coalesce(json_type(doc, '$.description.' || k) = 'VARCHAR'
+                     AND regexp_matches(doc ->> ('$.description.' || k), '\S'), false)
             FOR k IN ['what_it_is', 'purpose', 'when_to_use', 'when_not_to_use']])
         AND json_array_length(doc, '$.description.key_facts') > 0
         AND json_type(doc, '$.description.computable_metrics') = 'ARRAY'

@@ -21,11 +21,11 @@ SELECT database_name, table_name, order_id, platform, net_sales, _peerdb_version
         CASE WHEN regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN t::DOUBLE END
         FOR t IN trimmed || number_cells]) AS numbers,
     map(text_names || time_names, [make_timestamptz(epoch_us(wall)) FOR wall IN [
-        CASE WHEN t ~ '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?' THEN try_strptime(t, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S'])
-             WHEN t ~ '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ' THEN try_strptime(t, '%Y-%m-%dT%H:%M:%SZ')
-             WHEN t ~ '\d\d/\d\d/\d{4}' THEN try_strptime(t, '%d/%m/%Y')
-             WHEN t ~ '\d{8}' THEN try_strptime(t, '%Y%m%d')
-             WHEN t ~ '\d{9,10}' THEN make_timestamp(t::BIGINT * 1000000) END
+        CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?') THEN try_strptime(t, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S'])
+             WHEN regexp_full_match(t, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ') THEN try_strptime(t, '%Y-%m-%dT%H:%M:%SZ')
+             WHEN regexp_full_match(t, '\d\d/\d\d/\d{4}') THEN try_strptime(t, '%d/%m/%Y')
+             WHEN regexp_full_match(t, '\d{8}') THEN try_strptime(t, '%Y%m%d')
+             WHEN regexp_full_match(t, '\d{9,10}') THEN make_timestamp(t::BIGINT * 1000000) END
         FOR t IN trimmed] || [t::TIMESTAMP FOR t IN time_cells]]) AS times,
     event_date_column, times[event_date_column] AS event_time,
     event_date_column IS NULL OR event_time >= TIMESTAMPTZ '2023-01-31 00:00:00+00' AS is_recent,

@@ -68,7 +68,7 @@ def record_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
     except SPARK_ERRORS as error:
         verdicts, errors = judge(ignoreCorruptFiles="true"), {tables.MIRROR_ROWS.name: error_summary(error)}
     workspace.report_errors("unreadable_watched_tables", errors)
-    workspace.append(tables.FRESHNESS_HISTORY, verdicts.withColumn("checked_at", F.lit(as_of)))
+    workspace.append(tables.FRESHNESS_HISTORY, verdicts.withColumn("checked_at", F.lit(as_of)), as_of)
     return verdicts
 
 
@@ -79,4 +79,4 @@ def current_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
         return checks.adaptive_freshness(workspace.read(tables.MIRROR_ROWS), watched, as_of)
     since = as_of - DAY
     history = workspace.read(tables.FRESHNESS_HISTORY, since).where(F.col("checked_at").between(since, as_of))
-    return latest_per_key(history, TABLE, ["checked_at"]).join(watched.where("active"), list(TABLE), "left_semi")
+    return latest_per_key(history, TABLE, ["checked_at"]).join(watched.where("active"), TABLE, "left_semi")

@@ -44,7 +44,7 @@ def cost_collector_run(
         concurrently(
             spark,
             lambda: workspace.upsert(tables.COST_HISTORY, stored, update=["cost_usd", "budget_pct"]),
-            lambda: workspace.append(tables.ALERT_QUEUE, alerts.as_alerts(costs.cost_findings(judged), as_of)),
+            lambda: workspace.append(tables.ALERT_QUEUE, alerts.as_alerts(costs.cost_findings(judged), as_of), as_of),
             lambda: workspace.report_errors("unreadable_cost_sources", errors),
         )
     figures = "cost_usd", "monthly_budget_usd", "budget_pct", "burn_severity", "avg_30d", "is_spike"

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.clock import DEFAULT_AS_OF
-from tidemark.operators.operations import endpoints, listings, logs
+from tidemark.operators.operations import endpoints, explain, listings, logs
 from tidemark.operators.operations.endpoints import MAX_WINDOW_HOURS
 from tidemark.session import materialize
 from tidemark.sources import tables
@@ -139,3 +139,15 @@ def endpoint_log_sample(
     """Fifty recent requests per endpoint that always include its twenty newest failures, each with a reason."""
     workspace = Workspace(spark, input_dir, output_dir)
     return endpoints.endpoint_log_sample(_window(workspace, as_of, hours), workspace.read(tables.REGISTRY))
+
+
+def describe_endpoint_errors(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    hours: int = MAX_WINDOW_HOURS,
+) -> DataFrame:
+    """One plain sentence on why each failing endpoint fails, and one on each service's background errors."""
+    workspace = Workspace(spark, input_dir, output_dir)
+    return explain.describe_endpoints(_window(workspace, as_of, hours), workspace.read(tables.REGISTRY))

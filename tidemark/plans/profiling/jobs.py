@@ -18,7 +18,7 @@ def _inventory(workspace: Workspace) -> DataFrame:
 
 def _rows_and_tables(workspace: Workspace, how: str = "left") -> tuple[DataFrame, DataFrame]:
     """The stacked rows, and the inventory joined to the catalog."""
-    catalogued = _inventory(workspace).join(workspace.read(tables.CATALOG), list(TABLE), how)
+    catalogued = _inventory(workspace).join(workspace.read(tables.CATALOG), TABLE, how)
     return workspace.read(tables.MIRROR_ROWS), catalogued
 
 

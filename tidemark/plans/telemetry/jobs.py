@@ -27,7 +27,7 @@ def service_collector_run(
 
         def take_snapshots() -> DataFrame:
             snapshots = steps.service_and_job_snapshots(workspace, as_of)
-            workspace.upsert(tables.SERVICE_HEALTH, snapshots, steps.REMEASURED)
+            workspace.upsert(tables.SERVICE_HEALTH, snapshots, steps.REMEASURED, as_of)
             return snapshots
 
         def watch_tables() -> None:
@@ -35,7 +35,8 @@ def service_collector_run(
             check_steps.record_freshness(workspace, as_of)
 
         def count_provider_errors() -> None:
-            workspace.append(tables.API_HEALTH, logs.current_provider_errors(workspace.read(tables.LOG_ENTRIES), as_of))
+            counts = logs.current_provider_errors(workspace.read(tables.LOG_ENTRIES), as_of)
+            workspace.append(tables.API_HEALTH, counts, as_of)
 
         snapshots, *_ = concurrently(
             spark,
@@ -64,7 +65,7 @@ def host_collector_run(
     """The hourly host collector: store and return each host's machine state and mean CPU, memory and disk use."""
     with Workspace(spark, input_dir, output_dir) as workspace:
         snapshots = steps.host_snapshots(workspace, as_of)
-        workspace.upsert(tables.SERVICE_HEALTH, snapshots, steps.REMEASURED_ON_HOSTS)
+        workspace.upsert(tables.SERVICE_HEALTH, snapshots, steps.REMEASURED_ON_HOSTS, as_of)
     return snapshots.select("service_name", "collected_at", "instance_id", "instance_state", *metrics.HOST_GAUGES)
 
 

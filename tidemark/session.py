@@ -36,6 +36,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_CONCURRENT_STEPS = 16
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 _scratch_roots: dict[tuple[str, str], str] = {}
@@ -91,7 +92,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps side by side so that small ones share the cluster, and return their results."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 

@@ -1,6 +1,6 @@
 """Every table that jobs read or write: its key, how it is divided, and the export it starts from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,13 +23,14 @@ class Table:
     """A table of the output folder.
 
     Until a job first writes it, reading it gives its `export`, passed through `shape`, or else no rows of its `schema`.
-    `day_of` names the timestamp or date by whose UTC day it is divided, so that a run rewrites and rereads only the
-    days it touches.
+    A history names the timestamp or date it is `timed_by`, so that a run rereads and rewrites only the part it touches.
+    If it is `by_day`, every write is divided into folders of one UTC day.
     """
 
     name: str
-    key: tuple[str, ...] = ()
-    day_of: str | None = None
+    key: Sequence[str] = ()
+    timed_by: str | None = None
+    by_day: bool = False
     export: Export | None = None
     shape: Callable[[DataFrame], DataFrame] | None = None
     schema: str | None = None
@@ -39,8 +40,8 @@ def _exported(name: str, schema: str | None) -> Table:
     return Table(name, export=Export(name, schema))
 
 
-def _history(name: str, schema: str, key: tuple[str, ...], day_of: str) -> Table:
-    return Table(name, key, day_of, Export(name, schema, optional=True))
+def _history(name: str, schema: str, key: Sequence[str], timed_by: str) -> Table:
+    return Table(name, key, timed_by, export=Export(name, schema, optional=True))
 
 
 def _registry(export: DataFrame) -> DataFrame:
@@ -105,9 +106,9 @@ RULES = Table("reconciliation_rules", (*TABLE, "rule_id"), export=_CATALOG_EXPOR
 WATCH_LIST = Table("watch_list", TABLE, export=_CATALOG_EXPORT, shape=_watch_list)
 
 # Tables that exist only once a job has written them.
-LOG_LINES = Table("log_lines", ("log_id",), "ts")
+LOG_LINES = Table("log_lines", ("log_id",), "ts", by_day=True)
 PROVIDER_STATUS = Table("provider_status", ("response_id",), "polled_at")
-API_HEALTH = Table("api_health", ("provider", "window_end"))
+API_HEALTH = Table("api_health", ("provider", "window_end"), "window_end")
 TRIGGERS = Table("scheduler_triggers", ("scheduler_name",))
 OUTBOX = Table("outbox", ("alert_id",), "acknowledged_at")
 OUTBOX_PREVIEW = Table("outbox_preview")
@@ -115,7 +116,7 @@ VENDOR_COSTS = Table("vendor_costs", ("cost_source", "resource_name", "period_st
 COST_HISTORY = Table("cost_history", ("cost_source", "resource_name", "period_start"), "period_start")
 COST_DIGEST = Table("cost_digest")
 FRESHNESS_HISTORY = Table("freshness_history", (*TABLE, "checked_at"), "checked_at")
-CHECK_HISTORY = Table("check_history", ("result_id",), "run_ts")
+CHECK_HISTORY = Table("check_history", ("result_id",), "run_ts", by_day=True)
 INCIDENTS = Table("incidents", ("incident_id",))
 ANNOTATIONS = Table("annotations", ("response_id",))
 QUARANTINE = Table("rejected_annotations", ("response_id",))
@@ -130,11 +131,11 @@ MEASURE_PROFILES = Table("measure_profiles")
 # The tables of the streaming jobs.
 HOURLY_COUNTS = Table("hourly_counts", ("service_name", "window_start"), "window_start", schema=schemas.HOURLY_COUNTS)
 ERROR_LINES = Table("error_lines", ("log_id",), "ts")
-ERROR_BURSTS = Table("error_bursts", day_of="ended_at", schema=schemas.ERROR_BURSTS)
-ALERT_CANDIDATES = Table("alert_candidates", day_of="fired_at")
-EMITTED_ALERTS = Table("emitted_alerts", day_of="fired_at", schema=schemas.EMITTED_ALERTS)
-SCOPED_RESULTS = Table("scoped_results", day_of="run_ts")
-INCIDENT_EVENTS = Table("incident_events", day_of="event_at", schema=schemas.INCIDENT_EVENTS)
+ERROR_BURSTS = Table("error_bursts", timed_by="ended_at", schema=schemas.ERROR_BURSTS)
+ALERT_CANDIDATES = Table("alert_candidates", timed_by="fired_at")
+EMITTED_ALERTS = Table("emitted_alerts", timed_by="fired_at", schema=schemas.EMITTED_ALERTS)
+SCOPED_RESULTS = Table("scoped_results", timed_by="run_ts")
+INCIDENT_EVENTS = Table("incident_events", timed_by="event_at", schema=schemas.INCIDENT_EVENTS)
 SEGMENT_ACTIVITY = Table("segment_activity", schema=schemas.SEGMENT_ACTIVITY)
 SEGMENT_VERDICTS = Table("segment_verdicts")
 CURRENT_ROWS = Table("current_rows")

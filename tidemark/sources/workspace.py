@@ -5,17 +5,17 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tidemark.functions.clock import utc_day
+from tidemark.functions.clock import utc_day, utc_midnight
 from tidemark.operators.relational.upsert import upsert
 from tidemark.session import apply_job_defaults, scratch_folder
 from tidemark.sources.files import Files
-from tidemark.sources.store import ALL_DAYS, Days, Store, Written
+from tidemark.sources.store import ALL_TIME, NO_TIME, Span, Store, Written, span_bounds
 from tidemark.sources.tables import Export, Table
 
 log = logging.getLogger(__name__)
@@ -72,43 +72,47 @@ class Workspace:
         return reader.load(*(found or (f"{self._input_dir}/{export.name}.parquet", "parquet")))
 
     def read(self, table: Table, since: datetime | None = None) -> DataFrame:
-        """The table as stored, or else as exported. `since` only spares reading folders of earlier days."""
-        return self._read(table, Days(since.astimezone(timezone.utc).date()) if since else ALL_DAYS)
+        """The table as stored, or else as exported. `since` is no filter; it only spares reading earlier folders."""
+        return self._read(table, Span.since(since) if since else ALL_TIME)
 
-    def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
-        """Make `rows` the table, or its given days, and return them as written."""
-        return self._write(table, rows, days).rows
+    def replace(self, table: Table, rows: DataFrame, since: datetime | None = None) -> DataFrame:
+        """Put `rows` in place of what `read` gives for the same `since`, and return them as written."""
+        return self._write(table, rows, Span.since(since) if since else ALL_TIME).rows
 
     def add(self, table: Table, rows: DataFrame) -> Written:
         """Add rows without looking at what is stored."""
         return self._write(table, rows)
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add the rows whose key is not in the table yet, so that a repeated load adds nothing."""
+    def append(self, table: Table, rows: DataFrame, at: datetime | None = None) -> Written:
+        """Add the rows whose key is not in the table yet, so that a repeated load adds nothing.
+
+        If all rows have one time, giving it as `at` spares a pass over them.
+        """
         if not self.holds(table) and table.export is None:
             return self._write(table, rows)
-        days = self._days(table, rows) or ALL_DAYS
-        rivals = self._read(table, days)
-        if days != ALL_DAYS:
-            rivals = rivals.where(_day(table, rivals).between(*days))
+        span = self._span(table, rows, at)
+        rivals = self._read(table, span)
+        if table.timed_by:
+            rivals = rivals.where(_time(table, rivals).between(*(F.timestamp_micros(F.lit(end)) for end in span)))
         absent = _conform(rows.join(rivals.select(*table.key), list(table.key), "left_anti"), rivals.schema)
         return self._write(table, absent if self.holds(table) else self.read(table).unionByName(absent))
 
-    def upsert(self, table: Table, rows: DataFrame, update: Sequence[str] | None = None) -> None:
+    def upsert(
+        self, table: Table, rows: DataFrame, update: Sequence[str] | None = None, at: datetime | None = None
+    ) -> None:
         """Insert rows with new keys. Where a key is stored, overwrite the `update` columns, by default all given."""
         if not self.holds(table) and table.export is None:
             self._write(table, rows)
             return
-        days = self._days(table, rows) if self.holds(table) else ALL_DAYS
-        if days:
-            stored = self._read(table, days)
-            update = rows.columns if update is None else update
-            self._write(table, upsert(stored, _conform(rows, stored.schema), table.key, update), days)
+        span = self._span(table, rows, at) if self.holds(table) else ALL_TIME
+        stored = self._read(table, span)
+        merged = upsert(stored, _conform(rows, stored.schema), table.key, rows.columns if update is None else update)
+        self._write(table, merged, span)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep what a run skipped or rejected in a table of that name, and log how much it was."""
         seen = Observation()
-        self._write(Table(name), rows.observe(seen, F.count("*").alias("rows")), ALL_DAYS)
+        self._write(Table(name), rows.observe(seen, F.count("*").alias("rows")), ALL_TIME)
         if seen.get["rows"]:
             log.warning("%s: %d, listed in %s", name, seen.get["rows"], self.store.paths(name)[0])
 
@@ -117,9 +121,9 @@ class Workspace:
         if errors or name in self.store:
             self.report(name, self.spark.createDataFrame(list(errors.items()), "part string, error string"))
 
-    def _read(self, table: Table, days: Days) -> DataFrame:
+    def _read(self, table: Table, span: Span) -> DataFrame:
         if self.holds(table):
-            return self.store.read(table.name, days)
+            return self.store.read(table.name, span)
         if table.schema:
             return self.spark.read.schema(table.schema).parquet()
         if table.export is None:
@@ -127,20 +131,28 @@ class Workspace:
         rows = self.read_export(table.export)
         return table.shape(rows) if table.shape else rows
 
-    def _write(self, table: Table, rows: DataFrame, replacing: Days | None = None) -> Written:
-        return self.store.write(table.name, rows, _day(table, rows) if table.day_of else None, replacing)
-
-    def _days(self, table: Table, rows: DataFrame) -> Days | None:
-        if table.day_of is None:
-            return ALL_DAYS
-        day = _day(table, rows)
-        first, last = rows.agg(F.min(day), F.max(day)).first()
-        return Days(first, last) if first else None
-
-
-def _day(table: Table, rows: DataFrame):
-    is_date = isinstance(rows.schema[table.day_of].dataType, DateType)
-    return F.col(table.day_of) if is_date else utc_day(table.day_of)
+    def _write(self, table: Table, rows: DataFrame, replacing: Span = NO_TIME) -> Written:
+        if table.timed_by is None:
+            return self.store.write(table.name, rows, replacing=replacing)
+        time, by_day = _time(table, rows), table.by_day
+        if self.store.paths(table.name, replacing):
+            # Rewritten rows are divided by day, so that the next change to them rewrites one day at most. Rebalancing
+            # gathers each day into few files, and still splits a day that is too large for one task.
+            rows, by_day = rows.withColumn("_day", utc_day(time)).hint("rebalance", "_day").drop("_day"), True
+        return self.store.write(table.name, rows, time, by_day, replacing)
+
+    def _span(self, table: Table, rows: DataFrame, at: datetime | None) -> Span:
+        if table.timed_by is None:
+            return ALL_TIME
+        if at is not None:
+            return Span.at(at)
+        first, last = rows.agg(*span_bounds(_time(table, rows))).first()
+        return NO_TIME if first is None else Span(first, last)
+
+
+def _time(table: Table, rows: DataFrame) -> Column:
+    is_date = isinstance(rows.schema[table.timed_by].dataType, DateType)
+    return utc_midnight(table.timed_by) if is_date else F.col(table.timed_by)
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Where order matters, a late row can undo results already written: it may join two bursts, or open an incident earlier.
 Spark's stateful operators cannot take output back, and would have to drop such rows. These functions instead rework
-the stored result from the batch's earliest day on. An on-time batch reworks one day.
+the stored result from the batch's earliest event on, which for an on-time batch is next to nothing.
 """
 
 from collections.abc import Sequence
@@ -55,17 +55,18 @@ def hourly_counts(entries: DataFrame, lateness: timedelta | None = None) -> Data
 
 
 def _rework(stored: DataFrame, at: str, since: datetime, touched: DataFrame, reworked: DataFrame) -> DataFrame:
-    """The rows from `since` on: reworked ones for the touched keys, stored ones for all others."""
-    others = stored.join(touched, touched.columns, "left_anti")
-    return reworked.unionByName(others).where(F.col(at) >= since)
+    """The stored rows, with those of the touched keys from `since` on exchanged for reworked ones."""
+    marked = stored.join(touched.selectExpr("*", "true AS touched"), touched.columns, "left")
+    kept = marked.where(F.isnull("touched") | (F.col(at) < since)).drop("touched")
+    return reworked.where(F.col(at) >= since).unionByName(kept)
 
 
 def _touched(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batch.select(*keys).distinct()
 
 
-def emitted_since(batch: DataFrame, candidates: DataFrame, emitted: DataFrame, since: datetime) -> DataFrame:
-    """The alerts that pass the cooldown from `since` on. An alert emitted just before that carries its cooldown in."""
+def rework_alerts(batch: DataFrame, candidates: DataFrame, emitted: DataFrame, since: datetime) -> DataFrame:
+    """Judge the candidates from `since` on again. An alert `emitted` just before that carries its cooldown in."""
     touched = _touched(batch, _ALERT_KEY)
     fired_at = F.col("fired_at")
     cooling = emitted.where((fired_at > since - COOLDOWN) & (fired_at < since)).select(*candidates.columns)
@@ -87,15 +88,17 @@ def incident_events(incidents: DataFrame) -> DataFrame:
     return events.where("result_id IS NOT NULL")
 
 
-def events_since(batch: DataFrame, results: DataFrame, events: DataFrame, since: datetime) -> DataFrame:
-    """The incident events from `since` on. An incident open at that time is carried in as its opening result."""
+def rework_events(
+    batch: DataFrame, results: DataFrame, recent: DataFrame, events: DataFrame, since: datetime
+) -> DataFrame:
+    """Derive the `recent` events from `since` on again. An incident open then is carried in as its opening result."""
     touched = _touched(batch, SCOPE)
     last_before = latest_per_key(events.where(F.col("event_at") < since), SCOPE, ["event_at", "result_id"])
     openings = last_before.where("event_type = 'opened'").selectExpr(
         *SCOPE, "event_at AS run_ts", "result_id", "IF(severity = 'critical', 'fail', 'warn') AS status"
     )
     replayed = results.where(F.col("run_ts") >= since).unionByName(openings).join(touched, SCOPE, "left_semi")
-    return _rework(events, "event_at", since, touched, incident_events(incident_history(replayed)))
+    return _rework(recent, "event_at", since, touched, incident_events(incident_history(replayed)))
 
 
 def merge_bursts(lines: DataFrame, bursts: DataFrame) -> DataFrame:
