@@ -3,18 +3,19 @@
 import pytest
 
 from tests.exports import Exports
-from tidemark.operators.relational.skew import HOT_KEY_SETTING
-from tidemark.session import build_session
+from tests.support import hot_key_settings
+from tidemark.session import apply_job_defaults, build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    """A small session whose time zone is not UTC, since no result may depend on it."""
+def standard_session(tmp_path_factory):
+    """A session that plans as on a cluster. Its time zone is not UTC, since no result may depend on it."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
@@ -24,6 +25,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark(standard_session):
+    """The session for a handful of rows, on which replanning and compiling would take longer than the work."""
+    session = standard_session.newSession()
+    apply_job_defaults(session)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
 @pytest.fixture
 def exports(spark, tmp_path):
     """An input folder in which every export is empty until the test fills it, and an output folder."""
@@ -33,7 +45,13 @@ def exports(spark, tmp_path):
 @pytest.fixture(params=["ordinary", "hot"])
 def key_size(request, spark):
     """Run a test twice: as it is, and with every key of more than five rows treated as hot."""
-    if request.param == "hot":
-        spark.conf.set(HOT_KEY_SETTING, "5")
+    settings = hot_key_settings(5) if request.param == "hot" else {}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield request.param
-    spark.conf.unset(HOT_KEY_SETTING)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 
 from tidemark.functions.clock import DEFAULT_AS_OF
+from tidemark.operators.relational.skew import HOT_KEY_SETTING
 from tidemark.plans import sql
 
 NOW = DEFAULT_AS_OF
@@ -25,6 +26,15 @@ def ago(**span: float) -> datetime:
     return NOW - timedelta(**span)
 
 
+def hot_key_settings(rows: int) -> dict[str, str]:
+    """Settings under which a key of more than so many rows is hot, and its few rows still span several blocks."""
+    return {
+        HOT_KEY_SETTING: str(rows),
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 def sql_result(folder: str, name: str) -> pa.Table:
     """What a job's SQL statement gives in DuckDB over the exports of a folder."""
     with duckdb.connect() as connection:

@@ -10,7 +10,7 @@ from tests.support import ago, sample_tables
 from tidemark.plans.catalog import jobs
 
 
-def test_held_out_catalog_entries_are_recovered(spark, tmp_path):
+def test_held_out_catalog_entries_are_recovered(standard_session, tmp_path):
     samples = sample_tables("sf0.1")
     for name in ("warehouse_tables", "mirror_rows"):
         shutil.copyfile(f"{samples}/{name}.parquet", tmp_path / f"{name}.parquet")
@@ -18,15 +18,22 @@ def test_held_out_catalog_entries_are_recovered(spark, tmp_path):
     half = entries.num_rows // 2
     pq.write_table(entries.slice(0, half), tmp_path / "table_catalog.parquet")
 
-    found = {(row.database_name, row.table_name): row for row in jobs.infer_table_annotations(spark, tmp_path).collect()}
-    held_out = [(entry, found.get((entry["database_name"], entry["table_name"]))) for entry in entries.slice(half).to_pylist()]
+    found = {
+        (row.database_name, row.table_name): row
+        for row in jobs.infer_table_annotations(standard_session, tmp_path).collect()
+    }
+    held_out = [
+        (entry, found.get((entry["database_name"], entry["table_name"]))) for entry in entries.slice(half).to_pylist()
+    ]
 
     def accuracy(is_right, among=lambda entry: True) -> float:
         verdicts = [is_right(entry, row) for entry, row in held_out if row and among(entry)]
         assert len(verdicts) > 100
         return sum(verdicts) / len(verdicts)
 
-    assert accuracy(lambda entry, row: row.concept == re.sub(r"_\d+$", "", entry["concept"]), lambda e: e["concept"]) > 0.9
+    assert accuracy(
+        lambda entry, row: row.concept == re.sub(r"_\d+$", "", entry["concept"]), lambda e: e["concept"]
+    ) > 0.9
     assert accuracy(lambda entry, row: row.business_key == ",".join(entry["dedup_key"]), lambda e: e["dedup_key"]) > 0.9
     assert accuracy(lambda entry, row: row.requires_dedup == entry["requires_dedup"]) > 0.9
     assert accuracy(lambda entry, row: row.is_static == entry["is_static"]) > 0.9
@@ -41,7 +48,9 @@ def test_rows_outweigh_a_wrong_sorting_key_and_the_answer_validates(exports):
     exports.add("warehouse_tables", {"database_name": "people_hr", "table_name": "???", "column_list": layout})
     rows = [
         {
-            "customer_id": n % 5, "order_id": n, "_peerdb_version": version, "channel": "abc"[n % 3], "brand": "wxyz"[n % 4],
+            "customer_id": n % 5, "order_id": n, "_peerdb_version": version, "channel": "abc"[
+                n % 3
+            ], "brand": "wxyz"[n % 4],
             "remark": f"note {n}", "net_sales": str(n - 3), "salesdate": f"{ago(weeks=n % 10):%Y-%m-%d}",
         }
         for n in range(100)
@@ -60,8 +69,12 @@ def test_rows_outweigh_a_wrong_sorting_key_and_the_answer_validates(exports):
 
 def test_peers_overrule_the_name_but_a_table_never_votes_for_itself(exports):
     names = "order_log_1", "order_log_2", "order_log_3"
-    exports.add("warehouse_tables", *({"table_name": name, "column_list": columns(a="String", b="String")} for name in names))
+    exports.add(
+        "warehouse_tables", *({"table_name": name, "column_list": columns(a="String", b="String")} for name in names)
+    )
     exports.add("warehouse_tables", {"table_name": "stock", "column_list": columns(x="String", y="String")})
     exports.add("table_catalog", *({"table_name": name, "concept": "audit"} for name in (*names[:2], "stock")))
-    found = picked(exports.run(jobs.infer_table_annotations), "table_name", "first_concept", "second_concept", "concept")
+    found = picked(
+        exports.run(jobs.infer_table_annotations), "table_name", "first_concept", "second_concept", "concept"
+    )
     assert found == [*((name, "sales", "audit", "audit") for name in names), ("stock", "inventory", None, "inventory")]

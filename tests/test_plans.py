@@ -37,12 +37,16 @@ def test_time_windows_and_nested_fields_reach_the_log_scan(plan_of):
     assert "payload" not in scan and "latency" not in scan
 
 
-@pytest.mark.parametrize("job", ["cdc_current_rows", "log_tail", "job_board", "recent_executions", "safe_value_samples"])
+@pytest.mark.parametrize(
+    "job", ["cdc_current_rows", "log_tail", "job_board", "recent_executions", "safe_value_samples"]
+)
 def test_limits_per_key_apply_before_the_shuffle(plan_of, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job))
 
 
-@pytest.mark.parametrize("job", ["ops_summary", "data_health_summary", "background_errors", "failure_reasons", "freshness_board"])
+@pytest.mark.parametrize(
+    "job", ["ops_summary", "data_health_summary", "background_errors", "failure_reasons", "freshness_board"]
+)
 def test_no_join_pairs_all_rows_and_no_python_runs(plan_of, job):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python", plan_of(job))
 

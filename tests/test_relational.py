@@ -29,7 +29,13 @@ def series():
         minutes = sorted(chance.sample(range(900), count), reverse=True)
         return [(ago(minutes=m), None if chance.random() < null_share else chance.randint(-20, 150)) for m in minutes]
 
-    return {"hot": points(400, 0.1), "warm": points(30, 0.3), "few": points(4, 0), "one": points(1, 0), "void": points(9, 1)}
+    return {
+        "hot": points(400, 0.1),
+        "warm": points(30, 0.3),
+        "few": points(4, 0),
+        "one": points(1, 0),
+        "void": points(9, 1),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +82,9 @@ def test_sessions_keep_a_gap_of_exactly_the_limit(frame, series, key_size):
 
 def test_a_long_span_holds_later_short_ones_in_its_session(spark):
     spans = [(50, 10), (40, 39), (20, 19), (5, 5)]
-    frame = spark.createDataFrame([("a", ago(minutes=a), ago(minutes=b)) for a, b in spans], "key string, a timestamp, b timestamp")
+    frame = spark.createDataFrame(
+        [("a", ago(minutes=a), ago(minutes=b)) for a, b in spans], "key string, a timestamp, b timestamp"
+    )
     assert picked(with_sessions(frame, ["key"], ["a"], "b", timedelta(minutes=1), "number"), "number") == [1, 1, 1, 2]
 
 
@@ -117,7 +125,9 @@ def test_trailing_percentiles(frame, series, key_size, fraction):
         for key, points in sorted(series.items())
         for at, _ in points
     ]
-    assert picked(trailing_percentiles(frame, "key", "ts", "amount", fraction, windows), "key", "ts", *windows) == expected
+    assert picked(
+        trailing_percentiles(frame, "key", "ts", "amount", fraction, windows), "key", "ts", *windows
+    ) == expected
 
 
 def test_throttle(frame, series, key_size):

@@ -12,7 +12,9 @@ from tests.support import NOW, ago
 from tidemark import cli, session
 from tidemark.plans.alerts import jobs as alerts
 from tidemark.plans.catalog import jobs as catalog
+from tidemark.plans.cdc import jobs as cdc
 from tidemark.plans.profiling import jobs as profiling
+from tidemark.sources.store import ConcurrentWriteError
 from tidemark.sources.tables import Table
 from tidemark.sources.warehouse import MonitoredTable, catalog_tables, export_warehouse
 from tidemark.sources.workspace import Workspace
@@ -41,12 +43,19 @@ def test_a_run_shows_all_its_writes_or_none(spark, exports, open_workspace):
     assert exports.contents("readings", "names") == {"readings": [("a", ago(days=1), 2)], "names": [("a",)]}
 
 
-def test_of_two_jobs_that_overlap_only_the_first_can_publish(spark, exports, open_workspace):
-    with pytest.raises(FileExistsError), open_workspace() as slow:
+def test_jobs_may_overlap_unless_they_change_the_same_table(spark, exports, open_workspace):
+    with open_workspace() as slow:
+        for day in range(1, 6):
+            with open_workspace() as quick:
+                quick.append(READINGS, readings(spark, 1, day))
+        slow.replace(NAMES, readings(spark, 1, 1).select("name"))
+    with pytest.raises(ConcurrentWriteError, match="readings"), open_workspace() as slow:
         with open_workspace() as quick:
-            quick.append(READINGS, readings(spark, 1, 1))
-        slow.append(READINGS, readings(spark, 2, 1))
-    assert exports.stored("readings", "value") == [1]
+            quick.append(READINGS, readings(spark, 1, 0))
+        slow.append(READINGS, readings(spark, 2, 0))
+    assert (exports.stored("readings", "value"), exports.stored("names", "name")) == ([1] * 6, ["a"])
+    (unused,) = exports.store.unused_paths()
+    assert picked(spark.read.parquet(unused), "value") == [2]
 
 
 def test_an_upsert_rewrites_only_the_folders_it_touches(spark, exports, open_workspace):
@@ -86,19 +95,29 @@ def test_exports_can_be_json_lines(spark, tmp_path):
     assert picked(alerts.alert_feed(spark, tmp_path), "alert_id", "fired_at") == [("a", NOW)]
 
 
-def test_any_dataframes_can_be_monitored(spark, tmp_path):
-    orders = spark.createDataFrame([(1, 1, 2.5, "x"), (1, 2, -1.0, "y")], "id int, rev int, `Net. Amount` double, kind string")
+def test_any_dataframes_can_be_exported_profiled_and_catalogued(spark, tmp_path):
+    layout = "id int, rev int, gone boolean, `Net. Amount` double, kind string"
+    orders = spark.createDataFrame([(1, 1, False, 2.5, "x"), (1, 2, False, -1.0, "y")], layout)
     spark.sql(f"CREATE DATABASE made_up LOCATION '{tmp_path}/made_up'")
     spark.sql("CREATE VIEW made_up.days AS SELECT DATE '2024-01-05' AS day, 'first' AS id")
-    monitored = MonitoredTable("shop", "orders", orders, key=["id"], version_column="rev", enum_columns=["kind"])
+    monitored = MonitoredTable(
+        "shop", "orders", orders, key=["id"], version_column="rev", delete_column="gone", enum_columns=["kind"]
+    )
     export_warehouse(spark, [monitored, *catalog_tables(spark, ["made_up"])], str(tmp_path))
 
     listed = picked(catalog.table_inventory(spark, tmp_path), "table_name", "engine", "total_rows")
     assert listed == [("days", "View", 1), ("orders", "ReplacingMergeTree", 2)]
-    assert picked(profiling.measure_profile(spark, tmp_path), "column_name", "value_sum") == [("Net. Amount", 1.5), ("id", 2)]
+    assert picked(profiling.measure_profile(spark, tmp_path), "column_name", "value_sum") == [
+        ("Net. Amount", 1.5),
+        ("id", 2),
+    ]
     assert picked(profiling.date_profile(spark, tmp_path), "column_name", "max_date") == [("day", date(2024, 1, 5))]
     assert picked(profiling.safe_value_samples(spark, tmp_path), "sample_value") == ["x", "y"]
 
+    catalog.catalog_discovery_run(spark, tmp_path, tmp_path / "out", infer_missing=True)
+    current = cdc.cdc_current_rows(spark, tmp_path, tmp_path / "out", columns=["kind"], tie_breakers=[])
+    assert picked(current, "record_key", "row_version", "kind") == [("1", 2, "y")]
+
 
 def test_command_line_passes_time_folders_and_switches(spark, exports, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)

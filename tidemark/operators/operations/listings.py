@@ -75,9 +75,9 @@ def sync_registry(registry: DataFrame, pages: DataFrame, as_of: datetime, own_pr
         .where("service_name != ''")
     )
     addable = (F.col("kind") != "run_listing") | ~F.col("service_name").startswith(own_prefix)
-    first = F.min(F.when(addable, F.struct("fetched_at", "response_id", "position", "platform", "region")))
+    first = F.min(F.when(addable, F.struct("fetched_at", "response_id", "position", "kind", "platform", "region")))
     per_sweep = sightings.groupBy("service_name", "kind", "fetched_at").agg(first.alias("first"))
-    complete = sweeps(pages).where("kind = 'run_listing' AND failed_pages = 0")
+    complete = materialize(sweeps(pages).where("kind = 'run_listing' AND failed_pages = 0"))
     listed = per_sweep.join(complete, ["kind", "fetched_at"], "left").groupBy("service_name")
     names = listed.agg(F.expr("min(first) AS first"), F.expr("count(pages) AS times_named"))
 
@@ -91,7 +91,8 @@ def sync_registry(registry: DataFrame, pages: DataFrame, as_of: datetime, own_pr
     )
     counted = _with_sweeps_since(materialize(known), complete)
     vanished = "coalesce(platform IN ('service', 'job'), false) AND coalesce(times_named, 0) < sweeps_since"
-    judged = counted.withColumn("_active", F.expr(f"coalesce(active, NOT platform <=> 'host') AND NOT ({vanished})"))
+    active = F.expr(f"coalesce(active, first.kind = 'run_listing') AND NOT ({vanished})")
+    judged = counted.withColumn("_active", active)
     changed = ~F.col("_active").eqNullSafe(F.col("active"))
     updates = {
         "active": F.col("_active"),
@@ -104,9 +105,9 @@ def sync_registry(registry: DataFrame, pages: DataFrame, as_of: datetime, own_pr
 
 def _with_sweeps_since(names: DataFrame, complete: DataFrame) -> DataFrame:
     """Add how many complete sweeps there were from `first_listed_at` on; all of them where that is null."""
-    times = names.selectExpr("first_listed_at AS _since", "0 AS is_sweep").distinct()
-    marks = times.unionByName(complete.selectExpr("fetched_at AS _since", "1 AS is_sweep"))
-    backwards = Timeline.of(marks, [], [F.desc("_since"), F.desc("is_sweep")])
+    times = names.selectExpr("'run_listing' AS kind", "first_listed_at AS _since", "0 AS is_sweep").distinct()
+    marks = times.unionByName(complete.selectExpr("kind", "fetched_at AS _since", "1 AS is_sweep"))
+    backwards = Timeline.of(marks, ["kind"], [F.desc("_since"), F.desc("is_sweep")])
     counts = backwards.running(sums={"sweeps_since": "is_sweep"}).rows.where("is_sweep = 0")
     return names.join(counts, F.expr("first_listed_at <=> _since"))
 

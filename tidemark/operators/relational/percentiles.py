@@ -102,7 +102,7 @@ def _bounded_tasks(
     moves its percentile by a few bands at most. A task therefore gets its two end chunks and those few bands of the
     core, and only counts of the core values `below` and `above` them.
     """
-    size = hot_key_rows(asked.sparkSession)
+    size = max(hot_key_rows(asked.sparkSession) // 4, 4)
     span = [key, "first_chunk", "last_chunk"]
     task = [*span, "batch"]
 

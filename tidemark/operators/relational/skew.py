@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.session import materialize
 
 HOT_KEY_SETTING = "spark.tidemark.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 500_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -21,12 +21,12 @@ def split_hot_keys(
     """Return the rows of ordinary keys and those of hot keys, or None for the latter if no key is hot.
 
     This counts the rows per key straight away. If `rows` are costly to compute, pass as `census` a cheaper frame that
-    has at least as many rows for every key. Keys must not be null.
+    has at least as many rows for every key; they are then computed only once either way. Keys must not be null.
     """
     keys = list(keys)
     counted = (rows if census is None else census).groupBy(*keys).count()
     hot = counted.where(f"count > {hot_key_rows(rows.sparkSession)}").select(*keys)
     if hot.isEmpty():
         return rows, None
-    hot = materialize(hot)
+    hot, rows = materialize(hot), rows if census is None else materialize(rows)
     return rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")

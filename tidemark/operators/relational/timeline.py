@@ -44,9 +44,8 @@ class Timeline:
         """Lay rows out; `census` is as in `split_hot_keys`. Without keys, the whole table counts as one hot key."""
         whole, hot = split_hot_keys(rows, keys, census) if keys else (None, rows)
         if hot is not None:
-            count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             # Range bounds come from a sample, so the blocks are written once for every later reader to agree on.
-            hot = materialize(hot.repartitionByRange(count, *keys, *order).withColumn("_block", F.spark_partition_id()))
+            hot = materialize(hot.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
         return cls(tuple(keys), tuple(order), whole, hot)
 
     def running(

@@ -14,6 +14,7 @@ from tidemark.functions import json
 from tidemark.functions.clock import WEEK, age_micros, micros, utc_day
 from tidemark.functions.names import SEGMENT, SYNC_COLUMN, TABLE, is_category, is_entity
 from tidemark.functions.text import fold
+from tidemark.operators.relational.timeline import Timeline
 from tidemark.operators.relational.top import latest_per_key, top_per_key
 from tidemark.operators.warehouse.inventory import structure_hash
 from tidemark.operators.warehouse.segments import VALUE, sightings
@@ -26,6 +27,8 @@ BATCH_MAX_AGE = timedelta(days=45)
 BATCH_MIN_VALUES = 3
 LISTED_VALUES = 50
 
+_IS_VOLUME = "check_type = 'volume' AND coalesce(variable, '') = ''"
+
 
 def activity(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """The newest business date and write of each target's live rows, per segment value. Works on streams too."""
@@ -101,24 +104,34 @@ def adaptive_freshness(rows: DataFrame, watched: DataFrame, as_of: datetime) ->
 
 def recorded_counts(results: DataFrame) -> DataFrame:
     """The table-level volume results that hold a row count, as `recorded`."""
-    volumes = json.with_json(results.where("check_type = 'volume' AND coalesce(variable, '') = ''"), "observed")
+    volumes = json.with_json(results.where(_IS_VOLUME), "observed")
     recorded = json.value_at("doc", "row_count", "bigint").alias("recorded")
     return volumes.select(*TABLE, "run_ts", "result_id", recorded).where("recorded IS NOT NULL")
 
 
+def _judge_drop(counts: DataFrame, warn_pct: float, fail_pct: float) -> DataFrame:
+    status = f"CASE WHEN drop_pct >= {fail_pct} THEN 'fail' WHEN drop_pct >= {warn_pct} THEN 'warn' ELSE 'ok' END"
+    dropped = counts.selectExpr("*", "100 * (double(baseline) - row_count) / baseline AS drop_pct")
+    return dropped.selectExpr("*", f"{status} AS status")
+
+
 def volume_drop(
     tables: DataFrame, listing: DataFrame, results: DataFrame, warn_pct: float = 5, fail_pct: float = 30
 ) -> DataFrame:
     """How many rows each table lost since its last recorded count. Without a count to compare with, it is ok."""
     last = latest_per_key(recorded_counts(results), TABLE, ["run_ts", "result_id"]).select(*TABLE, "recorded")
-    known = tables.select(*TABLE).join(listing.select(*TABLE, "total_rows"), TABLE, "left")
-    status = f"CASE WHEN drop_pct >= {fail_pct} THEN 'fail' WHEN drop_pct >= {warn_pct} THEN 'warn' ELSE 'ok' END"
-    return (
-        known.join(last, TABLE, "left")
-        .selectExpr(*TABLE, "coalesce(total_rows, 0) AS row_count", "nullif(recorded, 0) AS baseline")
-        .selectExpr("*", "100 * (double(baseline) - row_count) / baseline AS drop_pct")
-        .selectExpr("*", f"{status} AS status")
-    )
+    known = tables.select(*TABLE).join(listing.select(*TABLE, "total_rows"), TABLE, "left").join(last, TABLE, "left")
+    counts = known.selectExpr(*TABLE, "coalesce(total_rows, 0) AS row_count", "nullif(recorded, 0) AS baseline")
+    return _judge_drop(counts, warn_pct, fail_pct)
+
+
+def volume_drop_history(results: DataFrame, warn_pct: float = 5, fail_pct: float = 30) -> DataFrame:
+    """Every recorded row count that `volume_drop` would have objected to, given the count recorded before it."""
+    timeline = Timeline.of(recorded_counts(results), TABLE, ["run_ts", "result_id"], results.where(_IS_VOLUME))
+    counts = timeline.running(maxima={"before": F.struct("run_ts", "result_id", "recorded")}, own_row=False).rows
+    baseline = "nullif(before.recorded, 0) AS baseline"
+    paired = counts.selectExpr("result_id", *TABLE, "run_ts", "recorded AS row_count", baseline)
+    return _judge_drop(paired, warn_pct, fail_pct).where("status != 'ok'")
 
 
 def schema_drift(tables: DataFrame, listing: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -155,8 +168,15 @@ def _count_and_list(values: DataFrame, total: Column, states: Sequence[str]) ->
     )
 
 
-def segment_coverage(segments: DataFrame, values: DataFrame, seen: DataFrame) -> DataFrame:
-    """The expected values of each segment that occur in no live row at all. `seen` is the segments' `activity`."""
+def segment_coverage(
+    segments: DataFrame, values: DataFrame, seen: DataFrame, since: datetime | None = None
+) -> DataFrame:
+    """The expected values of each segment that occur in no live row at all, or in none dated `since` or later.
+
+    `seen` is the segments' `activity`. A value whose rows have no business date always counts as present.
+    """
+    if since is not None:
+        seen = seen.where(F.col("last_event").isNull() | (F.col("last_event") >= since))
     expected = _expected(segments.where(~is_entity("variable")).select(*SEGMENT), values, seen)
     judged = expected.selectExpr(*VALUE, "IF(present, 'present', 'missing') AS verdict")
     found = _count_and_list(judged, F.expr("count(*) AS expected_count"), ["missing"])
@@ -172,9 +192,12 @@ def segment_freshness(segments: DataFrame, values: DataFrame, seen: DataFrame, a
 
     Spellings of one value are merged under the most recent. A value is judged by its own cadence if it has one. Late
     values that ended together with several others are taken for a periodic upload, `in_batch`, and not for failures.
+
+    A segment's expected values meet in one task. They are few however large its table is, since only columns with
+    few values are chosen as segments.
     """
     expected = _expected(segments.where("event_date_column IS NOT NULL"), values, seen)
-    spelled = expected.withColumn("spelling", fold("segment_value"))
+    spelled = expected.withColumn("spelling", fold("segment_value")).repartition(*SEGMENT)
     merged = top_per_key(spelled, [*SEGMENT, "spelling"], [F.desc("last_event"), "segment_value"], 1)
     limit = _limit("cadence_weeks", "expected_cadence_weeks", "monitor_frequency_weeks")
     judged = merged.withColumn("verdict", _business_band(limit, as_of))

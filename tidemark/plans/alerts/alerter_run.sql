@@ -5,7 +5,8 @@ WITH waiting AS (
     FROM alert_queue WHERE acknowledged_at IS NULL AND fired_at > TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 2 HOUR
 )
 SELECT alert_id,
-    row_number() OVER (ORDER BY severity != 'critical', severity != 'warn', fired_at DESC, alert_id) AS send_order, severity,
+    row_number() OVER (ORDER BY severity != 'critical', severity != 'warn', fired_at DESC, alert_id) AS send_order,
+    severity,
     IF(severity = 'critical', '[CRITICAL] ', '[WARN] ') || title || ' — '
         || coalesce(nullif(service_name, ''), nullif(w.provider, ''), 'Monitor') AS subject,
     vendor AS provider, nullif(overall_status, 'operational') AS provider_status,

@@ -1,6 +1,7 @@
 -- uses: parsed_responses
 WITH newest AS (
-    FROM parsed_responses WHERE kind = 'call_stats' AND fetched_at >= TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 2 HOUR
+    FROM parsed_responses WHERE kind = 'call_stats'
+        AND fetched_at >= TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 2 HOUR
     QUALIFY row_number() OVER (PARTITION BY subject ORDER BY fetched_at DESC, response_id DESC) = 1
 )
 SELECT subject, 'api_degradation' AS alert_type, 'warn' AS severity,

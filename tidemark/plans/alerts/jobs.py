@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.clock import DAY, DEFAULT_AS_OF
 from tidemark.operators.operations import alerts, anomalies, explain
@@ -49,9 +50,13 @@ def alerter_run(
 def triage_critical_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """A likely cause and a next action for every critical alert that the alerter is about to put in the outbox."""
+    """A likely cause and a next action for every critical alert in this run's outbox, written yet or not."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return explain.triage(steps.pending(workspace, as_of), workspace.read(tables.ALERT_QUEUE, as_of - DAY), as_of)
+    outbox = steps.pending(workspace, as_of)
+    if workspace.holds(tables.OUTBOX):
+        written = workspace.read(tables.OUTBOX, as_of).where(F.col("acknowledged_at") == as_of)
+        outbox = outbox.union(written.select(*outbox.columns))
+    return explain.triage(outbox, workspace.read(tables.ALERT_QUEUE, as_of - DAY), as_of)
 
 
 def acknowledge_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ WITH newest AS (
     QUALIFY row_number() OVER (PARTITION BY kind, subject ORDER BY fetched_at DESC, response_id DESC) = 1
 ), named AS (
     SELECT *, database_name || '.' || table_name AS subject, lower(table_name) AS t, CASE
-        WHEN starts_with(table_name, 'BC_') OR contains(t, 'salesinvoice') OR lower(database_name) = 'finance' THEN 'erp'
+        WHEN starts_with(table_name, 'BC_') OR contains(t, 'salesinvoice') OR lower(database_name) = 'finance'
+            THEN 'erp'
         WHEN regexp_matches(t, 'meta_insight|google_ads|performance_marketing') THEN 'perf_marketing'
         WHEN regexp_matches(t, 'ga4|shopflo|web_analytics|scraper') THEN 'web_analytics'
         WHEN ends_with(t, '_reference') OR ends_with(t, '_lookup') OR contains(t, 'pincode') THEN 'reference'

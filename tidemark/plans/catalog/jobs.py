@@ -39,14 +39,16 @@ def catalog_discovery_run(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     databases: Sequence[str] = (),
+    infer_missing: bool = False,
 ) -> DataFrame:
     """Weekly discovery: profile new and changed tables, merge their annotations into the catalog, elect authorities.
 
     Their monitor targets, expected segment values and reconciliation rules are brought up to date in the same run.
-    With `databases`, only those are looked at and no table is retired.
+    With `databases`, only those are looked at and no table is retired. With `infer_missing`, tables without a valid
+    recorded annotation are classified as `infer_table_annotations` sees them.
     """
     with Workspace(spark, input_dir, output_dir) as workspace:
-        return steps.discover(workspace, as_of, databases).select(*TABLE, *_DISCOVERY_COLUMNS)
+        return steps.discover(workspace, as_of, databases, infer_missing).select(*TABLE, *_DISCOVERY_COLUMNS)
 
 
 def review_resolver_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,8 +114,7 @@ def infer_table_annotations(
     `annotation` holds the same as JSON in the layout of a model's answer, which discovery can merge.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    rows, entries = workspace.read(tables.MIRROR_ROWS), workspace.read(tables.CATALOG)
-    inferred = inference.infer_annotations(rows, _inventory(workspace), entries, as_of)
+    inferred = steps.infer_annotations(workspace, _inventory(workspace), as_of)
     return inferred.withColumn("annotation", inference.annotation_body()).selectExpr(
         *TABLE,
         "concept",

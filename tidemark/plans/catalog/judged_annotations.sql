@@ -27,7 +27,8 @@ SELECT response_id, kind, subject, fetched_at, doc, method, CASE
     WHEN json_type(doc, '$.variables') != 'ARRAY' THEN 'variables'
     WHEN method IS NULL THEN 'dedup_method'
     WHEN coalesce((doc -> 'monitor_frequency_weeks')::TEXT NOT IN ('1', '2', '3', '4'), true) THEN 'frequency'
-    WHEN NOT coalesce(try_cast((doc -> 'expected_cadence_weeks')::TEXT AS DOUBLE) BETWEEN 0.001 AND 8, false) THEN 'cadence'
+    WHEN NOT coalesce(try_cast((doc -> 'expected_cadence_weeks')::TEXT AS DOUBLE) BETWEEN 0.001 AND 8, false)
+        THEN 'cadence'
     WHEN json_type(doc, '$.is_static') != 'BOOLEAN' THEN 'is_static'
     WHEN json_type(doc, '$.event_date_column') NOT IN ('NULL', 'VARCHAR') THEN 'event_date_column'
 END AS reason

@@ -8,7 +8,8 @@ WITH decisions AS (
     QUALIFY row_number() OVER (PARTITION BY subject ORDER BY fetched_at DESC, response_id DESC) = 1
 ), judged AS (
     SELECT *, CASE WHEN NOT retired AND review_status = 'needs_review' AND updated_by != 'human' THEN
-        CASE WHEN confidence >= 0.75 THEN 'resolved' WHEN confidence < 0.75 THEN 'escalated' ELSE 'failed' END END AS outcome,
+        CASE WHEN confidence >= 0.75 THEN 'resolved' WHEN confidence < 0.75 THEN 'escalated'
+            ELSE 'failed' END END AS outcome,
         coalesce(nullif(doc ->> '$.dedup_key[*]', []), dedup_key) AS new_key
     FROM table_catalog LEFT JOIN decisions ON subject = database_name || '.' || table_name
 ), settled AS (
@@ -19,7 +20,8 @@ WITH decisions AS (
         coalesce(nullif(doc ->> 'concept', ''), concept) AS concept,
         coalesce(nullif(doc ->> 'dedup_method', ''), dedup_method) AS dedup_method, new_key AS dedup_key,
         greatest(authority_confidence, confidence::DECIMAL(4, 3)) AS authority_confidence,
-        IF(conflict_type = 'unresolved_dedup' AND coalesce(len(new_key), 0) = 0, conflict_type, 'none') AS conflict_type,
+        IF(conflict_type = 'unresolved_dedup' AND coalesce(len(new_key), 0) = 0, conflict_type, 'none')
+            AS conflict_type,
         'confirmed' AS review_status, 'resolver' AS updated_by)
     FROM judged WHERE outcome = 'resolved'
 ), elected AS (

@@ -3,7 +3,8 @@ WITH listed AS (
     SELECT *,
         ['platform', 'brand', 'channel', 'order_status', 'item_category', 'campaign_name', 'salesdate', 'report_date',
          'net_sales', 'remark'] AS text_names,
-        [platform, brand, channel, order_status, item_category, campaign_name, salesdate, report_date, net_sales, remark]
+        [platform, brand, channel, order_status, item_category, campaign_name, salesdate, report_date, net_sales,
+            remark]
             AS text_cells,
         ['order_id', 'line_no', 'customer_id', 'gross_sales', 'quantity'] AS number_names,
         [order_id::TEXT, line_no::TEXT, customer_id::TEXT, gross_sales::TEXT, quantity::TEXT] AS number_cells,
@@ -21,7 +22,8 @@ SELECT database_name, table_name, order_id, platform, net_sales, _peerdb_version
         CASE WHEN regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN t::DOUBLE END
         FOR t IN trimmed || number_cells]) AS numbers,
     map(text_names || time_names, [make_timestamptz(epoch_us(wall)) FOR wall IN [
-        CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?') THEN try_strptime(t, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S'])
+        CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?')
+            THEN try_strptime(t, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S'])
              WHEN regexp_full_match(t, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ') THEN try_strptime(t, '%Y-%m-%dT%H:%M:%SZ')
              WHEN regexp_full_match(t, '\d\d/\d\d/\d{4}') THEN try_strptime(t, '%d/%m/%Y')
              WHEN regexp_full_match(t, '\d{8}') THEN try_strptime(t, '%Y%m%d')

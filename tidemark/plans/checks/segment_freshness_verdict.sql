@@ -5,7 +5,8 @@ WITH segments AS (
     FROM tracked_segments
 )
 SELECT database_name, table_name, variable, count(*) FILTER (checked AND verdict != 'inactive') AS active_count,
-    count(*) FILTER (checked AND verdict = 'stale') AS stale_count, count(*) FILTER (checked AND verdict = 'dead') dead_count,
+    count(*) FILTER (checked AND verdict = 'stale') AS stale_count,
+    count(*) FILTER (checked AND verdict = 'dead') dead_count,
     coalesce(array_to_string(list_sort(list(segment_value) FILTER (checked AND verdict = 'stale'))[:50], '|'), '')
         AS stale_values,
     coalesce(array_to_string(list_sort(list(segment_value) FILTER (checked AND verdict = 'dead'))[:50], '|'), '')

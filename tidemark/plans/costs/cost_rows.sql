@@ -8,12 +8,14 @@ WITH days AS (
     FROM days d LEFT JOIN days e ON e.cost_source = d.cost_source AND e.resource_name = d.resource_name
         AND e.period_start BETWEEN d.period_start - 30 AND d.period_start - 1
     GROUP BY ALL
+), budgets AS (
+    SELECT *, struct_pack(monthly_budget_usd, warn_threshold_pct, critical_threshold_pct) AS terms FROM budgets_in_force
 )
 SELECT t.*, unnest(IF(own.monthly_budget_usd != 0, own.terms, overall.terms)),
     coalesce(cost_usd > 5 AND cost_usd > 2 * avg_30d, false) AS is_spike,
     day(last_day(period_start)) / day(period_start) AS to_whole_month
 FROM trailed t
-LEFT JOIN (SELECT *, struct_pack(monthly_budget_usd, warn_threshold_pct, critical_threshold_pct) terms FROM budgets_in_force) own
+LEFT JOIN budgets own
     USING (cost_source, resource_name)
-LEFT JOIN (SELECT *, struct_pack(monthly_budget_usd, warn_threshold_pct, critical_threshold_pct) terms FROM budgets_in_force) overall
+LEFT JOIN budgets overall
     ON overall.cost_source = t.cost_source AND overall.resource_name = '*'

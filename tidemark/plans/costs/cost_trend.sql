@@ -1,6 +1,7 @@
 -- uses: cost_rows
 WITH weeks AS (
-    SELECT cost_source, resource_name, monthly_budget_usd, sum(cost_usd) FILTER (period_start >= '2024-01-24') this_week_usd,
+    SELECT cost_source, resource_name, monthly_budget_usd,
+        sum(cost_usd) FILTER (period_start >= '2024-01-24') this_week_usd,
         coalesce(sum(cost_usd) FILTER (period_start BETWEEN '2024-01-17' AND '2024-01-23'), 0) AS last_week_usd
     FROM cost_rows GROUP BY ALL
 )

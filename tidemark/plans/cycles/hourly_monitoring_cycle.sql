@@ -2,7 +2,8 @@
 WITH enlarged AS (
     FROM service_health
     UNION ALL BY NAME
-    SELECT service_name, collected_at, platform, region, error_rate_pct::DECIMAL(6, 3) AS error_rate_pct, error_log_count,
+    SELECT service_name, collected_at, platform, region, error_rate_pct::DECIMAL(6, 3) AS error_rate_pct,
+        error_log_count,
         job_status, job_duration_ms,
         [{path: p, requests: 0::BIGINT, errors: 0::BIGINT, error_rate_pct: 0::DOUBLE}
          FOR p IN string_split(nullif(bad_paths, ''), '|')] AS bad_endpoints

@@ -3,7 +3,8 @@ WITH scoped AS (
     SELECT * REPLACE (IF(check_type = 'reconciliation', 'rule:' || rule_id, coalesce(variable, '')) AS variable)
     FROM check_results WHERE NOT (check_type = 'reconciliation' AND (status = 'warn' OR rule_id IS NULL))
 ), numbered AS (
-    SELECT *, row_number() OVER ordered AS n, lag(status, 1, 'ok') OVER ordered AS previous, count(*) OVER scope AS total
+    SELECT *, row_number() OVER ordered AS n, lag(status, 1, 'ok') OVER ordered AS previous,
+        count(*) OVER scope AS total
     FROM scoped
     WINDOW scope AS (PARTITION BY database_name, table_name, variable, check_type),
         ordered AS (scope ORDER BY run_ts, result_id)

@@ -9,6 +9,7 @@ WITH counted AS (
 )
 SELECT *, 100 * (errors - timeouts + logged_errors) / requests AS error_rate_pct,
     row_number() OVER (
-        PARTITION BY service_name ORDER BY errors - timeouts + logged_errors DESC, timeouts DESC, requests DESC, endpoint
+        PARTITION BY service_name ORDER BY errors - timeouts + logged_errors DESC, timeouts DESC, requests DESC,
+        endpoint
     )::INTEGER AS rank_no
 FROM joined

@@ -1,9 +1,13 @@
-"""Loading the log export, and the drill-downs into a service's or job's lines."""
+"""Loading the log export, and the drill-downs into its lines.
+
+A drill-down covers the last `hours`, from 1 to 168, of every service or of the one `service` named.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.clock import DEFAULT_AS_OF
 from tidemark.operators.operations import endpoints, explain, listings, logs
@@ -13,8 +17,13 @@ from tidemark.sources import tables
 from tidemark.sources.workspace import Workspace
 
 
-def _window(workspace: Workspace, as_of: datetime, hours: int) -> DataFrame:
-    return endpoints.window_lines(workspace.read(tables.LOG_ENTRIES), as_of, hours)
+def _entries(workspace: Workspace, service: str | None) -> DataFrame:
+    entries = workspace.read(tables.LOG_ENTRIES)
+    return entries if service is None else entries.where(F.col("service_name") == service)
+
+
+def _window(workspace: Workspace, as_of: datetime, hours: int, service: str | None) -> DataFrame:
+    return endpoints.window_lines(_entries(workspace, service), as_of, hours)
 
 
 def log_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,9 +56,10 @@ def log_tail(
     limit: int = 200,
     errors_only: bool = False,
     execution: str | None = None,
+    service: str | None = None,
 ) -> DataFrame:
     """The newest readable lines, up to 500, of every service and of every job's latest or chosen execution."""
-    entries = Workspace(spark, input_dir, output_dir).read(tables.LOG_ENTRIES)
+    entries = _entries(Workspace(spark, input_dir, output_dir), service)
     return logs.log_tail(entries, as_of, limit, errors_only, execution)
 
 
@@ -78,9 +88,10 @@ def trace_attribution(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     hours: int = MAX_WINDOW_HOURS,
+    service: str | None = None,
 ) -> DataFrame:
     """Tie errors that an application logged while answering normally to the endpoint that was called."""
-    return endpoints.trace_attribution(_window(Workspace(spark, input_dir, output_dir), as_of, hours))
+    return endpoints.trace_attribution(_window(Workspace(spark, input_dir, output_dir), as_of, hours, service))
 
 
 def background_errors(
@@ -89,9 +100,10 @@ def background_errors(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     hours: int = MAX_WINDOW_HOURS,
+    service: str | None = None,
 ) -> DataFrame:
     """The application errors that belong to no request, neither by trace nor by time."""
-    return endpoints.background_errors(_window(Workspace(spark, input_dir, output_dir), as_of, hours))
+    return endpoints.background_errors(_window(Workspace(spark, input_dir, output_dir), as_of, hours, service))
 
 
 def error_bursts(
@@ -100,9 +112,10 @@ def error_bursts(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     hours: int = MAX_WINDOW_HOURS,
+    service: str | None = None,
 ) -> DataFrame:
     """Background errors merged into one event wherever they follow within two seconds of each other."""
-    return endpoints.error_bursts(materialize(background_errors(spark, input_dir, output_dir, as_of, hours)))
+    return endpoints.error_bursts(materialize(background_errors(spark, input_dir, output_dir, as_of, hours, service)))
 
 
 def endpoint_breakdown(
@@ -111,10 +124,11 @@ def endpoint_breakdown(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     hours: int = MAX_WINDOW_HOURS,
+    service: str | None = None,
 ) -> DataFrame:
     """Requests, server errors, timeouts and silently logged errors per endpoint, ranked within each service."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return endpoints.endpoint_breakdown(_window(workspace, as_of, hours), workspace.read(tables.REGISTRY))
+    return endpoints.endpoint_breakdown(_window(workspace, as_of, hours, service), workspace.read(tables.REGISTRY))
 
 
 def failure_reasons(
@@ -123,10 +137,11 @@ def failure_reasons(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     hours: int = MAX_WINDOW_HOURS,
+    service: str | None = None,
 ) -> DataFrame:
     """Explain each endpoint's five newest failures from their note, their trace or what was logged meanwhile."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return endpoints.failure_reasons(_window(workspace, as_of, hours), workspace.read(tables.REGISTRY))
+    return endpoints.failure_reasons(_window(workspace, as_of, hours, service), workspace.read(tables.REGISTRY))
 
 
 def endpoint_log_sample(
@@ -135,10 +150,11 @@ def endpoint_log_sample(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     hours: int = MAX_WINDOW_HOURS,
+    service: str | None = None,
 ) -> DataFrame:
     """Fifty recent requests per endpoint that always include its twenty newest failures, each with a reason."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return endpoints.endpoint_log_sample(_window(workspace, as_of, hours), workspace.read(tables.REGISTRY))
+    return endpoints.endpoint_log_sample(_window(workspace, as_of, hours, service), workspace.read(tables.REGISTRY))
 
 
 def describe_endpoint_errors(
@@ -147,7 +163,8 @@ def describe_endpoint_errors(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     hours: int = MAX_WINDOW_HOURS,
+    service: str | None = None,
 ) -> DataFrame:
     """One plain sentence on why each failing endpoint fails, and one on each service's background errors."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return explain.describe_endpoints(_window(workspace, as_of, hours), workspace.read(tables.REGISTRY))
+    return explain.describe_endpoints(_window(workspace, as_of, hours, service), workspace.read(tables.REGISTRY))

@@ -13,7 +13,9 @@ WITH recent AS (
 )
 SELECT service_name,
     (SELECT count(*) FROM recent
-     WHERE recent.service_name = r.service_name AND is_severe AND coalesce(http_request.status, 0) < 500) error_log_count,
-    coalesce(paths, '') AS bad_paths, coalesce(requests, 0)::BIGINT AS bad_requests, coalesce(errors, 0)::BIGINT AS bad_errors
+     WHERE recent.service_name = r.service_name AND is_severe
+         AND coalesce(http_request.status, 0) < 500) error_log_count,
+    coalesce(paths, '') AS bad_paths, coalesce(requests, 0)::BIGINT AS bad_requests,
+    coalesce(errors, 0)::BIGINT AS bad_errors
 FROM service_registry r LEFT JOIN bad USING (service_name)
 WHERE active AND platform = 'service'

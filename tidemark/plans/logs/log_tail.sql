@@ -1,10 +1,12 @@
 -- uses: parsed_lines
 WITH recent AS (
     SELECT *, labels['execution_name'] AS execution,
-        first_value(labels['execution_name']) OVER (PARTITION BY kind, service_name ORDER BY ts DESC, log_id DESC) newest
+        first_value(labels['execution_name'])
+            OVER (PARTITION BY kind, service_name ORDER BY ts DESC, log_id DESC) newest
     FROM parsed_lines
     WHERE service_name IS NOT NULL
-        AND ts >= TIMESTAMPTZ '2024-01-31 00:00:00+00' - to_hours(CASE kind WHEN 'service' THEN 24 WHEN 'job' THEN 48 END)
+        AND ts >= TIMESTAMPTZ '2024-01-31 00:00:00+00' - to_hours(CASE kind WHEN 'service' THEN 24 WHEN 'job'
+            THEN 48 END)
 )
 SELECT log_id, kind, service_name,
     row_number() OVER (PARTITION BY kind, service_name ORDER BY ts DESC, log_id DESC)::INTEGER AS rank_no,

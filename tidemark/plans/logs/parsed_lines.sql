@@ -1,7 +1,8 @@
 -- Every log line once, with its raw columns beside the clean ones.
 WITH once AS (
     SELECT DISTINCT ON (log_id) *, CASE WHEN json_valid(json_payload) THEN json_payload END AS payload,
-        regexp_replace(regexp_replace(http_request.url, '(?s)[?#].*', ''), '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*', '') AS path,
+        regexp_replace(regexp_replace(http_request.url, '(?s)[?#].*', ''), '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*', '')
+            AS path,
         trim(regexp_replace(http_request.latency, 's$', '')) AS seconds
     FROM log_entries
 )
@@ -12,7 +13,8 @@ SELECT * EXCLUDE (payload, path, seconds),
     left(coalesce(
         CASE WHEN json_type(payload, '$.message') = 'VARCHAR' THEN nullif(payload ->> '$.message', '') END,
         CASE WHEN json_type(payload, '$.msg') = 'VARCHAR' THEN nullif(payload ->> '$.msg', '') END,
-        CASE WHEN json_type(payload, '$.status.message') = 'VARCHAR' THEN nullif(payload ->> '$.status.message', '') END,
+        CASE WHEN json_type(payload, '$.status.message') = 'VARCHAR'
+            THEN nullif(payload ->> '$.status.message', '') END,
         json_payload, text_payload, ''), 4000) AS message,
     CASE WHEN line_type = 'request' THEN http_request.status END AS status,
     CASE WHEN line_type = 'request' THEN array_to_string([

@@ -1,7 +1,8 @@
 -- uses: parsed_lines
 WITH hours AS (
     SELECT to_timestamp(3600 * unnest(generate_series(
-        ceil(epoch_us(min(ts)) / 3.6e9)::BIGINT, epoch(TIMESTAMPTZ '2024-01-31 00:00:00+00')::BIGINT // 3600))) AS window_end
+        ceil(epoch_us(min(ts)) / 3.6e9)::BIGINT, epoch(TIMESTAMPTZ '2024-01-31 00:00:00+00')::BIGINT // 3600)))
+            AS window_end
     FROM log_entries
 ), windows AS (
     SELECT unnest(['textvendor', 'rankvendor', 'chatvendor']) AS provider, window_end FROM hours

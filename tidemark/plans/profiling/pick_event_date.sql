@@ -3,7 +3,8 @@ WITH columns AS (
     SELECT *, max_date >= '2000-01-01' AND future_count < date_count / 2 AS valid,
         list_position(['salesdate', 'postingdate', 'invoicedate', 'transactiondate', 'orderdate', 'documentdate',
                        'billdate', 'eventdate', 'shipdate', 'deliverydate'], lowered) AS priority,
-        ends_with(lowered, 'date') AND NOT regexp_matches(lowered, '^(_peerdb|created|updated|modified|synced|inserted)')
+        ends_with(lowered, 'date')
+            AND NOT regexp_matches(lowered, '^(_peerdb|created|updated|modified|synced|inserted)')
             AS by_ending
     FROM inventory_columns LEFT JOIN date_profile USING (database_name, table_name, column_name)
 )

@@ -10,7 +10,8 @@ WITH stored AS (
     ) SEMI JOIN (FROM table_inventory WHERE NOT is_view) USING (database_name, table_name)
 )
 SELECT database_name, table_name, variable, status AS previous_status,
-    CASE WHEN is_wanted AND status = 'paused' THEN 'paused' WHEN is_wanted THEN 'active' WHEN engine IS NULL THEN 'retired'
+    CASE WHEN is_wanted AND status = 'paused' THEN 'paused' WHEN is_wanted THEN 'active' WHEN engine IS NULL
+        THEN 'retired'
          WHEN variable != '' AND status = 'active' THEN 'retired' ELSE status END AS status,
     event_date_column, is_static
 FROM (FROM stored FULL JOIN wanted USING (database_name, table_name, variable))

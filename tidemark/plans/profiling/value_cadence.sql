@@ -6,6 +6,7 @@ WITH days AS (
     SELECT *, day - lag(day) OVER (PARTITION BY database_name, table_name, variable, segment_value ORDER BY day) AS gap
     FROM days
 )
-SELECT database_name, table_name, variable, segment_value, count(gap) AS gap_count, median(gap::DOUBLE) AS median_gap_days,
+SELECT database_name, table_name, variable, segment_value, count(gap) AS gap_count,
+    median(gap::DOUBLE) AS median_gap_days,
     round(least(greatest(median_gap_days / 7, 0.14), 8), 3) AS cadence_weeks
 FROM gaps GROUP BY database_name, table_name, variable, segment_value HAVING gap_count >= 3

@@ -1,9 +1,11 @@
 -- uses: listing_pages, listed_items
 WITH newest AS (
-    SELECT *, item ->> 'name' AS scheduler_name, nullif(item ->> 'uri', '') AS uri, nullif(item ->> 'topic', '') AS topic,
+    SELECT *, item ->> 'name' AS scheduler_name, nullif(item ->> 'uri', '') AS uri,
+        nullif(item ->> 'topic', '') AS topic,
         nullif(regexp_extract(uri, '/jobs/([^/:]+):run$', 1), '') AS job
     FROM listed_items WHERE kind = 'scheduler_listing' AND scheduler_name IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY scheduler_name ORDER BY fetched_at DESC, response_id DESC, position DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY scheduler_name ORDER BY fetched_at DESC, response_id DESC,
+        position DESC) = 1
 )
 SELECT scheduler_name, region, item ->> 'schedule' AS cron, nullif(item ->> 'time_zone', '') AS time_zone,
     item ->> 'state' AS state,

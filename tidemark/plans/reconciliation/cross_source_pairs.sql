@@ -9,7 +9,8 @@ WITH measures AS (
     FROM measures a JOIN measures b USING (concept, measure)
     WHERE a.name < b.name
     QUALIFY 1 = row_number() OVER (PARTITION BY table_a, table_b ORDER BY list_position(
-        [contains(measure, word) FOR word IN ['net_sales', 'netsales', 'gross_sales', 'sales', 'amount']], true), measure)
+        [contains(measure, word) FOR word IN ['net_sales', 'netsales', 'gross_sales', 'sales', 'amount']], true),
+        measure)
 )
 SELECT concept, row_number() OVER (PARTITION BY concept ORDER BY table_a, table_b)::INTEGER AS pair_no,
     table_a, measure_a, table_b, measure_b

@@ -8,7 +8,8 @@ WITH rules AS (
     QUALIFY IF(versioned, rank() OVER versions = 1 AND bool_and(is_live) OVER versions, is_live)
 ), keys AS (
     SELECT name, dimension, list_distinct(list(texts[dimension])) AS found
-    FROM current JOIN (SELECT DISTINCT unnest([table_a, table_b]) AS name, dimension FROM rules) USING (name) GROUP BY ALL
+    FROM current JOIN (SELECT DISTINCT unnest([table_a, table_b]) AS name, dimension FROM rules) USING (name)
+    GROUP BY ALL
 )
 SELECT database_name, table_name, rule_id, table_b, coalesce(len(child.found), 0) AS child_keys,
     coalesce(len(parent.found), 0) AS parent_keys,

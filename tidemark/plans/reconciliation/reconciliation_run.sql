@@ -17,7 +17,8 @@ SELECT database_name, table_name, rule_id,
              OR direction = 'a≈b' AND diff_pct <= tolerance_pct THEN 'ok'
          WHEN status = 'observe' THEN 'warn' ELSE 'fail' END AS verdict,
     IF(verdict = 'ok' AND rules.stable_runs + 1 >= 3, 'active', status) AS rule_status,
-    CASE WHEN status = 'active' THEN rules.stable_runs WHEN verdict = 'ok' THEN rules.stable_runs + 1 ELSE 0 END stable_runs
+    CASE WHEN status = 'active' THEN rules.stable_runs WHEN verdict = 'ok' THEN rules.stable_runs + 1
+        ELSE 0 END stable_runs
 FROM rules
 LEFT JOIN totals a ON a.name = table_a AND a.measure IS NOT DISTINCT FROM IF(sums, measure_a, NULL)
 LEFT JOIN totals b ON b.name = table_b AND b.measure IS NOT DISTINCT FROM IF(sums, measure_b, NULL)

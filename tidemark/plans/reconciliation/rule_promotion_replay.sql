@@ -8,5 +8,6 @@ WITH runs AS (
 )
 SELECT rule_id, count(*) AS runs, IF(promotion IS NULL, 'observe', 'active') AS rule_status,
     IF(promotion IS NULL, count(*) - coalesce(max(n) FILTER (status != 'ok'), 0), 3)::INTEGER AS stable_runs,
-    max(run_ts) FILTER (n = promotion) AS promoted_at, count(*) FILTER (n > promotion AND status != 'ok') AS breaches_since
+    max(run_ts) FILTER (n = promotion) AS promoted_at,
+    count(*) FILTER (n > promotion AND status != 'ok') AS breaches_since
 FROM promoted GROUP BY rule_id, promotion

@@ -8,7 +8,8 @@ WITH newest AS (
 SELECT service_name,
     CASE WHEN started IS NULL THEN NULL
          WHEN completion_time IS NULL THEN IF(ms > 900000 AND ms > 3 * coalesce(baseline_ms, 0), 'stuck', 'running')
-         WHEN cancelled_count > 0 THEN 'cancelled' WHEN failed_count > 0 THEN 'failed' ELSE 'succeeded' END AS job_status,
+         WHEN cancelled_count > 0 THEN 'cancelled' WHEN failed_count > 0 THEN 'failed'
+             ELSE 'succeeded' END AS job_status,
     CASE WHEN completion_time IS NOT NULL THEN IF(job_status = 'succeeded', 0, 1) END AS job_exit_code,
     IF(completion_time IS NULL AND ms < 0, 0, ms) AS job_duration_ms,
     coalesce(completion_time, started) AS job_last_execution_at, baseline_ms

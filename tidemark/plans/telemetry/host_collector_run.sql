@@ -2,7 +2,8 @@
 WITH machines AS (
     SELECT item ->> 'instance_id' AS id, item ->> 'state' AS state, item ->> '$.tags.Name' AS name
     FROM listed_items
-    WHERE kind = 'instance_listing' AND fetched_at = (SELECT max(fetched_at) FROM api_responses WHERE kind = 'instance_listing')
+    WHERE kind = 'instance_listing'
+        AND fetched_at = (SELECT max(fetched_at) FROM api_responses WHERE kind = 'instance_listing')
 ), hosts AS (
     SELECT service_name, coalesce(nullif(instance_id, ''),
         (SELECT min(id) FROM machines WHERE name = service_name AND state IN ('running', 'stopped'))) AS instance_id

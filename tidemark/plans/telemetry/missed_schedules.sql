@@ -3,7 +3,8 @@
 WITH triggers AS (
     SELECT service_name, s.scheduler_name, s.state, job_last_execution_at AS last_run_at,
         coalesce(nullif(s.time_zone, ''), 'UTC') AS zone, regexp_extract_all(lower(s.cron), '\S+') AS fields
-    FROM (SELECT service_name, unnest(schedules) AS s FROM service_registry) JOIN current_job_status USING (service_name)
+    FROM (SELECT service_name, unnest(schedules) AS s FROM service_registry) JOIN current_job_status
+        USING (service_name)
     WHERE s.active AND job_status IN ('succeeded', 'failed', 'cancelled')
 ), items AS (
     SELECT fields, field, [0, 0, 1, 1, 0][field] AS low, [59, 23, 31, 12, 7][field] AS high,
@@ -14,8 +15,10 @@ WITH triggers AS (
     FROM (SELECT DISTINCT fields, unnest([1, 2, 3, 4, 5]) AS field FROM triggers WHERE len(fields) = 5)
 ), ranges AS (
     SELECT fields, field, coalesce(try_cast(item.step AS INTEGER), 1) AS step,
-        IF(item.star = '*', low, coalesce(list_position(names, item.first) - 1 + low, try_cast(item.first AS INTEGER))) a,
-        CASE WHEN item.last != '' THEN coalesce(list_position(names, item.last) - 1 + low, try_cast(item.last AS INTEGER))
+        IF(item.star = '*', low, coalesce(list_position(names, item.first) - 1 + low,
+            try_cast(item.first AS INTEGER))) a,
+        CASE WHEN item.last != '' THEN coalesce(list_position(names, item.last) - 1 + low,
+            try_cast(item.last AS INTEGER))
              WHEN item.star = '*' OR item.step != '' THEN high ELSE a END AS b,
         CASE WHEN low <= a AND a <= b AND b <= high AND step > 0 THEN generate_series(a, b, step) END AS allowed
     FROM items

@@ -6,7 +6,8 @@ SELECT service_name, last(region ORDER BY collected_at) AS region,
     last(instance_count ORDER BY collected_at) AS instance_count, max(collected_at) AS collected_at,
     coalesce(sum(request_count) FILTER (recent), 0)::BIGINT AS request_count,
     coalesce(sum(error_count) FILTER (recent), 0)::BIGINT AS error_count,
-    coalesce(100 * sum(error_count) FILTER (recent) / nullif(sum(request_count) FILTER (recent), 0), 0) AS error_rate_pct,
+    coalesce(100 * sum(error_count) FILTER (recent) / nullif(sum(request_count) FILTER (recent), 0), 0)
+        AS error_rate_pct,
     max(p95_latency_ms) FILTER (recent) AS p95_latency_ms,
     coalesce(sum(error_log_count) FILTER (recent), 0)::BIGINT AS error_log_count,
     count(*) FILTER (recent AND len(bad_endpoints) > 0) > 0 AS had_bad_endpoint

@@ -27,11 +27,20 @@ JOB_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's case tables suffice for names, and ICU's take every executor seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A stream that drops no late line remembers every line id, which is more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A job is dozens of small queries, which would push each other out of the default cache of compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # With one session per application there are no artifacts to isolate, and isolation slows down class loading.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -55,7 +55,7 @@ class Files:
         finally:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):
-            raise FileExistsError(path)
+            raise FileExistsError(path) if system.exists(location) else OSError(f"Cannot create {path}.")
 
     def make_scratch_folder(self, parent: str) -> str:
         """Create a newly named folder in `parent` that is removed again when the application ends."""

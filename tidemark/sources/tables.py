@@ -11,7 +11,10 @@ from tidemark.sources import schemas
 
 @dataclass(frozen=True)
 class Export:
-    """A file or folder `<name>.<format>` in the input folder. Without a schema, the files' own is used."""
+    """A file or folder `<name>.<format>` in the input folder.
+
+    Without a schema, the files' own is used. An `optional` export that is missing reads as empty.
+    """
 
     name: str
     schema: str | None
@@ -36,8 +39,8 @@ class Table:
     schema: str | None = None
 
 
-def _exported(name: str, schema: str | None) -> Table:
-    return Table(name, export=Export(name, schema))
+def _exported(name: str, schema: str | None, optional: bool = False) -> Table:
+    return Table(name, export=Export(name, schema, optional))
 
 
 def _history(name: str, schema: str, key: Sequence[str], timed_by: str) -> Table:
@@ -84,7 +87,7 @@ LOG_ENTRIES = _exported("log_entries", schemas.LOG_ENTRIES)
 METRIC_POINTS = _exported("metric_points", schemas.METRIC_POINTS)
 JOB_EXECUTIONS = _exported("job_executions", schemas.JOB_EXECUTIONS)
 BILLING_EXPORT = _exported("billing_export", schemas.BILLING_EXPORT)
-API_RESPONSES = _exported("api_responses", schemas.API_RESPONSES)
+API_RESPONSES = _exported("api_responses", schemas.API_RESPONSES, optional=True)
 WAREHOUSE_TABLES = _exported("warehouse_tables", schemas.WAREHOUSE_TABLES)
 MIRROR_ROWS = _exported("mirror_rows", None)
 
