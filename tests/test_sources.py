@@ -89,6 +89,12 @@ def test_when_every_part_fails_the_error_is_raised(spark):
         session.union_surviving(spark, {"only": lambda: spark.range(1).select("no_such_column")})
 
 
+def test_a_mistyped_input_folder_is_an_error_and_not_an_empty_report(spark, tmp_path):
+    assert alerts.alert_feed(spark, tmp_path).count() == 0
+    with pytest.raises(FileNotFoundError):
+        alerts.alert_feed(spark, tmp_path / "typo")
+
+
 def test_exports_can_be_json_lines(spark, tmp_path):
     alert = {"alert_id": "a", "severity": "warn", "fired_at": "2024-01-31T00:00:00Z", "undeclared": 1}
     (tmp_path / "alert_queue.json").write_text(json.dumps(alert))

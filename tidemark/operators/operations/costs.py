@@ -16,9 +16,19 @@ from tidemark.operators.relational.top import top_overall
 
 RESOURCE = ["cost_source", "resource_name"]
 RESOURCE_DAY = [*RESOURCE, "period_start"]
-REPORT_KINDS = ("cost_groups", "cost_credits", "cost_nested", "cost_flat")
 BASELINE_DAYS = 30
 
+# Each kind of vendor report, with the path and schema of its amounts. They are read as text, as some are quoted.
+_REPORT_SHAPES = {
+    "cost_groups": (
+        "ResultsByTime[0].Groups",
+        "array<struct<Keys array<string>, Metrics struct<UnblendedCost struct<Amount string>>>>",
+    ),
+    "cost_credits": ("result.grandTotalCHC", "string"),
+    "cost_nested": ("data", "array<struct<results array<struct<amount struct<value string>>>>>"),
+    "cost_flat": ("data", "array<struct<results array<struct<amount string>>>>"),
+}
+
 
 def billing_since(billing: DataFrame, first: date) -> DataFrame:
     """The billing lines used from a UTC day on, as a filter that reaches the scan."""
@@ -38,7 +48,7 @@ def billing_daily_costs(billing: DataFrame) -> DataFrame:
 
 def cost_reports(responses: DataFrame) -> DataFrame:
     """Vendor cost responses with their parsed body and, for those that cannot be used, the `problem`."""
-    reports = json.with_json(responses.where(F.col("kind").isin(*REPORT_KINDS)), "body")
+    reports = json.with_json(responses.where(F.col("kind").isin(*_REPORT_SHAPES)), "body")
     return reports.selectExpr(
         "*",
         """CASE WHEN NOT http_status <=> 200 THEN 'call_failed' WHEN report_day IS NULL THEN 'no_report_day'
@@ -46,34 +56,18 @@ def cost_reports(responses: DataFrame) -> DataFrame:
     )
 
 
-def _reported_amounts() -> Column:
-    """A report's (resource_name, amount) pairs, whichever of the four shapes it has."""
-
-    def amount(text: Column) -> Column:
-        return F.coalesce(text.try_cast("decimal(30, 12)"), F.lit(0))
-
-    def entry(resource: Column, value: Column) -> Column:
-        return F.struct(resource.alias("resource_name"), value.alias("amount"))
-
-    def bucket_total(amount_type: str, *path: str) -> Column:
-        buckets = json.value_at("doc", "data", f"array<struct<results array<struct<amount {amount_type}>>>>")
-        texts = F.flatten(F.array_compact(buckets["results"]))
-        for field in ("amount", *path):
-            texts = texts[field]
-        return F.transform(texts, lambda text: entry(F.lit("*"), amount(text)))
-
-    group_type = "array<struct<Keys array<string>, Metrics struct<UnblendedCost struct<Amount string>>>>"
-    groups = F.transform(
-        json.value_at("doc", "ResultsByTime[0].Groups", group_type),
-        lambda group: entry(F.get(group["Keys"], 0), amount(group["Metrics"]["UnblendedCost"]["Amount"])),
-    )
-    kind = F.col("kind")
-    return (
-        F.when(kind == "cost_groups", F.filter(groups, lambda group: group["amount"] > 0))
-        .when(kind == "cost_credits", F.array(entry(F.lit("*"), amount(json.value_at("doc", "result.grandTotalCHC")))))
-        .when(kind == "cost_nested", bucket_total("struct<value string>", "value"))
-        .otherwise(bucket_total("string"))
-    )
+def _reported_amounts(reports: DataFrame) -> DataFrame:
+    """One row per `resource_name` and `amount` in a report, whichever of the four shapes it has."""
+    shapes = {kind: json.value_at("doc", *part) for kind, part in _REPORT_SHAPES.items()}
+    items = """CASE kind
+        WHEN 'cost_groups' THEN transform(cost_groups, g -> array(get(g.Keys, 0), g.Metrics.UnblendedCost.Amount))
+        WHEN 'cost_credits' THEN array(array('*', cost_credits))
+        WHEN 'cost_nested' THEN transform(flatten(array_compact(cost_nested.results)), r -> array('*', r.amount.value))
+        WHEN 'cost_flat' THEN transform(flatten(array_compact(cost_flat.results)), r -> array('*', r.amount))
+    END"""
+    listed = reports.withColumns(shapes).selectExpr(*reports.columns, f"explode({items}) AS item")
+    amount = "coalesce(try_cast(item[1] AS decimal(30, 12)), 0)"
+    return listed.selectExpr("*", "item[0] AS resource_name", f"{amount} AS amount")
 
 
 def vendor_daily_costs(reports: DataFrame) -> DataFrame:
@@ -81,16 +75,10 @@ def vendor_daily_costs(reports: DataFrame) -> DataFrame:
 
     Vendors restate recent days, so the newest report of a day sets the cost. Units stay as first reported.
     """
-    items = reports.where("problem IS NULL").select(
-        F.expr("subject AS cost_source"),
-        F.expr("report_day AS period_start"),
-        "fetched_at",
-        "response_id",
-        F.expr("kind = 'cost_credits' AS in_credits"),
-        F.inline(_reported_amounts()),
-    )
     per_report = (
-        items.where("resource_name IS NOT NULL")
+        _reported_amounts(reports.where("problem IS NULL"))
+        .where("resource_name IS NOT NULL AND (amount > 0 OR kind != 'cost_groups')")
+        .selectExpr("*", "subject AS cost_source", "report_day AS period_start", "kind = 'cost_credits' AS in_credits")
         .groupBy(*RESOURCE_DAY, "fetched_at", "response_id", "in_credits")
         .agg(F.expr("double(sum(amount)) AS amount"))
         .where("amount > 0 OR in_credits")

@@ -43,6 +43,7 @@ ERROR_WORDS = (
 ENDPOINT = ["service_name", "endpoint"]
 _TRACE = ["trace", "service_name"]
 _HAS_TRACE = "trace != ''"
+_SAYS_TIMEOUT = "(http_request.status = 504 OR contains(message, 'maximum request timeout'))"
 
 
 def window_lines(entries: DataFrame, as_of: datetime, hours: int = MAX_WINDOW_HOURS) -> DataFrame:
@@ -76,10 +77,14 @@ def trace_attribution(lines: DataFrame) -> DataFrame:
 
 def background_errors(lines: DataFrame) -> DataFrame:
     """Application errors that share no request's trace and were not logged while a failing request ran."""
-    request_traces = lines.where(f"{IS_REQUEST} AND {_HAS_TRACE}").select(*_TRACE).distinct()
-    untraced = app_errors(lines).distinct().join(request_traces, _TRACE, "left_anti").drop("trace")
-    failing = lines.where(IS_SERVER_ERROR).groupBy("service_name", "ts")
-    marks = untraced.unionByName(failing.agg(F.max(_request_end(latency_seconds())).alias("ends_at")), True)
+    # Most errors have no trace. Each of those gets a join key of its own, or they would all land in one task.
+    link = F.expr(f"IF({_HAS_TRACE}, concat('trace ', trace), concat('line ', log_id))")
+    traced = lines.where(f"{IS_REQUEST} AND {_HAS_TRACE}").select(link.alias("link"), "service_name").distinct()
+    errors = app_errors(lines).withColumn("link", link).drop("trace").distinct()
+    untraced = errors.join(traced, traced.columns, "left_anti").drop("link")
+    last_end = F.max(_request_end(latency_seconds())).alias("ends_at")
+    failing = lines.where(IS_SERVER_ERROR).groupBy("service_name", "ts").agg(last_end)
+    marks = untraced.unionByName(failing, allowMissingColumns=True)
     # Requests have no log_id here, so they sort before the lines of the same instant.
     sweep = Timeline.of(marks, ["service_name"], ["ts", "log_id"], lines.where(f"{IS_APP_ERROR} OR {IS_SERVER_ERROR}"))
     swept = sweep.running(maxima={"failing_until": "ends_at"}).rows
@@ -108,30 +113,28 @@ def error_bursts(errors: DataFrame, gap: timedelta = BURST_GAP, examples: int =
     )
 
 
-def _requests(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """Requests, copies included, with what explains a failure filled in for server errors only.
-
-    The platform often reports a request that it cut off as a plain 500 that ran about as long as the service's limit.
-    """
-    failed = F.expr(IS_SERVER_ERROR)
-    limits = registry.where("timeout_seconds != 0").select("service_name", "timeout_seconds")
-    limit = F.coalesce(F.col("timeout_seconds").cast("long"), F.lit(DEFAULT_TIMEOUT_SECONDS))
-    requests = with_message(lines.where(IS_REQUEST)).select(
+def _requests(lines: DataFrame) -> DataFrame:
+    """Requests, copies included, with what explains a failure filled in for server errors only."""
+    return with_message(lines.where(IS_REQUEST)).select(
         "log_id",
         "service_name",
         "ts",
         "http_request.status",
         endpoint_of("http_request.url").alias("endpoint"),
-        failed.alias("is_error"),
-        F.when(failed, F.col("trace")).alias("trace"),
-        F.when(failed, F.col("message")).alias("message"),
-        F.when(failed, latency_seconds()).alias("latency_s"),
-    )
-    timed_out = F.expr("status = 504 OR contains(message, 'maximum request timeout')") | (
-        F.col("latency_s") >= limit - TIMEOUT_MARGIN_SECONDS
+        F.expr(f"{IS_SERVER_ERROR} AS is_error"),
+        F.expr(f"{IS_SERVER_ERROR} AND {_SAYS_TIMEOUT} AS says_timeout"),
+        F.expr(f"IF({IS_SERVER_ERROR}, trace, NULL) AS trace"),
+        F.expr(f"IF({IS_SERVER_ERROR}, message, NULL) AS message"),
+        F.when(F.expr(IS_SERVER_ERROR), latency_seconds()).alias("latency_s"),
     )
-    limited = requests.join(limits, "service_name", "left")
-    return limited.withColumn("is_timeout", F.col("is_error") & timed_out).drop("timeout_seconds")
+
+
+def _with_timeouts(requests: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add `is_timeout`. A request that was cut off often shows as a plain 500 that ran about as long as the limit."""
+    limits = registry.where("timeout_seconds != 0").select("service_name", "timeout_seconds")
+    near_limit = f"coalesce(bigint(timeout_seconds), {DEFAULT_TIMEOUT_SECONDS}) - {TIMEOUT_MARGIN_SECONDS}"
+    is_timeout = f"is_error AND (says_timeout OR latency_s >= {near_limit}) AS is_timeout"
+    return requests.join(limits, "service_name", "left").selectExpr(*requests.columns, is_timeout)
 
 
 def endpoint_counts(lines: DataFrame, registry: DataFrame, silent: DataFrame) -> DataFrame:
@@ -139,12 +142,15 @@ def endpoint_counts(lines: DataFrame, registry: DataFrame, silent: DataFrame) ->
 
     `failures` leaves out timeouts, which are the platform's doing, and adds the silent ones.
     """
-    requests = _requests(lines, registry).select("log_id", *ENDPOINT, "is_error", "is_timeout").distinct()
-    counts = requests.unionByName(silent.select(*ENDPOINT), allowMissingColumns=True).groupBy(*ENDPOINT).agg(
-        F.expr("count(log_id) AS requests"),
-        F.expr("count_if(is_error) AS errors"),
-        F.expr("count_if(is_timeout) AS timeouts"),
-        F.expr("count_if(log_id IS NULL) AS logged_errors"),
+    # Limits are whole seconds, so requests can be counted per second of latency before they meet the registry.
+    kind = [*ENDPOINT, "is_error", "says_timeout", "latency_s"]
+    requests = _requests(lines).withColumn("latency_s", F.floor("latency_s")).select("log_id", *kind).distinct()
+    tallies = _with_timeouts(requests.groupBy(*kind).count(), registry)
+    counts = tallies.unionByName(silent.select(*ENDPOINT), allowMissingColumns=True).groupBy(*ENDPOINT).agg(
+        F.expr("sum(count) AS requests"),
+        F.expr("sum(IF(is_error, count, 0)) AS errors"),
+        F.expr("sum(IF(is_timeout, count, 0)) AS timeouts"),
+        F.expr("count_if(count IS NULL) AS logged_errors"),
     )
     return counts.selectExpr("*", "errors - timeouts + logged_errors AS failures")
 
@@ -166,7 +172,7 @@ def endpoint_breakdown(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 def failure_reasons(lines: DataFrame, registry: DataFrame, per_endpoint: int | None = 5) -> DataFrame:
     """Each endpoint's newest server errors other than timeouts, or all of them, with the reason found for each."""
-    failures = _requests(lines.where(IS_SERVER_ERROR), registry).where("NOT is_timeout").distinct()
+    failures = _with_timeouts(_requests(lines.where(IS_SERVER_ERROR)).distinct(), registry).where("NOT is_timeout")
     if per_endpoint is not None:
         failures = top_per_key(failures, ENDPOINT, _newest_first(), per_endpoint)
     return _with_reasons(failures, lines).select("log_id", *ENDPOINT, "ts", "reason_source", "reason")
@@ -174,13 +180,14 @@ def failure_reasons(lines: DataFrame, registry: DataFrame, per_endpoint: int | N
 
 def endpoint_log_sample(lines: DataFrame, registry: DataFrame, size: int = 50, failures: int = 20) -> DataFrame:
     """Each endpoint's newest failures, topped up with its newest other requests so that these cannot crowd them out."""
-    candidates = top_per_key(_requests(lines, registry).distinct(), [*ENDPOINT, "is_error"], _newest_first(), size)
+    candidates = top_per_key(_requests(lines).distinct(), [*ENDPOINT, "is_error"], _newest_first(), size)
     per_endpoint = Window.partitionBy(*ENDPOINT)
     chosen = materialize(
         candidates.where(f"NOT is_error OR rank_no <= {failures}")
         .withColumn("room", size - F.count_if("is_error").over(per_endpoint))
         .where("is_error OR rank_no <= room")
         .withColumn("rank_no", F.row_number().over(per_endpoint.orderBy(*_newest_first())))
+        .transform(_with_timeouts, registry)
     )
     shown = ["log_id", *ENDPOINT, "rank_no", "ts", "status", "is_timeout"]
     explained = _with_reasons(chosen.where("is_error"), lines).select(*shown, "reason")
@@ -226,7 +233,8 @@ def _lines_during(requests: DataFrame, lines: DataFrame) -> DataFrame:
         "service_name", "ts", F.lit(0).alias("is_line"), "log_id", _request_end(F.col("latency_s")).alias("ends_at")
     )
     census = lines.where(f"{IS_APP_LINE} OR {IS_SERVER_ERROR}")
-    sweep = Timeline.of(logged.unionByName(began, True), ["service_name"], ["ts", "is_line", "log_id"], census)
+    marks = logged.unionByName(began, allowMissingColumns=True)
+    sweep = Timeline.of(marks, ["service_name"], ["ts", "is_line", "log_id"], census)
     swept = sweep.running(sums={"line_no": "is_line"}, maxima={"running_until": "ends_at"}).rows
     relevant = materialize(swept.where("is_line = 0 OR unix_micros(ts) <= running_until"))
 

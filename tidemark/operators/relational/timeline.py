@@ -5,12 +5,11 @@ and found small. The rows of hot keys are range-partitioned into blocks; the win
 what the blocks before it carry.
 """
 
-from __future__ import annotations
-
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,7 +39,7 @@ class Timeline:
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], census: DataFrame | None = None
-    ) -> Timeline:
+    ) -> Self:
         """Lay rows out; `census` is as in `split_hot_keys`. Without keys, the whole table counts as one hot key."""
         whole, hot = split_hot_keys(rows, keys, census) if keys else (None, rows)
         if hot is not None:
@@ -53,7 +52,7 @@ class Timeline:
         sums: Mapping[str, Column | str] | None = None,
         maxima: Mapping[str, Column | str] | None = None,
         own_row: bool = True,
-    ) -> Timeline:
+    ) -> Self:
         """Add named sums and maxima over each row's predecessors and, if `own_row`, itself. An empty sum is 0."""
         measures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
         measures += [(name, value, F.max, _highest) for name, value in (maxima or {}).items()]

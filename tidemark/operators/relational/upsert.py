@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
@@ -10,13 +11,13 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], update:
 
     Both sides have the same columns and one row per key. An empty `update` means insert-if-absent.
     """
-    keys = list(keys)
-    kept = [name for name in stored.columns if name not in keys and name not in update]
-    untouched = stored.join(incoming.select(*keys), keys, "left_anti")
-    if kept:
-        earlier = stored.join(incoming.select(*keys), keys, "left_semi")
-        incoming = incoming.join(earlier.selectExpr(*keys, f"struct({', '.join(kept)}) AS _earlier"), keys, "left")
-    merged = (
-        f"IF(_earlier IS NULL, {name}, _earlier.{name}) AS {name}" if name in kept else name for name in stored.columns
-    )
-    return incoming.selectExpr(*merged).unionByName(untouched)
+    values = [name for name in stored.columns if name not in keys]
+    old = stored.select(*keys, F.struct(*values).alias("old"))
+    new = incoming.select(*keys, F.struct(*values).alias("new"))
+
+    def merged(name: str) -> str:
+        winner, loser = ("new", "old") if name in update else ("old", "new")
+        return f"IF({winner} IS NULL, {loser}.{name}, {winner}.{name}) AS {name}"
+
+    joined = old.join(new, list(keys), "full")
+    return joined.selectExpr(*(name if name in keys else merged(name) for name in stored.columns))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.clock import DAY, day_of, midnight, utc_day
 from tidemark.functions.names import TABLE, is_audit, is_technical
 from tidemark.functions.text import contains_any
+from tidemark.operators.relational.skew import split_hot_keys
 from tidemark.operators.relational.top import top_per_key
 from tidemark.operators.warehouse.mirror import TableRows
 from tidemark.session import materialize
@@ -152,14 +153,17 @@ def segment_profile(
 ) -> DataFrame:
     """The most frequent values of the text columns that have a segment-like number of them.
 
-    Counting free text would shuffle nearly all of it, so a first pass rules out the columns that certainly have too
-    many values.
+    Counting the free text of a large table would shuffle nearly all of it. So a first pass over the large tables, if
+    there are any, rules out the columns that certainly have too many values.
     """
-    readable = tables.where(~is_sensitive(sensitive))
-    plausible = _sketch_text_columns(rows, readable, as_of, _least_distinct).where(f"sketch <= {MAX_SEGMENT_VALUES}")
-    per_table = plausible.groupBy(*TABLE).agg(F.collect_list("column_name").alias("plausible"))
-    survivors = materialize(readable.select(*TABLE, "event_date_column").join(per_table, TABLE))
-    cells = recent_values(rows, survivors, F.col("plausible"), as_of)
+    readable = tables.where(~is_sensitive(sensitive)).withColumn("counted", segment_candidates())
+    _, large = split_hot_keys(rows, TABLE)
+    if large is not None:
+        too_many = _sketch_text_columns(large, readable, as_of, _least_distinct).where(f"sketch > {MAX_SEGMENT_VALUES}")
+        ruled_out = materialize(too_many.groupBy(*TABLE).agg(F.collect_list("column_name").alias("ruled_out")))
+        remaining = F.expr("array_except(counted, coalesce(ruled_out, array()))")
+        readable = readable.join(ruled_out, TABLE, "left").withColumn("counted", remaining)
+    cells = recent_values(rows, readable, F.col("counted"), as_of)
     top = few_value_counts(cells).where(f"distinct_count >= {MIN_SEGMENT_VALUES} AND value_rank <= {TOP_VALUES}")
     shown = f"left(value, {MAX_VALUE_LENGTH}) AS top_value"
     return top.selectExpr(*COLUMN, "value_rank", shown, "row_count", "distinct_count")

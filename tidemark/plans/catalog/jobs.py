@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.clock import DEFAULT_AS_OF
 from tidemark.functions.names import TABLE
 from tidemark.operators.warehouse import annotations, catalog, inference, inventory, segments
-from tidemark.plans.catalog import steps
+from tidemark.plans.catalog import discovery, steps
 from tidemark.session import concurrently, materialize
 from tidemark.sources import tables
 from tidemark.sources.workspace import Workspace
@@ -48,7 +48,7 @@ def catalog_discovery_run(
     recorded annotation are classified as `infer_table_annotations` sees them.
     """
     with Workspace(spark, input_dir, output_dir) as workspace:
-        return steps.discover(workspace, as_of, databases, infer_missing).select(*TABLE, *_DISCOVERY_COLUMNS)
+        return discovery.discover(workspace, as_of, databases, infer_missing).select(*TABLE, *_DISCOVERY_COLUMNS)
 
 
 def review_resolver_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

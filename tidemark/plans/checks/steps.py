@@ -10,7 +10,7 @@ from tidemark.functions.clock import DAY
 from tidemark.functions.names import TABLE
 from tidemark.operators.relational.top import latest_per_key
 from tidemark.operators.warehouse import check_suite, checks, inventory
-from tidemark.plans.incidents.steps import record_results
+from tidemark.plans.incidents.steps import known_incidents, record_results
 from tidemark.session import SPARK_ERRORS, concurrently, error_summary, materialize
 from tidemark.sources import tables
 from tidemark.sources.workspace import Workspace
@@ -24,26 +24,23 @@ def run_checks(
 ) -> DataFrame:
     """Run the checks that are due, record their results and incidents, and set when their tables are due again."""
     targets, history = workspace.read(tables.TARGETS), workspace.read(tables.CHECK_RESULTS)
-
-    def run() -> DataFrame:
-        work = materialize(check_suite.plan_checks(targets, history, as_of, force_refresh))
-        inputs = check_suite.CheckInputs(
-            work=work,
-            rows=workspace.read(tables.MIRROR_ROWS),
-            listing=workspace.read(tables.WAREHOUSE_TABLES),
-            catalog=workspace.read(tables.CATALOG),
-            values=workspace.read(tables.SEGMENT_VALUES),
-            results=history,
-            as_of=as_of,
-        )
-        results, _ = concurrently(
-            workspace.spark,
-            lambda: check_suite.run_checks(inputs, suite),
-            lambda: workspace.replace(tables.TARGETS, check_suite.advance_due_times(targets, work, as_of)),
-        )
-        return results
-
-    return record_results(workspace, run, as_of)
+    work = materialize(check_suite.plan_checks(targets, history, as_of, force_refresh))
+    inputs = check_suite.CheckInputs(
+        work=work,
+        rows=workspace.read(tables.MIRROR_ROWS),
+        listing=workspace.read(tables.WAREHOUSE_TABLES),
+        catalog=workspace.read(tables.CATALOG),
+        values=workspace.read(tables.SEGMENT_VALUES),
+        results=history,
+        as_of=as_of,
+    )
+    results, known, _ = concurrently(
+        workspace.spark,
+        lambda: check_suite.run_checks(inputs, suite),
+        lambda: materialize(known_incidents(workspace)),
+        lambda: workspace.replace(tables.TARGETS, check_suite.advance_due_times(targets, work, as_of)),
+    )
+    return record_results(workspace, results, known, as_of)
 
 
 def extend_watch_list(workspace: Workspace) -> DataFrame:

@@ -33,11 +33,10 @@ def check_history_append(
 
 
 def incident_lifecycle(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the incident table from the whole result history, without rollups."""
+    """Rebuild the incident table from the whole result history, as is needed after results arrived late."""
     with Workspace(spark, input_dir, output_dir) as workspace:
-        found = incidents.incident_lifecycle(workspace.read(tables.CHECK_RESULTS))
-        table = incidents.as_incident_table(found.selectExpr("*", "date(NULL) AS attached_on"))
-        return workspace.replace(tables.INCIDENTS, table).select(*incidents.INCIDENT_COLUMNS)
+        stored = workspace.replace(tables.INCIDENTS, incidents.as_incident_table(steps.implied_incidents(workspace)))
+    return incidents.from_incident_table(stored).drop("attached_on")
 
 
 def incident_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,5 +63,4 @@ def incident_rollup(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def incident_board(spark: SparkSession, input_dir: str, output_dir: str | None = None, limit: int = 200) -> DataFrame:
     """The incidents that matter most now: open ones first, newest first."""
-    results = Workspace(spark, input_dir, output_dir).read(tables.CHECK_RESULTS)
-    return incidents.incident_board(incidents.incident_lifecycle(results), limit)
+    return incidents.incident_board(steps.known_incidents(Workspace(spark, input_dir, output_dir)), limit)

@@ -1,11 +1,10 @@
 """What a job reads and writes: exports in an input folder, and the monitor's tables in an output folder."""
 
-from __future__ import annotations
-
 import logging
 import threading
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +34,12 @@ class Workspace:
         self.spark = spark
         self._input_dir = str(input_dir).rstrip("/")
         self._files = Files(spark)
+        if not self._files.exists(self._input_dir):
+            raise FileNotFoundError(f"There is no input folder {input_dir}.")
         self._store = Store(spark, str(output_dir)) if output_dir else None
         self._lock = threading.Lock()
 
-    def __enter__(self) -> Workspace:
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
@@ -91,9 +92,7 @@ class Workspace:
         if not self.holds(table) and table.export is None:
             return self._write(table, rows)
         span = self._span(table, rows, at)
-        rivals = self._read(table, span)
-        if table.timed_by:
-            rivals = rivals.where(_time(table, rivals).between(*(F.timestamp_micros(F.lit(end)) for end in span)))
+        rivals, _ = self._split(table, span)
         absent = _conform(rows.join(rivals.select(*table.key), list(table.key), "left_anti"), rivals.schema)
         return self._write(table, absent if self.holds(table) else self.read(table).unionByName(absent))
 
@@ -104,10 +103,10 @@ class Workspace:
         if not self.holds(table) and table.export is None:
             self._write(table, rows)
             return
-        span = self._span(table, rows, at) if self.holds(table) else ALL_TIME
-        stored = self._read(table, span)
-        merged = upsert(stored, _conform(rows, stored.schema), table.key, rows.columns if update is None else update)
-        self._write(table, merged, span)
+        span = self._span(table, rows, at)
+        rivals, others = self._split(table, span)
+        merged = upsert(rivals, _conform(rows, rivals.schema), table.key, rows.columns if update is None else update)
+        self._write(table, merged.unionByName(others), span)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep what a run skipped or rejected in a table of that name, and log how much it was."""
@@ -131,6 +130,14 @@ class Workspace:
         rows = self.read_export(table.export)
         return table.shape(rows) if table.shape else rows
 
+    def _split(self, table: Table, span: Span) -> tuple[DataFrame, DataFrame]:
+        """The rows within a span, which alone can share a key with new ones, and the others in the same folders."""
+        rows = self._read(table, span)
+        within = F.lit(True)
+        if table.timed_by:
+            within = _time(table, rows).between(*(F.timestamp_micros(F.lit(end)) for end in span))
+        return rows.where(within), rows.where(~within)
+
     def _write(self, table: Table, rows: DataFrame, replacing: Span = NO_TIME) -> Written:
         if table.timed_by is None:
             return self.store.write(table.name, rows, replacing=replacing)
