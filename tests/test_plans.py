@@ -1,12 +1,15 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tests.support import sample_tables
 from tidemark.cli import all_jobs
+from tidemark.operators.relational.skew import join_lookup, join_salted
 from tidemark.operators.warehouse.mirror import BROADCAST_SETTING
+from tidemark.session import apply_job_defaults
 
 
 @pytest.fixture
@@ -55,3 +58,24 @@ def test_settings_are_broadcast_only_below_the_size_limit(plan_of):
     by_own_check = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     assert "BroadcastHashJoin" in plan_of("normalize_event_dates", **by_own_check)
     assert "Broadcast" not in plan_of("normalize_event_dates", **by_own_check, **{BROADCAST_SETTING: "10"})
+
+
+def test_a_hot_key_is_split_even_against_an_aggregated_lookup(standard_session):
+    session = standard_session.newSession()
+    apply_job_defaults(session)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    rows = session.range(60_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id % 70, 0) AS key", "id")
+    lookup = rows.groupBy("key").count()
+
+    def largest_share(joined) -> float:
+        sizes = Counter(joined.selectExpr("spark_partition_id() AS task", "id").toArrow()["task"].to_pylist())
+        assert sizes.total() == 60_000
+        return max(sizes.values()) / 60_000
+
+    assert largest_share(rows.join(lookup, "key")) > 0.9
+    assert largest_share(join_lookup(rows, lookup, ["key"])) < 0.25
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    assert largest_share(join_salted(rows, lookup, ["key"], ["id"])) < 0.25

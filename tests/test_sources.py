@@ -73,6 +73,17 @@ def test_an_upsert_rewrites_only_the_folders_it_touches(spark, exports, open_wor
     assert picked(open_workspace().read(READINGS, since=ago(hours=1)), "value") == [1, 2]
 
 
+def test_compacting_keeps_the_rows_in_fewer_folders(spark, exports, open_workspace):
+    with open_workspace() as workspace:
+        for day in (0.1, 0.2, 0.3):
+            workspace.append(READINGS, readings(spark, 1, day))
+    before = exports.contents("readings")
+    with open_workspace() as workspace:
+        workspace.compact(READINGS)
+    assert exports.contents("readings") == before
+    assert (len(exports.store.paths("readings")), len(exports.store.unused_paths())) == (1, 3)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (path,) = session.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

@@ -23,6 +23,7 @@ from tidemark.operators.operations.logs import (
     service_lines,
     with_message,
 )
+from tidemark.operators.relational.skew import join_lookup
 from tidemark.operators.relational.timeline import Timeline, with_rank, with_sessions
 from tidemark.operators.relational.top import latest_per_key, top_per_key
 from tidemark.session import materialize
@@ -81,7 +82,7 @@ def background_errors(lines: DataFrame) -> DataFrame:
     link = F.expr(f"IF({_HAS_TRACE}, concat('trace ', trace), concat('line ', log_id))")
     traced = lines.where(f"{IS_REQUEST} AND {_HAS_TRACE}").select(link.alias("link"), "service_name").distinct()
     errors = app_errors(lines).withColumn("link", link).drop("trace").distinct()
-    untraced = errors.join(traced, traced.columns, "left_anti").drop("link")
+    untraced = join_lookup(errors, traced, traced.columns, "left_anti").drop("link")
     last_end = F.max(_request_end(latency_seconds())).alias("ends_at")
     failing = lines.where(IS_SERVER_ERROR).groupBy("service_name", "ts").agg(last_end)
     marks = untraced.unionByName(failing, allowMissingColumns=True)
@@ -209,7 +210,8 @@ def _with_reasons(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Explain server errors by their own note, else by their trace, else by what was logged while they ran."""
     newest_errors = latest_per_key(app_errors(lines.where(_HAS_TRACE)), _TRACE, ["ts", "log_id"])
     traced = newest_errors.select(*_TRACE, non_empty("message").alias("by_trace"))
-    known = materialize(requests.withColumn("by_note", non_empty(strip("message"))).join(traced, _TRACE, "left"))
+    noted = requests.withColumn("by_note", non_empty(strip("message")))
+    known = materialize(join_lookup(noted, traced, _TRACE, "left"))
 
     context = _lines_during(known.where("is_error AND by_note IS NULL AND by_trace IS NULL"), lines)
     by_window = F.when(contains_any("text", ERROR_WORDS), headline(F.col("text")))

@@ -16,6 +16,7 @@ from tidemark.functions.text import look_up, non_empty, strip
 from tidemark.operators.operations import endpoints
 from tidemark.operators.operations.alerts import subject_of
 from tidemark.operators.operations.endpoints import ENDPOINT, headline
+from tidemark.operators.relational.skew import join_lookup
 from tidemark.operators.relational.top import top_per_key
 from tidemark.session import concurrently, materialize
 
@@ -199,7 +200,8 @@ def triage(
         F.coalesce(look_up("alert_type", {name: entry[part] for name, entry in playbook.items()}), F.lit(fallback))
         for part, fallback in enumerate(_UNKNOWN_ALERT)
     )
-    facts = critical.join(history, ["about", "alert_type"], "left").join(company, "about", "left").withColumns(
+    counted = join_lookup(critical, history, ["about", "alert_type"], "left")
+    facts = join_lookup(counted, company, ["about"], "left").withColumns(
         {
             "repeats": F.expr("coalesce(count - 1, 0)"),
             "related": F.expr(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.clock import COLLECTION_LOOKBACK, collections_covering, hours_between, utc_day
 from tidemark.functions.text import any_of, non_empty, strip
 from tidemark.functions.values import parse_number
+from tidemark.operators.relational.skew import join_lookup
 from tidemark.operators.relational.top import latest_per_key, top_per_key
 
 MESSAGE_LENGTH = 4000
@@ -155,7 +156,7 @@ def log_tail(
     else:
         newest = latest_per_key(jobs, ["service_name"], ["ts", "log_id"])
         chosen = newest.selectExpr("service_name", "nullif(execution, '') AS chosen")
-        jobs = jobs.join(chosen, "service_name").where("chosen IS NULL OR execution = chosen").drop("chosen")
+        jobs = join_lookup(jobs, chosen, ["service_name"]).where("chosen IS NULL OR execution = chosen").drop("chosen")
     shown = lines.where("kind = 'service'").unionByName(jobs)
     if errors_only:
         shown = shown.where(IS_SEVERE)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.clock import COLLECTION_LOOKBACK, collections_covering
 from tidemark.functions.values import finite, percent
 from tidemark.operators.relational.percentiles import percentiles
+from tidemark.operators.relational.skew import join_lookup
 
 LATENCY_PERCENTILES = {"p50_latency_ms": 0.5, "p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
 SERVICE_FIGURES = ("request_count", "error_count", "error_rate_pct", *LATENCY_PERCENTILES, "instance_count")
@@ -87,6 +88,6 @@ def host_metrics(
         hosts.join(by_name, "service_name", "left")
         .withColumn("instance_id", F.expr("coalesce(nullif(instance_id, ''), named_id)"))
         .drop("named_id")
-        .join(states, "instance_id", "left")
-        .join(gauges, "instance_id", "left")
+        .transform(join_lookup, states, ["instance_id"], "left")
+        .transform(join_lookup, gauges, ["instance_id"], "left")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import micros
 from tidemark.operators.relational.order_statistics import window_percentiles
-from tidemark.operators.relational.skew import hot_key_rows, split_hot_keys
+from tidemark.operators.relational.skew import hot_key_rows, join_lookup, split_hot_keys
 from tidemark.operators.relational.timeline import Timeline, with_rank
 from tidemark.session import materialize
 
@@ -46,7 +46,7 @@ def percentiles(
         upper = F.min(F.when(F.col("_upto") > F.ceil(position), F.col(value)))
         return lower + (upper - lower) * F.max(position - F.floor(position))
 
-    sized = ranked.join(totals.select(*keys, "_size"), keys)
+    sized = join_lookup(ranked, totals.select(*keys, "_size"), keys)
     picked = sized.groupBy(*keys).agg(*(interpolated(fraction).alias(name) for name, fraction in fractions.items()))
     return result.unionByName(totals.drop("_size").join(picked, keys, "left"))
 
@@ -131,7 +131,8 @@ def _bounded_tasks(
         *task, "band", "explode(sequence(first_chunk + 1, last_chunk - 1)) AS chunk"
     )
     needed = cells.join(ends, [key, "chunk"]).unionByName(cells.join(core, [key, "chunk", "band"]))
-    return placed.join(left_out, span, "left").fillna(0, ["below", "above"]), needed.drop("chunk", "band"), task
+    windows = join_lookup(placed, left_out, span, "left").fillna(0, ["below", "above"])
+    return windows, needed.drop("chunk", "band"), task
 
 
 def _core_bands(spans: DataFrame, cells: DataFrame, key: str, fraction: float, size: int) -> DataFrame:

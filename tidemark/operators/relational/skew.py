@@ -1,13 +1,16 @@
-"""Telling the keys that fit comfortably in one task from those that must be split."""
+"""Finding the keys that are too large for one task, and joining in ways that split them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import materialize
 
 HOT_KEY_SETTING = "spark.tidemark.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
+MAX_BROADCAST_KEYS = 100_000
+SALTS = 16
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -29,4 +32,29 @@ def split_hot_keys(
     if hot.isEmpty():
         return rows, None
     hot, rows = materialize(hot), rows if census is None else materialize(rows)
+    if hot.count() <= MAX_BROADCAST_KEYS:
+        hot = F.broadcast(hot)
     return rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have a hot key to a lookup, in a form that adaptive execution can split.
+
+    It splits a skewed join only if both sides come straight from a shuffle. A lookup that was just aggregated by the
+    same keys would be joined where it lies, with all rows of the hot key in one task. Passing its keys through a
+    generator hides that partitioning. A small lookup is still broadcast.
+    """
+    others = [name for name in lookup.columns if name not in keys]
+    return rows.join(lookup.select(F.stack(F.lit(1), *keys).alias(*keys), *others), list(keys), how)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a much smaller lookup, spreading each key's rows over several tasks by a hash of `spread_by`.
+
+    This also works in streams, which have no adaptive execution. In batch jobs that can split the parts further.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), SALTS))
+    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import values
 from tidemark.functions.names import DELETE_COLUMN, SYNC_COLUMN, TABLE, VERSION_COLUMN, quoted
+from tidemark.operators.relational.skew import join_salted
 
 BROADCAST_SETTING = "spark.tidemark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -32,8 +33,8 @@ class TableRows:
 
     `named` lists the settings columns that hold a column name or an array of them. One small query finds which of
     those names the rows really have, so that the scan reads no others. It also measures the settings: they are
-    broadcast if small, and otherwise shuffled, with adaptive execution splitting the rows of a hot table. A name that
-    the rows lack reads as null.
+    broadcast if small, and otherwise joined with a salt that splits the rows of a hot table. A name that the rows lack
+    reads as null.
 
     `frame` has the table, its settings, `is_live`, `row_version` and `synced_at`. Business columns, whose names could
     clash with those, are reached through the methods.
@@ -51,11 +52,15 @@ class TableRows:
             f"{SYNC_COLUMN} AS synced_at",
             *(f"{quoted(name)} AS {alias}" for name, alias in self._aliases.items()),
         )
-        self.frame = renamed.join(F.broadcast(settings) if size <= limit else settings, TABLE, how)
+        if size <= limit:
+            self.frame = renamed.join(F.broadcast(settings), TABLE, how)
+        else:
+            read_anyway = [self._aliases[name] for names in self.used.values() for name in names]
+            self.frame = join_salted(renamed, settings, TABLE, ["synced_at", *read_anyway], how)
 
     def column(self, name: str) -> Column:
         """A business column by its fixed name."""
-        return F.col(self._aliases[name]) if name in self._aliases else F.lit(None).cast("string")
+        return F.expr(self._aliases.get(name, "string(NULL)"))
 
     def text(self, setting: str, name: Column | None = None) -> Column:
         """The column that a setting names, as text. For an array setting, `name` is the item to read."""
@@ -92,7 +97,7 @@ class TableRows:
 
     def _pick(self, setting: str, name: Column | None, convert: _Conversion, result_type: str) -> Column:
         name = F.col(setting) if name is None else name
-        picked = F.when(F.lit(False), F.lit(None).cast(result_type))
+        picked = F.when(F.lit(False), F.expr(f"CAST(NULL AS {result_type})"))
         for candidate in self.used[setting]:
             value = convert(self.column(candidate), self.types[candidate])
             if value is not None:

@@ -24,7 +24,7 @@ def run_checks(
 ) -> DataFrame:
     """Run the checks that are due, record their results and incidents, and set when their tables are due again."""
     targets, history = workspace.read(tables.TARGETS), workspace.read(tables.CHECK_RESULTS)
-    work = materialize(check_suite.plan_checks(targets, history, as_of, force_refresh))
+    work = materialize(check_suite.plan_checks(targets, history, as_of, force_refresh, suite))
     inputs = check_suite.CheckInputs(
         work=work,
         rows=workspace.read(tables.MIRROR_ROWS),

@@ -55,10 +55,7 @@ def incident_rollup(spark: SparkSession, input_dir: str, output_dir: str | None
     with Workspace(spark, input_dir, output_dir) as workspace:
         found = materialize(incidents.incident_lifecycle(workspace.read(tables.CHECK_RESULTS)))
         stored = workspace.replace(tables.INCIDENTS, incidents.as_incident_table(incidents.replay_rollups(found)))
-    children = incidents.from_incident_table(stored).where("attached_on IS NOT NULL")
-    parents = incidents.parent_incidents(children)
-    linked = children.join(parents, "database_name")
-    return linked.select("opened_result_id", "database_name", "table_name", "attached_on", *parents.columns[1:])
+    return incidents.attached_incidents(incidents.from_incident_table(stored))
 
 
 def incident_board(spark: SparkSession, input_dir: str, output_dir: str | None = None, limit: int = 200) -> DataFrame:

@@ -108,6 +108,10 @@ class Workspace:
         merged = upsert(rivals, _conform(rows, rivals.schema), table.key, rows.columns if update is None else update)
         self._write(table, merged.unionByName(others), span)
 
+    def compact(self, table: Table, since: datetime | None = None) -> None:
+        """Rewrite a history, or its part from a time on, as one folder per day instead of one per run."""
+        self.replace(table, self.read(table, since), since)
+
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep what a run skipped or rejected in a table of that name, and log how much it was."""
         seen = Observation()

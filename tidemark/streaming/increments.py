@@ -17,6 +17,7 @@ from tidemark.operators.operations.alerts import COOLDOWN
 from tidemark.operators.operations.anomalies import candidate_severity
 from tidemark.operators.operations.endpoints import BURST_GAP
 from tidemark.operators.relational.chains import throttle
+from tidemark.operators.relational.skew import join_lookup
 from tidemark.operators.relational.timeline import with_sessions
 from tidemark.operators.relational.top import latest_per_key
 from tidemark.operators.warehouse.incidents import SCOPE, incident_history
@@ -56,7 +57,7 @@ def hourly_counts(entries: DataFrame, lateness: timedelta | None = None) -> Data
 
 def _rework(stored: DataFrame, at: str, since: datetime, touched: DataFrame, reworked: DataFrame) -> DataFrame:
     """The stored rows, with those of the touched keys from `since` on exchanged for reworked ones."""
-    marked = stored.join(touched.selectExpr("*", "true AS touched"), touched.columns, "left")
+    marked = join_lookup(stored, touched.selectExpr("*", "true AS touched"), touched.columns, "left")
     kept = marked.where(F.isnull("touched") | (F.col(at) < since)).drop("touched")
     return reworked.where(F.col(at) >= since).unionByName(kept)
 
@@ -70,7 +71,7 @@ def rework_alerts(batch: DataFrame, candidates: DataFrame, emitted: DataFrame, s
     touched = _touched(batch, _ALERT_KEY)
     fired_at = F.col("fired_at")
     cooling = emitted.where((fired_at > since - COOLDOWN) & (fired_at < since)).select(*candidates.columns)
-    replayed = candidates.where(fired_at >= since).union(cooling).join(touched, _ALERT_KEY, "left_semi")
+    replayed = join_lookup(candidates.where(fired_at >= since).union(cooling), touched, _ALERT_KEY, "left_semi")
     passed = throttle(replayed.distinct(), _ALERT_KEY, "fired_at", COOLDOWN)
     reworked = passed.select(*_ALERT_KEY, "fired_at", candidate_severity().alias("severity"))
     return _rework(emitted, "fired_at", since, touched, reworked)
@@ -97,7 +98,7 @@ def rework_events(
     openings = last_before.where("event_type = 'opened'").selectExpr(
         *SCOPE, "event_at AS run_ts", "result_id", "IF(severity = 'critical', 'fail', 'warn') AS status"
     )
-    replayed = results.where(F.col("run_ts") >= since).unionByName(openings).join(touched, SCOPE, "left_semi")
+    replayed = join_lookup(results.where(F.col("run_ts") >= since).unionByName(openings), touched, SCOPE, "left_semi")
     return _rework(recent, "event_at", since, touched, incident_events(incident_history(replayed)))
 
 
