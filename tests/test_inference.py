@@ -56,6 +56,7 @@ def test_rows_outweigh_a_wrong_sorting_key_and_the_answer_validates(exports):
         for n in range(100)
         for version in (1, 2)
     ]
+    exports.add("mirror_rows", *[rows[0]] * 100)
     exports.add("mirror_rows", *rows, *({**row, "database_name": "people_hr", "table_name": "???"} for row in rows))
     inferred = exports.run(jobs.infer_table_annotations)
     fields = "concept", "business_key", "event_date_column", "expected_cadence_weeks", "segments", "review_status"

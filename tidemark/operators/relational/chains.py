@@ -46,14 +46,16 @@ def chain_ends(links: DataFrame) -> DataFrame:
             return walks.selectExpr("node", "last", "hops", "coalesce(ending, 'loop') AS ending")
 
 
-def throttle(events: DataFrame, keys: Sequence[str], at: str, pause: timedelta) -> DataFrame:
+def throttle(
+    events: DataFrame, keys: Sequence[str], at: str, pause: timedelta, census: DataFrame | None = None
+) -> DataFrame:
     """Let an event pass only if none of its key passed less than `pause` before it.
 
     Returns the keys, `at` and `suppressed`, the number of events that each passing one held back. Held-back events do
     not prolong the pause, so whether one passes depends on the last that did; no window frame can express that. A key
-    has one event per instant.
+    has one event per instant. `census` is as in `split_hot_keys`.
     """
-    ordinary, hot = split_hot_keys(events.select(*keys, F.unix_micros(at).alias("_at")), keys)
+    ordinary, hot = split_hot_keys(events.select(*keys, F.unix_micros(at).alias("_at")), keys, census)
     passed = _throttle_by_folding(ordinary, keys, micros(pause))
     if hot is not None:
         passed = passed.unionByName(_throttle_by_doubling(hot, list(keys), micros(pause)))

@@ -31,9 +31,16 @@ _IS_VOLUME = "check_type = 'volume' AND coalesce(variable, '') = ''"
 
 
 def activity(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """The newest business date and write of each target's live rows, per segment value. Works on streams too."""
-    newest = F.expr("max(event_time) AS last_event"), F.expr("max(synced_at) AS last_sync")
-    return sightings(rows, targets).groupBy(*VALUE).agg(*newest)
+    """The newest business date and write of each target's live rows, per segment value."""
+    return newest_sightings(sightings(rows, targets))
+
+
+def newest_sightings(seen: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Reduce `sightings` to `activity`, continuing from an `earlier` result if there is one."""
+    times = seen.selectExpr(*VALUE, "event_time AS last_event", "synced_at AS last_sync")
+    if earlier is not None:
+        times = earlier.unionByName(times)
+    return times.groupBy(*VALUE).agg(F.expr("max(last_event) AS last_event"), F.expr("max(last_sync) AS last_sync"))
 
 
 def _limit(*weeks: str) -> Column:

@@ -99,7 +99,8 @@ def active_segments(targets: DataFrame) -> DataFrame:
 def sightings(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """One row per live row and target, with the row's `segment_value`, `event_time` and `synced_at`.
 
-    A segment target skips rows where it is null. A whole-table target sees all rows, with a null value.
+    A segment target skips rows where it is null. A whole-table target sees all rows, with a null value. Works on
+    streams too.
     """
     settings = targets.groupBy(*TABLE).agg(
         F.expr("collect_set(variable) AS variables"), F.expr("max(event_date_column) AS event_date_column")

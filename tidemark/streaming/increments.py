@@ -72,7 +72,7 @@ def rework_alerts(batch: DataFrame, candidates: DataFrame, emitted: DataFrame, s
     fired_at = F.col("fired_at")
     cooling = emitted.where((fired_at > since - COOLDOWN) & (fired_at < since)).select(*candidates.columns)
     replayed = join_lookup(candidates.where(fired_at >= since).union(cooling), touched, _ALERT_KEY, "left_semi")
-    passed = throttle(replayed.distinct(), _ALERT_KEY, "fired_at", COOLDOWN)
+    passed = throttle(replayed.distinct(), _ALERT_KEY, "fired_at", COOLDOWN, census=candidates)
     reworked = passed.select(*_ALERT_KEY, "fired_at", candidate_severity().alias("severity"))
     return _rework(emitted, "fired_at", since, touched, reworked)
 
@@ -99,7 +99,7 @@ def rework_events(
         *SCOPE, "event_at AS run_ts", "result_id", "IF(severity = 'critical', 'fail', 'warn') AS status"
     )
     replayed = join_lookup(results.where(F.col("run_ts") >= since).unionByName(openings), touched, SCOPE, "left_semi")
-    return _rework(recent, "event_at", since, touched, incident_events(incident_history(replayed)))
+    return _rework(recent, "event_at", since, touched, incident_events(incident_history(replayed, census=results)))
 
 
 def merge_bursts(lines: DataFrame, bursts: DataFrame) -> DataFrame:
