@@ -10,8 +10,8 @@ import duckdb
 import pyarrow as pa
 
 from tidemark.functions.clock import DEFAULT_AS_OF
-from tidemark.operators.relational.skew import HOT_KEY_SETTING
 from tidemark.plans import sql
+from tidemark.settings import HOT_KEY_ROWS
 
 NOW = DEFAULT_AS_OF
 
@@ -29,7 +29,7 @@ def ago(**span: float) -> datetime:
 def hot_key_settings(rows: int) -> dict[str, str]:
     """Settings under which a key of more than so many rows is hot, and its few rows still span several blocks."""
     return {
-        HOT_KEY_SETTING: str(rows),
+        HOT_KEY_ROWS.key: str(rows),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

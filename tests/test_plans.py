@@ -8,8 +8,8 @@ import pytest
 from tests.support import sample_tables
 from tidemark.cli import all_jobs
 from tidemark.operators.relational.skew import join_lookup, join_salted
-from tidemark.operators.warehouse.mirror import BROADCAST_SETTING
 from tidemark.session import apply_job_defaults
+from tidemark.settings import BROADCAST_BYTES
 
 
 @pytest.fixture
@@ -57,7 +57,7 @@ def test_no_join_pairs_all_rows_and_no_python_runs(plan_of, job):
 def test_settings_are_broadcast_only_below_the_size_limit(plan_of):
     by_own_check = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     assert "BroadcastHashJoin" in plan_of("normalize_event_dates", **by_own_check)
-    assert "Broadcast" not in plan_of("normalize_event_dates", **by_own_check, **{BROADCAST_SETTING: "10"})
+    assert "Broadcast" not in plan_of("normalize_event_dates", **by_own_check, **{BROADCAST_BYTES.key: "10"})
 
 
 def test_a_hot_key_is_split_even_against_an_aggregated_lookup(standard_session):

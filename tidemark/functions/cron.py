@@ -16,6 +16,13 @@ MINUTES, HOURS, MONTH_DAYS, MONTHS, WEEK_DAYS = range(5)
 # One item of a field's list: '*', a value or a range, with an optional step.
 _ITEM = r"^(\*(?!-)|\w+)(?:-(\w+))?(?:/(\d+))?\z"
 
+# The matching days to try: yesterday's and today's times may all be past, and a clock change may skip one more day's.
+_CANDIDATE_DAYS = 4
+# Most schedules have that many within a month. For the others, the days of the next matching months are examined; the
+# rarest day, 29 February, can take eight of them after the current one.
+_NEAR_DAYS = 30
+_FAR_MONTHS = 10
+
 
 def _fields(cron: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(cron), F.lit(r"\S+"), 0)
@@ -56,7 +63,7 @@ def restricts_both_days(cron: Column | str) -> Column:
     return (F.get(fields, MONTH_DAYS) != "*") & (F.get(fields, WEEK_DAYS) != "*")
 
 
-def fires_on(day: Column, allowed: Column, either_day: Column) -> Column:
+def _fires_on(day: Column, allowed: Column, either_day: Column) -> Column:
     """Whether a date matches the month and day fields. Sunday is both 0 and 7."""
     by_month_day = F.array_contains(allowed[MONTH_DAYS], F.dayofmonth(day))
     by_week_day = F.arrays_overlap(allowed[WEEK_DAYS], F.array(F.dayofweek(day) - 1, F.weekday(day) + 1))
@@ -64,6 +71,24 @@ def fires_on(day: Column, allowed: Column, either_day: Column) -> Column:
     return F.array_contains(allowed[MONTHS], F.month(day)) & by_day
 
 
+def next_days(today: Column, allowed: Column, either_day: Column) -> Column:
+    """The first few matching dates from yesterday on, among which the next firing must lie; empty if there is none."""
+
+    def matching(days: Column) -> Column:
+        fired_on = F.filter(days, lambda day: (day >= today - 1) & _fires_on(day, allowed, either_day))
+        return F.slice(fired_on, 1, _CANDIDATE_DAYS)
+
+    def days_from(start: Column, count: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), count - 1), lambda ahead: start + ahead)
+
+    this_month = F.trunc(today - 1, "month")
+    months = F.transform(F.sequence(F.lit(0), F.lit(12 * _FAR_MONTHS)), lambda ahead: F.add_months(this_month, ahead))
+    fitting = F.slice(F.filter(months, lambda start: F.array_contains(allowed[MONTHS], F.month(start))), 1, _FAR_MONTHS)
+    near = matching(days_from(today - 1, F.lit(_NEAR_DAYS)))
+    far = matching(F.flatten(F.transform(fitting, lambda start: days_from(start, F.dayofmonth(F.last_day(start))))))
+    return F.when(F.size(near) == _CANDIDATE_DAYS, near).otherwise(far)
+
+
 def known_zone(zone: Column) -> Column:
     """The name if it is an IANA time zone, else null. Spark's own conversions would fail the job on a bad one."""
     rules = F.try_reflect(F.lit("java.time.zone.ZoneRulesProvider"), F.lit("getRules"), zone, F.lit(False))

@@ -14,11 +14,6 @@ JOB_FIGURES = ("job_status", "job_exit_code", "job_duration_ms", "job_last_execu
 BASELINE_SPAN = timedelta(days=14)
 
 _DAY_SECONDS = 86_400
-# The matching days examined for a schedule's next firing: yesterday's and today's times may all be past, and a
-# clock change may skip those of one more.
-_CANDIDATE_DAYS = 4
-# Most schedules match within weeks. The rarest, 29 February, can take eight years.
-_SEARCH_DAYS = (35, 9 * 366)
 
 
 def duration_baselines(health: DataFrame, as_of: datetime, span: timedelta = BASELINE_SPAN) -> DataFrame:
@@ -93,11 +88,6 @@ def next_firing(schedules: DataFrame, after: str, name: str) -> DataFrame:
     def offset_at(seconds: Column) -> Column:
         return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), F.col("_zone"))) - seconds
 
-    def matching_days(span: int) -> Column:
-        days = F.transform(F.sequence(F.lit(-1), F.lit(span)), lambda ahead: F.date_add("_today", ahead))
-        matching = F.filter(days, lambda day: cron.fires_on(day, F.col("_allowed"), F.col("_either_day")))
-        return F.slice(matching, 1, _CANDIDATE_DAYS)
-
     parsed = schedules.withColumns(
         {
             "_allowed": cron.allowed_values("cron"),
@@ -106,14 +96,11 @@ def next_firing(schedules: DataFrame, after: str, name: str) -> DataFrame:
         }
     )
     well_formed = F.forall("_allowed", lambda values: values.isNotNull())
-    near, far = _SEARCH_DAYS
     midnight = F.unix_date("_day").cast("long") * _DAY_SECONDS
     offsets = F.array_distinct(F.array(offset_at(midnight - _DAY_SECONDS), offset_at(midnight + 2 * _DAY_SECONDS)))
     candidates = (
         parsed.withColumn("_today", F.when(well_formed, utc_day(F.from_utc_timestamp(after, F.col("_zone")))))
-        .withColumn("_near", matching_days(near))
-        .withColumn("_days", F.when(F.size("_near") == _CANDIDATE_DAYS, F.col("_near")).otherwise(matching_days(far)))
-        .withColumn("_day", F.explode_outer("_days"))
+        .withColumn("_day", F.explode_outer(cron.next_days(F.col("_today"), F.col("_allowed"), F.col("_either_day"))))
         .withColumn("_offset", F.explode_outer(offsets))
         .withColumn("_hour", F.explode_outer(F.col("_allowed")[cron.HOURS]))
         .withColumn("_minute", F.explode_outer(F.col("_allowed")[cron.MINUTES]))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import micros
 from tidemark.operators.relational.order_statistics import window_percentiles
-from tidemark.operators.relational.skew import hot_key_rows, join_lookup, split_hot_keys
+from tidemark.operators.relational.skew import join_lookup, split_hot_keys
 from tidemark.operators.relational.timeline import Timeline, with_rank
 from tidemark.session import materialize
+from tidemark.settings import HOT_KEY_ROWS
 
 _POINTS_PER_CALL = 20_000
 
@@ -102,7 +103,7 @@ def _bounded_tasks(
     moves its percentile by a few bands at most. A task therefore gets its two end chunks and those few bands of the
     core, and only counts of the core values `below` and `above` them.
     """
-    size = max(hot_key_rows(asked.sparkSession) // 4, 4)
+    size = max(HOT_KEY_ROWS.of(asked.sparkSession) // 4, 4)
     span = [key, "first_chunk", "last_chunk"]
     task = [*span, "batch"]
 

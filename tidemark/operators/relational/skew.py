@@ -2,22 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import materialize
+from tidemark.settings import HOT_KEY_ROWS
 
-HOT_KEY_SETTING = "spark.tidemark.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
 MAX_BROADCAST_KEYS = 100_000
 SALTS = 16
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The most rows of one key that an operator may sort or hold in a single task."""
-    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def split_hot_keys(
     rows: DataFrame, keys: Sequence[str], census: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -28,7 +22,7 @@ def split_hot_keys(
     """
     keys = list(keys)
     counted = (rows if census is None else census).groupBy(*keys).count()
-    hot = counted.where(f"count > {hot_key_rows(rows.sparkSession)}").select(*keys)
+    hot = counted.where(f"count > {HOT_KEY_ROWS.of(rows.sparkSession)}").select(*keys)
     if hot.isEmpty():
         return rows, None
     hot, rows = materialize(hot), rows if census is None else materialize(rows)

@@ -14,9 +14,7 @@ from pyspark.sql import types as T
 from tidemark.functions import values
 from tidemark.functions.names import DELETE_COLUMN, SYNC_COLUMN, TABLE, VERSION_COLUMN, quoted
 from tidemark.operators.relational.skew import join_salted
-
-BROADCAST_SETTING = "spark.tidemark.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+from tidemark.settings import BROADCAST_BYTES
 
 IS_LIVE = f"NOT {DELETE_COLUMN} <=> 1"
 
@@ -44,7 +42,6 @@ class TableRows:
         self.types = {field.name: field.dataType for field in rows.schema if field.name not in TABLE}
         self._aliases = {name: f"_c{index}" for index, name in enumerate(self.types)}
         size, self.used = _inspect(settings, named, list(self.types))
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         renamed = rows.selectExpr(
             *TABLE,
             f"{IS_LIVE} AS is_live",
@@ -52,7 +49,7 @@ class TableRows:
             f"{SYNC_COLUMN} AS synced_at",
             *(f"{quoted(name)} AS {alias}" for name, alias in self._aliases.items()),
         )
-        if size <= limit:
+        if size <= BROADCAST_BYTES.of(rows.sparkSession):
             self.frame = renamed.join(F.broadcast(settings), TABLE, how)
         else:
             read_anyway = [self._aliases[name] for names in self.used.values() for name in names]

@@ -5,10 +5,10 @@ recent rows matter, its `event_date_column`. It reads all tables and columns in
 database.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import DAY, day_of, midnight, utc_day
@@ -18,12 +18,15 @@ from tidemark.operators.relational.skew import split_hot_keys
 from tidemark.operators.relational.top import top_per_key
 from tidemark.operators.warehouse.mirror import TableRows
 from tidemark.session import materialize
+from tidemark.settings import SENSITIVE_DATABASES
 
-SENSITIVE_DATABASES = ("people_hr",)
+DATE_CANDIDATES = 12
+SEGMENT_CANDIDATES = 40
 MIN_SEGMENT_VALUES = 3
 MAX_SEGMENT_VALUES = 65
 MAX_VALUE_LENGTH = 64
 TOP_VALUES = 8
+SKETCHED_VALUES = 384
 RECENT = timedelta(days=365)
 
 # Words in a column name that suggest a measure, even if the column is stored as text.
@@ -39,6 +42,7 @@ EVENT_DATE_NAMES = (
 )
 
 COLUMN = [*TABLE, "column_name"]
+_IS_TOP_OF_SEGMENT = f"distinct_count >= {MIN_SEGMENT_VALUES} AND value_rank <= {TOP_VALUES}"
 
 
 def columns_where(test: Callable[[Column, Column], Column]) -> Column:
@@ -47,24 +51,29 @@ def columns_where(test: Callable[[Column, Column], Column]) -> Column:
 
 
 def date_candidates() -> Column:
-    """A table's first 12 columns that are typed or named like a date."""
+    """A table's first few columns that are typed or named like a date."""
 
     def is_date_like(name: Column, kind: Column) -> Column:
         named_so = contains_any(name, ("date", "time", "day", "month", "period"))
         return ~is_technical(name) & (kind.contains("Date") | named_so)
 
-    return F.slice(columns_where(is_date_like), 1, 12)
+    return F.slice(columns_where(is_date_like), 1, DATE_CANDIDATES)
 
 
 def segment_candidates() -> Column:
-    """A table's first 40 text columns."""
+    """A table's first few dozen text columns."""
     texts = columns_where(lambda name, kind: ~is_technical(name) & kind.rlike("String|LowCardinality|Enum"))
-    return F.slice(texts, 1, 40)
+    return F.slice(texts, 1, SEGMENT_CANDIDATES)
 
 
-def is_sensitive(sensitive: Sequence[str]) -> Column:
+def is_sensitive(spark: SparkSession) -> Column:
     """Whether a table lies in a database whose values must not be exposed."""
-    return F.col("database_name").isin(*sensitive)
+    return F.col("database_name").isin(*SENSITIVE_DATABASES.of(spark))
+
+
+def readable(tables: DataFrame) -> DataFrame:
+    """The tables that may be profiled."""
+    return tables.where(~is_sensitive(tables.sparkSession))
 
 
 def is_recent(event_time: Column, as_of: datetime) -> Column:
@@ -96,9 +105,7 @@ def _sketch_text_columns(
     """
     bound, recent = _recent_rows(rows, tables, segment_candidates(), as_of)
     names = {f"text_{index}": name for index, name in enumerate(bound.used["columns"] or [""])}
-    texts = {
-        alias: F.when(F.array_contains("columns", name), bound.fixed_text(name)) for alias, name in names.items()
-    }
+    texts = {alias: F.when(F.array_contains("columns", name), bound.fixed_text(name)) for alias, name in names.items()}
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -130,12 +137,10 @@ def few_value_counts(cells: DataFrame) -> DataFrame:
     return sized.where(f"distinct_count <= {MAX_SEGMENT_VALUES}")
 
 
-def value_samples(
-    rows: DataFrame, tables: DataFrame, as_of: datetime, sensitive: Sequence[str] = SENSITIVE_DATABASES
-) -> DataFrame:
+def value_samples(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
     """The short values of enum-like columns. One with many values is dropped whole, as it may hold personal data."""
     enum_like = columns_where(lambda name, kind: kind.rlike("LowCardinality|Enum|Bool|UInt8"))
-    cells = recent_values(rows, tables.where(~is_sensitive(sensitive)), enum_like, as_of, live=False)
+    cells = recent_values(rows, readable(tables), enum_like, as_of, live=False)
     short = cells.where(f"length(value) <= {MAX_VALUE_LENGTH}")
     return few_value_counts(short).selectExpr(*COLUMN, "value AS sample_value")
 
@@ -148,54 +153,59 @@ def _least_distinct(value: Column) -> Column:
     return low + high
 
 
-def segment_profile(
-    rows: DataFrame, tables: DataFrame, as_of: datetime, sensitive: Sequence[str] = SENSITIVE_DATABASES
-) -> DataFrame:
+def segment_profile(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
     """The most frequent values of the text columns that have a segment-like number of them.
 
     Counting the free text of a large table would shuffle nearly all of it. So a first pass over the large tables, if
     there are any, rules out the columns that certainly have too many values.
     """
-    readable = tables.where(~is_sensitive(sensitive)).withColumn("counted", segment_candidates())
+    tables = readable(tables).withColumn("counted", segment_candidates())
     _, large = split_hot_keys(rows, TABLE)
     if large is not None:
-        too_many = _sketch_text_columns(large, readable, as_of, _least_distinct).where(f"sketch > {MAX_SEGMENT_VALUES}")
+        too_many = _sketch_text_columns(large, tables, as_of, _least_distinct).where(f"sketch > {MAX_SEGMENT_VALUES}")
         ruled_out = materialize(too_many.groupBy(*TABLE).agg(F.collect_list("column_name").alias("ruled_out")))
         remaining = F.expr("array_except(counted, coalesce(ruled_out, array()))")
-        readable = readable.join(ruled_out, TABLE, "left").withColumn("counted", remaining)
-    cells = recent_values(rows, readable, F.col("counted"), as_of)
-    top = few_value_counts(cells).where(f"distinct_count >= {MIN_SEGMENT_VALUES} AND value_rank <= {TOP_VALUES}")
+        tables = tables.join(ruled_out, TABLE, "left").withColumn("counted", remaining)
+    cells = recent_values(rows, tables, F.col("counted"), as_of)
+    top = few_value_counts(cells).where(_IS_TOP_OF_SEGMENT)
     shown = f"left(value, {MAX_VALUE_LENGTH}) AS top_value"
     return top.selectExpr(*COLUMN, "value_rank", shown, "row_count", "distinct_count")
 
 
-def estimate_cardinalities(
-    rows: DataFrame, tables: DataFrame, as_of: datetime, sensitive: Sequence[str] = SENSITIVE_DATABASES
-) -> DataFrame:
+def estimate_cardinalities(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
     """Distinct values per text column from HyperLogLog sketches, with a standard error under 1%."""
 
     def sketch(value: Column) -> Column:
         # The sketch skips empty text, so it is fed hashes.
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14))
 
-    sketched = _sketch_text_columns(rows, tables.where(~is_sensitive(sensitive)), as_of, sketch)
+    sketched = _sketch_text_columns(rows, readable(tables), as_of, sketch)
     return sketched.withColumnRenamed("sketch", "approx_distinct")
 
 
-def estimate_top_values(
-    rows: DataFrame, tables: DataFrame, as_of: datetime, sensitive: Sequence[str] = SENSITIVE_DATABASES
-) -> DataFrame:
-    """The most frequent values of segment-like columns from frequent-item sketches of fixed size.
+def estimate_top_values(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
+    """The most frequent values of segment-like columns, in one pass that shuffles no free text of a large table.
 
-    A sketch has room for several times the values of any segment. So a column is one exactly if its sketch reports
-    few values and these account for all its rows.
+    Large tables go through frequent-item sketches of fixed size. Small ones are counted, which is cheaper for them.
     """
+    small, large = split_hot_keys(rows, TABLE)
+    counts = few_value_counts(recent_values(small, readable(tables), segment_candidates(), as_of))
+    top = (
+        counts.withColumn("value_count", F.sum("row_count").over(Window.partitionBy(*COLUMN)))
+        .where(_IS_TOP_OF_SEGMENT)
+        .selectExpr(*COLUMN, "value_rank", "value_count", "value AS top_value", "row_count AS approx_count")
+    )
+    return top if large is None else top.unionByName(_sketch_top_values(large, readable(tables), as_of))
 
+
+def _sketch_top_values(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
     def sketch(value: Column) -> Column:
-        frequent = F.call_function("approx_top_k", value, F.lit(MAX_SEGMENT_VALUES + 2), F.lit(384))
+        frequent = F.call_function("approx_top_k", value, F.lit(MAX_SEGMENT_VALUES + 2), F.lit(SKETCHED_VALUES))
         return F.filter(frequent, lambda entry: entry["item"].isNotNull())
 
-    segments = _sketch_text_columns(rows, tables.where(~is_sensitive(sensitive)), as_of, sketch).where(
+    # A sketch has room for several times the values of any segment. So a column is one exactly if its sketch reports
+    # few values and these account for all its rows.
+    segments = _sketch_text_columns(rows, tables, as_of, sketch).where(
         f"""size(sketch) BETWEEN {MIN_SEGMENT_VALUES} AND {MAX_SEGMENT_VALUES}
             AND aggregate(sketch, 0L, (total, entry) -> total + entry.count) = value_count"""
     )
@@ -206,13 +216,13 @@ def estimate_top_values(
     )
 
 
-def measure_profile(rows: DataFrame, tables: DataFrame, sensitive: Sequence[str] = SENSITIVE_DATABASES) -> DataFrame:
+def measure_profile(rows: DataFrame, tables: DataFrame) -> DataFrame:
     """Sum, range, mean and negatives of the numeric and measure-named columns of stored tables, over all rows."""
 
     def is_measure(name: Column, kind: Column) -> Column:
         return ~name.startswith("_peerdb") & (kind.rlike("Int|Float|Decimal") | contains_any(name, MEASURE_WORDS))
 
-    stored = tables.where(~is_sensitive(sensitive) & ~F.col("is_view"))
+    stored = readable(tables).where("NOT is_view")
     bound = TableRows(rows, stored.select(*TABLE, columns_where(is_measure).alias("columns")), ["columns"])
     return _cells(bound.frame, bound.number).groupBy(*COLUMN).agg(
         F.expr("count(*) AS number_count"),
@@ -221,11 +231,9 @@ def measure_profile(rows: DataFrame, tables: DataFrame, sensitive: Sequence[str]
     )
 
 
-def date_profile(
-    rows: DataFrame, tables: DataFrame, as_of: datetime, sensitive: Sequence[str] = SENSITIVE_DATABASES
-) -> DataFrame:
+def date_profile(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
     """Range, future values and recently active days of the date-like columns, over live rows."""
-    settings = tables.where(~is_sensitive(sensitive)).select(*TABLE, date_candidates().alias("columns"))
+    settings = readable(tables).select(*TABLE, date_candidates().alias("columns"))
     bound = TableRows(rows, settings, ["columns"])
     active_day = F.when(F.col("value") >= as_of - timedelta(days=90), utc_day("value"))
     dates = _cells(bound.frame.where("is_live"), bound.event_time)

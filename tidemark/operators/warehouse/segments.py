@@ -1,6 +1,5 @@
 """Choosing the segments to watch in each table, such as platform or brand, and learning their values and rhythm."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,14 +33,14 @@ def _is_trackable(name: Column, role: Column) -> Column:
     return (F.lower(role) == "segment") & ~unfit
 
 
-def _with_candidates(tables: DataFrame, sensitive: Sequence[str]) -> DataFrame:
+def _with_candidates(tables: DataFrame) -> DataFrame:
     """Add the `proposed` variables that exist, each once, and the priority columns that the proposal `missed`."""
     proposed = F.expr(
         """coalesce(filter(variables, (v, i) -> array_contains(column_list.column_name, v.column_name)
                                                 AND array_position(variables.column_name, v.column_name) = i + 1),
                     array())"""
     )
-    readable = ~profiles.is_sensitive(sensitive)
+    readable = ~profiles.is_sensitive(tables.sparkSession)
     obvious = F.filter(profiles.segment_candidates(), lambda name: readable & contains_any(name, PRIORITY_WORDS))
     return tables.withColumn("proposed", proposed).withColumn("missed", F.array_except(obvious, "proposed.column_name"))
 
@@ -70,22 +69,18 @@ def _ranked(rows: DataFrame, candidates: DataFrame, counted: Column, as_of: date
     )
 
 
-def rank_segments(
-    rows: DataFrame, tables: DataFrame, as_of: datetime, sensitive: Sequence[str] = profiles.SENSITIVE_DATABASES
-) -> DataFrame:
+def rank_segments(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
     """Order each table's proposed `variables` by business priority, adding clear segments that the proposal missed.
 
     Status flags are kept only in a table that has nothing better.
     """
-    return _ranked(rows, _with_candidates(tables, sensitive), F.col("missed"), as_of).drop("distinct_count")
+    return _ranked(rows, _with_candidates(tables), F.col("missed"), as_of).drop("distinct_count")
 
 
-def select_segments(
-    rows: DataFrame, tables: DataFrame, as_of: datetime, sensitive: Sequence[str] = profiles.SENSITIVE_DATABASES
-) -> DataFrame:
+def select_segments(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
     """The best-ranked few columns of each table that are true business segments with a manageable number of values."""
     trackable = F.filter("proposed", lambda v: _is_trackable(v["column_name"], v["role"]))["column_name"]
-    ranked = _ranked(rows, _with_candidates(tables, sensitive), F.concat("missed", trackable), as_of)
+    ranked = _ranked(rows, _with_candidates(tables), F.concat("missed", trackable), as_of)
     fit = ranked.where(F.col("distinct_count").isNotNull() & _is_trackable(F.col("column_name"), F.col("role")))
     chosen = top_per_key(fit, TABLE, ["rank_no"], SEGMENTS_PER_TABLE, "segment_no")
     return chosen.select(*TABLE, "segment_no", "column_name", "distinct_count")

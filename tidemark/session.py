@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 JOB_DEFAULTS = {
     # Split a skewed join even when the aggregate above it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches, percentiles and lists here are small but many. Beyond 128 groups, Spark would sort all their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Unlike the legacy encoding, this one carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A repeated key is legal JSON; the last one counts.
@@ -32,6 +34,7 @@ JOB_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 SESSION_DEFAULTS = {
