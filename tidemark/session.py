@@ -29,12 +29,6 @@ JOB_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's case tables suffice for names, and ICU's take every executor seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # A stream that drops no late line remembers every line id, which is more than a heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 SESSION_DEFAULTS = {

@@ -1,4 +1,4 @@
-"""Declared schemas of the exports. Nothing is inferred, so a read costs no extra pass and drift is an error."""
+"""Declared schemas of the exports. Reading with them needs no extra pass, and a changed type is an error."""
 
 LOG_ENTRIES = """
     log_id bigint, ts timestamp, received_at timestamp, kind string, service_name string, severity string,

@@ -132,6 +132,7 @@ SEGMENT_PROFILES = Table("segment_profiles")
 MEASURE_PROFILES = Table("measure_profiles")
 
 # The tables of the streaming jobs.
+COUNTED_LINES = Table("counted_lines", ("log_id",), "ts")
 HOURLY_COUNTS = Table("hourly_counts", ("service_name", "window_start"), "window_start", schema=schemas.HOURLY_COUNTS)
 ERROR_LINES = Table("error_lines", ("log_id",), "ts")
 ERROR_BURSTS = Table("error_bursts", timed_by="ended_at", schema=schemas.ERROR_BURSTS)

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,9 +41,11 @@ class MonitoredTable:
     is_view: bool = False
 
     def standardised(self) -> DataFrame:
-        """The rows with the change-capture columns under their standard names."""
+        """The rows with the change-capture columns under their standard names and types."""
         own_names = self.version_column, self.delete_column, self.sync_column
-        return self.rows.withColumnsRenamed(dict(zip(own_names, _CHANGE_TYPES)))
+        rows = self.rows.withColumnsRenamed(dict(zip(own_names, _CHANGE_TYPES)))
+        present = [name for name in _CHANGE_TYPES if name in rows.columns]
+        return rows.withColumns({name: F.col(name).cast(_CHANGE_TYPES[name]) for name in present})
 
 
 def catalog_tables(spark: SparkSession, databases: Iterable[str]) -> list[MonitoredTable]:
@@ -101,11 +103,11 @@ def _stacked(table: MonitoredTable, layout: Mapping[str, T.DataType]) -> DataFra
     rows = table.standardised()
     own = {field.name: field.dataType for field in rows.schema}
 
-    def cell(name: str, data_type: T.DataType):
+    def cell(name: str, data_type: T.DataType) -> Column:
         if name not in own:
             return F.lit(None).cast(data_type)
         column = F.col(quoted(name))
-        return as_text(column, own[name]) if isinstance(data_type, T.StringType) else column.cast(data_type)
+        return as_text(column, own[name]) if isinstance(data_type, T.StringType) else column
 
     return rows.select(
         F.lit(table.database_name).alias("database_name"),

@@ -20,6 +20,8 @@ from tidemark.sources.tables import Export, Table
 log = logging.getLogger(__name__)
 
 EXPORT_FORMATS = ("parquet", "orc", "json")
+# For JSON: a malformed line is an error rather than a row of nulls, and a time without an offset is in UTC.
+EXPORT_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC"}
 
 
 class Workspace:
@@ -64,7 +66,7 @@ class Workspace:
 
     def read_export(self, export: Export, **options: str) -> DataFrame:
         """An export as delivered, whatever jobs have stored since."""
-        reader = self.spark.read.options(**options)
+        reader = self.spark.read.options(**EXPORT_OPTIONS, **options)
         if export.schema:
             reader = reader.schema(export.schema)
         found = self.locate(export)

@@ -1,4 +1,4 @@
 """Structured Streaming twins of the batch jobs, which keep stored tables up to date as export files arrive.
 
-None drops a row for being late, so each always equals its batch twin over the rows seen so far.
+Unless told to, none drops a row for being late, so each equals its batch twin over the rows seen so far.
 """

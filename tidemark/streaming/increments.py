@@ -6,7 +6,7 @@ the stored result from the batch's earliest event on, which for an on-time batch
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,29 +23,25 @@ from tidemark.operators.relational.top import latest_per_key
 from tidemark.operators.warehouse.incidents import SCOPE, incident_history
 
 _ALERT_KEY = ["alert_type", "service_name"]
+_COUNTED = {
+    "request_count": logs.IS_REQUEST,
+    "error_count": logs.IS_SERVER_ERROR,
+    "error_log_count": logs.IS_LOGGED_ERROR,
+}
 
 
-def hourly_counts(entries: DataFrame, lateness: timedelta | None = None) -> DataFrame:
-    """Requests, server errors and logged errors per service and hour, as a stateful streaming aggregate.
+def countable_lines(entries: DataFrame) -> DataFrame:
+    """Each service line, copies included, with what it adds to the hourly counts."""
+    counts = (f"IF({condition}, 1L, 0L) AS {name}" for name, condition in _COUNTED.items())
+    return logs.service_lines(entries).selectExpr("log_id", "service_name", "ts", *counts)
 
-    Without `lateness`, every line id is remembered for good. With it, state is bounded and later lines are dropped.
-    """
-    lines = logs.service_lines(entries).selectExpr(
-        "log_id",
-        "service_name",
-        "ts",
-        f"{logs.IS_REQUEST} AS is_request",
-        f"{logs.IS_SERVER_ERROR} AS is_error",
-        f"{logs.IS_LOGGED_ERROR} AS is_logged_error",
-    )
-    if lateness is not None:
-        lines = lines.withWatermark("ts", f"{int(lateness.total_seconds())} seconds")
-    counts = lines.dropDuplicates(["log_id", "ts"]).groupBy("service_name", F.window("ts", "1 hour")).agg(
-        F.expr("count_if(is_request) AS request_count"),
-        F.expr("count_if(is_error) AS error_count"),
-        F.expr("count_if(is_logged_error) AS error_log_count"),
-    )
-    return counts.select(
+
+def hourly_counts(lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Add up distinct `countable_lines` per service and hour, on top of `earlier` counts. Works on streams too."""
+    if earlier is not None:
+        lines = lines.unionByName(earlier.withColumnRenamed("window_start", "ts"), allowMissingColumns=True)
+    per_hour = lines.groupBy("service_name", F.window("ts", "1 hour"))
+    return per_hour.agg(*(F.sum(name).alias(name) for name in _COUNTED)).select(
         "service_name",
         F.expr("window.start AS window_start"),
         "request_count",
