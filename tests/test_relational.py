@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.exports import picked
 from tests.support import ago
 from tidemark.operators.relational.chains import chain_ends, throttle
-from tidemark.operators.relational.percentiles import percentiles, trailing_percentiles
+from tidemark.operators.relational.moving_percentiles import trailing_percentiles
+from tidemark.operators.relational.percentiles import percentiles
 from tidemark.operators.relational.skew import split_hot_keys
 from tidemark.operators.relational.summary import side_by_side
 from tidemark.operators.relational.timeline import Timeline, trailing_sums, with_rank, with_sessions

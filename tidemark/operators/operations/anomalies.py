@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.names import qualified_name
 from tidemark.functions.text import look_up
-from tidemark.operators.relational.percentiles import percentiles, trailing_percentiles
+from tidemark.operators.relational.moving_percentiles import trailing_percentiles
+from tidemark.operators.relational.percentiles import percentiles
 from tidemark.operators.relational.timeline import trailing_sums
 from tidemark.operators.relational.top import latest_per_key, top_per_key
 

@@ -1,19 +1,13 @@
-"""Exact, linearly interpolated percentiles: per key, and over a moving time window."""
+"""Exact, linearly interpolated percentiles per key."""
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import micros
-from tidemark.operators.relational.order_statistics import window_percentiles
 from tidemark.operators.relational.skew import join_lookup, split_hot_keys
-from tidemark.operators.relational.timeline import Timeline, with_rank
+from tidemark.operators.relational.timeline import Timeline
 from tidemark.session import materialize
-from tidemark.settings import HOT_KEY_ROWS
-
-_POINTS_PER_CALL = 20_000
 
 
 def percentiles(
@@ -50,108 +44,3 @@ def percentiles(
     sized = join_lookup(ranked, totals.select(*keys, "_size"), keys)
     picked = sized.groupBy(*keys).agg(*(interpolated(fraction).alias(name) for name, fraction in fractions.items()))
     return result.unionByName(totals.drop("_size").join(picked, keys, "left"))
-
-
-def trailing_percentiles(
-    points: DataFrame,
-    key: str,
-    at: str,
-    value: str,
-    fraction: float,
-    windows: Mapping[str, tuple[timedelta, timedelta]],
-) -> DataFrame:
-    """For every point, a percentile of its key's non-null values in each named window; null if it holds none.
-
-    A window is the greatest and the least age of its values, both included. A key has one point per instant. Spark's
-    range frames would sort every window afresh; here a task indexes its values once and answers all its windows from
-    that index.
-    """
-    timed = points.select(key, F.unix_micros(at).alias("at"), F.col(value).cast("double").alias("value"))
-    bounds = ", ".join(
-        f"{index}, at - {micros(oldest)}, at - {micros(newest)}"
-        for index, (oldest, newest) in enumerate(windows.values())
-    )
-
-    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        asked = rows.selectExpr(key, "at", f"stack({len(windows)}, {bounds}) AS (window, start, end)")
-        return asked, rows.where("value IS NOT NULL")
-
-    def answer(asked: DataFrame, values: DataFrame, task: Sequence[str]) -> DataFrame:
-        # One frame holds both kinds of row, since Spark cannot always cogroup two frames that share a source.
-        together = asked.unionByName(values, allowMissingColumns=True).groupBy(*task)
-        schema = asked.selectExpr(key, "at", "window", "double(NULL) AS found").schema
-        return together.applyInArrow(window_percentiles(key, fraction), schema)
-
-    ordinary, hot = split_hot_keys(timed, [key])
-    # Small keys share a call into Python, whose fixed cost would otherwise outweigh their work.
-    bundle = f"pmod(xxhash64({key}), {timed.count() // _POINTS_PER_CALL + 1}) AS bundle"
-    asked, values = (rows.selectExpr("*", bundle) for rows in split(ordinary))
-    found = answer(asked.selectExpr("*", "0L AS below", "0L AS above"), values, ["bundle"])
-    if hot is not None:
-        found = found.unionByName(answer(*_bounded_tasks(*split(materialize(hot)), key, fraction)))
-    columns = [F.expr(f"max(IF(window = {index}, found, NULL)) AS {name}") for index, name in enumerate(windows)]
-    return found.groupBy(key, F.timestamp_micros("at").alias(at)).agg(*columns)
-
-
-def _bounded_tasks(
-    asked: DataFrame, values: DataFrame, key: str, fraction: float
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Share the windows of hot keys among tasks that each need only a bounded number of values.
-
-    A key's values are cut into equal chunks by time and equal bands by size. The windows of one task all start in one
-    chunk and end in another, so they share the chunks in between, their core. Adding at most two chunks to the core
-    moves its percentile by a few bands at most. A task therefore gets its two end chunks and those few bands of the
-    core, and only counts of the core values `below` and `above` them.
-    """
-    size = max(HOT_KEY_ROWS.of(asked.sparkSession) // 4, 4)
-    span = [key, "first_chunk", "last_chunk"]
-    task = [*span, "batch"]
-
-    edges = asked.selectExpr("*", "stack(2, start, 0, end, 2) AS (mark_at, mark)")
-    marks = edges.unionByName(values.selectExpr("*", "at AS mark_at", "1 AS mark"), allowMissingColumns=True)
-    sums = {"values_seen": F.expr("int(mark = 1)"), "starts_seen": F.expr("int(mark = 0)")}
-    marks = materialize(Timeline.of(marks, [key], ["mark_at", "mark", "window"]).running(sums=sums).rows)
-    placed = materialize(
-        marks.where("mark != 1").groupBy(*asked.columns).agg(
-            F.expr(f"min(values_seen) DIV {size} AS first_chunk"),
-            F.expr(f"max(values_seen) DIV {size} AS last_chunk"),
-            F.expr(f"min(starts_seen) DIV {size} AS batch"),
-        )
-    )
-    chunked = marks.where("mark = 1").selectExpr(key, "at", "value", f"(values_seen - 1) DIV {size} AS chunk")
-    by_size = with_rank(chunked, [key], ["value", "at"], "place")
-    cells = materialize(by_size.selectExpr(key, "at", "value", "chunk", f"(place - 1) DIV {size} AS band"))
-
-    tasks = placed.select(*task).distinct()
-    bands = _core_bands(tasks.select(*span).distinct(), cells, key, fraction, size)
-    left_out = bands.groupBy(*span).agg(
-        F.expr("sum(IF(side < 0, held, 0)) AS below"), F.expr("sum(IF(side > 0, held, 0)) AS above")
-    )
-    ends = tasks.selectExpr("*", "explode(array_distinct(array(first_chunk, last_chunk))) AS chunk")
-    core = tasks.join(bands.where("side = 0"), span).selectExpr(
-        *task, "band", "explode(sequence(first_chunk + 1, last_chunk - 1)) AS chunk"
-    )
-    needed = cells.join(ends, [key, "chunk"]).unionByName(cells.join(core, [key, "chunk", "band"]))
-    windows = join_lookup(placed, left_out, span, "left").fillna(0, ["below", "above"])
-    return windows, needed.drop("chunk", "band"), task
-
-
-def _core_bands(spans: DataFrame, cells: DataFrame, key: str, fraction: float, size: int) -> DataFrame:
-    """Per span and band: how many core values it `held`, and whether it lies below (-1), at or above the percentile."""
-    counts = cells.groupBy(key, "band", "chunk").count()
-    top_band = cells.groupBy(key).agg(F.expr("max(band) AS top_band"))
-    edges = (
-        spans.where("last_chunk > first_chunk + 1")
-        .join(top_band, key)
-        .selectExpr(*spans.columns, "explode(sequence(0, top_band)) AS band")
-        .selectExpr("*", "stack(2, first_chunk, -1, last_chunk - 1, 1) AS (chunk, sign)")
-    )
-    upto = F.sum("count").over(Window.partitionBy(key, "band").orderBy("chunk"))
-    totals = edges.unionByName(counts, allowMissingColumns=True).withColumn("upto", upto).where("sign IS NOT NULL")
-    held = totals.groupBy(*spans.columns, "band").agg(F.expr("sum(sign * coalesce(upto, 0)) AS held"))
-
-    per_span = Window.partitionBy(*spans.columns)
-    reached, middle = F.sum("held").over(per_span.orderBy("band")), F.sum("held").over(per_span) * fraction
-    slack = 2 * size + 2
-    side = F.when(reached < middle - slack, -1).when(reached - F.col("held") > middle + slack, 1).otherwise(0)
-    return materialize(held.where("held > 0").withColumn("side", side))
