@@ -8,12 +8,13 @@ column made by `with_json` and a path below its root, such as 'status.indicator'
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.evaluation import once
+
 
 def with_json(rows: DataFrame, text: Column | str, name: str = "doc") -> DataFrame:
     """Add the parsed text as a column for the accessors below. It is null unless the text is exactly one JSON value."""
-    # Parsing the text as the first of two list items exposes anything that trails it. Passing it through a generator
-    # keeps later filters from being pushed below it, where each of their terms would parse again.
-    items = F.stack(F.lit(1), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
+    # Parsing the text as the first of two list items exposes anything that trails it.
+    items = once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
     whole = F.expr(f"IF(try_variant_get({name}, '$[1]', 'string') = 'end', {name}, NULL)")
     return rows.withColumn(name, items).withColumn(name, whole)
 

@@ -31,20 +31,22 @@ def parse_number(text: Column, unit: str = "") -> Column:
     return F.when(text.rlike(rf"^ *{_DECIMAL} *(?:{unit})?\z"), digits.try_cast("double"))
 
 
-def parse_event_time(text: Column) -> Column:
-    """ISO, day-first, compact or epoch text as a UTC timestamp. Anything else, or an impossible date, gives null."""
-    text = F.trim(text)
-
-    def day(year_at: int, month_at: int, day_at: int) -> Column:
-        iso = F.concat_ws("-", text.substr(year_at, 4), text.substr(month_at, 2), text.substr(day_at, 2))
-        return utc_midnight(iso.try_cast("date"))
-
-    return (
-        F.when(text.rlike(_ISO_DAY), utc_midnight(text.try_cast("date")))
-        .when(text.rlike(_DAY_FIRST), day(7, 4, 1))
-        .when(text.rlike(_EPOCH_SECONDS), F.timestamp_seconds(text.try_cast("long")))
-        .when(text.rlike(_COMPACT_DAY), day(1, 5, 7))
-        .when(text.rlike(_ISO_TIME), F.concat(text.substr(1, 19), F.lit("Z")).try_cast("timestamp"))
+def parse_event_time(text: str) -> Column:
+    """A column of ISO, day-first, compact or epoch text as UTC timestamps. Other text or an impossible date is null."""
+
+    def midnight_of(iso_day: str) -> str:
+        return f"timestamp_seconds(86400L * unix_date(try_cast({iso_day} AS date)))"
+
+    def reordered(year_at: int, month_at: int, day_at: int) -> str:
+        parts = f"substr({text}, {year_at}, 4), substr({text}, {month_at}, 2), substr({text}, {day_at}, 2)"
+        return f"concat_ws('-', {parts})"
+
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_ISO_DAY}' THEN {midnight_of(text)}
+                 WHEN {text} RLIKE r'{_DAY_FIRST}' THEN {midnight_of(reordered(7, 4, 1))}
+                 WHEN {text} RLIKE r'{_EPOCH_SECONDS}' THEN timestamp_seconds(try_cast({text} AS bigint))
+                 WHEN {text} RLIKE r'{_COMPACT_DAY}' THEN {midnight_of(reordered(1, 5, 7))}
+                 WHEN {text} RLIKE r'{_ISO_TIME}' THEN try_cast(concat(left({text}, 19), 'Z') AS timestamp) END"""
     )
 
 

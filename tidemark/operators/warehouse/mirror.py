@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import values
+from tidemark.functions.evaluation import once
 from tidemark.functions.names import DELETE_COLUMN, SYNC_COLUMN, TABLE, VERSION_COLUMN, quoted
 from tidemark.operators.relational.skew import join_salted
 from tidemark.settings import BROADCAST_BYTES
@@ -68,10 +69,14 @@ class TableRows:
         parsed = values.parse_number(self._pick(setting, name, _only_text, "string"))
         return F.coalesce(self._pick(setting, name, values.native_number, "double"), parsed)
 
-    def event_time(self, setting: str = "event_date_column", name: Column | None = None) -> Column:
-        """The column that a setting names, as a UTC instant; null unless it holds a date in a known form."""
-        parsed = values.parse_event_time(self._pick(setting, name, _only_text, "string"))
-        return F.coalesce(self._pick(setting, name, values.native_event_time, "timestamp"), parsed)
+    def with_event_time(
+        self, rows: DataFrame, setting: str = "event_date_column", name: Column | None = None
+    ) -> DataFrame:
+        """Add to rows of `frame` the column that a setting names as `event_time`; null unless it is a known date."""
+        text = once(F.trim(self._pick(setting, name, _only_text, "string")))
+        native = self._pick(setting, name, values.native_event_time, "timestamp")
+        event_time = F.coalesce(native, values.parse_event_time("_text"))
+        return rows.withColumn("_text", text).withColumn("event_time", event_time)
 
     def fixed_text(self, name: str) -> Column:
         """A business column by its fixed name, read as `text` reads it."""
@@ -127,4 +132,4 @@ def event_times(rows: DataFrame, catalog: DataFrame, keep: Sequence[str] = ()) -
     dated = catalog.where("event_date_column IS NOT NULL").select(*TABLE, "event_date_column")
     bound = TableRows(rows, dated, ["event_date_column"])
     kept = [bound.column(name).alias(name) for name in keep]
-    return bound.frame.select(*TABLE, *kept, "is_live", bound.event_time().alias("event_time"))
+    return bound.with_event_time(bound.frame).select(*TABLE, *kept, "is_live", "event_time")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import DAY, day_of, midnight, utc_day
+from tidemark.functions.evaluation import once
 from tidemark.functions.names import TABLE, is_audit, is_technical
 from tidemark.functions.text import contains_any
 from tidemark.operators.relational.skew import split_hot_keys
@@ -76,23 +77,24 @@ def readable(tables: DataFrame) -> DataFrame:
     return tables.where(~is_sensitive(tables.sparkSession))
 
 
-def is_recent(event_time: Column, as_of: datetime) -> Column:
+def is_recent(as_of: datetime) -> Column:
     """Whether a row belongs to the last year, as all rows of a table without a business date do."""
-    return F.col("event_date_column").isNull() | (event_time >= midnight(day_of(as_of) - RECENT))
+    return F.col("event_date_column").isNull() | (F.col("event_time") >= midnight(day_of(as_of) - RECENT))
 
 
 def _recent_rows(
     rows: DataFrame, tables: DataFrame, columns: Column, as_of: datetime, live: bool = True
 ) -> tuple[TableRows, DataFrame]:
-    settings = tables.select(*TABLE, "event_date_column", columns.alias("columns")).where("size(columns) > 0")
+    settings = tables.select(*TABLE, "event_date_column", once(columns).alias("columns")).where("size(columns) > 0")
     bound = TableRows(rows, settings, ["event_date_column", "columns"])
-    return bound, (bound.frame.where("is_live") if live else bound.frame).where(is_recent(bound.event_time(), as_of))
+    timed = bound.with_event_time(bound.frame.where("is_live") if live else bound.frame)
+    return bound, timed.where(is_recent(as_of))
 
 
 def recent_values(rows: DataFrame, tables: DataFrame, columns: Column, as_of: datetime, live: bool = True) -> DataFrame:
     """One row per non-null `value` of the given columns in recent rows, as text; with tombstones unless `live`."""
     bound, recent = _recent_rows(rows, tables, columns, as_of, live)
-    return _cells(recent, bound.text)
+    return _cells(_per_column(recent), bound.text("columns", F.col("column_name")))
 
 
 def _sketch_text_columns(
@@ -118,12 +120,13 @@ def _sketch_text_columns(
     return per_table.selectExpr(*TABLE, "inline(summaries)").where("value_count > 0")
 
 
-def _cells(frame: DataFrame, read: Callable[[str, Column], Column]) -> DataFrame:
-    """Unpivot the columns listed in each row's `columns` setting."""
-    named = frame.withColumn("column_name", F.explode("columns"))
-    # Passing the value through a generator keeps the filter from being pushed down, where it would parse again.
-    value = F.stack(F.lit(1), read("columns", F.col("column_name")))
-    return named.select(*COLUMN, value.alias("value")).where("value IS NOT NULL")
+def _per_column(frame: DataFrame) -> DataFrame:
+    """Each row once for every `column_name` in its `columns` setting."""
+    return frame.withColumn("column_name", F.explode("columns"))
+
+
+def _cells(per_column: DataFrame, value: Column) -> DataFrame:
+    return per_column.select(*COLUMN, once(value).alias("value")).where("value IS NOT NULL")
 
 
 def few_value_counts(cells: DataFrame) -> DataFrame:
@@ -223,8 +226,8 @@ def measure_profile(rows: DataFrame, tables: DataFrame) -> DataFrame:
         return ~name.startswith("_peerdb") & (kind.rlike("Int|Float|Decimal") | contains_any(name, MEASURE_WORDS))
 
     stored = readable(tables).where("NOT is_view")
-    bound = TableRows(rows, stored.select(*TABLE, columns_where(is_measure).alias("columns")), ["columns"])
-    return _cells(bound.frame, bound.number).groupBy(*COLUMN).agg(
+    bound = TableRows(rows, stored.select(*TABLE, once(columns_where(is_measure)).alias("columns")), ["columns"])
+    return _cells(_per_column(bound.frame), bound.number("columns", F.col("column_name"))).groupBy(*COLUMN).agg(
         F.expr("count(*) AS number_count"),
         F.expr("count_if(value < 0) AS negative_count"),
         *(F.expr(f"{figure}(value) AS value_{figure}") for figure in ("sum", "min", "max", "avg")),
@@ -233,11 +236,11 @@ def measure_profile(rows: DataFrame, tables: DataFrame) -> DataFrame:
 
 def date_profile(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
     """Range, future values and recently active days of the date-like columns, over live rows."""
-    settings = readable(tables).select(*TABLE, date_candidates().alias("columns"))
+    settings = readable(tables).select(*TABLE, once(date_candidates()).alias("columns"))
     bound = TableRows(rows, settings, ["columns"])
     active_day = F.when(F.col("value") >= as_of - timedelta(days=90), utc_day("value"))
-    dates = _cells(bound.frame.where("is_live"), bound.event_time)
-    per_day = dates.groupBy(*COLUMN, active_day.alias("active_day")).agg(
+    timed = bound.with_event_time(_per_column(bound.frame.where("is_live")), "columns", F.col("column_name"))
+    per_day = _cells(timed, F.col("event_time")).groupBy(*COLUMN, active_day.alias("active_day")).agg(
         F.expr("min(value) AS oldest"),
         F.expr("max(value) AS newest"),
         F.expr("count(*) AS dates"),

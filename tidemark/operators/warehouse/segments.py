@@ -11,6 +11,7 @@ from tidemark.functions.text import contains_any, first_contained
 from tidemark.operators.relational.top import top_per_key
 from tidemark.operators.warehouse import profiles
 from tidemark.operators.warehouse.mirror import TableRows
+from tidemark.session import materialize
 
 # Words in the name of a column worth tracking, most important first, and words in that of a mere status flag.
 PRIORITY_WORDS = ("platform", "brand", "channel", "marketplace", "region", "store", "division", "currency")
@@ -47,7 +48,8 @@ def _with_candidates(tables: DataFrame) -> DataFrame:
 
 def _ranked(rows: DataFrame, candidates: DataFrame, counted: Column, as_of: datetime) -> DataFrame:
     """Rank each table's variables. `distinct_count` is set for the `counted` columns that have 3 to 65 values."""
-    counts = profiles.few_value_counts(profiles.recent_values(rows, candidates, counted, as_of))
+    settings = materialize(candidates.select(*TABLE, "event_date_column", "proposed", "missed", counted.alias("read")))
+    counts = profiles.few_value_counts(profiles.recent_values(rows, settings, F.col("read"), as_of))
     segment_like = counts.where(f"value_rank = 1 AND distinct_count >= {profiles.MIN_SEGMENT_VALUES}")
     sizes = segment_like.groupBy(*TABLE).agg(
         F.expr("map_from_entries(collect_list(struct(column_name, distinct_count))) AS sizes")
@@ -55,7 +57,7 @@ def _ranked(rows: DataFrame, candidates: DataFrame, counted: Column, as_of: date
     added = """transform(filter(missed, name -> sizes[name] IS NOT NULL),
                          name -> struct(name AS column_name, 'segment' AS role))"""
     variables = (
-        candidates.join(sizes, TABLE, "left")
+        settings.join(sizes, TABLE, "left")
         .selectExpr("*", f"posexplode(concat(proposed, {added})) AS (position, v)")
         .selectExpr(*TABLE, "v.*", "position", "position >= size(proposed) AS added", "sizes[v.column_name] AS size")
     )
@@ -101,7 +103,7 @@ def sightings(rows: DataFrame, targets: DataFrame) -> DataFrame:
         F.expr("collect_set(variable) AS variables"), F.expr("max(event_date_column) AS event_date_column")
     )
     bound = TableRows(rows, settings, ["variables", "event_date_column"])
-    timed = bound.frame.where("is_live").withColumn("event_time", bound.event_time())
+    timed = bound.with_event_time(bound.frame.where("is_live"))
     value = bound.text("variables", F.col("variable")).alias("segment_value")
     per_target = timed.withColumn("variable", F.explode("variables"))
     seen = per_target.select(*SEGMENT, value, "event_date_column", "event_time", "synced_at")
@@ -112,7 +114,7 @@ def _value_histories(rows: DataFrame, segments: DataFrame, as_of: datetime) -> D
     """Per segment value: whether it was seen in the last year, and the gaps between the days it lately reported on."""
     day = utc_day("event_time")
     cadence_day = F.when(day >= day_of(as_of) - CADENCE_HISTORY, day).alias("day")
-    recent = F.bool_or(profiles.is_recent(F.col("event_time"), as_of)).alias("is_recent")
+    recent = F.bool_or(profiles.is_recent(as_of)).alias("is_recent")
     per_day = sightings(rows, segments).groupBy(*VALUE, cadence_day).agg(recent)
     days = per_day.groupBy(*VALUE).agg(
         F.expr("bool_or(is_recent) AS is_recent"), F.expr("sort_array(collect_list(day)) AS days")
