@@ -25,9 +25,9 @@ def line_sightings(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 def strip_lines(docs: DataFrame, sightings: DataFrame, common_lines: DataFrame) -> DataFrame:
     """Cut the `common_lines` of an index from every text but their keeper's, and add `n_lines` and `n_dropped`."""
     surplus = sightings.join(store_step(common_lines), "line_hash").where("NOT doc_id <=> keeper")
-    # The list takes the name of the count it becomes, so that no other column of the documents can clash with it.
-    listed = store_step(surplus.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("n_dropped")))
-    dropped = F.col("n_dropped")
+    # The list borrows the name of a result column, so that no other column of the documents can clash with it.
+    listed = store_step(surplus.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("n_lines")))
+    dropped = F.col("n_lines")
 
     def rest(own: Column) -> Column:
         return F.array_join(F.transform(F.array_except(positions(F.size(own)), dropped), lambda at: own[at]), "\n")
@@ -43,7 +43,7 @@ def strip_lines(docs: DataFrame, sightings: DataFrame, common_lines: DataFrame)
 
 def _batch_number(docs: DataFrame, batches: int) -> Column:
     """Numbers for ranges of ids of about equal size, from the largest ids down."""
-    cuts = docs.approxQuantile("doc_id", [n / batches for n in range(1, batches)], 0.01)
+    cuts = docs.approxQuantile("doc_id", [n / batches for n in range(batches)], 0.01)[1:]
     return sum((F.when(F.col("doc_id") <= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
 
 
