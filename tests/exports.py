@@ -2,7 +2,7 @@
 
 import itertools
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 from pathlib import Path
 
@@ -20,8 +20,18 @@ from tidemark.sources.store import Store
 EXPORT_NAMES = (
     "log_entries", "metric_points", "job_executions", "service_registry", "service_health", "alert_queue",
     "billing_export", "api_responses", "mirror_rows", "warehouse_tables", "table_catalog", "check_results",
+    "view_definitions", "annotation_addenda",
 )
 
+# The stacked rows of a retail warehouse. The jobs take these columns from the files.
+MIRROR_ROWS = """
+    database_name string, table_name string, order_id bigint, line_no int, customer_id bigint, platform string,
+    brand string, channel string, order_status string, item_category string, campaign_name string, salesdate string,
+    report_date string, postingdate date, due_date date, created_at timestamp, net_sales string,
+    gross_sales decimal(14, 2), quantity int, is_return boolean, remark string,
+    _peerdb_version bigint, _peerdb_is_deleted tinyint, _peerdb_synced_at timestamp
+"""
+
 _ORDERS = {"database_name": "shop", "table_name": "orders"}
 _DEFAULTS = {
     "log_entries": {"ts": ago(minutes=10), "received_at": NOW, "kind": "service", "service_name": "web"},
@@ -39,11 +49,15 @@ _DEFAULTS = {
         "requires_dedup": False, "retired": False, "review_status": "confirmed", "updated_by": "llm",
     },
     "check_results": {**_ORDERS, "run_ts": ago(days=1), "check_type": "freshness", "status": "ok"},
+    "view_definitions": {"database_name": "shop", "defined_at": NOW},
+    "annotation_addenda": {**_ORDERS, "written_at": NOW},
 }
 _ID_COLUMNS = {
     "log_entries": ("log_id", int),
     "api_responses": ("response_id", int),
     "check_results": ("result_id", int),
+    "view_definitions": ("definition_id", int),
+    "annotation_addenda": ("addendum_id", int),
     "alert_queue": ("alert_id", "alert-{}".format),
     "job_executions": ("execution_name", "run-{}".format),
 }
@@ -59,7 +73,7 @@ VERSIONED = {
 
 @cache
 def _arrow_schema(name: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(getattr(schemas, name.upper())))
+    return to_arrow_schema(StructType.fromDDL(MIRROR_ROWS if name == "mirror_rows" else getattr(schemas, name.upper())))
 
 
 def columns(**types: str) -> list[dict]:
@@ -99,7 +113,7 @@ class Exports:
     def folder(self, name: str) -> Path:
         return Path(self.input_dir) / f"{name}.parquet"
 
-    def add(self, name: str, *rows: dict) -> None:
+    def add(self, name: str, *rows: dict, partitioned_by: Sequence[str] = ()) -> None:
         """Deliver rows as one new file. Ids count up from 1, and JSON columns may be given as Python values."""
         complete = []
         for row in rows:
@@ -111,7 +125,10 @@ class Exports:
             complete.append(row | as_json)
         assert set().union(*complete) <= set(_arrow_schema(name).names)
         table = pa.Table.from_pylist(complete, _arrow_schema(name))
-        pq.write_table(table, self.folder(name) / f"{next(self._files):04d}.parquet")
+        if partitioned_by:
+            pq.write_to_dataset(table, self.folder(name), partitioned_by)
+        else:
+            pq.write_table(table, self.folder(name) / f"{next(self._files):04d}.parquet")
         self._filled.add(name)
 
     def run(self, job: Callable[..., DataFrame], **options) -> pa.Table:

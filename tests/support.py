@@ -18,6 +18,8 @@ NOW = DEFAULT_AS_OF
 
 def sample_tables(scale: str) -> str:
     """The folder of the sample exports at one scale, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -140,6 +140,12 @@ def test_throttle(frame, series, key_size):
     assert picked(throttle(frame, ["key"], "ts", pause), "key", "ts", "suppressed") == sorted(expected)
 
 
+def test_throttle_lets_thousands_of_events_of_one_key_pass(spark):
+    events = spark.range(6000).selectExpr("'a' AS key", "timestamp_seconds(id) AS ts")
+    passed = throttle(events, ["key"], "ts", timedelta(seconds=2)).selectExpr("unix_seconds(ts) AS at", "suppressed")
+    assert picked(passed, "at", "suppressed") == [(at, 1) for at in range(0, 6000, 2)]
+
+
 def test_chains_end_break_or_loop(spark):
     links = {f"n{i}": f"n{i + 1}" for i in range(40)} | {"n40": None, "lost": "nowhere", "to_lost": "lost"}
     links |= {"self": "self", "a": "b", "b": "c", "c": "a", "into": "a"}

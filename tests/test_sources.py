@@ -43,7 +43,7 @@ def test_a_run_shows_all_its_writes_or_none(spark, exports, open_workspace):
     assert exports.contents("readings", "names") == {"readings": [("a", ago(days=1), 2)], "names": [("a",)]}
 
 
-def test_jobs_may_overlap_unless_they_change_the_same_table(spark, exports, open_workspace):
+def test_jobs_may_overlap_unless_one_replaces_what_the_other_changed(spark, exports, open_workspace):
     with open_workspace() as slow:
         for day in range(1, 6):
             with open_workspace() as quick:
@@ -52,12 +52,28 @@ def test_jobs_may_overlap_unless_they_change_the_same_table(spark, exports, open
     with pytest.raises(ConcurrentWriteError, match="readings"), open_workspace() as slow:
         with open_workspace() as quick:
             quick.append(READINGS, readings(spark, 1, 0))
-        slow.append(READINGS, readings(spark, 2, 0))
+        slow.replace(READINGS, readings(spark, 2, 0))
     assert (exports.stored("readings", "value"), exports.stored("names", "name")) == ([1] * 6, ["a"])
     (unused,) = exports.store.unused_paths()
     assert picked(spark.read.parquet(unused), "value") == [2]
 
 
+def test_overlapping_appends_and_upserts_are_merged_and_keys_stay_unique(spark, exports, open_workspace):
+    with open_workspace() as slow:
+        slow.append(READINGS, readings(spark, 2, 4, 3))
+        slow.upsert(READINGS, readings(spark, 3, 2))
+        with open_workspace() as quick:
+            quick.append(READINGS, readings(spark, 1, 3, 2, 1))
+    assert [value for _, value in exports.stored("readings", "ts", "value")] == [2, 1, 3, 1]
+
+
+def test_a_number_too_large_to_store_is_reported(spark, exports, open_workspace):
+    with open_workspace() as workspace:
+        workspace.append(READINGS, readings(spark, 1, 2))
+        workspace.append(READINGS, readings(spark, 1, 1).selectExpr("name", "ts", "1e12 AS value"))
+    assert (exports.stored("readings", "value"), exports.stored("readings_overflows", "value")) == ([None, 1], [1e12])
+
+
 def test_an_upsert_rewrites_only_the_folders_it_touches(spark, exports, open_workspace):
     def upsert(value: int, *days: float) -> set[str]:
         with open_workspace() as workspace:
@@ -136,6 +152,13 @@ def test_any_dataframes_can_be_exported_profiled_and_catalogued(spark, tmp_path)
     assert picked(current, "record_key", "row_version", "kind") == [("1", 2, "y")]
 
 
+def test_exported_tables_keep_names_that_look_like_numbers_or_paths(spark, tmp_path):
+    rows = spark.range(1).toDF("order_id")
+    export_warehouse(spark, [MonitoredTable("007", name, rows) for name in ("a/b=c %41", "Lager Süd")], str(tmp_path))
+    found = picked(cdc.deduped_totals(spark, tmp_path), "database_name", "table_name", "row_count")
+    assert found == [("007", "Lager Süd", 1), ("007", "a/b=c %41", 1)]
+
+
 def test_command_line_passes_time_folders_and_switches(spark, exports, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     exports.add("alert_queue", {"service_name": "nightly"})

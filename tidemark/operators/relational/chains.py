@@ -11,6 +11,8 @@ from tidemark.operators.relational.skew import split_hot_keys
 from tidemark.operators.relational.timeline import Timeline
 from tidemark.session import materialize
 
+_BLOCK = 512
+
 
 def _materialize_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, list[int]]:
     """Materialize rows and count, in the same pass, those that meet each condition."""
@@ -46,6 +48,21 @@ def chain_ends(links: DataFrame) -> DataFrame:
             return walks.selectExpr("node", "last", "hops", "coalesce(ending, 'loop') AS ending")
 
 
+def shortest_paths(links: DataFrame) -> DataFrame:
+    """Every `target` that each `node` reaches along distinct links, with the fewest `hops`. A loop reaches itself.
+
+    A shortest path of up to 2k hops is one of exactly k followed by one of at most k.
+    """
+    paths, reach, unfinished = links.selectExpr("node", "target", "1L AS hops"), 1, True
+    while unfinished:
+        onward = paths.selectExpr("node AS target", "target AS onward", "hops AS more")
+        longer = paths.where(f"hops = {reach}").join(onward, "target").selectExpr("node", "onward", "hops + more")
+        shortest = paths.union(longer).groupBy("node", "target").agg(F.min("hops").alias("hops"))
+        reach *= 2
+        paths, (unfinished,) = _materialize_counting(shortest, f"hops = {reach}")
+    return paths
+
+
 def throttle(
     events: DataFrame, keys: Sequence[str], at: str, pause: timedelta, census: DataFrame | None = None
 ) -> DataFrame:
@@ -63,20 +80,24 @@ def throttle(
 
 
 def _throttle_by_folding(events: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
+    # Appending copies an array, so passing events are gathered in blocks, of which only the last grows.
     fold = f"""aggregate(
         slice(times, 2, size(times)),
         named_struct(
             'last', named_struct('_at', times[0], 'suppressed', 0L),
-            'earlier', CAST(array() AS array<struct<_at bigint, suppressed bigint>>)),
+            'block', CAST(array() AS array<struct<_at bigint, suppressed bigint>>),
+            'full', CAST(array() AS array<array<struct<_at bigint, suppressed bigint>>>)),
         (state, now) -> IF(
             now - state.last._at < {pause},
             named_struct(
                 'last', named_struct('_at', state.last._at, 'suppressed', state.last.suppressed + 1),
-                'earlier', state.earlier),
+                'block', state.block,
+                'full', state.full),
             named_struct(
                 'last', named_struct('_at', now, 'suppressed', 0L),
-                'earlier', array_append(state.earlier, state.last))),
-        state -> array_append(state.earlier, state.last))"""
+                'block', array_append(IF(size(state.block) < {_BLOCK}, state.block, array()), state.last),
+                'full', IF(size(state.block) < {_BLOCK}, state.full, array_append(state.full, state.block)))),
+        state -> concat(flatten(state.full), state.block, array(state.last)))"""
     sorted_times = events.groupBy(*keys).agg(F.expr("sort_array(collect_list(_at)) AS times"))
     return sorted_times.selectExpr(*keys, f"inline({fold})")
 

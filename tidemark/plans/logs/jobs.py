@@ -29,7 +29,7 @@ def _window(workspace: Workspace, as_of: datetime, hours: int, service: str | No
 def log_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw log export into a table of clean lines, divided by day. Loading it again adds nothing."""
     with Workspace(spark, input_dir, output_dir) as workspace:
-        workspace.append(tables.LOG_LINES, logs.clean_lines(workspace.read(tables.LOG_ENTRIES)))
+        workspace.append(tables.LOG_LINES, workspace.read(tables.LOG_ENTRIES), prepare=logs.clean_lines)
     return workspace.read(tables.LOG_LINES)
 
 

@@ -85,13 +85,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write `rows` to the shared folder and read them back, in `spark` if that is not their own session.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. It also gives Spark the true size of the rows, which
     it needs to decide whether they may be broadcast.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

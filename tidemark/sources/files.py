@@ -29,6 +29,12 @@ class Files:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
+    def signature(self, path: str) -> list[int]:
+        """A file's size and time of modification, by which to notice that it was replaced."""
+        system, location = self._locate(path)
+        status = system.getFileStatus(location)
+        return [status.getLen(), status.getModificationTime()]
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without the hidden ones that Spark's readers skip too."""
         system, location = self._locate(folder)

@@ -81,16 +81,21 @@ CHECK_RESULTS = """
     status string, observed string, rule_id string
 """
 
-# The stacked rows of a retail warehouse. Batch jobs take the business columns from the files, since every warehouse
-# has its own; streams need them up front and use this layout unless they are given another.
-MIRROR_ROWS = """
-    database_name string, table_name string, order_id bigint, line_no int, customer_id bigint, platform string,
-    brand string, channel string, order_status string, item_category string, campaign_name string, salesdate string,
-    report_date string, postingdate date, due_date date, created_at timestamp, net_sales string,
-    gross_sales decimal(14, 2), quantity int, is_return boolean, remark string,
-    _peerdb_version bigint, _peerdb_is_deleted tinyint, _peerdb_synced_at timestamp
+VIEW_DEFINITIONS = """
+    definition_id bigint, database_name string, table_name string, defined_at timestamp, create_query string
 """
 
+ANNOTATION_ADDENDA = """
+    addendum_id bigint, database_name string, table_name string, written_at timestamp,
+    relationships array<struct<to_table string, on_column string, purpose string>>, quirks array<string>
+"""
+
+# What an annotation says of its table in prose, as the stored catalog keeps it.
+DESCRIPTION = """struct<
+    what_it_is string, purpose string, key_facts array<string>, when_to_use string, when_not_to_use string,
+    computable_metrics array<string>, not_computable array<string>
+>"""
+
 # Tables of the streaming jobs that are read before their first write.
 HOURLY_COUNTS = """
     service_name string, window_start timestamp, request_count bigint, error_count bigint, error_rate_pct double,
@@ -106,7 +111,7 @@ EMITTED_ALERTS = "alert_type string, service_name string, fired_at timestamp, se
 
 INCIDENT_EVENTS = """
     result_id bigint, event_type string, event_at timestamp, opened_result_id bigint, database_name string,
-    table_name string, variable string, check_type string, severity string
+    table_name string, variable string, check_type string, severity string, opened_at timestamp
 """
 
 SEGMENT_ACTIVITY = """

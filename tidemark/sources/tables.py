@@ -13,12 +13,14 @@ from tidemark.sources import schemas
 class Export:
     """A file or folder `<name>.<format>` in the input folder.
 
-    Without a schema, the files' own is used. An `optional` export that is missing reads as empty.
+    Without a schema, the files' own is used. An `optional` export that is missing reads as empty. A folder may be
+    `partitioned_by` some text columns.
     """
 
     name: str
     schema: str | None
     optional: bool = False
+    partitioned_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class Table:
     schema: str | None = None
 
 
-def _exported(name: str, schema: str | None, optional: bool = False) -> Table:
+def _exported(name: str, schema: str, optional: bool = False) -> Table:
     return Table(name, export=Export(name, schema, optional))
 
 
@@ -54,7 +56,9 @@ def _registry(export: DataFrame) -> DataFrame:
 
 
 def _catalog_entries(export: DataFrame) -> DataFrame:
-    return export.drop("target_status", "next_due_at", "segment_targets", "segment_values", "recon_rules", "watch")
+    entries = export.drop("target_status", "next_due_at", "segment_targets", "segment_values", "recon_rules", "watch")
+    undescribed = {"description": schemas.DESCRIPTION, "grain": "string", "quirks": "array<string>"}
+    return entries.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in undescribed.items()))
 
 
 def _targets(export: DataFrame) -> DataFrame:
@@ -89,7 +93,9 @@ JOB_EXECUTIONS = _exported("job_executions", schemas.JOB_EXECUTIONS)
 BILLING_EXPORT = _exported("billing_export", schemas.BILLING_EXPORT)
 API_RESPONSES = _exported("api_responses", schemas.API_RESPONSES, optional=True)
 WAREHOUSE_TABLES = _exported("warehouse_tables", schemas.WAREHOUSE_TABLES)
-MIRROR_ROWS = _exported("mirror_rows", None)
+VIEW_DEFINITIONS = _exported("view_definitions", schemas.VIEW_DEFINITIONS)
+ANNOTATION_ADDENDA = _exported("annotation_addenda", schemas.ANNOTATION_ADDENDA, optional=True)
+MIRROR_ROWS = Table("mirror_rows", export=Export("mirror_rows", None, partitioned_by=TABLE))
 
 # The monitor's own state. Each starts from an export of earlier state, or empty if there is none.
 SERVICE_HEALTH = _history("service_health", schemas.SERVICE_HEALTH, ("service_name", "collected_at"), "collected_at")
@@ -120,7 +126,7 @@ COST_HISTORY = Table("cost_history", ("cost_source", "resource_name", "period_st
 COST_DIGEST = Table("cost_digest")
 FRESHNESS_HISTORY = Table("freshness_history", (*TABLE, "checked_at"), "checked_at")
 CHECK_HISTORY = Table("check_history", ("result_id",), "run_ts", by_day=True)
-INCIDENTS = Table("incidents", ("incident_id",))
+INCIDENTS = Table("incidents", ("incident_id",), "open_until")
 ANNOTATIONS = Table("annotations", ("response_id",))
 QUARANTINE = Table("rejected_annotations", ("response_id",))
 SOURCE_TYPES = Table("source_types", ("source_type",))
@@ -130,16 +136,20 @@ DATE_PROFILES = Table("date_profiles")
 VALUE_SAMPLES = Table("value_samples")
 SEGMENT_PROFILES = Table("segment_profiles")
 MEASURE_PROFILES = Table("measure_profiles")
+CATALOG_FINDINGS = Table("catalog_findings")
+MEASURED_LINKS = Table("measured_links")
+VIEW_LINEAGE = Table("view_lineage")
 
 # The tables of the streaming jobs.
-COUNTED_LINES = Table("counted_lines", ("log_id",), "ts")
-HOURLY_COUNTS = Table("hourly_counts", ("service_name", "window_start"), "window_start", schema=schemas.HOURLY_COUNTS)
-ERROR_LINES = Table("error_lines", ("log_id",), "ts")
+COUNTED_LINES = Table("counted_lines", ("log_id",), "ts", by_day=True)
+HOURLY_COUNTS = Table("hourly_counts", timed_by="window_start", by_day=True, schema=schemas.HOURLY_COUNTS)
+ERROR_LINES = Table("error_lines", ("log_id",), "ts", by_day=True)
 ERROR_BURSTS = Table("error_bursts", timed_by="ended_at", schema=schemas.ERROR_BURSTS)
 ALERT_CANDIDATES = Table("alert_candidates", timed_by="fired_at")
 EMITTED_ALERTS = Table("emitted_alerts", timed_by="fired_at", schema=schemas.EMITTED_ALERTS)
 SCOPED_RESULTS = Table("scoped_results", timed_by="run_ts")
 INCIDENT_EVENTS = Table("incident_events", timed_by="event_at", schema=schemas.INCIDENT_EVENTS)
+OPEN_INCIDENT_EVENTS = Table("open_incident_events", schema=schemas.INCIDENT_EVENTS)
 SEGMENT_ACTIVITY = Table("segment_activity", schema=schemas.SEGMENT_ACTIVITY)
 SEGMENT_VERDICTS = Table("segment_verdicts")
 CURRENT_ROWS = Table("current_rows")

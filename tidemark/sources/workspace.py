@@ -2,19 +2,20 @@
 
 import logging
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, NumericType, StructType
 
 from tidemark.functions.clock import utc_day, utc_midnight
+from tidemark.functions.names import quoted
 from tidemark.operators.relational.upsert import upsert
 from tidemark.session import apply_job_defaults, scratch_folder
 from tidemark.sources.files import Files
-from tidemark.sources.store import ALL_TIME, NO_TIME, Span, Store, Written, span_bounds
+from tidemark.sources.store import ALL_TIME, NO_TIME, Span, Spans, Store, Written, span_bounds
 from tidemark.sources.tables import Export, Table
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,9 @@ class Workspace:
 
     Used as a context manager, it publishes all the run's writes at once when the block ends without an error. Without
     an `output_dir` the run is a trial: it writes below `spark.checkpoint.dir` and later runs see nothing of it.
+
+    Runs may overlap. If another publishes a table first, this run's appends, upserts and reports on that table are
+    made again on top. A run that added to it blindly or replaced it fails instead, unless that was `redoable`.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
@@ -38,7 +42,8 @@ class Workspace:
         self._files = Files(spark)
         if not self._files.exists(self._input_dir):
             raise FileNotFoundError(f"There is no input folder {input_dir}.")
-        self._store = Store(spark, str(output_dir)) if output_dir else None
+        self._store = Store(spark, str(output_dir), self._redo) if output_dir else None
+        self._changes: dict[str, list[Callable] | None] = {}
         self._lock = threading.Lock()
 
     def __enter__(self) -> Self:
@@ -46,7 +51,19 @@ class Workspace:
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None:
-            self.store.publish()
+            self.publish()
+
+    def publish(self) -> None:
+        """Show all writes so far to later runs."""
+        self.store.publish()
+        self._changes.clear()
+
+    def redoable[Result](self, table: Table, change: Callable[[], Result]) -> Result:
+        """Make a change to a table that stays right if it is made again on another job's version of that table."""
+        earlier = self._changes.get(table.name, [])
+        result = change()
+        self._changes[table.name] = None if earlier is None else [*earlier, change]
+        return result
 
     @property
     def store(self) -> Store:
@@ -72,43 +89,73 @@ class Workspace:
         found = self.locate(export)
         if found is None and export.optional:
             return reader.parquet()
-        return reader.load(*(found or (f"{self._input_dir}/{export.name}.parquet", "parquet")))
-
-    def read(self, table: Table, since: datetime | None = None) -> DataFrame:
-        """The table as stored, or else as exported. `since` is no filter; it only spares reading earlier folders."""
-        return self._read(table, Span.since(since) if since else ALL_TIME)
+        found = found or (f"{self._input_dir}/{export.name}.parquet", "parquet")
+        rows = reader.load(*found)
+        # Spark guesses the types of partition columns, and would read a table named '007' as the number 7.
+        guessed = [name for name, kind in rows.dtypes if name in export.partitioned_by and kind != "string"]
+        if guessed:
+            return reader.schema(rows.withColumns(dict.fromkeys(guessed, F.lit(""))).schema).load(*found)
+        return rows
+
+    def read(self, table: Table, since: datetime | None = None, within: Span | Spans = ALL_TIME) -> DataFrame:
+        """The table as stored, or else as exported. `since` or `within` is no filter; it only spares other folders."""
+        if self.holds(table):
+            return self.store.read(table.name, Span.since(since) if since else within)
+        if table.schema:
+            return self.spark.read.schema(table.schema).parquet()
+        if table.export is None:
+            raise LookupError(f"No job has written {table.name} yet.")
+        rows = self.read_export(table.export)
+        return table.shape(rows) if table.shape else rows
 
-    def replace(self, table: Table, rows: DataFrame, since: datetime | None = None) -> DataFrame:
-        """Put `rows` in place of what `read` gives for the same `since`, and return them as written."""
-        return self._write(table, rows, Span.since(since) if since else ALL_TIME).rows
+    def replace(
+        self, table: Table, rows: DataFrame, since: datetime | None = None, within: Span | Spans = ALL_TIME
+    ) -> DataFrame:
+        """Put `rows` in place of what `read` gives for the same `since` or `within`, and return them as written."""
+        return self._write(table, rows, Span.since(since) if since else within).rows
 
     def add(self, table: Table, rows: DataFrame) -> Written:
         """Add rows without looking at what is stored."""
         return self._write(table, rows)
 
-    def append(self, table: Table, rows: DataFrame, at: datetime | None = None) -> Written:
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        at: datetime | None = None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Written:
         """Add the rows whose key is not in the table yet, so that a repeated load adds nothing.
 
-        If all rows have one time, giving it as `at` spares a pass over them.
+        Only the days that the rows have are searched for their keys. If all have one time, giving it as `at` spares a
+        pass over them. Rows that need more than their key and time can be made whole by `prepare`, if they are new.
         """
-        if not self.holds(table) and table.export is None:
-            return self._write(table, rows)
-        span = self._span(table, rows, at)
-        rivals, _ = self._split(table, span)
-        absent = _conform(rows.join(rivals.select(*table.key), list(table.key), "left_anti"), rivals.schema)
-        return self._write(table, absent if self.holds(table) else self.read(table).unionByName(absent))
+
+        def change() -> Written:
+            if not self.holds(table) and table.export is None:
+                return self._write(table, prepare(rows))
+            rivals, _ = self._split(table, self._spans(table, rows, at))
+            absent = prepare(rows.join(rivals.select(*table.key), list(table.key), "left_anti"))
+            absent = self._conform(table, absent, rivals.schema)
+            return self._write(table, absent if self.holds(table) else self.read(table).unionByName(absent))
+
+        return self.redoable(table, change)
 
     def upsert(
         self, table: Table, rows: DataFrame, update: Sequence[str] | None = None, at: datetime | None = None
     ) -> None:
         """Insert rows with new keys. Where a key is stored, overwrite the `update` columns, by default all given."""
-        if not self.holds(table) and table.export is None:
-            self._write(table, rows)
-            return
-        span = self._span(table, rows, at)
-        rivals, others = self._split(table, span)
-        merged = upsert(rivals, _conform(rows, rivals.schema), table.key, rows.columns if update is None else update)
-        self._write(table, merged.unionByName(others), span)
+
+        def change() -> Written:
+            if not self.holds(table) and table.export is None:
+                return self._write(table, rows)
+            spans = self._spans(table, rows, at)
+            rivals, others = self._split(table, spans)
+            incoming = self._conform(table, rows, rivals.schema)
+            merged = upsert(rivals, incoming, table.key, rows.columns if update is None else update)
+            return self._write(table, merged.unionByName(others), spans)
+
+        self.redoable(table, change)
 
     def compact(self, table: Table, since: datetime | None = None) -> None:
         """Rewrite a history, or its part from a time on, as one folder per day instead of one per run."""
@@ -116,64 +163,72 @@ class Workspace:
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep what a run skipped or rejected in a table of that name, and log how much it was."""
-        seen = Observation()
-        self._write(Table(name), rows.observe(seen, F.count("*").alias("rows")), ALL_TIME)
-        if seen.get["rows"]:
-            log.warning("%s: %d, listed in %s", name, seen.get["rows"], self.store.paths(name)[0])
+
+        def change() -> None:
+            seen = Observation()
+            self._write(Table(name), rows.observe(seen, F.count("*").alias("rows")), ALL_TIME)
+            if seen.get["rows"]:
+                log.warning("%s: %d, listed in %s", name, seen.get["rows"], self.store.paths(name)[0])
+
+        self.redoable(Table(name), change)
 
     def report_errors(self, name: str, errors: Mapping[str, str]) -> None:
         """Keep the errors of a run's failed parts in a table of that name, in place of an earlier run's."""
         if errors or name in self.store:
             self.report(name, self.spark.createDataFrame(list(errors.items()), "part string, error string"))
 
-    def _read(self, table: Table, span: Span) -> DataFrame:
-        if self.holds(table):
-            return self.store.read(table.name, span)
-        if table.schema:
-            return self.spark.read.schema(table.schema).parquet()
-        if table.export is None:
-            raise LookupError(f"No job has written {table.name} yet.")
-        rows = self.read_export(table.export)
-        return table.shape(rows) if table.shape else rows
+    def _redo(self, name: str) -> bool:
+        changes = self._changes.get(name)
+        for change in changes or ():
+            change()
+        self._changes[name] = changes
+        return bool(changes)
 
-    def _split(self, table: Table, span: Span) -> tuple[DataFrame, DataFrame]:
-        """The rows within a span, which alone can share a key with new ones, and the others in the same folders."""
-        rows = self._read(table, span)
+    def _split(self, table: Table, spans: Spans) -> tuple[DataFrame, DataFrame]:
+        """The rows that can share a key with new ones of these times, and the others in the same folders."""
+        rows = self.read(table, within=spans)
         within = F.lit(True)
         if table.timed_by:
-            within = _time(table, rows).between(*(F.timestamp_micros(F.lit(end)) for end in span))
+            within = _time(table, rows).between(*(F.timestamp_micros(F.lit(end)) for end in spans.hull))
         return rows.where(within), rows.where(~within)
 
-    def _write(self, table: Table, rows: DataFrame, replacing: Span = NO_TIME) -> Written:
+    def _write(self, table: Table, rows: DataFrame, replacing: Span | Spans = NO_TIME) -> Written:
+        self._changes[table.name] = None
         if table.timed_by is None:
             return self.store.write(table.name, rows, replacing=replacing)
-        time, by_day = _time(table, rows), table.by_day
-        if self.store.paths(table.name, replacing):
-            # Rewritten rows are divided by day, so that the next change to them rewrites one day at most. Rebalancing
-            # gathers each day into few files, and still splits a day that is too large for one task.
-            rows, by_day = rows.withColumn("_day", utc_day(time)).hint("rebalance", "_day").drop("_day"), True
+        # Rewritten rows are divided by day too, so that the next change to them rewrites one day at most.
+        time, by_day = _time(table, rows), table.by_day or bool(self.store.paths(table.name, replacing))
+        if by_day:
+            # Rebalancing gathers each day into few files, and still splits a day that is too large for one task.
+            rows = rows.withColumn("_day", utc_day(time)).hint("rebalance", "_day").drop("_day")
         return self.store.write(table.name, rows, time, by_day, replacing)
 
-    def _span(self, table: Table, rows: DataFrame, at: datetime | None) -> Span:
+    def _spans(self, table: Table, rows: DataFrame, at: datetime | None) -> Spans:
+        """The span of the rows on each day that has any."""
         if table.timed_by is None:
-            return ALL_TIME
+            return Spans([ALL_TIME])
         if at is not None:
-            return Span.at(at)
-        first, last = rows.agg(*span_bounds(_time(table, rows))).first()
-        return NO_TIME if first is None else Span(first, last)
+            return Spans([Span.at(at)])
+        time = _time(table, rows)
+        return Spans(Span(*ends) for _, *ends in rows.groupBy(utc_day(time)).agg(*span_bounds(time)).collect())
+
+    def _conform(self, table: Table, rows: DataFrame, schema: StructType) -> DataFrame:
+        """Give rows a table's columns and precision. Missing columns become null.
+
+        So do numbers too large to store, but those rows are also reported as they were, in `<table>_overflows`.
+        """
+        given = {field.name: field.dataType for field in rows.schema}
+        cells = {field.name: F.col(quoted(field.name)) if field.name in given else F.lit(None) for field in schema}
+        lost = [
+            cells[field.name].isNotNull() & cells[field.name].try_cast(field.dataType).isNull()
+            for field in schema
+            if isinstance(field.dataType, NumericType) and given.get(field.name, field.dataType) != field.dataType
+        ]
+        if lost and not (overflowing := rows.where(F.array_max(F.array(*lost)))).isEmpty():
+            self.report(f"{table.name}_overflows", overflowing)
+        return rows.select(*(cells[field.name].try_cast(field.dataType).alias(field.name) for field in schema))
 
 
 def _time(table: Table, rows: DataFrame) -> Column:
     is_date = isinstance(rows.schema[table.timed_by].dataType, DateType)
     return utc_midnight(table.timed_by) if is_date else F.col(table.timed_by)
-
-
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give rows a table's columns and precision. Missing columns, and numbers too large to store, become null."""
-    given = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"try_cast({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
-            for field in schema
-        )
-    )

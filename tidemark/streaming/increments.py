@@ -19,8 +19,8 @@ from tidemark.operators.operations.endpoints import BURST_GAP
 from tidemark.operators.relational.chains import throttle
 from tidemark.operators.relational.skew import join_lookup
 from tidemark.operators.relational.timeline import with_sessions
-from tidemark.operators.relational.top import latest_per_key
 from tidemark.operators.warehouse.incidents import SCOPE, incident_history
+from tidemark.session import materialize
 
 _ALERT_KEY = ["alert_type", "service_name"]
 _COUNTED = {
@@ -37,7 +37,7 @@ def countable_lines(entries: DataFrame) -> DataFrame:
 
 
 def hourly_counts(lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Add up distinct `countable_lines` per service and hour, on top of `earlier` counts. Works on streams too."""
+    """Add up distinct `countable_lines` per service and hour, on top of `earlier` counts."""
     if earlier is not None:
         lines = lines.unionByName(earlier.withColumnRenamed("window_start", "ts"), allowMissingColumns=True)
     per_hour = lines.groupBy("service_name", F.window("ts", "1 hour"))
@@ -81,21 +81,30 @@ def incident_events(incidents: DataFrame) -> DataFrame:
         "opened_result_id",
         *SCOPE,
         "severity",
+        "opened_at",
     )
     return events.where("result_id IS NOT NULL")
 
 
 def rework_events(
-    batch: DataFrame, results: DataFrame, recent: DataFrame, events: DataFrame, since: datetime
-) -> DataFrame:
-    """Derive the `recent` events from `since` on again. An incident open then is carried in as its opening result."""
+    batch: DataFrame, results: DataFrame, recent: DataFrame, still_open: DataFrame, since: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Derive the `recent` events from `since` on again, and the opening events of the incidents that are `still_open`.
+
+    An incident that was open then is still open or was resolved since, so no earlier event has to be read. It is
+    carried in as its opening result.
+    """
     touched = _touched(batch, SCOPE)
-    last_before = latest_per_key(events.where(F.col("event_at") < since), SCOPE, ["event_at", "result_id"])
-    openings = last_before.where("event_type = 'opened'").selectExpr(
-        *SCOPE, "event_at AS run_ts", "result_id", "IF(severity = 'critical', 'fail', 'warn') AS status"
-    )
+    open_then = still_open.unionByName(recent.where(F.col("event_at") >= since)).where(F.col("opened_at") < since)
+    status = "IF(severity = 'critical', 'fail', 'warn') AS status"
+    openings = open_then.selectExpr(*SCOPE, "opened_at AS run_ts", "opened_result_id AS result_id", status)
     replayed = join_lookup(results.where(F.col("run_ts") >= since).unionByName(openings), touched, SCOPE, "left_semi")
-    return _rework(recent, "event_at", since, touched, incident_events(incident_history(replayed, census=results)))
+    history = materialize(incident_history(replayed, census=results))
+    open_now = incident_events(history.where("resolved_at IS NULL"))
+    return (
+        _rework(recent, "event_at", since, touched, incident_events(history)),
+        open_now.unionByName(still_open.join(touched, SCOPE, "left_anti")),
+    )
 
 
 def merge_bursts(lines: DataFrame, bursts: DataFrame) -> DataFrame:
