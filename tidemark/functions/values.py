@@ -16,19 +16,21 @@ _EPOCH_SECONDS = r"^\d{9,10}\z"
 _COMPACT_DAY = r"^(?!0000)\d{8}\z"
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d|T\d\d:\d\d:\d\dZ)\z"
 
-# Below this size a decimal(38, 10) sum has room for ten thousand billion terms.
-_EXACT_BELOW = 1e15
-
 
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def is_number(text: Column, unit: str = "") -> Column:
+    """Whether text is a plain decimal, with optional sign, exponent and `unit`. 'NaN' and '1,204.50' are not."""
+    return text.rlike(rf"^ *{_DECIMAL} *(?:{unit})?\z")
+
+
 def parse_number(text: Column, unit: str = "") -> Column:
-    """Plain decimal text, with optional sign, exponent and `unit`, as a double. 'NaN' and '1,204.50' give null."""
+    """Text that `is_number` as a double, and null for any other."""
     digits = F.substring_index(text, unit, 1) if unit else text
-    return F.when(text.rlike(rf"^ *{_DECIMAL} *(?:{unit})?\z"), digits.try_cast("double"))
+    return F.when(is_number(text, unit), digits.try_cast("double"))
 
 
 def parse_event_time(text: str) -> Column:
@@ -74,14 +76,19 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
 
 
 def exact_sum(number: Column | str) -> Column:
-    """Sum doubles as decimals, so that the total does not depend on row order and equal data gives equal totals.
+    """Sum numbers or numeric text as decimals, and round only the total to a double. The sum of nothing is 0.
 
-    The sum of nothing is 0. Numbers too large for a decimal sum are added as doubles rather than lost.
+    Every term is split into its whole part and 18 decimals, which are summed apart so that neither sum can overflow.
+    Whatever these cannot hold of a term, be it tiny or huge, is added as a double.
     """
     number = F.col(number) if isinstance(number, str) else number
-    fits = F.abs(number) < _EXACT_BELOW
-    exact = F.sum(F.when(fits, number.cast("decimal(28, 10)"))).cast("double")
-    return F.coalesce(exact, F.lit(0.0)) + F.coalesce(F.sum(F.when(~fits, number)), F.lit(0.0))
+    rough = number.try_cast("double")
+    # An exponent too small even for a double would take a decimal for ever to round.
+    exact = F.coalesce(F.when(rough != 0, number.try_cast("decimal(36, 18)")), F.lit(0))
+    whole = F.sum(exact.cast("bigint").cast("decimal(28, 0)"))
+    decimals = F.sum((exact % 1).cast("decimal(27, 18)"))
+    total = F.coalesce((whole.try_cast("decimal(37, 18)") + decimals).cast("double"), whole.cast("double") + decimals)
+    return F.coalesce(total + F.sum(rough - exact.cast("double")), F.lit(0.0))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json
 from tidemark.functions.clock import midnight, utc_day
-from tidemark.functions.values import percent
+from tidemark.functions.values import exact_sum, finite, percent
 from tidemark.operators.relational.top import top_overall
 
 RESOURCE = ["cost_source", "resource_name"]
@@ -57,7 +57,7 @@ def cost_reports(responses: DataFrame) -> DataFrame:
 
 
 def _reported_amounts(reports: DataFrame) -> DataFrame:
-    """One row per `resource_name` and `amount` in a report, whichever of the four shapes it has."""
+    """One row per `resource_name` and `amount`, as text, in a report, whichever of the four shapes it has."""
     shapes = {kind: json.value_at("doc", *part) for kind, part in _REPORT_SHAPES.items()}
     items = """CASE kind
         WHEN 'cost_groups' THEN transform(cost_groups, g -> array(get(g.Keys, 0), g.Metrics.UnblendedCost.Amount))
@@ -66,8 +66,8 @@ def _reported_amounts(reports: DataFrame) -> DataFrame:
         WHEN 'cost_flat' THEN transform(flatten(array_compact(cost_flat.results)), r -> array('*', r.amount))
     END"""
     listed = reports.withColumns(shapes).selectExpr(*reports.columns, f"explode({items}) AS item")
-    amount = "coalesce(try_cast(item[1] AS decimal(30, 12)), 0)"
-    return listed.selectExpr("*", "item[0] AS resource_name", f"{amount} AS amount")
+    amount = F.when(finite(F.expr("try_cast(item[1] AS double)")).isNotNull(), F.expr("item[1]")).otherwise("0")
+    return listed.select("*", F.expr("item[0] AS resource_name"), amount.alias("amount"))
 
 
 def vendor_daily_costs(reports: DataFrame) -> DataFrame:
@@ -77,10 +77,10 @@ def vendor_daily_costs(reports: DataFrame) -> DataFrame:
     """
     per_report = (
         _reported_amounts(reports.where("problem IS NULL"))
-        .where("resource_name IS NOT NULL AND (amount > 0 OR kind != 'cost_groups')")
+        .where("resource_name IS NOT NULL AND (double(amount) > 0 OR kind != 'cost_groups')")
         .selectExpr("*", "subject AS cost_source", "report_day AS period_start", "kind = 'cost_credits' AS in_credits")
         .groupBy(*RESOURCE_DAY, "fetched_at", "response_id", "in_credits")
-        .agg(F.expr("double(sum(amount)) AS amount"))
+        .agg(exact_sum("amount").alias("amount"))
         .where("amount > 0 OR in_credits")
     )
     version = "struct(fetched_at, response_id, amount, in_credits)"

@@ -18,6 +18,7 @@ from tidemark.operators.relational.skew import join_salted
 from tidemark.settings import BROADCAST_BYTES
 
 IS_LIVE = f"NOT {DELETE_COLUMN} <=> 1"
+MAX_PUSHED_TABLES = 10_000
 
 _Conversion = Callable[[Column, T.DataType], Column | None]
 
@@ -27,6 +28,17 @@ def live_rows(rows: DataFrame) -> DataFrame:
     return rows.where(IS_LIVE)
 
 
+def rows_of(rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """At least the rows of some tables, for a query that goes on to join them to these tables.
+
+    Up to `MAX_PUSHED_TABLES` names become a filter, with which the scan skips the partitions and row groups of others.
+    """
+    names = tables.select(*TABLE).limit(MAX_PUSHED_TABLES + 1).collect()
+    if len(names) > MAX_PUSHED_TABLES:
+        return rows
+    return rows.where(F.col(TABLE[0]).isin({n[0] for n in names}) & F.col(TABLE[1]).isin({n[1] for n in names}))
+
+
 class TableRows:
     """Stacked rows joined to `settings`, which has one row per table.
 
@@ -83,12 +95,12 @@ class TableRows:
         return values.as_text(self.column(name), self.types.get(name, T.StringType()))
 
     def fixed_number(self, name: str) -> Column:
-        """A business column by its fixed name, read as `number` reads it."""
-        data_type = self.types.get(name, T.StringType())
+        """A business column by its fixed name and in its own type; null where `number` would find none."""
+        column, data_type = self.column(name), self.types.get(name, T.StringType())
         if isinstance(data_type, T.StringType):
-            return values.parse_number(self.column(name))
-        native = values.native_number(self.column(name), data_type)
-        return F.lit(None).cast("double") if native is None else native
+            return F.when(values.is_number(column), column)
+        native = values.native_number(column, data_type)
+        return F.lit(None).cast("double") if native is None else F.when(native.isNotNull(), column)
 
     def listed(self, setting: str) -> dict[str, Column]:
         """Every column that an array setting names for some table, in its own type and null for the other tables."""
