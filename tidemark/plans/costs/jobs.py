@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import DAY, DEFAULT_AS_OF, WEEK, day_of
-from tidemark.operators.operations import alerts, costs
+from tidemark.operators.operations import costs
 from tidemark.plans.costs import steps
 from tidemark.session import concurrently, materialize, union_surviving
 from tidemark.sources import tables
@@ -44,7 +44,7 @@ def cost_collector_run(
         concurrently(
             spark,
             lambda: workspace.upsert(tables.COST_HISTORY, stored, update=["cost_usd", "budget_pct"]),
-            lambda: workspace.append(tables.ALERT_QUEUE, alerts.as_alerts(costs.cost_findings(judged), as_of), as_of),
+            lambda: steps.queue_alerts(workspace, judged, day, as_of),
             lambda: workspace.report_errors("unreadable_cost_sources", errors),
         )
     figures = "cost_usd", "monthly_budget_usd", "budget_pct", "burn_severity", "avg_30d", "is_spike"

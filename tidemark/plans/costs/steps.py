@@ -1,11 +1,12 @@
-"""Gathering daily spend from its sources."""
+"""Gathering daily spend from its sources, and alerting on it."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.operations import costs
+from tidemark.functions.clock import midnight
+from tidemark.operators.operations import alerts, costs
 from tidemark.sources import tables
 from tidemark.sources.workspace import Workspace
 
@@ -34,3 +35,10 @@ def daily_costs(workspace: Workspace, first: date | None = None) -> DataFrame:
     """One row per source, resource and day over all sources, from a day on or for all days."""
     vendors = costs.vendor_daily_costs(vendor_reports(workspace, first))
     return costs.combine_costs(billed_costs(workspace, first).unionByName(vendors))
+
+
+def queue_alerts(workspace: Workspace, judged: DataFrame, day: date, as_of: datetime) -> None:
+    """Queue a day's spike and budget alerts, except those that an earlier run for the same day queued."""
+    raised = alerts.as_alerts(costs.cost_findings(judged), as_of, midnight(day))
+    queued = workspace.read(tables.ALERT_QUEUE, min(midnight(day), as_of))
+    workspace.append(tables.ALERT_QUEUE, raised.join(queued, "alert_id", "left_anti"), as_of)
