@@ -4,7 +4,7 @@ Only `activity` reads warehouse rows. It reduces them, before any shuffle, to th
 value, from which three of the checks are judged. None deduplicates, as an old version cannot make data look newer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +14,12 @@ from tidemark.functions import json
 from tidemark.functions.clock import WEEK, age_micros, micros, utc_day
 from tidemark.functions.names import SEGMENT, SYNC_COLUMN, TABLE, is_category, is_entity
 from tidemark.functions.text import fold
+from tidemark.operators.relational.skew import SALTS, join_lookup
 from tidemark.operators.relational.timeline import Timeline
 from tidemark.operators.relational.top import latest_per_key, top_per_key
 from tidemark.operators.warehouse.inventory import structure_hash
 from tidemark.operators.warehouse.segments import VALUE, sightings
+from tidemark.session import materialize
 
 # Weekends and short holidays must not make a daily feed late.
 SHORTEST_LIMIT = timedelta(days=3)
@@ -164,14 +166,20 @@ def _expected(segments: DataFrame, values: DataFrame, seen: DataFrame) -> DataFr
     return expected.join(seen.selectExpr(*VALUE, "last_event", "true AS present"), VALUE, "left")
 
 
-def _count_and_list(values: DataFrame, total: Column, states: Sequence[str]) -> DataFrame:
-    """Per segment, `total` and, for each given `verdict`, how many values have it and the first of them."""
-    place = F.row_number().over(Window.partitionBy(*SEGMENT, "verdict").orderBy("segment_value"))
-    listed = "collect_list(segment_value) FILTER (WHERE verdict = '{}' AND place <= {})"
-    return values.withColumn("place", place).groupBy(*SEGMENT).agg(
-        total,
-        *(F.expr(f"count_if(verdict = '{state}') AS {state}_count") for state in states),
-        *(F.expr(f"sort_array({listed.format(state, LISTED_VALUES)}) AS {state}_values") for state in states),
+def _count_and_list(values: DataFrame, counts: Mapping[str, str], states: Sequence[str]) -> DataFrame:
+    """Per segment: how many values meet each named condition, and how many have each `verdict`, with the first of them.
+
+    A segment is first reduced in several parts, as an imported catalog may expect any number of values.
+    """
+    counts = {**counts, **{f"{state}_count": f"verdict = '{state}'" for state in states}}
+    first_few = f"slice(sort_array({{}}), 1, {LISTED_VALUES}) AS {{}}_values"
+    parts = values.groupBy(*SEGMENT, F.pmod(F.hash("segment_value"), SALTS)).agg(
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
+        *(F.expr(first_few.format(f"collect_list(segment_value) FILTER (WHERE verdict = '{s}')", s)) for s in states),
+    )
+    return parts.groupBy(*SEGMENT).agg(
+        *(F.sum(name).alias(name) for name in counts),
+        *(F.expr(first_few.format(f"flatten(collect_list({state}_values))", state)) for state in states),
     )
 
 
@@ -186,7 +194,7 @@ def segment_coverage(
         seen = seen.where(F.col("last_event").isNull() | (F.col("last_event") >= since))
     expected = _expected(segments.where(~is_entity("variable")).select(*SEGMENT), values, seen)
     judged = expected.selectExpr(*VALUE, "IF(present, 'present', 'missing') AS verdict")
-    found = _count_and_list(judged, F.expr("count(*) AS expected_count"), ["missing"])
+    found = _count_and_list(judged, {"expected_count": "true"}, ["missing"])
     return segments.select(*SEGMENT).join(found, SEGMENT, "left").fillna(0).selectExpr(
         "*",
         """CASE WHEN missing_count >= greatest(3, expected_count DIV 2) THEN 'fail'
@@ -199,44 +207,61 @@ def segment_freshness(segments: DataFrame, values: DataFrame, seen: DataFrame, a
 
     Spellings of one value are merged under the most recent. A value is judged by its own cadence if it has one. Late
     values that ended together with several others are taken for a periodic upload, `in_batch`, and not for failures.
-
-    A segment's expected values meet in one task. They are few however large its table is, since only columns with
-    few values are chosen as segments.
     """
     expected = _expected(segments.where("event_date_column IS NOT NULL"), values, seen)
-    spelled = expected.withColumn("spelling", fold("segment_value")).repartition(*SEGMENT)
+    spelled = expected.withColumn("spelling", fold("segment_value"))
     merged = top_per_key(spelled, [*SEGMENT, "spelling"], [F.desc("last_event"), "segment_value"], 1)
     limit = _limit("cadence_weeks", "expected_cadence_weeks", "monitor_frequency_weeks")
-    judged = merged.withColumn("verdict", _business_band(limit, as_of))
+    day = F.unix_date(utc_day("last_event")).alias("day")
+    judged = materialize(merged.select(*VALUE, "last_event", day, _business_band(limit, as_of).alias("verdict")))
 
-    ended_nearby = Window.partitionBy(*SEGMENT).orderBy(F.unix_date(utc_day("last_event"))).rangeBetween(-1, 1)
+    ended = judged.groupBy(*SEGMENT, "day").agg(F.expr("count_if(verdict != 'inactive') AS ended"))
+    within_a_day = Window.partitionBy(*SEGMENT).orderBy("day").rangeBetween(-1, 1)
+    nearby = ended.withColumn("ended", F.sum("ended").over(within_a_day))
     in_batch = (
         F.col("verdict").isin("stale", "dead")
         & (F.col("last_event") >= as_of - BATCH_MAX_AGE)
-        & (F.count_if(F.col("verdict") != "inactive").over(ended_nearby) >= BATCH_MIN_VALUES)
+        & (F.col("ended") >= BATCH_MIN_VALUES)
     )
-    verdict = F.when(in_batch, "in_batch").otherwise(F.col("verdict"))
-    return judged.select(*VALUE, "last_event", verdict.alias("verdict"))
+    verdict = F.when(in_batch, "in_batch").otherwise(F.col("verdict")).alias("verdict")
+    return join_lookup(judged, nearby, [*SEGMENT, "day"], "left").select(*VALUE, "last_event", verdict)
 
 
 def segment_freshness_verdict(
     segments: DataFrame, values: DataFrame, seen: DataFrame, columns: Sequence[str], as_of: datetime
 ) -> DataFrame:
-    """One status per segment from its values' verdicts.
+    """One status per segment from its values' verdicts, with their counts and the `reason` for it.
 
     If every value is late the whole table has stopped, which `table_freshness` reports, so the segment is ok. A
     business date that is not among the rows' `columns` is an `error` and warns.
     """
     checked = ~is_entity("variable") & ~is_category("variable")
     verdicts = segment_freshness(segments.where(checked), values, seen, as_of)
-    found = _count_and_list(verdicts, F.expr("count_if(verdict != 'inactive') AS active_count"), ["stale", "dead"])
-    unreadable = checked & ~F.col("event_date_column").isin(*columns)
-    error = F.when(unreadable, F.expr("concat('no such date column: ', event_date_column)"))
-    late = "(stale_count + dead_count)"
-    return segments.select(*SEGMENT, error.alias("error")).join(found, SEGMENT, "left").fillna(0).selectExpr(
-        "*",
-        f"""CASE WHEN error IS NOT NULL THEN 'warn'
-                 WHEN {late} IN (0, active_count) THEN 'ok'
-                 WHEN 100 * {late} >= IF(dead_count > 0, 20, 50) * active_count THEN 'fail'
-                 ELSE 'warn' END AS status""",
+    counts = {
+        "active_count": "verdict != 'inactive'",
+        "inactive_count": "verdict = 'inactive'",
+        "in_batch_count": "verdict = 'in_batch'",
+        "late_count": "verdict IN ('stale', 'dead')",
+    }
+    found = _count_and_list(verdicts, counts, ["stale", "dead"])
+    unjudged = (
+        F.when(is_entity("variable"), "entity_like")
+        .when(is_category("variable"), "category")
+        .when(F.isnull("event_date_column"), "no_date")
+        .when(~F.col("event_date_column").isin(*columns), "error")
+    )
+    error = F.when(unjudged == "error", F.expr("concat('no such date column: ', event_date_column)"))
+    known = segments.select(*SEGMENT, unjudged.alias("unjudged"), error.alias("error")).join(found, SEGMENT, "left")
+    return known.fillna(0).selectExpr(
+        *found.columns,
+        "error",
+        "try_divide(100 * late_count, active_count) AS affected_pct",
+        """CASE WHEN unjudged IS NOT NULL THEN unjudged
+                WHEN active_count + inactive_count = 0 THEN 'no_values' WHEN active_count = 0 THEN 'dormant'
+                WHEN late_count = active_count THEN 'table_stopped' WHEN late_count = 0 THEN 'none_late'
+                ELSE 'late' END AS reason""",
+        """CASE WHEN error IS NOT NULL THEN 'warn'
+                WHEN late_count IN (0, active_count) THEN 'ok'
+                WHEN 100 * late_count >= IF(dead_count > 0, 20, 50) * active_count THEN 'fail'
+                ELSE 'warn' END AS status""",
     )

@@ -6,16 +6,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import DAY
 from tidemark.functions.names import TABLE
-from tidemark.operators.relational.top import latest_per_key
 from tidemark.operators.warehouse import check_suite, checks, inventory
 from tidemark.plans.incidents.steps import known_incidents, record_results
-from tidemark.session import SPARK_ERRORS, concurrently, error_summary, materialize
+from tidemark.session import concurrently, materialize
 from tidemark.sources import tables
+from tidemark.sources.damage import ReadableRows
 from tidemark.sources.workspace import Workspace
 
 
+def active_tables(workspace: Workspace) -> DataFrame:
+    """The active targets that stand for a whole table."""
+    return workspace.read(tables.TARGETS).where("status = 'active' AND variable = ''")
+
+
+def table_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
+    """The freshness of every monitored table, judged from its rows."""
+    monitored = active_tables(workspace)
+    seen = checks.activity(workspace.read(tables.MIRROR_ROWS), monitored)
+    return checks.table_freshness(monitored, workspace.read(tables.WAREHOUSE_TABLES), seen, as_of)
+
+
 def run_checks(
     workspace: Workspace,
     as_of: datetime,
@@ -27,7 +38,7 @@ def run_checks(
     work = materialize(check_suite.plan_checks(targets, history, as_of, force_refresh, suite))
     inputs = check_suite.CheckInputs(
         work=work,
-        rows=workspace.read(tables.MIRROR_ROWS),
+        source=ReadableRows(workspace),
         listing=workspace.read(tables.WAREHOUSE_TABLES),
         catalog=workspace.read(tables.CATALOG),
         values=workspace.read(tables.SEGMENT_VALUES),
@@ -37,9 +48,10 @@ def run_checks(
     results, known, _ = concurrently(
         workspace.spark,
         lambda: check_suite.run_checks(inputs, suite),
-        lambda: materialize(known_incidents(workspace)),
+        lambda: materialize(known_incidents(workspace, as_of)),
         lambda: workspace.replace(tables.TARGETS, check_suite.advance_due_times(targets, work, as_of)),
     )
+    inputs.source.report("unreadable_checked_tables")
     return record_results(workspace, results, known, as_of)
 
 
@@ -50,30 +62,29 @@ def extend_watch_list(workspace: Workspace) -> DataFrame:
     return watched
 
 
+def _judge_watched(source: ReadableRows, watched: DataFrame, as_of: datetime) -> DataFrame:
+    verdicts = source.compute(lambda rows: checks.adaptive_freshness(rows, watched, as_of))
+    return verdicts.withColumn("unread_files", F.lit(len(source.untraced_files)))
+
+
 def record_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
     """Judge the watched tables and add the verdicts to their history.
 
-    If some files cannot be read, that is reported and the rest are judged. A table with no readable rows is dead.
+    Files that cannot be read are reported, and a table that has one or has no readable rows is dead. `unread_files`
+    counts those that cannot be traced to a table, and so might have changed any verdict.
     """
-
-    def judge(**options: str) -> DataFrame:
-        rows = workspace.read_export(tables.MIRROR_ROWS.export, **options)
-        return materialize(checks.adaptive_freshness(rows, workspace.read(tables.WATCH_LIST), as_of))
-
-    try:
-        verdicts, errors = judge(), {}
-    except SPARK_ERRORS as error:
-        verdicts, errors = judge(ignoreCorruptFiles="true"), {tables.MIRROR_ROWS.name: error_summary(error)}
-    workspace.report_errors("unreadable_watched_tables", errors)
+    source = ReadableRows(workspace)
+    verdicts = _judge_watched(source, workspace.read(tables.WATCH_LIST), as_of)
+    source.report("unreadable_watched_tables")
     workspace.append(tables.FRESHNESS_HISTORY, verdicts.withColumn("checked_at", F.lit(as_of)), as_of)
     return verdicts
 
 
 def current_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
-    """Each watched table's latest verdict of the past day or, before any is stored, one judged from its rows now."""
-    watched = workspace.read(tables.WATCH_LIST)
-    if not workspace.holds(tables.FRESHNESS_HISTORY):
-        return checks.adaptive_freshness(workspace.read(tables.MIRROR_ROWS), watched, as_of)
-    since = as_of - DAY
-    history = workspace.read(tables.FRESHNESS_HISTORY, since).where(F.col("checked_at").between(since, as_of))
-    return latest_per_key(history, TABLE, ["checked_at"]).join(watched.where("active"), TABLE, "left_semi")
+    """Each watched table's verdict at the run time: as stored if all have one of that time, else from the rows."""
+    watched = workspace.read(tables.WATCH_LIST).where("active")
+    if workspace.holds(tables.FRESHNESS_HISTORY):
+        stored = workspace.read(tables.FRESHNESS_HISTORY, as_of).where(F.col("checked_at") == as_of)
+        if watched.join(stored, TABLE, "left_anti").isEmpty():
+            return stored.join(watched, TABLE, "left_semi")
+    return _judge_watched(ReadableRows(workspace), watched, as_of)

@@ -3,17 +3,18 @@
 The tables can come from Parquet folders, the session's catalog or JDBC; all that is needed is a DataFrame for each.
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.names import DELETE_COLUMN, SYNC_COLUMN, TABLE, VERSION_COLUMN, quoted
 from tidemark.functions.values import as_text
-from tidemark.session import apply_job_defaults, concurrently, scratch_folder
+from tidemark.session import apply_job_defaults, concurrently
 from tidemark.sources import schemas, tables
 
 _CHANGE_TYPES = {VERSION_COLUMN: T.LongType(), DELETE_COLUMN: T.ByteType(), SYNC_COLUMN: T.TimestampType()}
@@ -67,22 +68,26 @@ def export_warehouse(spark: SparkSession, monitored: Sequence[MonitoredTable], i
     """Write `mirror_rows` and `warehouse_tables` into an input folder that does not have them yet.
 
     Each table is written by a query of its own, several at a time, since a union of thousands would be slow to plan.
+    It gets a partition folder of its own, so that jobs can skip it and a damaged file can be traced to it.
     """
     apply_job_defaults(spark)
     layout = _common_layout(monitored)
-    staged = scratch_folder(spark, "tables")
 
-    def stage(number: int, table: MonitoredTable) -> None:
-        _stacked(table, layout).write.parquet(f"{staged}/{number}")
+    def write(table: MonitoredTable) -> tuple:
+        partition = "/".join(f"{name}={_escaped(getattr(table, name))}" for name in TABLE)
+        seen = Observation()
+        rows = _stacked(table, layout).observe(seen, F.count("*").alias("rows"))
+        rows.write.parquet(f"{input_dir}/{tables.MIRROR_ROWS.name}.parquet/{partition}")
+        return _listing_row(table, seen.get["rows"])
 
-    concurrently(spark, *(partial(stage, number, table) for number, table in enumerate(monitored)))
-    rows = spark.read.parquet(staged, recursiveFileLookup=True)
-    rows.write.parquet(f"{input_dir}/{tables.MIRROR_ROWS.name}.parquet")
+    listed = concurrently(spark, *(partial(write, table) for table in monitored))
+    listing = spark.createDataFrame(listed, schemas.WAREHOUSE_TABLES)
+    listing.write.parquet(f"{input_dir}/{tables.WAREHOUSE_TABLES.name}.parquet")
 
-    listing = spark.createDataFrame(map(_listing_row, monitored), schemas.WAREHOUSE_TABLES)
-    counted = listing.join(rows.groupBy(*TABLE).count(), TABLE, "left")
-    counted = counted.withColumn("total_rows", F.expr("coalesce(count, 0)")).select(*listing.columns)
-    counted.write.parquet(f"{input_dir}/{tables.WAREHOUSE_TABLES.name}.parquet")
+
+def _escaped(name: str) -> str:
+    """A name as the value in a partition folder's name."""
+    return re.sub(r"[^\w\x80-\U0010ffff-]", lambda special: f"%{ord(special[0]):02X}", name)
 
 
 def _common_layout(monitored: Sequence[MonitoredTable]) -> dict[str, T.DataType]:
@@ -109,18 +114,14 @@ def _stacked(table: MonitoredTable, layout: Mapping[str, T.DataType]) -> DataFra
         column = F.col(quoted(name))
         return as_text(column, own[name]) if isinstance(data_type, T.StringType) else column
 
-    return rows.select(
-        F.lit(table.database_name).alias("database_name"),
-        F.lit(table.table_name).alias("table_name"),
-        *(cell(name, data_type).alias(name) for name, data_type in layout.items()),
-    )
+    return rows.select(*(cell(name, data_type).alias(name) for name, data_type in layout.items()))
 
 
-def _listing_row(table: MonitoredTable) -> tuple:
+def _listing_row(table: MonitoredTable, total_rows: int) -> tuple:
     def type_name(field: T.StructField) -> str:
         name = _WAREHOUSE_TYPES.get(field.dataType.typeName(), field.dataType.simpleString().capitalize())
         return f"LowCardinality({name})" if field.name in table.enum_columns else name
 
     engine = "View" if table.is_view else "ReplacingMergeTree" if table.key else "MergeTree"
     columns = [(field.name, type_name(field)) for field in table.standardised().schema]
-    return table.database_name, table.table_name, engine, ", ".join(table.key), None, None, columns
+    return table.database_name, table.table_name, engine, ", ".join(table.key), total_rows, None, columns
