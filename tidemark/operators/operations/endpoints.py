@@ -5,6 +5,7 @@ be matched with the requests that were running at its time, both are merged into
 the lines however long or crowded the requests are, whereas a join on time buckets pairs all that share a bucket.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -93,10 +94,14 @@ def background_errors(lines: DataFrame) -> DataFrame:
     return unexplained.select("log_id", "service_name", "ts", "message")
 
 
+def with_bursts(errors: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
+    """Give a service's error lines the same `burst_no` until a gap parts them."""
+    return with_sessions(errors, ["service_name"], ["ts", "log_id"], "ts", gap, "burst_no")
+
+
 def burst_texts(errors: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     """Merge a service's error lines into numbered bursts, so that a long traceback counts as one event."""
-    numbered = with_sessions(errors, ["service_name"], ["ts", "log_id"], "ts", gap, "burst_no")
-    return numbered.groupBy("service_name", "burst_no").agg(
+    return with_bursts(errors, gap).groupBy("service_name", "burst_no").agg(
         F.expr("min(ts) AS started_at"),
         F.expr("max(ts) AS ended_at"),
         F.expr("count(*) AS line_count"),
@@ -107,8 +112,8 @@ def burst_texts(errors: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
 def error_bursts(errors: DataFrame, gap: timedelta = BURST_GAP, examples: int = 5) -> DataFrame:
     """`burst_texts`, with `is_example` on the first burst of each of a service's first few distinct texts."""
     bursts = materialize(burst_texts(errors, gap))
-    first_of_text = bursts.groupBy("service_name", "burst_text").agg(F.expr("min(burst_no) AS burst_no"))
-    chosen = top_per_key(first_of_text.drop("burst_text"), ["service_name"], ["burst_no"], examples)
+    first_of_text = bursts.groupBy("service_name", F.sha2("burst_text", 256)).agg(F.expr("min(burst_no) AS burst_no"))
+    chosen = top_per_key(first_of_text.select("service_name", "burst_no"), ["service_name"], ["burst_no"], examples)
     return bursts.join(chosen, ["service_name", "burst_no"], "left").selectExpr(
         *bursts.columns, "rank_no IS NOT NULL AS is_example"
     )
@@ -171,11 +176,14 @@ def endpoint_breakdown(lines: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def failure_reasons(lines: DataFrame, registry: DataFrame, per_endpoint: int | None = 5) -> DataFrame:
-    """Each endpoint's newest server errors other than timeouts, or all of them, with the reason found for each."""
-    failures = _with_timeouts(_requests(lines.where(IS_SERVER_ERROR)).distinct(), registry).where("NOT is_timeout")
-    if per_endpoint is not None:
-        failures = top_per_key(failures, ENDPOINT, _newest_first(), per_endpoint)
+def failed_requests(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """The server errors other than timeouts."""
+    return _with_timeouts(_requests(lines.where(IS_SERVER_ERROR)).distinct(), registry).where("NOT is_timeout")
+
+
+def failure_reasons(lines: DataFrame, registry: DataFrame, per_endpoint: int = 5) -> DataFrame:
+    """Each endpoint's newest `failed_requests`, with the reason found for each."""
+    failures = top_per_key(failed_requests(lines, registry), ENDPOINT, _newest_first(), per_endpoint)
     return _with_reasons(failures, lines).select("log_id", *ENDPOINT, "ts", "reason_source", "reason")
 
 
@@ -206,13 +214,33 @@ def headline(text: Column) -> Column:
     return F.coalesce(first_with(STRONG_WORDS), first_with(ERROR_WORDS), F.try_element_at(pieces, F.lit(-1)))
 
 
-def _with_reasons(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Explain server errors by their own note, else by their trace, else by what was logged while they ran."""
+def with_own_reasons(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add what a server error says itself, `by_note`, and the newest error logged on its trace, `by_trace`."""
     newest_errors = latest_per_key(app_errors(lines.where(_HAS_TRACE)), _TRACE, ["ts", "log_id"])
     traced = newest_errors.select(*_TRACE, non_empty("message").alias("by_trace"))
     noted = requests.withColumn("by_note", non_empty(strip("message")))
-    known = materialize(join_lookup(noted, traced, _TRACE, "left"))
+    return materialize(join_lookup(noted, traced, _TRACE, "left"))
+
 
+def best_line_during(requests: DataFrame, graded: DataFrame, grades: Sequence[int], census: DataFrame) -> DataFrame:
+    """Per request, its endpoint and the `message` with the first of the `grades` that was logged while it ran.
+
+    The sweep tells the end of each request the latest line of every grade, so any number of lines may lie in between.
+    """
+    logged = graded.selectExpr("service_name", "unix_micros(ts) AS at", "0 AS is_request", "log_id", "grade", "message")
+    ended = requests.select(
+        *ENDPOINT, _request_end(F.col("latency_s")).alias("at"), F.lit(1).alias("is_request"), "log_id", "ts"
+    )
+    marks = logged.where(F.col("grade").isin(*grades)).unionByName(ended, allowMissingColumns=True)
+    latest = {f"latest_{grade}": F.expr(f"IF(grade = {grade}, struct(at, message), NULL)") for grade in grades}
+    swept = Timeline.of(marks, ["service_name"], ["at", "is_request", "log_id"], census).running(maxima=latest).rows
+    during = ", ".join(f"IF({name}.at >= unix_micros(ts), {name}.message, NULL)" for name in latest)
+    return swept.where("is_request = 1").selectExpr(*ENDPOINT, f"coalesce({during}) AS message")
+
+
+def _with_reasons(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Explain server errors by their own note, else by their trace, else by what was logged while they ran."""
+    known = with_own_reasons(requests, lines)
     context = _lines_during(known.where("is_error AND by_note IS NULL AND by_trace IS NULL"), lines)
     by_window = F.when(contains_any("text", ERROR_WORDS), headline(F.col("text")))
     return known.join(context.select("log_id", by_window.alias("by_window")), "log_id", "left").selectExpr(

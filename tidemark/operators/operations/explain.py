@@ -8,12 +8,13 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import json
-from tidemark.functions.text import look_up, non_empty, strip
-from tidemark.operators.operations import endpoints
+from tidemark.functions.evaluation import once
+from tidemark.functions.text import any_of, look_up, non_empty, strip
+from tidemark.operators.operations import endpoints, logs
 from tidemark.operators.operations.alerts import subject_of
 from tidemark.operators.operations.endpoints import ENDPOINT, headline
 from tidemark.operators.relational.skew import join_lookup
@@ -21,6 +22,7 @@ from tidemark.operators.relational.top import top_per_key
 from tidemark.session import concurrently, materialize
 
 BACKGROUND = "(background)"
+EXAMPLE_LENGTH = 500
 
 
 class Cause(NamedTuple):
@@ -136,7 +138,7 @@ def describe_errors(evidence: DataFrame, causes: Sequence[Cause] = CAUSES) -> Da
     """One sentence per endpoint on the most frequent cause of its failures, and a line that shows it as `example`.
 
     `evidence` has one row per failure, with its `text` if one was logged. A recognised cause goes before an
-    unrecognised one, which is described by quoting its most telling line.
+    unrecognised one, which is described by quoting its most telling line. Only the example is ever cut.
     """
     unrecognised = F.expr(r"IF(text RLIKE r'\S', 'other', 'unexplained')")
     cause = F.coalesce(*(F.when(F.col("lowered").rlike(known.pattern), known.name) for known in causes), unrecognised)
@@ -151,30 +153,49 @@ def describe_errors(evidence: DataFrame, causes: Sequence[Cause] = CAUSES) -> Da
 
     pattern = look_up("cause", {known.name: known.pattern for known in causes})
     showing = F.filter(F.split("text", "\n"), lambda line: F.regexp_like(F.lower(line), pattern))
-    example = F.coalesce(strip(F.get(showing, 0)), headline(F.col("text")))
+    line = F.coalesce(strip(F.get(showing, 0)), headline(F.col("text")))
+    shown_from = F.greatest(F.regexp_instr(F.lower("line"), pattern) - EXAMPLE_LENGTH // 2, F.lit(1))
+    example = F.substring("line", shown_from, EXAMPLE_LENGTH)
     sentence = F.coalesce(
         look_up("cause", {known.name: known.sentence for known in causes}),
         F.expr("""concat('It logged "', example, '".')"""),
         F.lit("It failed without logging a reason."),
     )
-    return leading.withColumn("example", example).select(
+    return leading.withColumn("line", line).withColumn("example", example).select(
         *ENDPOINT, "failures", "cause", "failures_with_cause", sentence.alias("description"), "example"
     )
 
 
+def _grade(causes: Sequence[Cause]) -> Column:
+    """How telling a line's `message` is: the number of its cause, then one for an error word, any text, and none."""
+    patterns = (*(known.pattern for known in causes), any_of(endpoints.ERROR_WORDS), r"\S", "")
+    return F.coalesce(*(F.when(F.lower("message").rlike(pattern), grade) for grade, pattern in enumerate(patterns)))
+
+
 def describe_endpoints(lines: DataFrame, registry: DataFrame, causes: Sequence[Cause] = CAUSES) -> DataFrame:
-    """`describe_errors` for every endpoint with failures, loud or silent, and for each service's background bursts."""
-    reasons, silent, bursts = concurrently(
-        lines.sparkSession,
-        lambda: endpoints.failure_reasons(lines, registry, per_endpoint=None),
-        lambda: materialize(endpoints.trace_attribution(lines)),
-        lambda: endpoints.burst_texts(materialize(endpoints.background_errors(lines))),
-    )
-    evidence = (
-        reasons.selectExpr(*ENDPOINT, "reason AS text")
-        .union(silent.select(*ENDPOINT, "message"))
-        .union(bursts.select("service_name", F.lit(BACKGROUND), "burst_text"))
+    """`describe_errors` for every endpoint with failures, loud or silent, and for each service's background bursts.
+
+    Whole texts are read. Of all lines of a burst, or all logged during a request that has no reason of its own, the
+    most telling one stands for the failure.
+    """
+    lines = logs.with_message(lines, length=None)
+
+    def of_requests() -> DataFrame:
+        failed = endpoints.with_own_reasons(endpoints.failed_requests(lines, registry), lines)
+        failed = failed.withColumn("text", F.coalesce("by_note", "by_trace"))
+        graded = lines.where(logs.IS_APP_LINE).withColumn("grade", once(_grade(causes)))
+        by_time = endpoints.best_line_during(failed.where("text IS NULL"), graded, range(len(causes) + 1), lines)
+        return failed.where("text IS NOT NULL").select(*ENDPOINT, "text").union(by_time)
+
+    def of_bursts() -> DataFrame:
+        numbered = endpoints.with_bursts(materialize(endpoints.background_errors(lines)))
+        best = F.min(F.struct(_grade(causes), "ts", "log_id", "message"))["message"].alias("text")
+        return numbered.groupBy("service_name", "burst_no").agg(best).select("service_name", F.lit(BACKGROUND), "text")
+
+    loud, silent, bursts = concurrently(
+        lines.sparkSession, of_requests, lambda: materialize(endpoints.trace_attribution(lines)), of_bursts
     )
+    evidence = loud.union(silent.select(*ENDPOINT, "message")).union(bursts)
     return describe_errors(evidence, causes)
 
 

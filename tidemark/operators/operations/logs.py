@@ -66,11 +66,18 @@ def latency_seconds() -> Column:
     return F.coalesce(parse_number(F.col("http_request.latency"), unit="s"), F.lit(0.0))
 
 
-def with_message(entries: DataFrame) -> DataFrame:
-    """Add `message`: the text inside a JSON payload if it has one, else the payload as it was written."""
-    inner = ", ".join(f"nullif(get_json_object(json_payload, '$.{path}'), '')" for path in _MESSAGE_PATHS)
-    message = f"IF(json_payload IS NULL, coalesce(text_payload, ''), coalesce({inner}, json_payload))"
-    return entries.selectExpr("*", f"substr({message}, 1, {MESSAGE_LENGTH}) AS message")
+def with_message(entries: DataFrame, length: int | None = MESSAGE_LENGTH) -> DataFrame:
+    """Add `message`, cut to `length`: the text inside a JSON payload if it has one, else the payload as it was written.
+
+    Only a JSON string is a text. Entries that were given their message already keep it.
+    """
+    if "message" in entries.columns:
+        return entries
+    values = (f"try_variant_get(_payload, '$.{path}', 'variant')" for path in _MESSAGE_PATHS)
+    texts = ", ".join(f"IF(schema_of_variant({v}) = 'STRING', nullif(string({v}), ''), NULL)" for v in values)
+    message = F.expr(f"coalesce({texts}, json_payload, text_payload, '')")
+    parsed = entries.withColumn("_payload", F.try_parse_json("json_payload"))
+    return parsed.withColumn("message", message.substr(1, length) if length else message).drop("_payload")
 
 
 def service_lines(entries: DataFrame, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
