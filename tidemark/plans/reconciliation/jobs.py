@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.clock import DEFAULT_AS_OF
 from tidemark.functions.names import TABLE
-from tidemark.operators.warehouse import reconcile, reports, rules
+from tidemark.operators.warehouse import inventory, profiles, reconcile, relationships, reports, rules
 from tidemark.operators.warehouse.segments import active_segments
 from tidemark.plans.reconciliation import steps
-from tidemark.session import materialize
+from tidemark.session import concurrently, materialize
 from tidemark.sources import tables
 from tidemark.sources.workspace import Workspace
 
@@ -39,6 +39,33 @@ def reconcile_references(spark: SparkSession, input_dir: str, output_dir: str |
     return reconcile.reconcile_references(*_rules_rows_and_catalog(Workspace(spark, input_dir, output_dir)))
 
 
+def relationship_discovery_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find which tables refer to which from their key values, count the orphans, and add a rule for each link.
+
+    New links join their child's relationships in the catalog, unless a person has pinned that entry.
+    """
+    with Workspace(spark, input_dir, output_dir) as workspace:
+        rows, catalog = workspace.read(tables.MIRROR_ROWS), workspace.read(tables.CATALOG)
+        covered = profiles.readable(inventory.table_inventory(workspace.read(tables.WAREHOUSE_TABLES)))
+        covered = covered.selectExpr("*", "true AS may_refer").withColumn("key_column", relationships.leading_key())
+        links = materialize(relationships.with_is_new(relationships.find_links(rows, covered), catalog))
+        proposals = rules.as_rules(rules.referential_proposals(links.selectExpr("*", "'unknown' AS concept")))
+
+        def with_orphans() -> DataFrame:
+            counted = reconcile.reconcile_references(proposals, rows, catalog)
+            orphans = counted.selectExpr(*TABLE, "table_b AS to_table", "orphan_keys")
+            figures = "child_rows", "matched_rows", "orphan_keys", "is_new"
+            return links.join(orphans, [*TABLE, "to_table"]).select(*relationships.LINK, *figures)
+
+        measured, _, _ = concurrently(
+            spark,
+            lambda: workspace.replace(tables.MEASURED_LINKS, with_orphans()),
+            lambda: workspace.replace(tables.CATALOG, relationships.add_to_catalog(catalog, links)),
+            lambda: workspace.append(tables.RULES, rules.missing_from(workspace.read(tables.RULES), proposals)),
+        )
+    return measured
+
+
 def propose_rules(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add and return the observing rules that tracked segments, relationships and alias pointers call for."""
     with Workspace(spark, input_dir, output_dir) as workspace:
