@@ -1,5 +1,6 @@
 """Inferred annotations: their accuracy on held-out catalog entries, and what they make of hand-built tables."""
 
+import json
 import re
 import shutil
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 from tests.exports import columns, picked
 from tests.support import ago, sample_tables
 from tidemark.plans.catalog import jobs
+from tidemark.plans.reconciliation.jobs import reconcile_references
 
 
 def test_held_out_catalog_entries_are_recovered(standard_session, tmp_path):
@@ -79,3 +81,45 @@ def test_peers_overrule_the_name_but_a_table_never_votes_for_itself(exports):
         exports.run(jobs.infer_table_annotations), "table_name", "first_concept", "second_concept", "concept"
     )
     assert found == [*((name, "sales", "audit", "audit") for name in names), ("stock", "inventory", None, "inventory")]
+
+
+def test_versions_that_count_up_make_no_key_and_an_unproved_key_never_deduplicates(exports):
+    lines = {
+        "single": [(n, 1) for n in range(200)],
+        "some_double": [(n, line) for n in range(200) for line in range(1 + (n % 10 == 0))],
+        "triple": [(n, line) for n in range(70) for line in range(3)],
+        "updated": [(n % 150, 1) for n in range(200)],
+        "keyless": [(None, None)] * 200,
+    }
+    layout = columns(customer_id="Int64", order_id="Int64", line_no="Int32", _peerdb_version="Int64")
+    for name, own in lines.items():
+        exports.add("warehouse_tables", {"table_name": name, "column_list": layout})
+        rows = ({"order_id": n, "line_no": line, "_peerdb_version": at} for at, (n, line) in enumerate(own))
+        exports.add("mirror_rows", *({"table_name": name, "customer_id": (r["order_id"] or 0) % 5, **r} for r in rows))
+    found = picked(exports.run(jobs.infer_table_annotations), "table_name", "business_key", "annotation")
+    assert [(name, key, json.loads(answer)["dedup_key"]) for name, key, answer in found] == [
+        ("keyless", "", []),
+        ("single", "order_id", ["order_id"]),
+        ("some_double", "order_id,line_no", ["order_id", "line_no"]),
+        ("triple", "order_id,line_no", ["order_id", "line_no"]),
+        ("updated", "order_id", []),
+    ]
+
+
+def test_date_segment_and_scope_are_found_behind_many_other_columns(exports):
+    fillers = {f"day_{n}": "Date" for n in range(12)} | {f"note_{n}": "String" for n in range(40)}
+    layout = columns(**fillers, salesdate="String", platform="String", brand="String")
+    exports.add("warehouse_tables", {"column_list": layout})
+    exports.add("mirror_rows", *({"salesdate": "2024-01-30", "platform": own, "brand": "Only"} for own in "abc" * 7))
+    found = picked(exports.run(jobs.infer_table_annotations), "event_date_column", "segments", "scope")
+    assert found == [("salesdate", "platform", "brand = Only")]
+
+
+def test_an_inferred_link_becomes_a_rule_that_finds_an_orphan(exports):
+    exports.add("warehouse_tables", {"column_list": columns(order_id="Int64", customer_id="Int64")})
+    exports.add("warehouse_tables", {"table_name": "customers", "column_list": columns(customer_id="Int64")})
+    exports.add("mirror_rows", *({"table_name": "customers", "customer_id": n} for n in range(5)))
+    exports.add("mirror_rows", *({"order_id": n, "customer_id": n % 5 if n else 404} for n in range(30)))
+    exports.run(jobs.catalog_discovery_run, infer_missing=True)
+    found = picked(exports.run(reconcile_references), "table_name", "table_b", "orphan_keys")
+    assert found == [("orders", "shop.customers", 1)]

@@ -4,8 +4,12 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.exports import VERSIONED, columns
 from tests.support import sample_tables
+from tests.test_catalog import annotation
+from tests.test_cdc import rule
 from tidemark.cli import all_jobs
 from tidemark.operators.relational.skew import join_lookup, join_salted
 from tidemark.session import apply_job_defaults
@@ -29,7 +33,7 @@ def scans(plan: str, export: str) -> list[str]:
 
 
 def test_only_the_columns_that_the_catalog_names_are_read(plan_of):
-    (scan,) = scans(plan_of("segment_freshness"), "mirror_rows")
+    (scan,) = scans(plan_of("segment_coverage"), "mirror_rows")
     read = set(re.findall(r"(\w+):", scan.partition("ReadSchema:")[2]))
     assert "platform" in read and not read & {"remark", "net_sales", "order_id", "_peerdb_version"}
 
@@ -40,9 +44,55 @@ def test_time_windows_and_nested_fields_reach_the_log_scan(plan_of):
     assert "payload" not in scan and "latency" not in scan
 
 
-@pytest.mark.parametrize(
-    "job", ["cdc_current_rows", "log_tail", "job_board", "recent_executions", "safe_value_samples"]
-)
+@pytest.fixture
+def written_plans(monkeypatch, exports):
+    """The plans of all that a job writes, on an export partitioned by table, one of which it does not need."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    def run(job: str) -> list[str]:
+        exports.spark = exports.spark.newSession()
+        exports.spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+        rows = ({"table_name": name, "brand": brand} for name in ("orders", "other") for brand in "abc")
+        exports.add("mirror_rows", *rows, partitioned_by=["database_name", "table_name"])
+        exports.run(all_jobs()[job])
+        return [plan for plan in plans if scans(plan, "mirror_rows")]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return run
+
+
+def reads_only_orders(scan: str) -> bool:
+    return bool(re.search(r"PartitionFilters: \[[^]]*table_name#\d+ = orders", scan))
+
+
+def test_discovery_reads_only_the_pending_tables_in_three_passes(exports, written_plans):
+    exports.add("warehouse_tables", {"column_list": columns(brand="String")}, {"table_name": "other"})
+    exports.add("api_responses", annotation())
+    passes = [scan for plan in written_plans("catalog_discovery_run") for scan in scans(plan, "mirror_rows")]
+    assert len(passes) == 3 and all(map(reads_only_orders, passes))
+
+
+def test_reconciliation_aggregates_its_tables_once_and_sorts_only_the_keyed(exports, written_plans):
+    exports.add("warehouse_tables", {})
+    exports.add("table_catalog", {**VERSIONED, "recon_rules": [rule("a", table_b="shop.orders")]})
+    (plan,) = written_plans("reconciliation_run")
+    keyed, unkeyed = scans(plan, "mirror_rows")
+    assert reads_only_orders(keyed) and reads_only_orders(unkeyed)
+    assert plan.index("HashAggregate") < plan.index("Union") < plan.index("SortAggregate")
+    assert plan.rindex("SortAggregate") < plan.index(keyed)
+
+
+@pytest.mark.parametrize("job", ["safe_value_samples", "segment_profile", "approx_top_values"])
+def test_values_are_sketched_before_the_shuffle_in_one_scan(plan_of, job):
+    plan = plan_of(job)
+    assert "partial_approx_top_k" in plan and len(scans(plan, "mirror_rows")) == 1
+
+
+@pytest.mark.parametrize("job", ["cdc_current_rows", "log_tail", "job_board", "recent_executions"])
 def test_limits_per_key_apply_before_the_shuffle(plan_of, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job))
 

@@ -1,22 +1,22 @@
 """Column profiles: the evidence from which a table's meaning is inferred and against which it is verified.
 
 Every profile takes the stacked `rows` and `tables`, which has one row per table with its `column_list` and, where
-recent rows matter, its `event_date_column`. It reads all tables and columns in one scan. No profile reads a sensitive
-database.
+recent rows matter, its `event_date_column`. No profile reads a sensitive database.
+
+All profiles come from two kinds of scan, `column_statistics` and `count_few_values`. Each covers any tables and columns
+at once, so a job that wants several profiles shares these scans among them.
 """
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import DAY, day_of, midnight, utc_day
+from tidemark.functions.clock import DAY, DEFAULT_AS_OF, day_of, midnight, utc_day
 from tidemark.functions.evaluation import once
 from tidemark.functions.names import TABLE, is_audit, is_technical
 from tidemark.functions.text import contains_any
-from tidemark.operators.relational.skew import split_hot_keys
-from tidemark.operators.relational.top import top_per_key
 from tidemark.operators.warehouse.mirror import TableRows
 from tidemark.session import materialize
 from tidemark.settings import SENSITIVE_DATABASES
@@ -51,20 +51,39 @@ def columns_where(test: Callable[[Column, Column], Column]) -> Column:
     return F.filter("column_list", lambda column: test(column["column_name"], column["column_type"]))["column_name"]
 
 
-def date_candidates() -> Column:
-    """A table's first few columns that are typed or named like a date."""
+def date_columns() -> Column:
+    """A table's columns that are typed or named like a date."""
 
     def is_date_like(name: Column, kind: Column) -> Column:
         named_so = contains_any(name, ("date", "time", "day", "month", "period"))
         return ~is_technical(name) & (kind.contains("Date") | named_so)
 
-    return F.slice(columns_where(is_date_like), 1, DATE_CANDIDATES)
+    return columns_where(is_date_like)
+
+
+def text_columns() -> Column:
+    """A table's business columns that hold text."""
+    return columns_where(lambda name, kind: ~is_technical(name) & kind.rlike("String|LowCardinality|Enum"))
+
+
+def measure_columns() -> Column:
+    """The numeric and measure-named columns of a stored table. A view has none."""
+
+    def is_measure(name: Column, kind: Column) -> Column:
+        numeric = kind.rlike("Int|Float|Decimal") | contains_any(name, MEASURE_WORDS)
+        return numeric & ~name.startswith("_peerdb") & ~F.col("is_view")
+
+    return columns_where(is_measure)
+
+
+def date_candidates() -> Column:
+    """The first few `date_columns`, which the date profile covers."""
+    return F.slice(date_columns(), 1, DATE_CANDIDATES)
 
 
 def segment_candidates() -> Column:
-    """A table's first few dozen text columns."""
-    texts = columns_where(lambda name, kind: ~is_technical(name) & kind.rlike("String|LowCardinality|Enum"))
-    return F.slice(texts, 1, SEGMENT_CANDIDATES)
+    """The first few dozen `text_columns`, which the segment profile covers."""
+    return F.slice(text_columns(), 1, SEGMENT_CANDIDATES)
 
 
 def is_sensitive(spark: SparkSession) -> Column:
@@ -82,177 +101,161 @@ def is_recent(as_of: datetime) -> Column:
     return F.col("event_date_column").isNull() | (F.col("event_time") >= midnight(day_of(as_of) - RECENT))
 
 
-def _recent_rows(
-    rows: DataFrame, tables: DataFrame, columns: Column, as_of: datetime, live: bool = True
-) -> tuple[TableRows, DataFrame]:
-    settings = tables.select(*TABLE, "event_date_column", once(columns).alias("columns")).where("size(columns) > 0")
-    bound = TableRows(rows, settings, ["event_date_column", "columns"])
-    timed = bound.with_event_time(bound.frame.where("is_live") if live else bound.frame)
-    return bound, timed.where(is_recent(as_of))
+def value_request(tables: DataFrame, purpose: str, columns: Column) -> DataFrame:
+    """Ask `count_few_values` for some columns of each table. Requests with different purposes can be united."""
+    return tables.select(*TABLE, "event_date_column", F.lit(purpose).alias("purpose"), F.explode(columns).alias("name"))
 
 
-def recent_values(rows: DataFrame, tables: DataFrame, columns: Column, as_of: datetime, live: bool = True) -> DataFrame:
-    """One row per non-null `value` of the given columns in recent rows, as text; with tombstones unless `live`."""
-    bound, recent = _recent_rows(rows, tables, columns, as_of, live)
-    return _cells(_per_column(recent), bound.text("columns", F.col("column_name")))
-
+def sample_request(tables: DataFrame) -> DataFrame:
+    """The request behind `samples_in`. Its counts take in tombstones and leave out long values."""
+    enum_like = columns_where(lambda name, kind: kind.rlike("LowCardinality|Enum|Bool|UInt8"))
+    return value_request(readable(tables), "samples", enum_like)
 
-def _sketch_text_columns(
-    rows: DataFrame, tables: DataFrame, as_of: datetime, sketch: Callable[[Column], Column]
-) -> DataFrame:
-    """The `value_count` and a `sketch` of each of the `segment_candidates` that has values in recent rows.
 
-    `sketch` makes an aggregate of fixed size. A table's columns are aggregated side by side and unpivoted only
-    afterwards, so no value is shuffled.
-    """
-    bound, recent = _recent_rows(rows, tables, segment_candidates(), as_of)
-    names = {f"text_{index}": name for index, name in enumerate(bound.used["columns"] or [""])}
-    texts = {alias: F.when(F.array_contains("columns", name), bound.fixed_text(name)) for alias, name in names.items()}
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(alias).alias("value_count"),
-            sketch(F.col(alias)).alias("sketch"),
-        )
-        for alias, name in names.items()
-    ]
-    per_table = recent.withColumns(texts).groupBy(*TABLE).agg(F.array(*summaries).alias("summaries"))
-    return per_table.selectExpr(*TABLE, "inline(summaries)").where("value_count > 0")
+def segment_request(tables: DataFrame) -> DataFrame:
+    """The request behind `top_values_in`."""
+    return value_request(readable(tables), "segments", segment_candidates())
 
 
-def _per_column(frame: DataFrame) -> DataFrame:
-    """Each row once for every `column_name` in its `columns` setting."""
-    return frame.withColumn("column_name", F.explode("columns"))
+def count_few_values(rows: DataFrame, requests: DataFrame, as_of: datetime) -> DataFrame:
+    """Count the values in recent live rows of those requested columns that have at most 65.
 
+    Returns per `purpose`, column and `value` its `row_count` and `value_rank`, with the column's `distinct_count` and
+    `value_count`. Columns go through frequent-item sketches of fixed size, so free text is never shuffled. A sketch has
+    room for several times 65 values, and its counts add up to all rows only if it never had to evict one. So the
+    columns that are returned are exactly those with few values, and their counts are exact.
+    """
+    dated = requests.groupBy(*TABLE, "event_date_column").agg(F.expr("collect_list(struct(purpose, name)) AS asked"))
+    settings = dated.groupBy(*TABLE).agg(
+        F.expr("collect_list(struct(event_date_column, asked)) AS by_date"),
+        F.expr("collect_list(event_date_column) AS date_columns"),
+        F.expr("array_distinct(flatten(collect_list(asked.name))) AS columns"),
+    )
+    bound = TableRows(rows, materialize(settings), ["date_columns", "columns"])
+    per_date = bound.frame.selectExpr("*", "inline(by_date)")
+    recent = bound.with_event_time(per_date, "date_columns", F.col("event_date_column")).where(is_recent(as_of))
+    asked = recent.selectExpr("*", "inline(asked) AS (purpose, column_name)")
+    cells = asked.withColumn("value", once(bound.text("columns", F.col("column_name")))).where("value IS NOT NULL")
+    counted = cells.where(f"IF(purpose = 'samples', length(value) <= {MAX_VALUE_LENGTH}, is_live)")
+    sketches = counted.groupBy(*COLUMN, "purpose").agg(
+        F.expr("count(*) AS value_count"),
+        F.expr(f"approx_top_k(value, {MAX_SEGMENT_VALUES}, {SKETCHED_VALUES}) AS sketch"),
+    )
+    whole = sketches.where("aggregate(sketch, 0L, (total, entry) -> total + entry.count) = value_count")
+    ordered = "array_sort(transform(sketch, entry -> struct(-entry.count AS fewer, entry.item)))"
+    return whole.selectExpr("*", f"posexplode({ordered}) AS (position, entry)").selectExpr(
+        *COLUMN,
+        "purpose",
+        "entry.item AS value",
+        "-entry.fewer AS row_count",
+        "position + 1 AS value_rank",
+        "bigint(size(sketch)) AS distinct_count",
+        "value_count",
+    )
 
-def _cells(per_column: DataFrame, value: Column) -> DataFrame:
-    return per_column.select(*COLUMN, once(value).alias("value")).where("value IS NOT NULL")
 
+def samples_in(counts: DataFrame) -> DataFrame:
+    """`value_samples`, from the counts for a `sample_request`."""
+    return counts.where("purpose = 'samples'").selectExpr(*COLUMN, "value AS sample_value")
 
-def few_value_counts(cells: DataFrame) -> DataFrame:
-    """The `row_count` of each value, and the `distinct_count`, of the columns with at most 65 values.
 
-    Seeing one value too many is proof enough against a column, so no task has to hold all values of a free-text one.
-    """
-    counts = cells.groupBy(*COLUMN, "value").agg(F.count("*").alias("row_count"))
-    firsts = top_per_key(counts, COLUMN, [F.desc("row_count"), "value"], MAX_SEGMENT_VALUES + 1, "value_rank")
-    sized = firsts.withColumn("distinct_count", F.count("*").over(Window.partitionBy(*COLUMN)))
-    return sized.where(f"distinct_count <= {MAX_SEGMENT_VALUES}")
+def top_values_in(counts: DataFrame) -> DataFrame:
+    """`segment_profile`, from the counts for a `segment_request`."""
+    shown = f"left(value, {MAX_VALUE_LENGTH}) AS top_value"
+    top = counts.where(f"purpose = 'segments' AND {_IS_TOP_OF_SEGMENT}")
+    return top.selectExpr(*COLUMN, "value_rank", shown, "row_count", "distinct_count")
 
 
 def value_samples(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
     """The short values of enum-like columns. One with many values is dropped whole, as it may hold personal data."""
-    enum_like = columns_where(lambda name, kind: kind.rlike("LowCardinality|Enum|Bool|UInt8"))
-    cells = recent_values(rows, readable(tables), enum_like, as_of, live=False)
-    short = cells.where(f"length(value) <= {MAX_VALUE_LENGTH}")
-    return few_value_counts(short).selectExpr(*COLUMN, "value AS sample_value")
-
-
-def _least_distinct(value: Column) -> Column:
-    """An aggregate that never exceeds the number of distinct values: how many of 128 bits their hashes set."""
-    code = F.hash(value)
-    bit = F.call_function("shiftleft", value.isNotNull().cast("long"), code.bitwiseAND(63))
-    low, high = (F.bit_count(F.bit_or(F.when(code.bitwiseAND(64) == half, bit).otherwise(0))) for half in (0, 64))
-    return low + high
+    return samples_in(count_few_values(rows, sample_request(tables), as_of))
 
 
 def segment_profile(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
-    """The most frequent values of the text columns that have a segment-like number of them.
+    """The most frequent values of the text columns that have a segment-like number of them."""
+    return top_values_in(count_few_values(rows, segment_request(tables), as_of))
 
-    Counting the free text of a large table would shuffle nearly all of it. So a first pass over the large tables, if
-    there are any, rules out the columns that certainly have too many values.
-    """
-    tables = readable(tables).withColumn("counted", segment_candidates())
-    _, large = split_hot_keys(rows, TABLE)
-    if large is not None:
-        too_many = _sketch_text_columns(large, tables, as_of, _least_distinct).where(f"sketch > {MAX_SEGMENT_VALUES}")
-        ruled_out = materialize(too_many.groupBy(*TABLE).agg(F.collect_list("column_name").alias("ruled_out")))
-        remaining = F.expr("array_except(counted, coalesce(ruled_out, array()))")
-        tables = tables.join(ruled_out, TABLE, "left").withColumn("counted", remaining)
-    cells = recent_values(rows, tables, F.col("counted"), as_of)
-    top = few_value_counts(cells).where(_IS_TOP_OF_SEGMENT)
-    shown = f"left(value, {MAX_VALUE_LENGTH}) AS top_value"
-    return top.selectExpr(*COLUMN, "value_rank", shown, "row_count", "distinct_count")
+
+def estimate_top_values(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
+    """The most frequent values of segment-like columns, uncut, as their sketches report them."""
+    top = count_few_values(rows, segment_request(tables), as_of).where(_IS_TOP_OF_SEGMENT)
+    return top.selectExpr(*COLUMN, "value_rank", "value_count", "value AS top_value", "row_count AS approx_count")
 
 
 def estimate_cardinalities(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
-    """Distinct values per text column from HyperLogLog sketches, with a standard error under 1%."""
+    """Distinct values per text column from HyperLogLog sketches, with a standard error under 1%.
 
-    def sketch(value: Column) -> Column:
-        # The sketch skips empty text, so it is fed hashes.
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14))
+    A table's columns are aggregated side by side and unpivoted only afterwards.
+    """
+    settings = readable(tables).select(*TABLE, "event_date_column", once(segment_candidates()).alias("columns"))
+    bound = TableRows(rows, settings.where("size(columns) > 0"), ["event_date_column", "columns"])
+    recent = bound.with_event_time(bound.frame.where("is_live")).where(is_recent(as_of))
 
-    sketched = _sketch_text_columns(rows, readable(tables), as_of, sketch)
-    return sketched.withColumnRenamed("sketch", "approx_distinct")
+    def summary(name: str) -> Column:
+        value = F.when(F.array_contains("columns", name), bound.fixed_text(name))
+        # The sketch skips empty text, so it is fed hashes.
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14))
+        return F.struct(
+            F.lit(name).alias("column_name"), F.count(value).alias("value_count"), distinct.alias("approx_distinct")
+        )
 
+    per_table = recent.groupBy(*TABLE).agg(F.array(*map(summary, bound.used["columns"] or [""])).alias("summaries"))
+    return per_table.selectExpr(*TABLE, "inline(summaries)").where("value_count > 0")
 
-def estimate_top_values(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
-    """The most frequent values of segment-like columns, in one pass that shuffles no free text of a large table.
 
-    Large tables go through frequent-item sketches of fixed size. Small ones are counted, which is cheaper for them.
-    """
-    small, large = split_hot_keys(rows, TABLE)
-    counts = few_value_counts(recent_values(small, readable(tables), segment_candidates(), as_of))
-    top = (
-        counts.withColumn("value_count", F.sum("row_count").over(Window.partitionBy(*COLUMN)))
-        .where(_IS_TOP_OF_SEGMENT)
-        .selectExpr(*COLUMN, "value_rank", "value_count", "value AS top_value", "row_count AS approx_count")
+def column_statistics(
+    rows: DataFrame, tables: DataFrame, as_of: datetime, dates: Column | None = None, measures: Column | None = None
+) -> DataFrame:
+    """Per column of `dates` or `measures`, what `dates_in` and `measures_in` report of it."""
+    asked = {"dates": dates, "measures": measures}
+    lists = {name: F.array().cast("array<string>") if columns is None else columns for name, columns in asked.items()}
+    settings = readable(tables).withColumns(lists).selectExpr(*TABLE, *lists, "array_union(dates, measures) AS columns")
+    bound, name = TableRows(rows, settings, list(lists)), F.col("column_name")
+    per_column = bound.frame.withColumn("column_name", F.explode("columns"))
+    cells = bound.with_event_time(per_column, "dates", name).select(
+        *COLUMN,
+        F.when(F.col("is_live") & F.array_contains("dates", name), F.col("event_time")).alias("time"),
+        F.when(F.array_contains("measures", name), bound.number("measures", name)).alias("number"),
+    )
+    active_day = F.when(F.col("time") >= as_of - timedelta(days=90), utc_day("time"))
+    per_day = cells.groupBy(*COLUMN, active_day.alias("active_day")).agg(
+        *(F.expr(f"{figure}(time) AS {figure}_time") for figure in ("min", "max", "count")),
+        *(F.expr(f"{figure}(number) AS {figure}_number") for figure in ("min", "max", "count", "sum")),
+        F.count_if(F.col("time") > as_of + DAY).alias("future"),
+        F.expr("count_if(number < 0) AS negative"),
+    )
+    return per_day.groupBy(*COLUMN).agg(
+        utc_day(F.min("min_time")).alias("min_date"),
+        utc_day(F.max("max_time")).alias("max_date"),
+        F.expr("sum(count_time) AS date_count"),
+        F.expr("sum(future) AS future_count"),
+        F.expr("count(active_day) AS active_days_90"),
+        F.expr("sum(count_number) AS number_count"),
+        F.expr("sum(negative) AS negative_count"),
+        *(F.expr(f"{figure}({figure}_number) AS value_{figure}") for figure in ("sum", "min", "max")),
     )
-    return top if large is None else top.unionByName(_sketch_top_values(large, readable(tables), as_of))
 
 
-def _sketch_top_values(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
-    def sketch(value: Column) -> Column:
-        frequent = F.call_function("approx_top_k", value, F.lit(MAX_SEGMENT_VALUES + 2), F.lit(SKETCHED_VALUES))
-        return F.filter(frequent, lambda entry: entry["item"].isNotNull())
+def dates_in(statistics: DataFrame) -> DataFrame:
+    """`date_profile`, from `column_statistics`."""
+    figures = "min_date", "max_date", "date_count", "future_count", "active_days_90"
+    return statistics.where("date_count > 0").select(*COLUMN, *figures)
 
-    # A sketch has room for several times the values of any segment. So a column is one exactly if its sketch reports
-    # few values and these account for all its rows.
-    segments = _sketch_text_columns(rows, tables, as_of, sketch).where(
-        f"""size(sketch) BETWEEN {MIN_SEGMENT_VALUES} AND {MAX_SEGMENT_VALUES}
-            AND aggregate(sketch, 0L, (total, entry) -> total + entry.count) = value_count"""
-    )
-    ordered = "array_sort(transform(sketch, entry -> struct(-entry.count AS fewer, entry.item)))"
-    listed = segments.selectExpr("*", f"posexplode(slice({ordered}, 1, {TOP_VALUES})) AS (position, entry)")
-    return listed.selectExpr(
-        *COLUMN, "position + 1 AS value_rank", "value_count", "entry.item AS top_value", "-entry.fewer AS approx_count"
-    )
+
+def measures_in(statistics: DataFrame) -> DataFrame:
+    """`measure_profile`, from `column_statistics`."""
+    figures = "number_count", "negative_count", "value_sum", "value_min", "value_max"
+    return statistics.where("number_count > 0").selectExpr(*COLUMN, *figures, "value_sum / number_count AS value_avg")
 
 
 def measure_profile(rows: DataFrame, tables: DataFrame) -> DataFrame:
     """Sum, range, mean and negatives of the numeric and measure-named columns of stored tables, over all rows."""
-
-    def is_measure(name: Column, kind: Column) -> Column:
-        return ~name.startswith("_peerdb") & (kind.rlike("Int|Float|Decimal") | contains_any(name, MEASURE_WORDS))
-
-    stored = readable(tables).where("NOT is_view")
-    bound = TableRows(rows, stored.select(*TABLE, once(columns_where(is_measure)).alias("columns")), ["columns"])
-    return _cells(_per_column(bound.frame), bound.number("columns", F.col("column_name"))).groupBy(*COLUMN).agg(
-        F.expr("count(*) AS number_count"),
-        F.expr("count_if(value < 0) AS negative_count"),
-        *(F.expr(f"{figure}(value) AS value_{figure}") for figure in ("sum", "min", "max", "avg")),
-    )
+    return measures_in(column_statistics(rows, tables, DEFAULT_AS_OF, measures=measure_columns()))
 
 
 def date_profile(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
     """Range, future values and recently active days of the date-like columns, over live rows."""
-    settings = readable(tables).select(*TABLE, once(date_candidates()).alias("columns"))
-    bound = TableRows(rows, settings, ["columns"])
-    active_day = F.when(F.col("value") >= as_of - timedelta(days=90), utc_day("value"))
-    timed = bound.with_event_time(_per_column(bound.frame.where("is_live")), "columns", F.col("column_name"))
-    per_day = _cells(timed, F.col("event_time")).groupBy(*COLUMN, active_day.alias("active_day")).agg(
-        F.expr("min(value) AS oldest"),
-        F.expr("max(value) AS newest"),
-        F.expr("count(*) AS dates"),
-        F.count_if(F.col("value") > as_of + DAY).alias("future"),
-    )
-    return per_day.groupBy(*COLUMN).agg(
-        utc_day(F.min("oldest")).alias("min_date"),
-        utc_day(F.max("newest")).alias("max_date"),
-        F.expr("sum(dates) AS date_count"),
-        F.expr("sum(future) AS future_count"),
-        F.expr("count(active_day) AS active_days_90"),
-    )
+    return dates_in(column_statistics(rows, tables, as_of, dates=date_candidates()))
 
 
 def pick_event_date(tables: DataFrame, dates: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from tidemark.functions.text import contains_any, first_contained
 from tidemark.operators.relational.top import top_per_key
 from tidemark.operators.warehouse import profiles
 from tidemark.operators.warehouse.mirror import TableRows
-from tidemark.session import materialize
 
 # Words in the name of a column worth tracking, most important first, and words in that of a mere status flag.
 PRIORITY_WORDS = ("platform", "brand", "channel", "marketplace", "region", "store", "division", "currency")
@@ -46,18 +45,18 @@ def _with_candidates(tables: DataFrame) -> DataFrame:
     return tables.withColumn("proposed", proposed).withColumn("missed", F.array_except(obvious, "proposed.column_name"))
 
 
-def _ranked(rows: DataFrame, candidates: DataFrame, counted: Column, as_of: datetime) -> DataFrame:
-    """Rank each table's variables. `distinct_count` is set for the `counted` columns that have 3 to 65 values."""
-    settings = materialize(candidates.select(*TABLE, "event_date_column", "proposed", "missed", counted.alias("read")))
-    counts = profiles.few_value_counts(profiles.recent_values(rows, settings, F.col("read"), as_of))
-    segment_like = counts.where(f"value_rank = 1 AND distinct_count >= {profiles.MIN_SEGMENT_VALUES}")
+def _ranked(settings: DataFrame, counts: DataFrame) -> DataFrame:
+    """Rank each table's variables. `distinct_count` is set for the columns that `counts` finds 3 to 65 values in."""
+    enough = f"distinct_count >= {profiles.MIN_SEGMENT_VALUES}"
+    segment_like = counts.where(f"purpose = 'ranking' AND value_rank = 1 AND {enough}")
     sizes = segment_like.groupBy(*TABLE).agg(
         F.expr("map_from_entries(collect_list(struct(column_name, distinct_count))) AS sizes")
     )
     added = """transform(filter(missed, name -> sizes[name] IS NOT NULL),
                          name -> struct(name AS column_name, 'segment' AS role))"""
     variables = (
-        settings.join(sizes, TABLE, "left")
+        settings.select(*TABLE, "proposed", "missed")
+        .join(sizes, TABLE, "left")
         .selectExpr("*", f"posexplode(concat(proposed, {added})) AS (position, v)")
         .selectExpr(*TABLE, "v.*", "position", "position >= size(proposed) AS added", "sizes[v.column_name] AS size")
     )
@@ -76,13 +75,25 @@ def rank_segments(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFr
 
     Status flags are kept only in a table that has nothing better.
     """
-    return _ranked(rows, _with_candidates(tables), F.col("missed"), as_of).drop("distinct_count")
+    candidates = _with_candidates(tables)
+    counts = profiles.count_few_values(rows, profiles.value_request(candidates, "ranking", F.col("missed")), as_of)
+    return _ranked(candidates, counts).drop("distinct_count")
+
+
+def selection_request(tables: DataFrame) -> DataFrame:
+    """What `profiles.count_few_values` has to count for `segments_in`."""
+    trackable = F.filter("proposed", lambda v: _is_trackable(v["column_name"], v["role"]))["column_name"]
+    return profiles.value_request(_with_candidates(tables), "ranking", F.concat("missed", trackable))
 
 
 def select_segments(rows: DataFrame, tables: DataFrame, as_of: datetime) -> DataFrame:
     """The best-ranked few columns of each table that are true business segments with a manageable number of values."""
-    trackable = F.filter("proposed", lambda v: _is_trackable(v["column_name"], v["role"]))["column_name"]
-    ranked = _ranked(rows, _with_candidates(tables), F.concat("missed", trackable), as_of)
+    return segments_in(profiles.count_few_values(rows, selection_request(tables), as_of), tables)
+
+
+def segments_in(counts: DataFrame, tables: DataFrame) -> DataFrame:
+    """`select_segments`, from the counts for a `selection_request`."""
+    ranked = _ranked(_with_candidates(tables), counts)
     fit = ranked.where(F.col("distinct_count").isNotNull() & _is_trackable(F.col("column_name"), F.col("role")))
     chosen = top_per_key(fit, TABLE, ["rank_no"], SEGMENTS_PER_TABLE, "segment_no")
     return chosen.select(*TABLE, "segment_no", "column_name", "distinct_count")

@@ -120,6 +120,9 @@ def infer_table_annotations(
         "concept",
         "source_type",
         "concat_ws(',', business_key) AS business_key",
+        "key_proved",
+        "scope",
+        catalog.RELATIONSHIPS_AS_TEXT,
         "requires_dedup",
         "event_date_column",
         "is_static",
@@ -158,3 +161,24 @@ def catalog_listing(spark: SparkSession, input_dir: str, output_dir: str | None
     listed, queue = concurrently(spark, lambda: catalog.reading_order(entries), lambda: catalog.review_queue(entries))
     placed = listed.join(queue.select(*TABLE, "queue_no"), TABLE, "left")
     return placed.select(*TABLE, "list_no", "queue_no", *_LISTING_COLUMNS)
+
+
+def catalog_details(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The catalog for its readers: what a row of each table means, when to use the table, its quirks and its joins.
+
+    This runs discovery, and then stores the newest description and addendum of every table, changed or not.
+    """
+    with Workspace(spark, input_dir, output_dir) as workspace:
+        entries = discovery.discover(workspace, as_of)
+        settled = annotations.settle_annotations(_inventory(workspace), workspace.read(tables.ANNOTATIONS))
+        described = catalog.refresh_descriptions(entries, settled, workspace.read(tables.ANNOTATION_ADDENDA))
+        return catalog.details(workspace.replace(tables.CATALOG, described))
+
+
+def catalog_integrity_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Audit the catalog against the live warehouse: authorities, pointers, dedup keys and joins. Nothing is mended."""
+    with Workspace(spark, input_dir, output_dir) as workspace:
+        findings = catalog.audit(workspace.read(tables.CATALOG), workspace.read(tables.WAREHOUSE_TABLES))
+        return workspace.replace(tables.CATALOG_FINDINGS, findings)
