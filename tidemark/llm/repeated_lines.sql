@@ -9,7 +9,8 @@ WITH split AS (
     ) AS line_key
     FROM numbered
 ), judged AS (
-    SELECT *, length(line_key) >= 20 AND count(DISTINCT doc_id) OVER same >= 3 AND doc_id < max(doc_id) OVER same AS goes
+    SELECT *,
+        length(line_key) >= 20 AND count(DISTINCT doc_id) OVER same >= 3 AND doc_id < max(doc_id) OVER same AS goes
     FROM keyed
     WINDOW same AS (PARTITION BY line_key)
 )
