@@ -20,6 +20,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """A path with its file system spelled out, so that it means the same to programs other than Spark."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def is_folder(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.getFileStatus(location).isDirectory()
