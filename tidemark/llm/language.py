@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_batches
 from tidemark.llm.columns import matches
+from tidemark.llm.rows import store_step
 from tidemark.operators.relational.top import top_per_key
 
 UNDETERMINED = "und"
@@ -18,8 +19,11 @@ MAX_LANGUAGES = 512
 PASSAGE_CHARS = 256
 # A text is compressed in blocks of this size. As a whole, a long text would refer to itself and not to the dictionary.
 BLOCK_BYTES = 4096
-COMPRESSION_LEVEL = 3
+# Spelled out, since a compression level would choose them by each dictionary's size and so favour some languages.
+COMPRESSION = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "search_log": 3, "hash_log": 17, "window_log": 20}
 
+# Unpadded, a few words would be stored as they are whatever the dictionary, since compressing them gains too little.
+_PADDED = b"\0 %b " + bytes(64)
 _LETTER = r"\p{L}"
 _NOT_LANGUAGE = (string.punctuation + string.digits).encode()
 
@@ -38,9 +42,9 @@ def fit_dictionaries(labelled: DataFrame, sample_docs: int = 1000, passages: int
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    if usable.select("lang").distinct().count() > MAX_LANGUAGES:
+    drawn = store_step(top_per_key(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_docs))
+    if drawn.where("rank_no = 1").count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
-    drawn = top_per_key(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_docs)
     sample = usable.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
     cut = sample.select("lang", F.explode(matches("text", f"(?s).{{1,{PASSAGE_CHARS}}}")).alias("passage")).distinct()
     chosen = top_per_key(cut, ["lang"], [F.xxhash64("passage"), "passage"], passages)
@@ -51,11 +55,11 @@ def fit_dictionaries(labelled: DataFrame, sample_docs: int = 1000, passages: int
 def _compressed_sizes(texts: list[bytes], content: bytes) -> list[int]:
     """The bytes that each text takes, given a dictionary of this content."""
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=COMPRESSION_LEVEL)
-    compress = zstandard.ZstdCompressor(dict_data=dictionary).compress
-    # The compressor looks for no match in the first and last few bytes, which in a short text are all there is.
+    parameters = zstandard.ZstdCompressionParameters.from_level(6, **COMPRESSION)
+    dictionary.precompute_compress(compression_params=parameters)
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
     blocks = ((text[at : at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES)) for text in texts)
-    return [sum(len(compress(b"\0 %b \0\1\2\3\4\5\6\7" % block)) for block in own) for own in blocks]
+    return [sum(len(compress(_PADDED % block)) for block in own) for own in blocks]
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
