@@ -15,7 +15,7 @@ TEXTS = [
     "the the the the the the",
     "<s>control</s> <0x41> ▁marks▁",
     "Привет, 世界! 𝔘𝔫𝔦 1234",
-    "a" * 40,
+    "a" * 700,
     "7",
     prose(1, 60),
 ]
@@ -60,7 +60,8 @@ def test_segmentations_are_the_best_ones_distinct_and_all_spell_the_text(spark,
 
 
 def test_long_texts_and_odd_rows_survive_the_round_trip(spark, vocabulary):
-    rows = [*enumerate([*TEXTS, prose(2, 60_000), "ab" * 3000, " " * 1000]), (None, "no id"), *[(50, "twice")] * 2]
+    rows = [*enumerate([*TEXTS, prose(2, 60_000), "ab" * 3000, " " * 1000, "世界" * 200_000])]
+    rows += [(None, "no id"), *[(50, "twice")] * 2]
     encoded = encode_pieces(documents(spark, rows, "ids", "score"), vocabulary)
     assert encoded.where("NOT round_trips").collect() == []
     assert in_order(decode_pieces(encoded, vocabulary).collect()) == in_order((key, text or "") for key, text in rows)

@@ -1,8 +1,8 @@
 """A SentencePiece vocabulary, and the lattice of all ways to spell a batch's distinct words with its pieces."""
 
 import heapq
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Sequence
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -39,9 +39,9 @@ class Vocabulary:
         special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
         normal = [n for n in ids if not any(test(n) for test in special)]
         surfaces = {n: processor.id_to_piece(n).replace(SPACE_MARK, " ").encode() for n in normal}
-        if any(b" " in surface.lstrip(b" ") for surface in surfaces.values()):
-            raise ValueError("The model has pieces that reach from one word into the next.")
         self._build_trie(surfaces)
+        self._inseparable = np.arange(1 << 16) & 0xC0 == 0x80
+        self._inseparable[[a << 8 | b for surface in surfaces.values() for a, b in pairwise(surface)]] = True
         surfaces |= {n: bytes([byte]) for byte, n in enumerate(self.byte_ids)}
         self.surfaces = pa.array([surfaces.get(n, b"") for n in ids], pa.large_binary())
 
@@ -62,7 +62,11 @@ class Vocabulary:
                 node = edges.setdefault(node * 256 + byte, len(edges))
             piece_at[node] = piece
         self._edges = pd.Index(list(edges))
-        self._piece_at = np.array([piece_at.get(node, -1) for node in range(len(edges))], np.int32)
+        self._piece_at = np.array([piece_at.get(node, -1) for node in range(len(edges))])
+
+    def separable(self, data: np.ndarray) -> np.ndarray:
+        """For each two adjacent bytes, whether they are adjacent in no character and no piece."""
+        return ~self._inseparable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
     def find_pieces(self, data: np.ndarray) -> np.ndarray:
         """The id of the piece with `row + 1` bytes that ends before each position, or -1. The data ends in no piece.
@@ -76,7 +80,7 @@ class Vocabulary:
             node = self._edges.get_indexer(node * 256 + data[at])
             alive = np.flatnonzero(node >= 0)
             at, node = at[alive] + 1, node[alive]
-            rows.append(np.full(len(data) + 1, -1, np.int32))
+            rows.append(np.full(len(data) + 1, -1, np.min_scalar_type(-len(self.scores))))
             rows[-1][at] = self._piece_at[node]
         pieces = np.stack(rows)
         unknown = np.flatnonzero(np.repeat(pieces[widths - 1, starts + widths] < 0, widths))
@@ -125,17 +129,19 @@ class Lattice:
             nodes = nodes - steps[nodes]
         ends = np.flatnonzero(on_path)
         bounds = np.append(np.searchsorted(ends, self._first), len(ends))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), self._pieces[steps[ends] - 1, ends])
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), self._pieces[steps[ends] - 1, ends].astype(np.int32))
 
-    def segmentations(self, words: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """All segmentations of a sequence of words, best first: what each loses against the best, and each word's ids.
+    def best_segmentations(self, words: Sequence[int], n: int) -> list[tuple[float, list[list[int]]]]:
+        """The `n` best segmentations of a sequence of words: what each loses against the first, and each word's ids.
 
         This is A* from the end backwards. A node's forward score is exactly the best that can still be gained from
-        there, so a hypothesis knows its final loss and none is extended in vain.
+        there, so a hypothesis knows its final loss. None is extended in vain, and all but the best `n` can be dropped.
         """
         first, last, order = self._first[words].tolist(), self._last[words].tolist(), count()
-        queue = [(0.0, len(words) - 1, last[-1], next(order), None)]
-        while queue:
+        queue, found = [(0.0, len(words) - 1, last[-1], next(order), None)], []
+        while queue and len(found) < n:
+            if len(queue) > 64 * n:
+                queue = heapq.nsmallest(n, queue)
             loss, word, node, _, path = heapq.heappop(queue)
             if node > first[word]:
                 ahead = loss + self._forward.item(node)
@@ -150,4 +156,5 @@ class Lattice:
                 while path:
                     word, piece, path = path
                     ids[word].append(piece)
-                yield loss, ids
+                found.append((loss, ids))
+        return found

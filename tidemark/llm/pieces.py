@@ -1,12 +1,11 @@
 """SentencePiece encoding with the n best segmentations of every text, and decoding.
 
-No piece reaches from one word into the next, so a text's lattice is a chain of its words' lattices, and a task scores
-each distinct word of a batch once. Only the n - 1 words with the smallest gap to their own second best can differ among
-a text's n best, so the backward search runs over these and costs the same however long the text is.
+A text is cut into words wherever no piece can reach across, as before a space or between digits. Its lattice is then a
+chain of its words' lattices, and a task scores each distinct word of a batch once. Only the n - 1 words with the least
+gap to their own second best can differ among a text's n best, so the backward search runs over these alone.
 """
 
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +28,11 @@ def load_vocabulary(spark: SparkSession, model_path: str) -> Vocabulary:
     return Vocabulary(bytes(spark.read.format("binaryFile").load(model_path).first().content))
 
 
-def _cut_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut before every run of spaces, and where each text's words begin among all."""
+def _cut_words(texts: list[bytes], vocabulary: Vocabulary) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and where each text's begin among them."""
     data, bounds = b"".join(texts), offsets(np.fromiter(map(len, texts), np.int64, len(texts)))
-    space = np.frombuffer(data, np.uint8) == ord(" ")
-    cut = np.append(space & ~np.roll(space, 1), True)
+    cut = np.ones(len(data) + 1, bool)
+    cut[1:-1] = vocabulary.separable(np.frombuffer(data, np.uint8))
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
@@ -47,7 +46,7 @@ def _alternatives(lattice: Lattice, words: np.ndarray, starts: np.ndarray, score
     gaps = lattice.gap[words]
     close = np.flatnonzero(gaps <= np.partition(gaps, min(wanted, len(gaps)) - 1)[:wanted].max())
     doubtful = np.sort(close[np.argsort(gaps[close], kind="stable")[:wanted]])
-    (_, best), *others = islice(lattice.segmentations(words[doubtful]), wanted + 1)
+    (_, best), *others = lattice.best_segmentations(words[doubtful], wanted + 1)
     places = starts[doubtful].tolist()
 
     def edits(segmentation: list[list[int]]) -> list[dict]:
@@ -67,7 +66,7 @@ def _spell(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
 def _encode(docs: pa.RecordBatch, vocabulary: Vocabulary, n_best: int) -> pa.RecordBatch:
     prefix = vocabulary.prefix.encode()
     texts = [prefix + text if text else b"" for text in docs["text"].cast(pa.large_binary()).to_pylist()]
-    words, bounds = _cut_words(texts)
+    words, bounds = _cut_words(texts, vocabulary)
     lattice, numbers = Lattice(vocabulary, words.dictionary.to_numpy(zero_copy_only=False)), words.indices.to_numpy()
     spelled = lattice.ids.take(numbers)
     starts = offsets(list_lengths(spelled))
