@@ -57,7 +57,7 @@ def test_opaque_tokens_are_added_only_if_one_owner_has_them(spark):
     rows = [(n, f"see {common}", f"owner{n}", "a") for n in range(2)]
     rows += [(2, f"see {own}", "owner0", "a"), (3, f"token={own}", "owner0", "b")]
     found = {row.doc_id: [(f.kind, f.start, f.end) for f in row.findings] for row in scan(spark, rows)}
-    assert found == {0: [], 1: [], 2: [("opaque", 4, 28)], 3: [("assign", 6, 30)]}
+    assert found == {0: [], 1: [], 2: [("opaque", 4, 28)], 3: [("assign", 6, 30), ("opaque", 6, 30)]}
 
 
 def test_null_and_repeated_ids_and_no_rows(spark):

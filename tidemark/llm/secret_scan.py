@@ -19,8 +19,7 @@ from tidemark.operators.relational.skew import join_lookup
 class Detector:
     """A kind of candidate: the last `group` of a match, if it has `min_chars` characters.
 
-    A `speculative` detector matches much that is harmless. Its candidates are reported only if a single owner holds
-    them and no other finding overlaps them.
+    A `speculative` detector matches much that is harmless. What it finds is reported only if a single owner has it.
     """
 
     kind: str
@@ -61,18 +60,6 @@ def _candidates(text: Column, detector: Detector, rank: int) -> Column:
     return F.coalesce(let(matches(text, detector.pattern), located), F.array())
 
 
-def _without_shadowed(candidates: Column) -> Column:
-    """Leave out the speculative candidates that overlap a firm one."""
-
-    def clear_of(firm: Column) -> Column:
-        def shadowed(own: Column) -> Column:
-            return own.speculative & F.exists(firm, lambda other: (other.start < own.end) & (own.start < other.end))
-
-        return F.filter(candidates, lambda own: ~shadowed(own))
-
-    return let(F.filter(candidates, lambda own: ~own.speculative), clear_of)
-
-
 def ownership(sightings: DataFrame, example_owners: int) -> DataFrame:
     """For each `sha256`: `n_repositories`, `n_owners` and the `verdict` live, shared or example."""
     holders = sightings.select("sha256", "owner", "repository").distinct().groupBy("sha256", "owner").count()
@@ -93,12 +80,13 @@ def scan_secrets(
 
     A finding has its `kind`, its `start` and `end` in code points, the `sha256` of the secret but never the secret, and
     its `ownership`: it is `live` if one owner holds it, an `example` if `example_owners` do, and else `shared`.
+    Findings of different kinds may overlap.
 
     A null or empty text has no findings. Null is one owner, and one repository of each owner. A repeated row is
     returned each time but adds no holder. Other columns are ignored, and no rows give no rows.
     """
     text = or_empty("text")
-    found = let(F.concat(*(_candidates(text, each, rank) for rank, each in enumerate(detectors))), _without_shadowed)
+    found = F.concat(*(_candidates(text, detector, rank) for rank, detector in enumerate(detectors)))
     holder = [owner.alias("owner"), repository.alias("repository")]
     scanned = store_step(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), *holder, found.alias("found")))
     row = F.struct("doc_id", "text_hash").alias("row")
