@@ -38,9 +38,10 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def store_step(rows: DataFrame) -> DataFrame:
     """`materialize`, and free the shuffle files behind the rows at once, so that steps do not add up on local disks."""
     conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES)
+    if conf.get(_FREE_SHUFFLE_FILES) == "true":
+        return materialize(rows)
     conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
         return materialize(rows)
     finally:
-        conf.set(_FREE_SHUFFLE_FILES, before)
+        conf.set(_FREE_SHUFFLE_FILES, "false")

@@ -2,7 +2,7 @@
 
 A set of archives is a DataFrame with one row per `archive` path. The writers store that list in the subfolder `listing`
 once all files are whole; files that it does not name are the leftovers of lost tasks. Executors open archives through
-`pyarrow.fs`, so folders must be absolute paths or URIs that all of them can reach.
+`pyarrow.fs`, so they must lie on a file system that it knows too, such as a shared mount, HDFS, S3 or GCS.
 """
 
 import hashlib
@@ -29,6 +29,7 @@ from tidemark.llm.warc_records import (
 )
 from tidemark.operators.relational.skew import join_lookup
 from tidemark.operators.relational.top import top_per_key
+from tidemark.sources.files import Files
 
 _HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
@@ -88,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str, fetched_at: datetime, archive_
     `about:blank`, characters that no URI may have are percent-encoded, and a null id is left out. A repeated row is a
     record each time. Other columns are ignored, and no rows give no archives. `folder` must not hold a listing yet.
     """
-    date = _warc_date(fetched_at)
+    folder, date = Files(pages.sparkSession).qualified(folder), _warc_date(fetched_at)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_response(page, date) for batch in batches for page in batch.to_pylist())
@@ -166,7 +167,7 @@ def deduplicate_archives(archives: DataFrame, folder: str, written_at: datetime,
     revisit records with fresh headers, and earlier revisits of those are pointed to the one that stays. Only headers
     are shuffled: each archive is rewritten by one task, which gets the decisions about its own records.
     """
-    date = _warc_date(written_at)
+    folder, date = Files(archives.sparkSession).qualified(folder), _warc_date(written_at)
 
     def rewrite(own: pa.Table) -> pa.Table:
         originals = dict(zip(own["record_no"].to_pylist(), own["original"].to_pylist()))
