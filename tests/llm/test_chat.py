@@ -63,6 +63,14 @@ def test_long_conversations_and_texts(spark):
     assert read_back(chats) == {1: (own, [text for role, text in own if role == "assistant"])}
 
 
+def test_an_endless_conversation_can_be_cut_into_parts(spark):
+    chats = format_chats(turns(spark, [(1, at, "user", str(at)) for at in range(3)]), turns_per_part=2)
+    assert sorted(chats.select("conv_id", "part", "formatted").collect()) == [
+        (1, 0, "<s>[INST]0[MORE]1[/INST]"),
+        (1, 1, "<s>[INST]2[/INST]"),
+    ]
+
+
 def test_no_turns_give_no_conversations(spark):
     assert format_chats(turns(spark, [])).collect() == []
 

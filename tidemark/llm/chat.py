@@ -117,7 +117,10 @@ def _loss_spans(parts: Column, offset: int) -> Column:
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = INSTRUCT, trained_roles: Sequence[str] = ("assistant",)
+    turns: DataFrame,
+    template: ChatTemplate = INSTRUCT,
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `formatted`, `loss_spans` and `n_blocks`.
 
@@ -125,18 +128,22 @@ def format_chats(
 
     A null role or text is empty. Turns without a number come last, equal numbers are ordered by role and text, and a
     repeated row is a turn each time. Rows without `conv_id` form one conversation. Other columns are ignored, and no
-    rows give no rows. A conversation becomes one value, so it has to fit in a task and in 2 GB.
+    rows give no rows.
+
+    A conversation becomes one value, so it has to fit in a task and in 2 GB. With `turns_per_part`, each range of so
+    many turn numbers is instead formatted on its own, as a row with its `part`.
     """
     turn = F.struct(
         F.isnull("turn").alias("unnumbered"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
     )
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    merged = conversations.select("conv_id", once(let(F.col("turns"), _merge_roles)).alias("blocks"))
+    keys = [F.col("conv_id"), *([F.floor(F.col("turn") / turns_per_part).alias("part")] if turns_per_part else [])]
+    conversations = turns.groupBy(F.struct(*keys).alias("key")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    merged = conversations.select("key", once(let(F.col("turns"), _merge_roles)).alias("blocks"))
     parts = F.flatten(F.transform("blocks", lambda block: _render(block, template, trained_roles)))
-    rendered = merged.select("conv_id", F.size("blocks").alias("n_blocks"), once(parts).alias("parts"))
+    rendered = merged.select("key", F.size("blocks").alias("n_blocks"), once(parts).alias("parts"))
     body = F.array_join(F.transform("parts", lambda part: F.concat(part.before, part.text, part.after)), "")
     return rendered.select(
-        "conv_id",
+        "key.*",
         F.concat(F.lit(template.begin), body).alias("formatted"),
         _loss_spans(F.col("parts"), len(template.begin)).alias("loss_spans"),
         "n_blocks",
