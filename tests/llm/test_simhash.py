@@ -9,6 +9,7 @@ import xxhash
 from tests.llm.corpus import ODD_TEXTS, documents, frame, in_order, prose, words_of
 from tidemark.llm.components import connected_components
 from tidemark.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from tidemark.settings import BROADCAST_BYTES
 
 
 def signed(value: int) -> int:
@@ -70,7 +71,10 @@ def test_components_of_chains_stars_and_cycles(spark):
     assert in_order(found) == in_order((node, root) for node, root in expected.items() if node != root)
 
 
-def test_one_document_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, "0"])
+def test_one_document_of_each_group_stays_with_its_columns(spark, request, broadcast_bytes):
+    spark.conf.set(BROADCAST_BYTES.key, broadcast_bytes)
+    request.addfinalizer(lambda: spark.conf.unset(BROADCAST_BYTES.key))
     a, b, c = (prose(seed, 80) for seed in range(3))
     rows = [(5, a), (3, a), (3, a), (9, a), (9, a), (None, a), (None, b), (7, c), (11, None), (12, "")]
     kept = drop_near_duplicates(documents(spark, rows, "text_hash", "component_id"))

@@ -146,4 +146,4 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
     """The documents in which `find_leaks` finds nothing, with all their columns."""
-    return without(docs, store_step(find_leaks(docs, benchmark, **thresholds).select(*ROW_KEY)))
+    return without(docs, find_leaks(docs, benchmark, **thresholds))

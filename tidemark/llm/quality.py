@@ -143,4 +143,4 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
     """The documents that `score_quality` keeps, with all their columns."""
-    return without(docs, store_step(score_quality(docs, rules, min_probability).where("NOT kept").select(*ROW_KEY)))
+    return without(docs, score_quality(docs, rules, min_probability).where("NOT kept"))

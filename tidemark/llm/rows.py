@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import materialize
+from tidemark.settings import BROADCAST_BYTES
 
 # What identifies a document's row even if ids are null or repeated. Rows that agree in both get the same result.
 ROW_KEY = ("doc_id", "text_hash")
 
+# What a row key takes in the hash table of a broadcast join.
+_KEY_BYTES = 80
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -31,8 +34,13 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents that have no row in `rejected`, with all their columns."""
-    return _join(docs, rejected.select(*ROW_KEY), "left_anti")
+    """The documents that have no row in `rejected`, with all their columns.
+
+    The rejected keys are counted. If they fit the broadcast limit, no text is shuffled; if not, all texts are, once.
+    """
+    keys = store_step(rejected.select(*ROW_KEY))
+    is_small = keys.count() * _KEY_BYTES <= BROADCAST_BYTES.of(docs.sparkSession)
+    return _join(docs, F.broadcast(keys) if is_small else keys, "left_anti")
 
 
 def store_step(rows: DataFrame) -> DataFrame:

@@ -171,4 +171,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     Rows that share that id count as one document and all stay, as do the rows of a group in which none has an id.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return without(docs, store_step(groups.where("NOT doc_id <=> component_id").select(*ROW_KEY)))
+    return without(docs, groups.where("NOT doc_id <=> component_id"))
