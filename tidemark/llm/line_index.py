@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,8 +81,8 @@ class LineIndex:
         return rows.repartition(self._state["buckets"], "line_hash")
 
     def _union(self, names: list[str]) -> DataFrame:
-        runs = [self._read(name) for name in names] or [self._spark.read.schema(_RUN_COLUMNS).parquet()]
-        return reduce(DataFrame.unionByName, runs)
+        """One plain scan. Spark 4.1 takes a union of bucketed scans for bucketed, and would not merge the runs."""
+        return self._spark.read.schema(_RUN_COLUMNS).parquet(*(f"{self._folder}/{name}" for name in names))
 
     def _write(self, rows: DataFrame) -> str:
         name = f"run_{uuid.uuid4().hex}"
