@@ -54,7 +54,8 @@ def list_lengths(lists: pa.Array) -> np.ndarray:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False)), np.uint64, len(strings))
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
 def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:

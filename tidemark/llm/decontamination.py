@@ -37,7 +37,8 @@ def _windows(rows: DataFrame, keys: Sequence[str], widths: Sequence[int], wanted
         text_no, *columns = (found := pa.concat_batches(parts)).columns
         return pa.record_batch([*batch.select(keys).take(text_no).columns, *columns], [*keys, *found.column_names[1:]])
 
-    return map_batches(rows, step, ", ".join([*(f"{key} bigint" for key in keys), _WINDOW_COLUMNS]))
+    texts = rows.withColumn("text", F.make_valid_utf8("text"))
+    return map_batches(texts, step, ", ".join([*(f"{key} bigint" for key in keys), _WINDOW_COLUMNS]))
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:

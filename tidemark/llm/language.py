@@ -89,7 +89,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
         names = pa.array([*languages, UNDETERMINED]).take(choice)
         return pa.record_batch({"doc_id": batch["doc_id"], "best_lang": names, "margin": margin, "score": score})
 
-    lettered = F.when(F.col("text").rlike(_LETTER), F.col("text"))
+    lettered = F.when(F.col("text").rlike(_LETTER), F.make_valid_utf8("text"))
     texts = docs.select(F.col("doc_id").cast("bigint"), lettered.alias("text"))
     judged = map_batches(texts, classify, "doc_id bigint, best_lang string, margin double, score double")
     return judged.withColumn("lang", F.when(F.col("margin") >= min_margin, F.col("best_lang")).otherwise(UNDETERMINED))
