@@ -85,8 +85,8 @@ def exact_sum(number: Column | str) -> Column:
     rough = number.try_cast("double")
     # An exponent too small even for a double would take a decimal for ever to round.
     exact = F.coalesce(F.when(rough != 0, number.try_cast("decimal(36, 18)")), F.lit(0))
-    whole = F.sum(exact.cast("bigint").cast("decimal(28, 0)"))
-    decimals = F.sum((exact % 1).cast("decimal(27, 18)"))
+    units = exact.cast("bigint").cast("decimal(18, 0)")
+    whole, decimals = F.sum(units.cast("decimal(28, 0)")), F.sum(exact - units).cast("decimal(37, 18)")
     total = F.coalesce((whole.try_cast("decimal(37, 18)") + decimals).cast("double"), whole.cast("double") + decimals)
     return F.coalesce(total + F.sum(rough - exact.cast("double")), F.lit(0.0))
 

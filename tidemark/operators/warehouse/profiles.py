@@ -125,7 +125,8 @@ def count_few_values(rows: DataFrame, requests: DataFrame, as_of: datetime) -> D
     room for several times 65 values, and its counts add up to all rows only if it never had to evict one. So the
     columns that are returned are exactly those with few values, and their counts are exact.
     """
-    dated = requests.groupBy(*TABLE, "event_date_column").agg(F.expr("collect_list(struct(purpose, name)) AS asked"))
+    dated = requests.repartition(*TABLE).groupBy(*TABLE, "event_date_column")
+    dated = dated.agg(F.expr("collect_list(struct(purpose, name)) AS asked"))
     settings = dated.groupBy(*TABLE).agg(
         F.expr("collect_list(struct(event_date_column, asked)) AS by_date"),
         F.expr("collect_list(event_date_column) AS date_columns"),
