@@ -36,14 +36,15 @@ def _plain(text: str) -> bytes:
 def fit_dictionaries(labelled: DataFrame, sample_docs: int = 1000, passages: int = 512) -> dict[str, bytes]:
     """The content of a raw zstandard dictionary for each language, from rows of `text` and `lang`.
 
-    Per language, `sample_docs` distinct texts are drawn by hash and cut into passages of `PASSAGE_CHARS`, of which
-    `passages` are drawn likewise. So the result has a bounded size and depends on neither row order nor repeated rows.
-    Rows without a language or without a letter teach nothing.
+    A language's texts are hashed into `sample_docs` lots, and one is drawn from each. These are cut into passages of
+    `PASSAGE_CHARS`, of which `passages` are drawn by hash too. So the result has a bounded size and depends on neither
+    row order nor repeated rows. Rows without a language or without a letter teach nothing.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    drawn = store_step(top_per_key(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_docs))
-    if drawn.where("rank_no = 1").count() > MAX_LANGUAGES:
+    lots = usable.groupBy("lang", F.pmod("draw", F.lit(sample_docs))).agg(F.min("draw").alias("draw"))
+    drawn = store_step(lots.select("lang", "draw"))
+    if drawn.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
     sample = usable.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
     cut = sample.select("lang", F.explode(matches("text", f"(?s).{{1,{PASSAGE_CHARS}}}")).alias("passage")).distinct()
