@@ -65,6 +65,23 @@ def test_matched_tokens_equal_brute_force_however_full_the_filter(spark, monkeyp
     assert 15 < len(expected) < len(texts)
 
 
+def test_a_stock_phrase_pairs_nothing_and_a_much_copied_question_is_aligned_once(spark, monkeypatch):
+    align, aligned = decontamination._aligned_tokens, []
+
+    def recording(excerpts, item_windows):
+        aligned.extend(excerpts.collect())
+        return align(excerpts, item_windows)
+
+    monkeypatch.setattr(decontamination, "_aligned_tokens", recording)
+    stock = "choose the best of the {} answers that are given below"
+    items = benchmark(spark, [(0, question()), *((n, f"{stock.format(4)} {prose(n, 20)}") for n in range(1, 100))])
+    clean = [(n, f"{prose(1000 + n, 20)} {stock.format(n)}") for n in range(200)]
+    quoting = [(n, f"{prose(1000 + n, n)} {question()}") for n in range(200, 250)]
+    leaks = find_leaks(documents(spark, clean + quoting), items)
+    assert sorted(leaks.select("doc_id", "item_id").collect()) == [(doc_id, 0) for doc_id, _ in quoting]
+    assert len(aligned) == 1
+
+
 def test_odd_rows_on_both_sides(spark):
     two_versions = f"{prose(1, 40_000)} {question('Ann', 'Raj')} {question('Li', 'Max', '9', '2')}"
     clean = list(enumerate(ODD_TEXTS))

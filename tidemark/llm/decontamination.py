@@ -2,18 +2,22 @@
 
 Both sides are read as templates, and windows of these are joined by hash. A match counts only if the document fills
 the question's slots consistently: what is one name or number throughout the question must be one in the document too.
+
+A stock phrase may stand in thousands of questions and a third of all documents. So questions do not meet documents, but
+the distinct excerpts that documents share with the benchmark, and only those whose template could make a leak at all.
 """
 
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_batches
 from tidemark.llm.rows import ROW_KEY, attach, row_key, store_step, without
 from tidemark.llm.templates import LITERAL, NAME, Templates
+from tidemark.operators.relational.skew import join_lookup
 
 # A question with fewer tokens cannot be told from ordinary text.
 MIN_ITEM_TOKENS = 5
@@ -22,6 +26,8 @@ MAX_FILTER_CELLS = 1 << 22
 
 _FILTER_SHIFTS = (34, 40, 46, 52, 58)
 _WINDOW_COLUMNS = "n_tokens bigint, start bigint, window_hash bigint, kinds array<tinyint>, values array<bigint>"
+_ITEM = ("item_id", "item_hash", "n_tokens")
+_LEAK = ("item_id", "matched_tokens", "coverage", "reparameterised")
 
 
 def _windows(rows: DataFrame, keys: Sequence[str], widths: Sequence[int], wanted: Callable) -> DataFrame:
@@ -76,9 +82,38 @@ def _suspect_windows(docs: DataFrame, item_windows: DataFrame, window: int) -> D
     return _windows(docs.select(*row_key(), "text"), list(ROW_KEY), widths or [window], wanted)
 
 
-def _aligned_tokens(suspects: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """For each place where a question lies over a document: its matched tokens, beside the document's values."""
-    theirs = suspects.selectExpr(*ROW_KEY, "window_hash", "start AS doc_start", "values AS doc_values")
+def _excerpts(suspects: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The `windows` that each document shares with the benchmark, counted from the first, and two hashes of them.
+
+    `excerpt` stands for the windows with their places and values, and `template` only for which windows they are.
+    """
+    shared = join_lookup(suspects, item_windows.select("window_hash").distinct(), ["window_hash"], "left_semi")
+    windows = F.sort_array(F.collect_set(F.struct("start", "window_hash", "values")))
+    listed = shared.groupBy(*ROW_KEY).agg(windows.alias("windows"), F.min("start").alias("origin"))
+    moved = F.transform("windows", lambda own: own.withField("start", own.start - F.col("origin")))
+    template = F.xxhash64(F.sort_array(F.array_distinct("windows.window_hash")))
+    placed = listed.select(*ROW_KEY, template.alias("template"), moved.alias("windows"))
+    return placed.withColumn("excerpt", F.xxhash64("windows"))
+
+
+def _covering(tokens: DataFrame, key: str, min_tokens: int, *others: Column) -> DataFrame:
+    """Each `key` and question of which it has enough tokens `at`, with these `matched_tokens` and other aggregates."""
+    counted = tokens.groupBy(key, *_ITEM).agg(F.size(F.collect_set("at")).alias("matched_tokens"), *others)
+    return counted.where(F.col("matched_tokens") >= F.least("n_tokens", F.lit(min_tokens)))
+
+
+def _promising(excerpts: DataFrame, item_windows: DataFrame, min_tokens: int) -> DataFrame:
+    """The distinct excerpts that would be a leak if their slots were consistent, which is decided once per template."""
+    templates = excerpts.selectExpr("template", "explode(windows.window_hash) AS window_hash").distinct()
+    tokens = item_windows.selectExpr(*_ITEM, "window_hash", "sequence(start, start + size(kinds) - 1) AS places")
+    reached = templates.join(tokens, "window_hash").withColumn("at", F.explode("places"))
+    enough = _covering(reached, "template", min_tokens).select("template").distinct()
+    return join_lookup(excerpts, enough, ["template"], "left_semi").select("excerpt", "windows").distinct()
+
+
+def _aligned_tokens(excerpts: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """For each place where a question lies over an excerpt: its matched tokens, beside the excerpt's values."""
+    theirs = excerpts.selectExpr("excerpt", "inline(windows) AS (doc_start, window_hash, doc_values)")
     tokens = F.transform(
         "kinds",
         lambda kind, n: F.struct(
@@ -88,7 +123,7 @@ def _aligned_tokens(suspects: DataFrame, item_windows: DataFrame) -> DataFrame:
             F.get("doc_values", n).alias("given"),
         ),
     )
-    place = [*ROW_KEY, "item_id", "item_hash", "n_tokens", "shift"]
+    place = ["excerpt", *_ITEM, "shift"]
     matched = theirs.join(item_windows, "window_hash").withColumn("shift", F.expr("doc_start - start"))
     paired = matched.select(*place, F.explode(tokens).alias("token"))
     return paired.groupBy(*place).agg(F.collect_set("token").alias("tokens"))
@@ -114,37 +149,44 @@ def _slot_consistency(aligned: DataFrame) -> DataFrame:
     )
 
 
-def find_leaks(
+def _match_excerpts(
     docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13, min_consistency: float = 0.8
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """The row key and `excerpt` of each document that may hold a question, and the questions in each excerpt."""
+    item_windows = store_step(_benchmark_windows(benchmark, window))
+    excerpts = store_step(_excerpts(_suspect_windows(docs, item_windows, window), item_windows))
+    places = _slot_consistency(_aligned_tokens(_promising(excerpts, item_windows, min_tokens), item_windows))
+    consistent = places.where(F.col("consistency") >= min_consistency)
+    covered = consistent.select("excerpt", *_ITEM, "changed", F.explode("tokens.at").alias("at"))
+    leaks = _covering(covered, "excerpt", min_tokens, F.max("changed").alias("reparameterised"))
+    leaks = leaks.withColumn("coverage", F.expr("matched_tokens / n_tokens"))
+    return excerpts.select(*ROW_KEY, "excerpt"), leaks.select("excerpt", *_LEAK)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
     """One row per document and question, of `item_id` and `text`, that it contains.
 
-    A document contains a question if shared windows of `window` tokens cover `min_tokens` of the question's tokens, or
-    all of a shorter one, in places where at least `min_consistency` of the slots are filled consistently. Returns the
-    row key, `item_id`, `matched_tokens`, their `coverage` of the question, and whether it is `reparameterised`.
+    A document contains a question if shared windows of `window` (8) tokens cover `min_tokens` (13) of the question's
+    tokens, or all of a shorter one, in places where at least `min_consistency` (0.8) of the slots are filled
+    consistently. Returns the row key, `item_id`, `matched_tokens`, their `coverage` of the question, and whether it is
+    `reparameterised`.
 
     Null and empty texts on either side match nothing, nor do questions of under `MIN_ITEM_TOKENS` tokens. Repeated
     rows on either side are reported once. If either table is empty, so is the result.
     """
-    item_windows = store_step(_benchmark_windows(benchmark, window))
-    places = _slot_consistency(_aligned_tokens(_suspect_windows(docs, item_windows, window), item_windows))
-    pair = [*ROW_KEY, "item_id", "item_hash", "n_tokens"]
-    consistent = places.where(F.col("consistency") >= min_consistency)
-    covered = consistent.select(*pair, "changed", F.explode("tokens.at").alias("at")).groupBy(*pair)
-    counted = covered.agg(F.size(F.collect_set("at")).alias("matched_tokens"), F.max("changed").alias("changed"))
-    leaks = counted.where(F.col("matched_tokens") >= F.least("n_tokens", F.lit(min_tokens)))
-    measures = ["matched_tokens", "matched_tokens / n_tokens AS coverage", "changed AS reparameterised"]
-    return leaks.selectExpr(*ROW_KEY, "item_id", *measures)
+    holders, leaks = _match_excerpts(docs, benchmark, **thresholds)
+    return join_lookup(holders, leaks, ["excerpt"]).drop("excerpt")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
     """All documents, with `contaminated` and their `leaks` as `find_leaks` reports them, ordered by question."""
-    leak = F.struct("item_id", "matched_tokens", "coverage", "reparameterised")
-    found = find_leaks(docs, benchmark, **thresholds).groupBy(*ROW_KEY)
-    flagged = attach(docs, store_step(found.agg(F.sort_array(F.collect_list(leak)).alias("leaks"))))
+    holders, leaks = _match_excerpts(docs, benchmark, **thresholds)
+    listed = leaks.groupBy("excerpt").agg(F.sort_array(F.collect_list(F.struct(*_LEAK))).alias("leaks"))
+    flagged = attach(docs, store_step(join_lookup(holders, listed, ["excerpt"]).drop("excerpt")))
     return flagged.withColumns({"contaminated": F.col("leaks").isNotNull(), "leaks": F.coalesce("leaks", F.array())})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
     """The documents in which `find_leaks` finds nothing, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark, **thresholds))
+    holders, leaks = _match_excerpts(docs, benchmark, **thresholds)
+    return without(docs, join_lookup(holders, leaks.select("excerpt").distinct(), ["excerpt"], "left_semi"))
