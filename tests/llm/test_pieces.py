@@ -67,6 +67,17 @@ def test_long_texts_and_odd_rows_survive_the_round_trip(spark, vocabulary):
     assert in_order(decode_pieces(encoded, vocabulary).collect()) == in_order((key, text or "") for key, text in rows)
 
 
+def test_model_ids_are_the_library_s_for_whole_texts(spark, vocabulary, library):
+    texts = [*TEXTS, prose(2, 20_000), "ab" * 3000, " " * 1000, "def f(x):\n        return x ** 2  # 100%"]
+    encoded = encode_pieces(documents(spark, list(enumerate(texts)), "model_ids"), vocabulary).orderBy("doc_id")
+    assert [row.model_ids for row in encoded.collect()] == library.encode([text or "" for text in texts])
+
+
+def test_a_batch_of_only_empty_texts_has_no_ids(spark, vocabulary):
+    encoded = encode_pieces(documents(spark, [(1, None), (2, "")]), vocabulary)
+    assert encoded.select("ids", "model_ids").collect() == [([], [])] * 2
+
+
 def test_a_text_is_encoded_alike_whatever_it_shares_a_batch_with(spark, vocabulary):
     texts = ["aaaaaaa aaaaaaa bbbbb", *TEXTS]
     alone = encode_pieces(documents(spark, [(0, texts[0]), (1, None)]), vocabulary).where("doc_id < 2")

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import list_lengths, map_batches, offsets
-from tidemark.llm.lattice import Lattice, Vocabulary
+from tidemark.llm.lattice import SPACE_MARK, Lattice, Vocabulary
 
 _EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODED = """doc_id bigint, ids array<int>, score double,
     alternatives array<struct<score double, edits array<struct<start int, end int, ids array<int>>>>>,
-    round_trips boolean"""
+    round_trips boolean, model_ids array<int>"""
 
 
 def load_vocabulary(spark: SparkSession, model_path: str) -> Vocabulary:
@@ -63,6 +63,13 @@ def _spell(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
     return pc.binary_join(lists, pa.scalar(b"", pa.large_binary()))
 
 
+def _model_ids(texts: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
+    """Each text as the model's own encoder has it, which reads the mark that stands for a space as a space too."""
+    words, bounds = _cut_words([text.replace(SPACE_MARK.encode(), b" ") for text in texts], vocabulary)
+    spelled = vocabulary.model_ids(words.dictionary.to_pylist()).take(words.indices)
+    return pa.ListArray.from_arrays(offsets(list_lengths(spelled))[bounds].astype(np.int32), spelled.flatten())
+
+
 def _encode(docs: pa.RecordBatch, vocabulary: Vocabulary, n_best: int) -> pa.RecordBatch:
     prefix = vocabulary.prefix.encode()
     texts = [prefix + text if text else b"" for text in docs["text"].cast(pa.large_binary()).to_pylist()]
@@ -83,6 +90,7 @@ def _encode(docs: pa.RecordBatch, vocabulary: Vocabulary, n_best: int) -> pa.Rec
             "score": scores,
             "alternatives": pa.array(alternatives, _ALTERNATIVES),
             "round_trips": pc.equal(_spell(vocabulary, ids), pa.array(texts, pa.large_binary())),
+            "model_ids": _model_ids(texts, vocabulary),
         }
     )
 
@@ -94,6 +102,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> D
     - `alternatives`: the others, best first, each with its `score` and the `edits` that turn the best into it. An edit
       replaces the ids from `start` up to `end`; `list_segmentations` applies them.
     - `round_trips`: whether the ids decode to exactly the text.
+    - `model_ids`: the segmentation that the model's own encoder gives. A BPE model merges greedily, so that need not be
+      among the best. Train on these if that encoder is to read the prompts later.
 
     A null or empty text has no ids, the score 0 and no alternatives. Control strings in a text are ordinary text. Ties
     are broken the same way wherever a text occurs. Other columns are ignored, and no rows give no rows.
