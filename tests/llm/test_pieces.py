@@ -69,12 +69,12 @@ def test_long_texts_and_odd_rows_survive_the_round_trip(spark, vocabulary):
 
 def test_model_ids_are_the_library_s_for_whole_texts(spark, vocabulary, library):
     texts = [*TEXTS, prose(2, 20_000), "ab" * 3000, " " * 1000, "def f(x):\n        return x ** 2  # 100%"]
-    encoded = encode_pieces(documents(spark, list(enumerate(texts)), "model_ids"), vocabulary).orderBy("doc_id")
-    assert [row.model_ids for row in encoded.collect()] == library.encode([text or "" for text in texts])
+    encoded = encode_pieces(documents(spark, list(enumerate(texts)), "model_ids"), vocabulary, with_model_ids=True)
+    assert [row.model_ids for row in sorted(encoded.collect())] == library.encode([text or "" for text in texts])
 
 
 def test_a_batch_of_only_empty_texts_has_no_ids(spark, vocabulary):
-    encoded = encode_pieces(documents(spark, [(1, None), (2, "")]), vocabulary)
+    encoded = encode_pieces(documents(spark, [(1, None), (2, "")]), vocabulary, with_model_ids=True)
     assert encoded.select("ids", "model_ids").collect() == [([], [])] * 2
 
 

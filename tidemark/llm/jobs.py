@@ -147,6 +147,9 @@ def archived_pages(
     return warc.read_pages(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def encoded_pieces(spark: SparkSession, input_dir: str, model_path: str | None = None, n_best: int = 4) -> DataFrame:
+def encoded_pieces(
+    spark: SparkSession, input_dir: str, model_path: str | None = None, n_best: int = 4, with_model_ids: bool = False
+) -> DataFrame:
     """Encode `documents` as SentencePiece ids with their next best segmentations, and verify that they decode."""
-    return pieces.encode_pieces(read_table(spark, input_dir, "documents"), read_vocabulary(spark, model_path), n_best)
+    docs = read_table(spark, input_dir, "documents")
+    return pieces.encode_pieces(docs, read_vocabulary(spark, model_path), n_best, with_model_ids)

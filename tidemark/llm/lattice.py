@@ -2,6 +2,7 @@
 
 import heapq
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import count, pairwise
 
 import numpy as np
@@ -36,7 +37,7 @@ class Vocabulary:
         if len(set(self.byte_ids)) < 256 or probe.lstrip() != "\ufb01  A":
             raise ValueError("The model must have byte fallback and must leave texts and their spaces as they are.")
         self.prefix = " " * probe.startswith(" ")
-        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model + _NO_DUMMY_PREFIX)
+        self._model = model
 
         ids = range(processor.vocab_size())
         special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
@@ -71,9 +72,13 @@ class Vocabulary:
         """For each two adjacent bytes, whether they are adjacent in no character and no piece."""
         return ~self._inseparable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
 
+    @cached_property
+    def _word_encoder(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self._model + _NO_DUMMY_PREFIX)
+
     def model_ids(self, words: list[bytes]) -> pa.ListArray:
         """The ids that the model's own encoder gives each word, which no piece may reach out of."""
-        return pa.array(self._processor.encode(words, num_threads=1), pa.list_(pa.int32()))
+        return pa.array(self._word_encoder.encode(words, num_threads=1), pa.list_(pa.int32()))
 
     def find_pieces(self, data: np.ndarray) -> np.ndarray:
         """The id of the piece with `row + 1` bytes that ends before each position, or -1. The data ends in no piece.

@@ -20,7 +20,7 @@ _EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "ids": pa.list_(pa.in
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODED = """doc_id bigint, ids array<int>, score double,
     alternatives array<struct<score double, edits array<struct<start int, end int, ids array<int>>>>>,
-    round_trips boolean, model_ids array<int>"""
+    round_trips boolean"""
 
 
 def load_vocabulary(spark: SparkSession, model_path: str) -> Vocabulary:
@@ -70,7 +70,7 @@ def _model_ids(texts: list[bytes], vocabulary: Vocabulary) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets(list_lengths(spelled))[bounds].astype(np.int32), spelled.flatten())
 
 
-def _encode(docs: pa.RecordBatch, vocabulary: Vocabulary, n_best: int) -> pa.RecordBatch:
+def _encode(docs: pa.RecordBatch, vocabulary: Vocabulary, n_best: int, with_model_ids: bool) -> pa.RecordBatch:
     prefix = vocabulary.prefix.encode()
     texts = [prefix + text if text else b"" for text in docs["text"].cast(pa.large_binary()).to_pylist()]
     words, bounds = _cut_words(texts, vocabulary)
@@ -83,27 +83,27 @@ def _encode(docs: pa.RecordBatch, vocabulary: Vocabulary, n_best: int) -> pa.Rec
         _alternatives(lattice, numbers[low:high], starts[low:high] - starts[low], score, n_best - 1)
         for low, high, score in zip(bounds.tolist(), bounds[1:].tolist(), scores.tolist())
     ]
-    return pa.record_batch(
+    encoded = pa.record_batch(
         {
             "doc_id": docs["doc_id"],
             "ids": ids,
             "score": scores,
             "alternatives": pa.array(alternatives, _ALTERNATIVES),
             "round_trips": pc.equal(_spell(vocabulary, ids), pa.array(texts, pa.large_binary())),
-            "model_ids": _model_ids(texts, vocabulary),
         }
     )
+    return encoded.append_column("model_ids", _model_ids(texts, vocabulary)) if with_model_ids else encoded
 
 
-def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFrame:
+def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4, with_model_ids: bool = False) -> DataFrame:
     """The `n_best` segmentations of each row's whole text, or all if it has fewer. Returns its `doc_id` and:
 
     - `ids` and `score`: the best segmentation, without start or end id, and its log-probability.
     - `alternatives`: the others, best first, each with its `score` and the `edits` that turn the best into it. An edit
       replaces the ids from `start` up to `end`; `list_segmentations` applies them.
     - `round_trips`: whether the ids decode to exactly the text.
-    - `model_ids`: the segmentation that the model's own encoder gives. A BPE model merges greedily, so that need not be
-      among the best. Train on these if that encoder is to read the prompts later.
+    - `model_ids`, on request: the segmentation that the model's own encoder gives. A BPE model merges greedily, so that
+      need not be among the best. Train on these if that encoder is to read the prompts later.
 
     A null or empty text has no ids, the score 0 and no alternatives. Control strings in a text are ordinary text. Ties
     are broken the same way wherever a text occurs. Other columns are ignored, and no rows give no rows.
@@ -111,7 +111,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> D
     if n_best < 1:
         raise ValueError("At least the best segmentation must be asked for.")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return map_batches(texts, partial(_encode, vocabulary=vocabulary, n_best=n_best), _ENCODED)
+    step = partial(_encode, vocabulary=vocabulary, n_best=n_best, with_model_ids=with_model_ids)
+    return map_batches(texts, step, f"{_ENCODED}, model_ids array<int>" if with_model_ids else _ENCODED)
 
 
 def list_segmentations(encoded: DataFrame) -> DataFrame:
