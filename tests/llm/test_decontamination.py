@@ -38,6 +38,11 @@ def test_copies_and_reparameterised_questions_are_found_but_not_inconsistent_one
     assert sorted(leaks.collect()) == [(0, 7, 1, False), (1, 7, 1, False), (2, 7, 1, False), (3, 7, 1, True)]
 
 
+def test_a_name_with_an_accent_inside_fills_one_slot(spark):
+    leaks = find_leaks(documents(spark, [(1, question("Jürgen", "Inês"))]), benchmark(spark, [(7, question())]))
+    assert leaks.select("doc_id", "coverage", "reparameterised").collect() == [(1, 1, True)]
+
+
 @pytest.mark.parametrize("filter_cells", [1, decontamination.MAX_FILTER_CELLS])
 def test_matched_tokens_equal_brute_force_however_full_the_filter(spark, monkeypatch, filter_cells):
     monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", filter_cells)

@@ -1,4 +1,4 @@
-"""Reading texts as templates: tokens without case or punctuation, of which numbers, names and units are slots."""
+"""Reading texts as templates: tokens without case, accents or punctuation. Numbers, names and units are slots."""
 
 import re
 from dataclasses import dataclass
@@ -52,7 +52,8 @@ class Templates:
     @classmethod
     def of(cls, texts: pa.Array) -> "Templates":
         vocabulary, indices, n_words = split_words(texts)
-        parts = list(map(_TOKEN.findall, pc.utf8_normalize(vocabulary, "NFKC").to_numpy(zero_copy_only=False)))
+        unaccented = pc.replace_substring_regex(pc.utf8_normalize(vocabulary, "NFKD"), r"\p{M}+", "")
+        parts = list(map(_TOKEN.findall, unaccented.to_numpy(zero_copy_only=False)))
         n_parts, tokens = np.fromiter(map(len, parts), np.int64, len(parts)), list(chain.from_iterable(parts))
         folded = pa.array(list(map(str.casefold, tokens)), pa.string())
         chosen = ranges(offsets(n_parts)[indices], n_parts[indices])
