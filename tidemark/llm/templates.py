@@ -1,6 +1,7 @@
 """Reading texts as templates: tokens without case, accents or punctuation. Numbers, names and units are slots."""
 
 import re
+import string
 from dataclasses import dataclass
 from itertools import chain
 
@@ -29,6 +30,29 @@ UNIT_FORMS = """
 
 # A number, a sign that is a unit, one Chinese or Japanese character, or a run of other letters.
 _TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[$€£¥₹%]|[\u3040-\u9fff]|[^\W\d_\u3040-\u9fff]+")
+_ONE_TOKEN = r"^[\p{Lu}\p{Ll}]+$"
+_PUNCTUATION = _TOKEN.sub("", string.punctuation)
+
+
+def _tokenise(words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Strings among which the tokens of each word stand in a row, where these begin, and how many they are.
+
+    Most words are one run of letters between punctuation marks. Only the others are searched for their tokens.
+    """
+    unaccented = pc.replace_substring_regex(pc.utf8_normalize(words, "NFKD"), r"\p{M}+", "")
+    trimmed = pc.ascii_trim(unaccented, _PUNCTUATION)
+    mixed = np.flatnonzero(~pc.match_substring_regex(trimmed, _ONE_TOKEN).to_numpy(zero_copy_only=False))
+    parts = list(map(_TOKEN.findall, trimmed.take(mixed).to_numpy(zero_copy_only=False)))
+    first, counts = np.arange(len(words)), np.ones(len(words), np.int64)
+    counts[mixed] = list(map(len, parts))
+    first[mixed] = len(words) + offsets(counts[mixed])[:-1]
+    return pa.concat_arrays([trimmed, pa.array(chain.from_iterable(parts), trimmed.type)]), first, counts
+
+
+def _case_folded(tokens: pa.Array) -> pa.Array:
+    foreign = pc.invert(pc.string_is_ascii(tokens))
+    folded = map(str.casefold, tokens.filter(foreign).to_numpy(zero_copy_only=False))
+    return pc.replace_with_mask(pc.ascii_lower(tokens), foreign, pa.array(folded, tokens.type))
 
 
 def _kinds(tokens: pa.Array, folded: pa.Array) -> np.ndarray:
@@ -52,12 +76,9 @@ class Templates:
     @classmethod
     def of(cls, texts: pa.Array) -> "Templates":
         vocabulary, indices, n_words = split_words(texts)
-        unaccented = pc.replace_substring_regex(pc.utf8_normalize(vocabulary, "NFKD"), r"\p{M}+", "")
-        parts = list(map(_TOKEN.findall, unaccented.to_numpy(zero_copy_only=False)))
-        n_parts, tokens = np.fromiter(map(len, parts), np.int64, len(parts)), list(chain.from_iterable(parts))
-        folded = pa.array(list(map(str.casefold, tokens)), pa.string())
-        chosen = ranges(offsets(n_parts)[indices], n_parts[indices])
-        kinds = _kinds(pa.array(tokens, pa.string()), folded).astype(np.int8)
+        tokens, first, n_parts = _tokenise(vocabulary)
+        folded, chosen = _case_folded(tokens), ranges(first[indices], n_parts[indices])
+        kinds = _kinds(tokens, folded).astype(np.int8)
         return cls(kinds[chosen], hash_strings(folded)[chosen], offsets(n_parts[indices])[offsets(n_words)])
 
     def window_hashes(self, width: int, names_as_slots: bool) -> tuple[np.ndarray, np.ndarray]:
