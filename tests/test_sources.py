@@ -14,6 +14,7 @@ from tidemark.plans.alerts import jobs as alerts
 from tidemark.plans.catalog import jobs as catalog
 from tidemark.plans.cdc import jobs as cdc
 from tidemark.plans.profiling import jobs as profiling
+from tidemark.sources.files import Files
 from tidemark.sources.store import ConcurrentWriteError
 from tidemark.sources.tables import Table
 from tidemark.sources.warehouse import MonitoredTable, catalog_tables, export_warehouse
@@ -105,6 +106,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_block_frees_its_own_steps_and_no_others_even_if_it_fails(spark):
+    def step():
+        return session.materialize(spark.range(1, numPartitions=1)).inputFiles()[0]
+
+    before = step()
+    with pytest.raises(RuntimeError, match="made-up stop"), session.temporary_steps(spark):
+        inside = [step(), *session.concurrently(spark, step, step)]
+        assert all(map(Files(spark).exists, inside))
+        raise RuntimeError("made-up stop")
+    assert list(map(Files(spark).exists, [before, *inside, step()])) == [True, False, False, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -4,8 +4,10 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import Any
 
@@ -48,6 +50,7 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -67,12 +70,27 @@ def apply_job_defaults(spark: SparkSession) -> None:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path of its own below `spark.checkpoint.dir`, which lasts until the application ends."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Free whatever is materialized within the block when it ends. Those rows cannot be read afterwards."""
+    with Files(spark).temporary_folder(_scratch_root(spark)) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
+def _scratch_root(spark: SparkSession) -> str:
     with _scratch_lock:
         shared = _shared_folder(spark)
         owner = (spark.sparkContext.applicationId, shared)
         if owner not in _scratch_roots:
             _scratch_roots[owner] = Files(spark).make_scratch_folder(shared)
-    return f"{_scratch_roots[owner]}/{purpose}-{uuid.uuid4().hex}"
+        return _scratch_roots[owner]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -92,7 +110,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     it needs to decide whether they may be broadcast.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    path = f"{_step_folder.get() or _scratch_root(spark)}/step-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -100,7 +118,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps side by side so that small ones share the cluster, and return their results."""
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 

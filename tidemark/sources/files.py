@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +77,14 @@ class Files:
         system.mkdirs(location)
         system.deleteOnExit(location)
         return path
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a newly named folder in `parent` that is removed again when the block ends."""
+        path = self.make_scratch_folder(parent)
+        system, location = self._locate(path)
+        try:
+            yield path
+        finally:
+            if system.delete(location, True):
+                system.cancelDeleteOnExit(location)
