@@ -10,12 +10,13 @@ import pytest
 from tests.exports import picked
 from tests.support import NOW, ago
 from tidemark import cli, session
+from tidemark.functions.clock import epoch_micros
 from tidemark.plans.alerts import jobs as alerts
 from tidemark.plans.catalog import jobs as catalog
 from tidemark.plans.cdc import jobs as cdc
 from tidemark.plans.profiling import jobs as profiling
 from tidemark.sources.files import Files
-from tidemark.sources.store import ConcurrentWriteError
+from tidemark.sources.store import ConcurrentWriteError, Span
 from tidemark.sources.tables import Table
 from tidemark.sources.warehouse import MonitoredTable, catalog_tables, export_warehouse
 from tidemark.sources.workspace import Workspace
@@ -101,6 +102,32 @@ def test_compacting_keeps_the_rows_in_fewer_folders(spark, exports, open_workspa
     assert (len(exports.store.paths("readings")), len(exports.store.unused_paths())) == (1, 3)
 
 
+def test_compacting_leaves_alone_the_days_that_have_one_folder_or_lie_outside_the_span(spark, exports, open_workspace):
+    with open_workspace() as workspace:
+        for days in ((9.5, 8.5), (5.5, 4.5), (4.4,), (2.5,), (0.2,), (0.1,)):
+            workspace.append(READINGS, readings(spark, 1, *days))
+    before, folders = exports.contents("readings"), exports.store.paths("readings")
+    for _ in range(2):
+        with open_workspace() as workspace:
+            workspace.compact(READINGS, Span(last=epoch_micros(ago(days=2))))
+    assert exports.contents("readings") == before
+    assert sorted(exports.store.unused_paths()) == sorted(folders[1:3])
+
+
+@pytest.mark.parametrize("compacts_last", [False, True])
+def test_a_row_added_during_compaction_is_neither_lost_nor_doubled(spark, exports, open_workspace, compacts_last):
+    with open_workspace() as workspace:
+        for value in (1, 2):
+            workspace.append(READINGS, readings(spark, value, value / 10))
+    compacting, adding = open_workspace(), open_workspace()
+    compacting.compact(READINGS)
+    adding.append(READINGS, readings(spark, 3, 0.3))
+    for workspace in (adding, compacting) if compacts_last else (compacting, adding):
+        workspace.publish()
+    assert exports.stored("readings", "value") == [1, 2, 3]
+    assert len(exports.store.paths("readings")) == (1 if compacts_last else 2)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (path,) = session.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

@@ -140,6 +140,9 @@ CATALOG_FINDINGS = Table("catalog_findings")
 MEASURED_LINKS = Table("measured_links")
 VIEW_LINEAGE = Table("view_lineage")
 
+# The histories that gain a small folder with each run. The cycles merge those of past days.
+RUN_HISTORIES = (SERVICE_HEALTH, ALERT_QUEUE, CHECK_RESULTS, PROVIDER_STATUS, API_HEALTH, OUTBOX, FRESHNESS_HISTORY)
+
 # The tables of the streaming jobs.
 COUNTED_LINES = Table("counted_lines", ("log_id",), "ts", by_day=True)
 HOURLY_COUNTS = Table("hourly_counts", timed_by="window_start", by_day=True, schema=schemas.HOURLY_COUNTS)

@@ -157,9 +157,19 @@ class Workspace:
 
         self.redoable(table, change)
 
-    def compact(self, table: Table, since: datetime | None = None) -> None:
-        """Rewrite a history, or its part from a time on, as one folder per day instead of one per run."""
-        self.replace(table, self.read(table, since), since)
+    def compact(self, table: Table, within: Span = ALL_TIME) -> None:
+        """Merge the folders that runs added to a history, or to a span of it, into one per day.
+
+        Days that already lie in one folder are neither read nor written, and jobs may add rows meanwhile.
+        """
+        if table.timed_by is None:
+            raise ValueError(f"{table.name} is not a history.")
+
+        def change() -> None:
+            if days := self.store.scattered_days(table.name, within):
+                self.replace(table, self.read(table, within=days), within=days)
+
+        self.redoable(table, change)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep what a run skipped or rejected in a table of that name, and log how much it was."""
