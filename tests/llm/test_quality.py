@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from unicodedata import category
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, words_of
 from tidemark.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
-from tidemark.llm.quality import RULES, Rule, drop_low_quality, score_quality
+from tidemark.llm.quality import RULES, Rule, drop_low_quality, score_quality, text_statistics
 
 JUNK = [
     lambda text: " ".join(f"{word}###" for word in text.split()),
@@ -35,6 +36,19 @@ def test_counts_equal_brute_force(spark):
     assert counts == [plain_counts(text) for text in texts]
 
 
+def test_windows_whose_hashes_agree_in_half_by_chance_are_no_repeats(spark):
+    text = " ".join(f"w{n}" for n in (*range(300_000), *range(5)))
+    assert text_statistics(documents(spark, [(1, text)])).first().n_repeat_words == 10
+
+
+def test_characters_are_counted_by_their_unicode_category(spark):
+    text = "Éa ñé ЖУК жук 中文 e\u0301e 😀 «12» €5 -- \U0001d400\U0001d41a\U0001d41b\xa0x_y"
+    kinds = Counter(category(character)[0] for character in text.replace(" ", ""))
+    counts = text_statistics(documents(spark, [(1, text)])).first()
+    assert counts.n_non_letters == kinds.total() - kinds["L"] - kinds["M"]
+    assert (counts.n_punctuation, counts.n_capitals, counts.n_letterless_words) == (kinds["P"] + kinds["S"], 5, 4)
+
+
 def test_the_floor_on_both_sides_of_its_limits(spark):
     twice = "one two three four five"
     texts = [prose(1, 9), prose(1, 10), f"{twice} {prose(2, 40)} {twice}", f"{twice} {prose(2, 39)} {twice}", None]

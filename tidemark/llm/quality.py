@@ -4,8 +4,9 @@ Rules vote for or against a document, or abstain. How far each can be trusted is
 whole corpus, and a document is judged by its resulting probability of being good instead of having to pass them all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,59 +50,79 @@ RULES = (
 )
 
 
-def _repeat_words(tokens: Column) -> Column:
-    """How many words lie in a window of `REPEAT_WINDOW` words that occurs more than once."""
-    starts = positions(F.size(tokens) - REPEAT_WINDOW + 1)
+def _window_hashes(tokens: Column) -> Column:
+    """A hash of each window of `REPEAT_WINDOW` words. Hashes of runs are paired up, so that no window is ever built."""
+
+    def widened(runs: Column, step: int) -> Column:
+        count = F.greatest(F.size(runs) - step, F.lit(0))
+        return F.zip_with(F.slice(runs, 1, count), F.slice(runs, step + 1, count), lambda a, b: F.xxhash64(a, b))
+
+    hashes, reach = tokens, 1
+    while step := min(reach, REPEAT_WINDOW - reach):
+        hashes, reach = let(hashes, partial(widened, step=step)), reach + step
+    return hashes
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose `key` another has too. Sorting the items must bring equal keys together."""
 
-    def window(start: Column) -> Column:
-        return F.slice(tokens, start + 1, REPEAT_WINDOW)
+    def twinned(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin(*(key(F.get(ordered, at + side)) for side in (-1, 1))))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            twins = [(other.hash == entry.hash) & (other.words == entry.words) for other in (before, after)]
-            return twins[0] | twins[1]
+    return let(F.sort_array(items), twinned)
+
+
+def _repeat_words(tokens: Column) -> Column:
+    """How many words lie in a window of `REPEAT_WINDOW` words that occurs more than once.
+
+    Hashes only pick the suspects. Each is sorted as one number, with half of the hash above the window's start, and
+    the windows that share that half are then compared by their words.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**32 - 1).cast("int")
+        text = F.array_join(F.slice(tokens, start + 1, REPEAT_WINDOW), " ")
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(at: Column) -> Column:
         steps = F.transform(at, lambda start, n: F.least(F.get(at, n + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
     def counted(hashes: Column) -> Column:
-        entries = F.transform(
-            hashes, lambda value, at: F.struct(value.alias("hash"), window(at).alias("words"), at.alias("start"))
-        )
-        exact = let(let(F.sort_array(entries), repeated_starts), covered)
+        numbered = F.transform(hashes, lambda value, start: F.shiftleft(value, 32).bitwiseOR(start))
+        suspects = _with_twins(numbered, lambda number: F.shiftright(number, 32))
+        repeated = _with_twins(F.transform(suspects, spelled), lambda window: window.text)
+        exact = let(F.sort_array(repeated.start), covered)
+        # Most texts have no two windows with one hash, and need no sorting.
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exact).otherwise(0)
 
-    # Most texts have no two windows with one hash, and need no sorting.
-    return let(F.transform(starts, lambda start: F.xxhash64(window(start))), counted)
+    return let(_window_hashes(tokens), counted)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Each row's key and the counts that rules vote on, from its whole text. Lines count only if they have a word."""
     worded_lines = F.filter(lines("text"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     # Most of a text is lower-case letters. With each stretch of them cut to one, the other counts have little to read.
-    outline = F.regexp_replace(or_empty("text"), r"[a-z][a-z ]*[a-z]", "a")
+    outline = F.regexp_replace(or_empty("text"), r"\p{Ll}[\p{Ll} ]*\p{Ll}", "a")
     views = F.stack(F.lit(1), words("text"), worded_lines, outline).alias("words", "lines", "outline")
-    parsed = docs.select(*row_key(), views)
+    non_letters = F.regexp_replace("outline", r"[\s\p{L}\p{M}]+", "")
+    parsed = docs.select(*row_key(), views).withColumn("non_letters", once(non_letters))
 
-    def found(pattern: str) -> Column:
-        return F.regexp_count("outline", F.lit(pattern))
+    def characters(view: str, kinds: str) -> Column:
+        return F.length(F.regexp_replace(view, f"[^{kinds}]+", ""))
 
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": found(r"[#*$%&|<>]"),
+        "n_symbols": characters("non_letters", "#*$%&|<>"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeat_words(F.col("words")),
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_non_letters": found(r"[^\s\p{L}\p{M}]"),
-        "n_punctuation": found(r"[\p{P}\p{S}]"),
-        "n_capitals": found(r"\p{Lu}"),
-        "n_letterless_words": found(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
+        "n_non_letters": F.length("non_letters"),
+        "n_punctuation": characters("non_letters", r"\p{P}\p{S}"),
+        "n_capitals": characters("outline", r"\p{Lu}"),
+        "n_letterless_words": F.regexp_count("outline", F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
     }
     return parsed.select(*ROW_KEY, *(count.cast("bigint").alias(name) for name, count in counts.items()))
 
