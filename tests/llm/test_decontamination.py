@@ -22,6 +22,15 @@ def benchmark(spark, rows):
     return frame(spark, rows, item_id="int64", text="string")
 
 
+def leaks_among(spark, texts: list[str], items: list[str]) -> list[tuple]:
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items))))
+    return sorted(leaks.select("doc_id", "item_id", "coverage", "reparameterised").collect())
+
+
+def in_prose(passages: list[str]) -> list[str]:
+    return [f"{prose(n, 20)} {passage} {prose(100 + n, 20)}" for n, passage in enumerate(passages)]
+
+
 def test_copies_and_reparameterised_questions_are_found_but_not_inconsistent_ones(spark):
     passages = [
         question(),
@@ -43,6 +52,18 @@ def test_a_name_with_an_accent_inside_fills_one_slot(spark):
     assert leaks.select("doc_id", "coverage", "reparameterised").collect() == [(1, 1, True)]
 
 
+def test_questions_that_are_mostly_numbers_and_units_are_found_by_their_values(spark):
+    items = [
+        "What is the median of 3, 7, 8, 12, 15, 21 and 30?",
+        "What is 12 + 7 - 3 * 4 / 2 + 9?",
+        "Convert 5 km 300 m to feet.",
+        "2, 3, 5, 7, 11, 13, 17, 19, 23, 29",
+    ]
+    others = ["What is 1 + 2 - 5 * 6 / 8 + 4?", "Walk 2 mi 40 yd to miles.", "1, 4, 9, 16, 25, 36, 49, 64, 81, 100"]
+    found = leaks_among(spark, in_prose([*items, *map(str.upper, items), *others]), items)
+    assert found == [(n, n % len(items), 1, False) for n in range(2 * len(items))]
+
+
 @pytest.mark.parametrize("filter_cells", [1, decontamination.MAX_FILTER_CELLS])
 def test_matched_tokens_equal_brute_force_however_full_the_filter(spark, monkeypatch, filter_cells):
     monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", filter_cells)

@@ -82,15 +82,22 @@ class Templates:
         return cls(kinds[chosen], hash_strings(folded)[chosen], offsets(n_parts[indices])[offsets(n_words)])
 
     def window_hashes(self, width: int, names_as_slots: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The start and hash of each window of a template. Windows that are mostly slots say nothing and are left out.
+        """The start and hash of each window of a template. One that is mostly slots is told only by its values.
 
         With `names_as_slots` off, names stay words, and a text reads the same in whatever case it is written.
         """
         slot = (self.kinds != LITERAL) & (names_as_slots | (self.kinds != NAME))
         placeholders = hash_strings(pa.array(["", "<number>", "<unit>", "<name>"]))
         starts, slots_before = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - width + 1, 0)), offsets(slot)
-        starts = starts[3 * (slots_before[starts + width] - slots_before[starts]) <= 2 * width]
-        return starts, hash_windows(np.where(slot, placeholders[self.kinds], self.values), width)[starts]
+        hashes = hash_windows(np.where(slot, placeholders[self.kinds], self.values), width)[starts]
+        crowded = np.flatnonzero(3 * (slots_before[starts + width] - slots_before[starts]) > 2 * width)
+        hashes[crowded] = self._exact_hashes(starts[crowded], width)
+        return starts, hashes
+
+    def _exact_hashes(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """Hashes of the values in the windows at the ascending `starts`. Only their tokens are read, each once."""
+        lengths = np.minimum(np.diff(starts, append=len(self.values)), width)
+        return hash_windows(self.values[ranges(starts, lengths)], width)[offsets(lengths)[:-1]]
 
     def describe(self, starts: np.ndarray, hashes: np.ndarray, width: int, names_as_slots: bool) -> pa.RecordBatch:
         """Windows as rows: their `text_no`, `n_tokens` of that text, `start` in it, `window_hash`, and their tokens."""
