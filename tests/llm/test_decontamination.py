@@ -64,6 +64,26 @@ def test_questions_that_are_mostly_numbers_and_units_are_found_by_their_values(s
     assert found == [(n, n % len(items), 1, False) for n in range(2 * len(items))]
 
 
+def test_a_name_or_number_of_several_words_fills_one_slot(spark):
+    apples = "{} has {} apples and gives 5 to {}. How many apples does {} have now?".format
+    items = [
+        apples("Tom", "12", "Ann", "Tom"),
+        "Ana Maria Silva sold between twenty-five and 90 pears to Li Wei.",
+        "Name the year in which the Royal North Sea Whale Watch Club met in Hull and elected its first chair.",
+    ]
+    passages = [
+        apples("Mary Jane", "25", "Li Wei", "Mary Jane"),
+        apples("Tom", "twenty-five", "Ann", "Tom"),
+        "If " + apples("Dr. Jean-Luc Roy", "one hundred and five", "Ann", "Dr. Jean-Luc Roy"),
+        f"Homework\n{items[0]}",
+        "Bob sold between one hundred and two hundred pears to Eve.",
+        apples("Mary Jane", "25", "Mary Jane", "Mary Lou"),
+        "That is the town in which the Smiths met in May.",
+    ]
+    expected = [(0, 0, 1, True), (1, 0, 1, True), (2, 0, 1, True), (3, 0, 1, False), (4, 1, 1, True)]
+    assert leaks_among(spark, in_prose(passages), items) == expected
+
+
 @pytest.mark.parametrize("filter_cells", [1, decontamination.MAX_FILTER_CELLS])
 def test_matched_tokens_equal_brute_force_however_full_the_filter(spark, monkeypatch, filter_cells):
     monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", filter_cells)

@@ -25,18 +25,25 @@ MIN_ITEM_TOKENS = 5
 MAX_FILTER_CELLS = 1 << 22
 
 _FILTER_SHIFTS = (34, 40, 46, 52, 58)
-_WINDOW_COLUMNS = "n_tokens bigint, start bigint, window_hash bigint, kinds array<tinyint>, values array<bigint>"
+_WINDOW_COLUMNS = (
+    "n_tokens bigint, start bigint, window_hash bigint, kinds array<tinyint>, values array<bigint>, "
+    "edges array<bigint>, joined boolean"
+)
 _ITEM = ("item_id", "item_hash", "n_tokens")
 _LEAK = ("item_id", "matched_tokens", "coverage", "reparameterised")
 
 
 def _windows(rows: DataFrame, keys: Sequence[str], widths: Sequence[int], wanted: Callable) -> DataFrame:
-    """The template windows of each `text` that `wanted` picks, with names read both as slots and as words."""
+    """The template windows of each `text` that `wanted` picks, with names read both as slots and as words.
+
+    A third reading joins values of several words. It cannot replace the others, since a capitalised word beside a
+    quote would become part of its first or last name.
+    """
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        templates, parts = Templates.of(batch["text"]), []
-        for width in widths:
-            for names_as_slots in (True, False):
+        single, parts = Templates.of(batch["text"]), []
+        for templates, names_as_slots in (single, True), (single, False), (single.with_runs_joined(), True):
+            for width in widths:
                 starts, hashes = templates.window_hashes(width, names_as_slots)
                 picked = wanted(templates, width, starts, hashes)
                 parts.append(templates.describe(starts[picked], hashes[picked], width, names_as_slots))
@@ -88,42 +95,48 @@ def _excerpts(suspects: DataFrame, item_windows: DataFrame) -> DataFrame:
     `excerpt` stands for the windows with their places and values, and `template` only for which windows they are.
     """
     shared = join_lookup(suspects, item_windows.select("window_hash").distinct(), ["window_hash"], "left_semi")
-    windows = F.sort_array(F.collect_set(F.struct("start", "window_hash", "values")))
-    listed = shared.groupBy(*ROW_KEY).agg(windows.alias("windows"), F.min("start").alias("origin"))
-    moved = F.transform("windows", lambda own: own.withField("start", own.start - F.col("origin")))
+    windows = F.sort_array(F.collect_set(F.struct("start", "window_hash", "values", "joined")))
+    origins = F.expr("map(false, min(start) FILTER (WHERE NOT joined), true, min(start) FILTER (WHERE joined))")
+    listed = shared.groupBy(*ROW_KEY).agg(windows.alias("windows"), origins.alias("origins"))
+    moved = F.transform("windows", lambda own: own.withField("start", own.start - F.col("origins")[own.joined]))
     template = F.xxhash64(F.sort_array(F.array_distinct("windows.window_hash")))
     placed = listed.select(*ROW_KEY, template.alias("template"), moved.alias("windows"))
     return placed.withColumn("excerpt", F.xxhash64("windows"))
 
 
 def _covering(tokens: DataFrame, key: str, min_tokens: int, *others: Column) -> DataFrame:
-    """Each `key` and question of which it has enough tokens `at`, with these `matched_tokens` and other aggregates."""
-    counted = tokens.groupBy(key, *_ITEM).agg(F.size(F.collect_set("at")).alias("matched_tokens"), *others)
-    return counted.where(F.col("matched_tokens") >= F.least("n_tokens", F.lit(min_tokens)))
+    """Each `key` and question of which it has enough tokens `at`, with these `matched_tokens` and other aggregates.
+
+    The tokens of one slot share their `head` and count once towards `min_tokens`, as a long name is no more evidence.
+    """
+    sizes = F.size(F.collect_set("at")).alias("matched_tokens"), F.size(F.collect_set("head")).alias("heads")
+    counted = tokens.groupBy(key, *_ITEM).agg(*sizes, *others)
+    return counted.where((F.col("heads") >= min_tokens) | (F.col("matched_tokens") == F.col("n_tokens")))
 
 
 def _promising(excerpts: DataFrame, item_windows: DataFrame, min_tokens: int) -> DataFrame:
     """The distinct excerpts that would be a leak if their slots were consistent, which is decided once per template."""
     templates = excerpts.selectExpr("template", "explode(windows.window_hash) AS window_hash").distinct()
-    tokens = item_windows.selectExpr(*_ITEM, "window_hash", "sequence(start, start + size(kinds) - 1) AS places")
+    tokens = item_windows.selectExpr(*_ITEM, "window_hash", "sequence(edges[0], edges[size(kinds)] - 1) AS places")
     reached = templates.join(tokens, "window_hash").withColumn("at", F.explode("places"))
-    enough = _covering(reached, "template", min_tokens).select("template").distinct()
+    enough = _covering(reached.withColumn("head", F.col("at")), "template", min_tokens).select("template").distinct()
     return join_lookup(excerpts, enough, ["template"], "left_semi").select("excerpt", "windows").distinct()
 
 
 def _aligned_tokens(excerpts: DataFrame, item_windows: DataFrame) -> DataFrame:
     """For each place where a question lies over an excerpt: its matched tokens, beside the excerpt's values."""
-    theirs = excerpts.selectExpr("excerpt", "inline(windows) AS (doc_start, window_hash, doc_values)")
+    theirs = excerpts.selectExpr("excerpt", "inline(windows) AS (doc_start, window_hash, doc_values, doc_joined)")
     tokens = F.transform(
         "kinds",
         lambda kind, n: F.struct(
-            (F.col("start") + n).alias("at"),
+            F.get("edges", n).alias("head"),
+            (F.get("edges", n + 1) - 1).alias("tail"),
             kind.alias("kind"),
             F.get("values", n).alias("asked"),
             F.get("doc_values", n).alias("given"),
         ),
     )
-    place = ["excerpt", *_ITEM, "shift"]
+    place = ["excerpt", *_ITEM, "joined", "shift"]
     matched = theirs.join(item_windows, "window_hash").withColumn("shift", F.expr("doc_start - start"))
     paired = matched.select(*place, F.explode(tokens).alias("token"))
     return paired.groupBy(*place).agg(F.collect_set("token").alias("tokens"))
@@ -157,8 +170,11 @@ def _match_excerpts(
     excerpts = store_step(_excerpts(_suspect_windows(docs, item_windows, window), item_windows))
     places = _slot_consistency(_aligned_tokens(_promising(excerpts, item_windows, min_tokens), item_windows))
     consistent = places.where(F.col("consistency") >= min_consistency)
-    covered = consistent.select("excerpt", *_ITEM, "changed", F.explode("tokens.at").alias("at"))
-    leaks = _covering(covered, "excerpt", min_tokens, F.max("changed").alias("reparameterised"))
+    tokens = consistent.select("excerpt", *_ITEM, "joined", "changed", F.inline("tokens"))
+    covered = tokens.withColumn("at", F.explode(F.sequence("head", "tail")))
+    # A joined slot may differ just by a word beside a verbatim quote, so it is a change only if it adds to the match.
+    changed = "max(changed AND NOT joined) OR size(collect_set(IF(changed, NULL, at))) < size(collect_set(at))"
+    leaks = _covering(covered, "excerpt", min_tokens, F.expr(changed).alias("reparameterised"))
     leaks = leaks.withColumn("coverage", F.expr("matched_tokens / n_tokens"))
     return excerpts.select(*ROW_KEY, "excerpt"), leaks.select("excerpt", *_LEAK)
 
@@ -169,7 +185,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> Da
     A document contains a question if shared windows of `window` (8) tokens cover `min_tokens` (13) of the question's
     tokens, or all of a shorter one, in places where at least `min_consistency` (0.8) of the slots are filled
     consistently. Returns the row key, `item_id`, `matched_tokens`, their `coverage` of the question, and whether it is
-    `reparameterised`.
+    `reparameterised`. A name or spelled-out number may be replaced by one of more or fewer words.
 
     Null and empty texts on either side match nothing, nor do questions of under `MIN_ITEM_TOKENS` tokens. Repeated
     rows on either side are reported once. If either table is empty, so is the result.

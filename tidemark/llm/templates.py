@@ -27,11 +27,19 @@ UNIT_FORMS = """
     inch inches foot feet mm cm m km ft yd mi mph kph mg g kg oz lb lbs ml l gal sec min h hr hrs
     yen usd eur gbp $ € £ ¥ ₹ percent %
 """.split()
+# Words that are capitalised for opening a sentence, and are no part of the name that follows them.
+OPENING_WORDS = """
+    a an the and but or so if then when while after before since because although as at by for from in of on to with
+    is are was were do does did has have had can could should would how what which who why where
+    now later next today yesterday tomorrow finally suppose assume let help
+""".split()
 
 # A number, a sign that is a unit, one Chinese or Japanese character, or a run of other letters.
 _TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[$€£¥₹%]|[\u3040-\u9fff]|[^\W\d_\u3040-\u9fff]+")
 _ONE_TOKEN = r"^[\p{Lu}\p{Ll}]+$"
 _PUNCTUATION = _TOKEN.sub("", string.punctuation)
+_PAUSE = r"[.,;:!?…。，；：！？][^\pL\pN]*$"
+_TITLE_OR_INITIAL = r"^\PL*(?:Mr|Mrs|Ms|Dr|Prof|(?:\p{Lu}\.)*\p{Lu})\.$"
 
 
 def _tokenise(words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -62,16 +70,29 @@ def _kinds(tokens: pa.Array, folded: pa.Array) -> np.ndarray:
     return np.select([test.to_numpy(zero_copy_only=False) for test in tests], [NUMBER, UNIT, NAME], LITERAL)
 
 
+def _matching(words: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+
+
+def _among(values: np.ndarray, words: list[str]) -> np.ndarray:
+    return np.isin(values, hash_strings(pa.array(words)))
+
+
 @dataclass(frozen=True)
 class Templates:
     """The tokens of a batch of texts: their `kinds`, hashes of their case-folded `values`, and each text's `bounds`.
 
     Any capitalised word may be a name. That holds wherever it stands, so a passage reads alike in all surroundings.
+    `pauses` marks each gap between tokens in which a clause or text ends. `edges` gives each gap's place among the
+    single tokens, which differs from its own number once runs of them are `joined`.
     """
 
     kinds: np.ndarray
     values: np.ndarray
     bounds: np.ndarray
+    pauses: np.ndarray
+    edges: np.ndarray
+    joined: bool = False
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Templates":
@@ -79,12 +100,39 @@ class Templates:
         tokens, first, n_parts = _tokenise(vocabulary)
         folded, chosen = _case_folded(tokens), ranges(first[indices], n_parts[indices])
         kinds = _kinds(tokens, folded).astype(np.int8)
-        return cls(kinds[chosen], hash_strings(folded)[chosen], offsets(n_parts[indices])[offsets(n_words)])
+        gaps, pauses = offsets(n_parts[indices]), np.zeros(len(chosen) + 1, bool)
+        bounds = gaps[offsets(n_words)]
+        pausing = _matching(vocabulary, _PAUSE) & ~_matching(vocabulary, _TITLE_OR_INITIAL)
+        pauses[bounds] = pauses[gaps[1:][pausing[indices]]] = True
+        return cls(kinds[chosen], hash_strings(folded)[chosen], bounds, pauses, np.arange(len(pauses)))
+
+    def with_runs_joined(self) -> "Templates":
+        """The reading in which a name or spelled-out number of several words is one slot, with a hash of them all."""
+        later = self._continuations()
+        kept = np.delete(np.arange(len(self.edges)), later)
+        values, run = self.values[kept[:-1]], np.searchsorted(kept, later) - 1
+        np.add.at(values, run, self.values[later] * (2 * (later - kept[run]) + 1).astype(np.uint64))
+        bounds = np.searchsorted(kept, self.bounds)
+        return Templates(self.kinds[kept[:-1]], values, bounds, self.pauses[kept], self.edges[kept], joined=True)
+
+    def _continuations(self) -> np.ndarray:
+        """The tokens that carry on a name or number, as in "Li Wei", "twenty-five" and "one hundred and five"."""
+        kinds, values, pauses = self.kinds, self.values, self.pauses
+        at = np.flatnonzero(((kinds == NAME) | (kinds == NUMBER)) & ~pauses[:-1])
+        names = at[(kinds[at] == NAME) & (kinds[at - 1] == NAME)]
+        names = names[~_among(values[names - 1], OPENING_WORDS)]
+        spelled = at[_among(values[at], NUMBER_WORDS)]
+        links = spelled[_among(values[spelled - 1], ["and"]) & ~pauses[spelled - 1]] - 1
+        links = links[_among(values[links - 1], ["hundred", "thousand", "million", "billion"])]
+        # "One hundred and two hundred" are two numbers.
+        links = links[pauses[links + 2] | (values.take(links + 2, mode="clip") != values[links - 1])]
+        return np.concatenate([names, spelled[kinds[spelled - 1] == NUMBER], links, links + 1])
 
     def window_hashes(self, width: int, names_as_slots: bool) -> tuple[np.ndarray, np.ndarray]:
         """The start and hash of each window of a template. One that is mostly slots is told only by its values.
 
         With `names_as_slots` off, names stay words, and a text reads the same in whatever case it is written.
+        The `joined` reading counts its places differently, so it has hashes of its own.
         """
         slot = (self.kinds != LITERAL) & (names_as_slots | (self.kinds != NAME))
         placeholders = hash_strings(pa.array(["", "<number>", "<unit>", "<name>"]))
@@ -92,7 +140,7 @@ class Templates:
         hashes = hash_windows(np.where(slot, placeholders[self.kinds], self.values), width)[starts]
         crowded = np.flatnonzero(3 * (slots_before[starts + width] - slots_before[starts]) > 2 * width)
         hashes[crowded] = self._exact_hashes(starts[crowded], width)
-        return starts, hashes
+        return starts, ~hashes if self.joined else hashes
 
     def _exact_hashes(self, starts: np.ndarray, width: int) -> np.ndarray:
         """Hashes of the values in the windows at the ascending `starts`. Only their tokens are read, each once."""
@@ -104,14 +152,18 @@ class Templates:
         text_no = np.searchsorted(self.bounds, starts, "right") - 1
         tokens = (starts[:, None] + np.arange(width)).ravel()
         kinds = np.where(names_as_slots | (self.kinds[tokens] != NAME), self.kinds[tokens], LITERAL)
-        cuts = np.arange(len(starts) + 1, dtype=np.int32) * width
+        edges = self.edges[starts[:, None] + np.arange(width + 1)] - self.edges[self.bounds[text_no], None]
+        rows = np.arange(len(starts) + 1, dtype=np.int32)
+        cuts = rows * width
         return pa.record_batch(
             {
                 "text_no": text_no,
-                "n_tokens": np.diff(self.bounds)[text_no],
+                "n_tokens": np.diff(self.edges[self.bounds])[text_no],
                 "start": starts - self.bounds[text_no],
                 "window_hash": hashes.view(np.int64),
                 "kinds": pa.ListArray.from_arrays(cuts, kinds.astype(np.int8)),
                 "values": pa.ListArray.from_arrays(cuts, self.values[tokens].view(np.int64)),
+                "edges": pa.ListArray.from_arrays(cuts + rows, edges.ravel()),
+                "joined": np.full(len(starts), self.joined),
             }
         )
