@@ -84,6 +84,30 @@ def test_a_name_or_number_of_several_words_fills_one_slot(spark):
     assert leaks_among(spark, in_prose(passages), items) == expected
 
 
+def test_arithmetic_signs_count_but_hyphens_and_layout_do_not(spark):
+    items = ["What is 37 * 48?", "Compute 9 - 4 - 2", "How tall is a well-fed 5-year-old horse?"]
+    passages = [
+        "so what is 37 * 48 then",
+        "WHAT IS 37×48?",
+        "What is 12 * 99?",
+        "- Compute 9 − 4 − 2 = 3",
+        "How tall is a **well fed** - 5 year old horse?",
+        "What is 37 + 48?",
+        "Area is 3 * 4.",
+        "Posted 2024-01-30",
+    ]
+    expected = [(0, 0, 1, False), (1, 0, 1, False), (2, 0, 1, True), (3, 1, 1, False), (4, 2, 1, False)]
+    assert leaks_among(spark, in_prose(passages), items) == expected
+
+
+def test_the_shortest_questions_are_found_where_they_stand_alone(spark):
+    items = ["Who wrote Hamlet?", "6 * 7", "Photosynthesis"]
+    quoting = ["Quiz\r\nwho wrote hamlet\r\nhints", "Q: Who wrote Hamlet? Guess.", 'we ask "Who wrote Hamlet" again']
+    clean = ["the man who wrote Hamlet died", "Who wrote Macbeth?", "6 + 7", "Who wrote", "Hamlet", "On photosynthesis"]
+    found = leaks_among(spark, [*quoting, "6*7 = ?", "- 2 * 3\n- 6 * 7 =\n- 8 * 9", "PHOTOSYNTHESIS", *clean], items)
+    assert found == [(doc_id, item_id, 1, False) for doc_id, item_id in enumerate([0, 0, 0, 1, 1, 2])]
+
+
 @pytest.mark.parametrize("filter_cells", [1, decontamination.MAX_FILTER_CELLS])
 def test_matched_tokens_equal_brute_force_however_full_the_filter(spark, monkeypatch, filter_cells):
     monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", filter_cells)

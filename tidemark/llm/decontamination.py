@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_batches
 from tidemark.llm.rows import ROW_KEY, attach, row_key, store_step, without
-from tidemark.llm.templates import LITERAL, NAME, Templates
+from tidemark.llm.templates import LITERAL, NAME, SIGN, Templates
 from tidemark.operators.relational.skew import join_lookup
 
-# A question with fewer tokens cannot be told from ordinary text.
+# A question with fewer tokens is told from ordinary text only as a line, sentence or quotation of its own.
 MIN_ITEM_TOKENS = 5
 # The filter of benchmark windows has at most this many cells of 8 bytes. A fuller one only lets more rows to the join.
 MAX_FILTER_CELLS = 1 << 22
@@ -33,7 +33,7 @@ _ITEM = ("item_id", "item_hash", "n_tokens")
 _LEAK = ("item_id", "matched_tokens", "coverage", "reparameterised")
 
 
-def _windows(rows: DataFrame, keys: Sequence[str], widths: Sequence[int], wanted: Callable) -> DataFrame:
+def _windows(rows: DataFrame, keys: Sequence[str], widths: Sequence[int], window: int, wanted: Callable) -> DataFrame:
     """The template windows of each `text` that `wanted` picks, with names read both as slots and as words.
 
     A third reading joins values of several words. It cannot replace the others, since a capitalised word beside a
@@ -42,9 +42,13 @@ def _windows(rows: DataFrame, keys: Sequence[str], widths: Sequence[int], wanted
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         single, parts = Templates.of(batch["text"]), []
-        for templates, names_as_slots in (single, True), (single, False), (single.with_runs_joined(), True):
-            for width in widths:
-                starts, hashes = templates.window_hashes(width, names_as_slots)
+        readings = (single, False), (single, True), (single.with_runs_joined(), True)
+        for width in widths:
+            is_short = width < min(MIN_ITEM_TOKENS, window)
+            for templates, names_as_slots in readings[:1] if is_short else readings:
+                starts, hashes = (
+                    templates.sentence_hashes(width) if is_short else templates.window_hashes(width, names_as_slots)
+                )
                 picked = wanted(templates, width, starts, hashes)
                 parts.append(templates.describe(starts[picked], hashes[picked], width, names_as_slots))
         text_no, *columns = (found := pa.concat_batches(parts)).columns
@@ -62,7 +66,7 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
         return np.repeat(np.minimum(lengths, window) == width, lengths)[starts]
 
     items = benchmark.select(F.col("item_id").cast("bigint"), F.xxhash64("text").alias("item_hash"), "text").distinct()
-    return _windows(items, ["item_id", "item_hash"], range(min(MIN_ITEM_TOKENS, window), window + 1), wanted)
+    return _windows(items, ["item_id", "item_hash"], range(1, window + 1), window, wanted)
 
 
 def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
@@ -86,7 +90,7 @@ def _suspect_windows(docs: DataFrame, item_windows: DataFrame, window: int) -> D
             passing = passing[cell[passing] >> (hashes[passing] >> shift & 63) & 1 == 1]
         return passing
 
-    return _windows(docs.select(*row_key(), "text"), list(ROW_KEY), widths or [window], wanted)
+    return _windows(docs.select(*row_key(), "text"), list(ROW_KEY), widths or [window], window, wanted)
 
 
 def _excerpts(suspects: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -162,6 +166,13 @@ def _slot_consistency(aligned: DataFrame) -> DataFrame:
     )
 
 
+def _has_wording(window: int) -> Column:
+    """Whether a place's words fill a third of a window. By slots and signs alone, any date would be a subtraction."""
+    words = F.size(F.filter("tokens", lambda token: token.kind == LITERAL))
+    unsigned = F.size(F.array_distinct(F.filter("tokens", lambda token: token.kind != SIGN)["head"]))
+    return 3 * words >= F.least(unsigned, F.lit(window))
+
+
 def _match_excerpts(
     docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13, min_consistency: float = 0.8
 ) -> tuple[DataFrame, DataFrame]:
@@ -169,7 +180,7 @@ def _match_excerpts(
     item_windows = store_step(_benchmark_windows(benchmark, window))
     excerpts = store_step(_excerpts(_suspect_windows(docs, item_windows, window), item_windows))
     places = _slot_consistency(_aligned_tokens(_promising(excerpts, item_windows, min_tokens), item_windows))
-    consistent = places.where(F.col("consistency") >= min_consistency)
+    consistent = places.where(F.col("consistency") >= min_consistency).where(~F.col("changed") | _has_wording(window))
     tokens = consistent.select("excerpt", *_ITEM, "joined", "changed", F.inline("tokens"))
     covered = tokens.withColumn("at", F.explode(F.sequence("head", "tail")))
     # A joined slot may differ just by a word beside a verbatim quote, so it is a change only if it adds to the match.
@@ -187,8 +198,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> Da
     consistently. Returns the row key, `item_id`, `matched_tokens`, their `coverage` of the question, and whether it is
     `reparameterised`. A name or spelled-out number may be replaced by one of more or fewer words.
 
-    Null and empty texts on either side match nothing, nor do questions of under `MIN_ITEM_TOKENS` tokens. Repeated
-    rows on either side are reported once. If either table is empty, so is the result.
+    A question of under `MIN_ITEM_TOKENS` tokens must keep its values and be a line, sentence or quotation of its own.
+    Null texts and those without tokens match nothing. Repeated rows on either side are reported once. If either table
+    is empty, so is the result.
     """
     holders, leaks = _match_excerpts(docs, benchmark, **thresholds)
     return join_lookup(holders, leaks, ["excerpt"]).drop("excerpt")

@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidemark.llm.batches import hash_strings, hash_windows, offsets, ranges, split_words
+from tidemark.llm.batches import hash_strings, hash_windows, list_lengths, offsets, ranges, split_words
 
-LITERAL, NUMBER, UNIT, NAME = range(4)
+LITERAL, NUMBER, UNIT, NAME, SIGN = range(5)
 
 # English number words, and units of length, mass, volume, time, money and proportion.
 NUMBER_WORDS = """
@@ -34,11 +34,16 @@ OPENING_WORDS = """
     now later next today yesterday tomorrow finally suppose assume let help
 """.split()
 
-# A number, a sign that is a unit, one Chinese or Japanese character, or a run of other letters.
-_TOKEN = re.compile(r"\d+(?:[.,]\d+)*|[$€£¥₹%]|[\u3040-\u9fff]|[^\W\d_\u3040-\u9fff]+")
+_SIGN_FORMS = {"-": "[−–]", "*": "[×⋅]", "/": "[÷⁄]"}
+# Doubled marks are layout, and a hyphen between letters is no minus.
+_SIGN = r"[+=^]|\*(?<!\*\*)(?!\*)|/(?<!//)(?!/)|-(?<!--)(?!-)(?:(?<![^\W\d_]-)|(?![^\W\d_]))"
+# A number, a sign that is a unit, one Chinese or Japanese character, a run of other letters, or an arithmetic sign.
+_TOKEN = re.compile(rf"\d+(?:[.,]\d+)*|[$€£¥₹%]|[\u3040-\u9fff]|[^\W\d_\u3040-\u9fff]+|{_SIGN}")
 _ONE_TOKEN = r"^[\p{Lu}\p{Ll}]+$"
 _PUNCTUATION = _TOKEN.sub("", string.punctuation)
 _PAUSE = r"[.,;:!?…。，；：！？][^\pL\pN]*$"
+_STOP = r"""[.:!?…。：！？"'”’»][^\pL\pN]*$"""
+_OPENING_QUOTE = r"""^[^\pL\pN]*["'“‘«]"""
 _TITLE_OR_INITIAL = r"^\PL*(?:Mr|Mrs|Ms|Dr|Prof|(?:\p{Lu}\.)*\p{Lu})\.$"
 
 
@@ -50,7 +55,10 @@ def _tokenise(words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     unaccented = pc.replace_substring_regex(pc.utf8_normalize(words, "NFKD"), r"\p{M}+", "")
     trimmed = pc.ascii_trim(unaccented, _PUNCTUATION)
     mixed = np.flatnonzero(~pc.match_substring_regex(trimmed, _ONE_TOKEN).to_numpy(zero_copy_only=False))
-    parts = list(map(_TOKEN.findall, trimmed.take(mixed).to_numpy(zero_copy_only=False)))
+    searched = trimmed.take(mixed)
+    for sign, forms in _SIGN_FORMS.items():
+        searched = pc.replace_substring_regex(searched, forms, sign)
+    parts = list(map(_TOKEN.findall, searched.to_numpy(zero_copy_only=False)))
     first, counts = np.arange(len(words)), np.ones(len(words), np.int64)
     counts[mixed] = list(map(len, parts))
     first[mixed] = len(words) + offsets(counts[mixed])[:-1]
@@ -67,7 +75,8 @@ def _kinds(tokens: pa.Array, folded: pa.Array) -> np.ndarray:
     units = pa.array([*UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS), *UNIT_FORMS])
     numeral = pc.utf8_is_decimal(pc.utf8_slice_codeunits(tokens, 0, 1))
     tests = pc.or_(numeral, pc.is_in(folded, pa.array(NUMBER_WORDS))), pc.is_in(folded, units), pc.utf8_is_title(tokens)
-    return np.select([test.to_numpy(zero_copy_only=False) for test in tests], [NUMBER, UNIT, NAME], LITERAL)
+    tests = *tests, pc.is_in(tokens, pa.array(list("+-*/=^")))
+    return np.select([test.to_numpy(zero_copy_only=False) for test in tests], [NUMBER, UNIT, NAME, SIGN], LITERAL)
 
 
 def _matching(words: pa.Array, pattern: str) -> np.ndarray:
@@ -78,33 +87,63 @@ def _among(values: np.ndarray, words: list[str]) -> np.ndarray:
     return np.isin(values, hash_strings(pa.array(words)))
 
 
+def _stray_signs(kinds: np.ndarray, values: np.ndarray, pauses: np.ndarray) -> np.ndarray:
+    """The signs that are mere punctuation, since they do not stand between two numbers or variables of one clause."""
+
+    def is_operand(at: np.ndarray) -> np.ndarray:
+        return (kinds[at] == NUMBER) | _among(values[at], [*string.ascii_lowercase, *"π$€£¥₹"])
+
+    signs, others = np.flatnonzero(kinds == SIGN), np.concatenate([[-1], np.flatnonzero(kinds != SIGN), [len(kinds)]])
+    following, clause_ends = np.searchsorted(others, signs), np.flatnonzero(pauses)
+    left, right = others[following - 1], others[following]
+    inner = np.flatnonzero(np.searchsorted(clause_ends, left, "right") == np.searchsorted(clause_ends, right, "right"))
+    left, right = left[inner], right[inner]
+    return np.delete(signs, inner[(is_operand(left) | (kinds[left] == UNIT)) & is_operand(right)])
+
+
 @dataclass(frozen=True)
 class Templates:
     """The tokens of a batch of texts: their `kinds`, hashes of their case-folded `values`, and each text's `bounds`.
 
     Any capitalised word may be a name. That holds wherever it stands, so a passage reads alike in all surroundings.
-    `pauses` marks each gap between tokens in which a clause or text ends. `edges` gives each gap's place among the
-    single tokens, which differs from its own number once runs of them are `joined`.
+    `pauses` marks each gap between tokens in which a clause or text ends, and `stops` each that borders on a line,
+    sentence or quotation. `edges` gives each gap's place among the single tokens, which differs from its own number
+    once runs of them are `joined`.
     """
 
     kinds: np.ndarray
     values: np.ndarray
     bounds: np.ndarray
     pauses: np.ndarray
+    stops: np.ndarray
     edges: np.ndarray
     joined: bool = False
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Templates":
-        vocabulary, indices, n_words = split_words(texts)
+        lines = pc.split_pattern(texts, "\n")
+        vocabulary, indices, n_words = split_words(lines.flatten())
         tokens, first, n_parts = _tokenise(vocabulary)
         folded, chosen = _case_folded(tokens), ranges(first[indices], n_parts[indices])
-        kinds = _kinds(tokens, folded).astype(np.int8)
-        gaps, pauses = offsets(n_parts[indices]), np.zeros(len(chosen) + 1, bool)
-        bounds = gaps[offsets(n_words)]
-        pausing = _matching(vocabulary, _PAUSE) & ~_matching(vocabulary, _TITLE_OR_INITIAL)
-        pauses[bounds] = pauses[gaps[1:][pausing[indices]]] = True
-        return cls(kinds[chosen], hash_strings(folded)[chosen], bounds, pauses, np.arange(len(pauses)))
+        kinds, values = _kinds(tokens, folded).astype(np.int8)[chosen], hash_strings(folded)[chosen]
+        word_bounds, line_starts = offsets(n_parts[indices]), offsets(n_words)
+        text_starts = line_starts[offsets(list_lengths(lines))]
+
+        def gaps_before(bounds: np.ndarray, *words: np.ndarray) -> np.ndarray:
+            marked = np.zeros(bounds[-1] + 1, bool)
+            marked[bounds[np.concatenate(words)]] = True
+            return marked
+
+        paused, stopped, quoted = (
+            np.flatnonzero(_matching(vocabulary, pattern)[indices]) for pattern in (_PAUSE, _STOP, _OPENING_QUOTE)
+        )
+        stray = _stray_signs(kinds, values, gaps_before(word_bounds, text_starts, paused + 1))
+        kinds, values = np.delete(kinds, stray), np.delete(values, stray)
+        word_bounds -= np.searchsorted(stray, word_bounds)
+        abbreviated = _matching(vocabulary.take(indices[paused]), _TITLE_OR_INITIAL)
+        pauses = gaps_before(word_bounds, text_starts, paused[~abbreviated] + 1)
+        stops = gaps_before(word_bounds, line_starts, stopped + 1, quoted)
+        return cls(kinds, values, word_bounds[text_starts], pauses, stops, np.arange(len(pauses)))
 
     def with_runs_joined(self) -> "Templates":
         """The reading in which a name or spelled-out number of several words is one slot, with a hash of them all."""
@@ -112,8 +151,8 @@ class Templates:
         kept = np.delete(np.arange(len(self.edges)), later)
         values, run = self.values[kept[:-1]], np.searchsorted(kept, later) - 1
         np.add.at(values, run, self.values[later] * (2 * (later - kept[run]) + 1).astype(np.uint64))
-        bounds = np.searchsorted(kept, self.bounds)
-        return Templates(self.kinds[kept[:-1]], values, bounds, self.pauses[kept], self.edges[kept], joined=True)
+        kinds, bounds = self.kinds[kept[:-1]], np.searchsorted(kept, self.bounds)
+        return Templates(kinds, values, bounds, self.pauses[kept], self.stops[kept], self.edges[kept], joined=True)
 
     def _continuations(self) -> np.ndarray:
         """The tokens that carry on a name or number, as in "Li Wei", "twenty-five" and "one hundred and five"."""
@@ -134,14 +173,25 @@ class Templates:
         With `names_as_slots` off, names stay words, and a text reads the same in whatever case it is written.
         The `joined` reading counts its places differently, so it has hashes of its own.
         """
-        slot = (self.kinds != LITERAL) & (names_as_slots | (self.kinds != NAME))
-        placeholders = hash_strings(pa.array(["", "<number>", "<unit>", "<name>"]))
+        slot = (self.kinds != LITERAL) & (self.kinds != SIGN) & (names_as_slots | (self.kinds != NAME))
+        placeholders = hash_strings(pa.array(["", "<number>", "<unit>", "<name>", ""]))
         starts, slots_before = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - width + 1, 0)), offsets(slot)
         hashes = hash_windows(np.where(slot, placeholders[self.kinds], self.values), width)[starts]
         crowded = np.flatnonzero(3 * (slots_before[starts + width] - slots_before[starts]) > 2 * width)
         hashes[crowded] = self._exact_hashes(starts[crowded], width)
         return starts, ~hashes if self.joined else hashes
 
+    def sentence_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start of each window that fills whole lines, sentences or quotations, and the hash of its values."""
+        # Signs at the edge of a line, such as the bullet before an exercise, do not belong to it.
+        stops, signs = self.stops.copy(), np.flatnonzero(self.kinds == SIGN)
+        runs = signs - np.arange(len(signs))
+        outer = signs[np.isin(runs, runs[stops[signs] | stops[signs + 1]])]
+        stops[outer] = stops[outer + 1] = True
+        starts = np.flatnonzero(stops[:-width] & stops[width:])
+        starts = starts[starts + width <= self.bounds[np.searchsorted(self.bounds, starts, "right")]]
+        return starts, self._exact_hashes(starts, width)
+
     def _exact_hashes(self, starts: np.ndarray, width: int) -> np.ndarray:
         """Hashes of the values in the windows at the ascending `starts`. Only their tokens are read, each once."""
         lengths = np.minimum(np.diff(starts, append=len(self.values)), width)
