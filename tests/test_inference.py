@@ -106,6 +106,24 @@ def test_versions_that_count_up_make_no_key_and_an_unproved_key_never_deduplicat
     ]
 
 
+def test_a_proved_key_is_found_however_many_versions_it_has(exports):
+    histories = {
+        "days_10": [(n, day) for n in range(30) for day in range(10)],
+        "days_11": [(n, day) for n in range(30) for day in range(11)],
+        "days_40": [(n, day) for n in range(30) for day in range(40)],
+        "referring": [(at % 5, at) for at in range(200)],
+    }
+    layout = columns(order_id="Int64", _peerdb_version="Int64")
+    for name, own in histories.items():
+        exports.add("warehouse_tables", {"table_name": name, "column_list": layout})
+        exports.add("mirror_rows", *({"table_name": name, "order_id": n, "_peerdb_version": at} for n, at in own))
+    found = picked(exports.run(jobs.infer_table_annotations), "table_name", "business_key", "annotation")
+    assert [(name, key, json.loads(answer)["dedup_key"]) for name, key, answer in found] == [
+        *((f"days_{days}", "order_id", ["order_id"]) for days in (10, 11, 40)),
+        ("referring", "", []),
+    ]
+
+
 def test_date_segment_and_scope_are_found_behind_many_other_columns(exports):
     fillers = {f"day_{n}": "Date" for n in range(12)} | {f"note_{n}": "String" for n in range(40)}
     layout = columns(**fillers, salesdate="String", platform="String", brand="String")
