@@ -45,5 +45,12 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
-def model_path() -> Path:
-    return Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
+def model_path(name: str = "piece_bpe_32k.model") -> Path:
+    return Path(os.environ["TOKENIZER_DIR"]) / name
+
+
+def jumbles(n_texts: int) -> list[str]:
+    """Short texts of the characters at whose borders tokenizers differ."""
+    characters = "    \n\n\t\r.,;:!?'aAsZ09-é\u0301\xa0\u2003\x85\x1cΣİ中\U0001f600«"
+    draw, parts = random.Random(n_texts), [*characters, "'ll", "the", "<s>", "<|endoftext|>"]
+    return ["".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(n_texts)]

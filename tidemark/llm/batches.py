@@ -19,7 +19,7 @@ def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch
     """Apply `step` to non-empty batches of about `BATCH_BYTES`. A larger row is a batch of its own."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (step(part) for batch in batches for part in _halved(batch))
+        return map(step, small_batches(batches))
 
     return map_partitions(rows, run, schema)
 
@@ -31,6 +31,11 @@ def map_partitions(rows: DataFrame, task: Callable[[Iterable], Iterable], schema
     return rows.mapInArrow(task, schema)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of about `BATCH_BYTES`."""
+    return (part for batch in batches for part in _halved(batch))
+
+
 def _halved(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > 2 * BATCH_BYTES:
         yield from _halved(batch.slice(0, batch.num_rows // 2))
@@ -47,6 +52,19 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy(), list_lengths(lists)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each text's begin. Null is empty."""
+    texts = texts.fill_null("").cast(pa.large_binary())
+    _, bounds, data = texts.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def from_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType = pa.large_binary()) -> pa.Array:
+    """The stretches of an array's bytes between consecutive `bounds`, without copying them."""
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def list_lengths(lists: pa.Array) -> np.ndarray:
     """The length of each list, with 0 for null."""
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
@@ -82,3 +100,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def owners(lengths: np.ndarray) -> np.ndarray:
     """For each element of consecutive runs, the number of its run."""
     return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of the whole numbers between consecutive `bounds`; 0 for an empty run."""
+    return np.diff(offsets(values)[bounds])

@@ -38,9 +38,17 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
     The rejected keys are counted. If they fit the broadcast limit, no text is shuffled; if not, all texts are, once.
     """
-    keys = store_step(rejected.select(*ROW_KEY))
-    is_small = keys.count() * _KEY_BYTES <= BROADCAST_BYTES.of(docs.sparkSession)
-    return _join(docs, F.broadcast(keys) if is_small else keys, "left_anti")
+    return _join(docs, _counted_keys(rejected), "left_anti")
+
+
+def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents that have a row in `chosen`, with all their columns. The join is that of `without`."""
+    return _join(docs, _counted_keys(chosen), "left_semi")
+
+
+def _counted_keys(rows: DataFrame) -> DataFrame:
+    keys = store_step(rows.select(*ROW_KEY))
+    return F.broadcast(keys) if keys.count() * _KEY_BYTES <= BROADCAST_BYTES.of(rows.sparkSession) else keys
 
 
 def store_step(rows: DataFrame) -> DataFrame:
