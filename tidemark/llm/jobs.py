@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from tidemark.functions.clock import DEFAULT_AS_OF
 from tidemark.functions.evaluation import once
 from tidemark.llm import chat, decontamination, language, line_dedup, pieces, quality, secret_scan, simhash, warc
+from tidemark.llm.alignment import TokenizerPair
 from tidemark.llm.columns import or_empty, words
 from tidemark.llm.lattice import Vocabulary
+from tidemark.llm.packing import Capacity, cut_pieces, pack_pieces
+from tidemark.llm.resampling import Features, draw, importance_weights
 from tidemark.llm.substrings import remove_repeated_substrings
 from tidemark.session import apply_job_defaults, scratch_folder
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+DEFAULT_BYTE_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -33,6 +38,15 @@ def read_vocabulary(spark: SparkSession, model_path: str | None = None) -> Vocab
     return Vocabulary(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes())
 
 
+def read_tokenizer(spark: SparkSession, path: str | None, default: str) -> bytes:
+    """A tokenizer's file from wherever Spark can read it, or the `default` in the local folder TOKENIZER_DIR."""
+    if path:
+        return bytes(spark.read.format("binaryFile").load(path).first().content)
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("Name a tokenizer's file, or set TOKENIZER_DIR.")
+    return Path(os.environ["TOKENIZER_DIR"], default).read_bytes()
+
+
 def audit_chats(turns: DataFrame) -> DataFrame:
     """Formatted conversations, with counts and digests of the turns and the masked text as read back from them."""
     formatted = F.col("formatted")
@@ -153,3 +167,53 @@ def encoded_pieces(
     """Encode `documents` as SentencePiece ids with their next best segmentations, and verify that they decode."""
     docs = read_table(spark, input_dir, "documents")
     return pieces.encode_pieces(docs, read_vocabulary(spark, model_path), n_best, with_model_ids)
+
+
+def aligned_tokens(
+    spark: SparkSession, input_dir: str, a_path: str | None = None, b_path: str | None = None
+) -> DataFrame:
+    """Align two tokenizers' tokens in all `documents`, and report how well the corpus bears each one's links out.
+
+    `groups_sha256` digests the groups as `TokenizerPair.align` spells them, and is empty for a text without tokens.
+    """
+    files = read_tokenizer(spark, a_path, DEFAULT_BYTE_TOKENIZER), read_tokenizer(spark, b_path, DEFAULT_MODEL)
+    aligned = TokenizerPair(spark, *files).align_with_support(read_table(spark, input_dir, "documents"))
+    return aligned.selectExpr(
+        "doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "bigint(size(a_groups)) AS n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+    )
+
+
+def packed_pieces(
+    spark: SparkSession,
+    input_dir: str,
+    tokenizer_path: str | None = None,
+    sequence_tokens: int = 4096,
+    sequence_documents: int = 512,
+    end_id: int = 1,
+) -> DataFrame:
+    """Pack all `documents` into as few sequences as best fit finds, and report each piece's place and checksum."""
+    capacity, docs = Capacity(sequence_tokens, sequence_documents), read_table(spark, input_dir, "documents")
+    cut = cut_pieces(docs, read_tokenizer(spark, tokenizer_path, DEFAULT_WORD_TOKENIZER), end_id, sequence_tokens)
+    return pack_pieces(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def resampled_documents(
+    spark: SparkSession,
+    input_dir: str,
+    percent: float = 5,
+    min_words: int = 20,
+    seed: int = 42,
+    max_words: int = 3,
+    buckets: int = 10_000,
+) -> DataFrame:
+    """Weigh all `documents` by how much they resemble `benchmark`, and rank those that a weighted draw picks."""
+    docs, target = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    drawn = draw(importance_weights(docs, target, Features(max_words, buckets)), percent, min_words, seed)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
