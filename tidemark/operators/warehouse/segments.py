@@ -148,10 +148,19 @@ def value_cadence(rows: DataFrame, segments: DataFrame, as_of: datetime) -> Data
 
 def value_lifecycle(stored: DataFrame, rows: DataFrame, segments: DataFrame, as_of: datetime) -> DataFrame:
     """The expected values after a look at the last year: those seen are active, all other `stored` ones retired."""
+    return with_seen_values(stored, seen_values(rows, segments, as_of))
+
+
+def seen_values(rows: DataFrame, segments: DataFrame, as_of: datetime) -> DataFrame:
+    """The values that each segment had in the last year, with their cadence."""
     histories = _value_histories(rows, segments, as_of)
     seen = histories.where(f"is_recent AND length(segment_value) <= {profiles.MAX_VALUE_LENGTH}")
-    now = seen.select(*VALUE, F.lit(as_of).alias("seen_at"), F.col("cadence_weeks").alias("seen_cadence"))
-    return stored.join(now, VALUE, "full").selectExpr(
+    return seen.select(*VALUE, F.lit(as_of).alias("seen_at"), F.col("cadence_weeks").alias("seen_cadence"))
+
+
+def with_seen_values(stored: DataFrame, seen: DataFrame) -> DataFrame:
+    """`value_lifecycle`, from the `seen_values`."""
+    return stored.join(seen, VALUE, "full").selectExpr(
         *VALUE,
         "IF(seen_at IS NULL, 'retired', 'active') AS lifecycle",
         "coalesce(first_seen, seen_at) AS first_seen",

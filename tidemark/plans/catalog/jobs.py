@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.clock import DEFAULT_AS_OF
 from tidemark.functions.names import TABLE
-from tidemark.operators.warehouse import annotations, catalog, inference, inventory, segments
+from tidemark.operators.warehouse import annotations, catalog, inference, inventory
 from tidemark.plans.catalog import discovery, steps
-from tidemark.session import concurrently, materialize
+from tidemark.session import concurrently
 from tidemark.sources import tables
 from tidemark.sources.workspace import Workspace
 
@@ -48,27 +48,22 @@ def catalog_discovery_run(
     recorded annotation are classified as `infer_table_annotations` sees them.
     """
     with Workspace(spark, input_dir, output_dir) as workspace:
-        return discovery.discover(workspace, as_of, databases, infer_missing).select(*TABLE, *_DISCOVERY_COLUMNS)
+        entries = discovery.discover(workspace, as_of, databases, infer_missing)
+    return entries.result.select(*TABLE, *_DISCOVERY_COLUMNS)
 
 
 def review_resolver_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily resolver: settle catalog rows under review with recorded third opinions, then elect again."""
     with Workspace(spark, input_dir, output_dir) as workspace:
-        return steps.resolve_reviews(workspace).selectExpr(*TABLE, *_RESOLVER_COLUMNS)
+        entries = steps.resolve_reviews(workspace)
+    return entries.result.selectExpr(*TABLE, *_RESOLVER_COLUMNS)
 
 
 def apply_overrides(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply people's edits to the catalog and its targets, and pin the edited rows against automatic changes."""
     with Workspace(spark, input_dir, output_dir) as workspace:
-        edits = catalog.catalog_edits(workspace.read(tables.API_RESPONSES))
-        entries = materialize(catalog.apply_edits(workspace.read(tables.CATALOG), edits))
-        targets = segments.refresh_target_settings(workspace.read(tables.TARGETS), entries.where("edits > 0"))
-        concurrently(
-            spark,
-            lambda: workspace.replace(tables.CATALOG, entries.drop("edits")),
-            lambda: workspace.replace(tables.TARGETS, targets),
-        )
-    return entries.select(*TABLE, *_EDITABLE_COLUMNS, "edits")
+        entries = steps.apply_overrides(workspace)
+    return entries.result.select(*TABLE, *_EDITABLE_COLUMNS, "edits")
 
 
 def table_inventory(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -171,7 +166,7 @@ def catalog_details(
     This runs discovery, and then stores the newest description and addendum of every table, changed or not.
     """
     with Workspace(spark, input_dir, output_dir) as workspace:
-        entries = discovery.discover(workspace, as_of)
+        entries = discovery.discover(workspace, as_of).result
         settled = annotations.settle_annotations(_inventory(workspace), workspace.read(tables.ANNOTATIONS))
         described = catalog.refresh_descriptions(entries, settled, workspace.read(tables.ANNOTATION_ADDENDA))
         return catalog.details(workspace.replace(tables.CATALOG, described))

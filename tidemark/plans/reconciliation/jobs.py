@@ -57,10 +57,15 @@ def relationship_discovery_run(spark: SparkSession, input_dir: str, output_dir:
             figures = "child_rows", "matched_rows", "orphan_keys", "is_new"
             return links.join(orphans, [*TABLE, "to_table"]).select(*relationships.LINK, *figures)
 
+        def store_links() -> None:
+            newest = workspace.read(tables.CATALOG)
+            missing = relationships.with_is_new(links.drop("is_new"), newest)
+            workspace.replace(tables.CATALOG, relationships.add_to_catalog(newest, missing))
+
         measured, _, _ = concurrently(
             spark,
             lambda: workspace.replace(tables.MEASURED_LINKS, with_orphans()),
-            lambda: workspace.replace(tables.CATALOG, relationships.add_to_catalog(catalog, links)),
+            lambda: workspace.redoable(store_links),
             lambda: workspace.append(tables.RULES, rules.missing_from(workspace.read(tables.RULES), proposals)),
         )
     return measured

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructType
 
@@ -14,6 +14,7 @@ from tidemark.functions.clock import utc_day, utc_midnight
 from tidemark.functions.names import quoted
 from tidemark.operators.relational.upsert import upsert
 from tidemark.session import apply_job_defaults, scratch_folder
+from tidemark.sources.changes import Change, Changes
 from tidemark.sources.files import Files
 from tidemark.sources.store import ALL_TIME, NO_TIME, Span, Spans, Store, Written, span_bounds
 from tidemark.sources.tables import Export, Table
@@ -32,7 +33,8 @@ class Workspace:
     an `output_dir` the run is a trial: it writes below `spark.checkpoint.dir` and later runs see nothing of it.
 
     Runs may overlap. If another publishes a table first, this run's appends, upserts and reports on that table are
-    made again on top. A run that added to it blindly or replaced it fails instead, unless that was `redoable`.
+    made again on top, and so is every `redoable` change that read or wrote it. A run that added to it blindly or
+    replaced it in any other way fails instead.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
@@ -43,7 +45,7 @@ class Workspace:
         if not self._files.exists(self._input_dir):
             raise FileNotFoundError(f"There is no input folder {input_dir}.")
         self._store = Store(spark, str(output_dir), self._redo) if output_dir else None
-        self._changes: dict[str, list[Callable] | None] = {}
+        self._changes = Changes()
         self._lock = threading.Lock()
 
     def __enter__(self) -> Self:
@@ -58,12 +60,12 @@ class Workspace:
         self.store.publish()
         self._changes.clear()
 
-    def redoable[Result](self, table: Table, change: Callable[[], Result]) -> Result:
-        """Make a change to a table that stays right if it is made again on another job's version of that table."""
-        earlier = self._changes.get(table.name, [])
-        result = change()
-        self._changes[table.name] = None if earlier is None else [*earlier, change]
-        return result
+    def redoable[Result](self, change: Callable[[], Result]) -> Change[Result]:
+        """Make a change to any tables, and again at publishing if another job changed one that it read or wrote.
+
+        The change has to `read` those tables itself each time. Costly work that they do not affect belongs before it.
+        """
+        return self._changes.make(change)
 
     @property
     def store(self) -> Store:
@@ -76,6 +78,10 @@ class Workspace:
         """Whether a job has written the table."""
         return self._store is not None and table.name in self._store
 
+    def version(self, table: Table) -> list[str]:
+        """A value that differs whenever the table has been written, as far as this run knows."""
+        return self.store.paths(table.name)
+
     def locate(self, export: Export) -> tuple[str, str] | None:
         """The path and format of an export, if the input folder has it."""
         candidates = ((f"{self._input_dir}/{export.name}.{kind}", kind) for kind in EXPORT_FORMATS)
@@ -89,16 +95,16 @@ class Workspace:
         found = self.locate(export)
         if found is None and export.optional:
             return reader.parquet()
-        found = found or (f"{self._input_dir}/{export.name}.parquet", "parquet")
-        rows = reader.load(*found)
-        # Spark guesses the types of partition columns, and would read a table named '007' as the number 7.
-        guessed = [name for name, kind in rows.dtypes if name in export.partitioned_by and kind != "string"]
-        if guessed:
-            return reader.schema(rows.withColumns(dict.fromkeys(guessed, F.lit(""))).schema).load(*found)
-        return rows
+        return _load(reader, export, *(found or self._usual_place(export)))
+
+    def export_files(self, export: Export) -> DataFrame:
+        """One row per file of an export, with its partition columns. Only asking for its `content` opens it."""
+        path, _ = self.locate(export) or self._usual_place(export)
+        return _load(self.spark.read, export, path, "binaryFile")
 
     def read(self, table: Table, since: datetime | None = None, within: Span | Spans = ALL_TIME) -> DataFrame:
         """The table as stored, or else as exported. `since` or `within` is no filter; it only spares other folders."""
+        self._changes.note_read(table.name)
         if self.holds(table):
             return self.store.read(table.name, Span.since(since) if since else within)
         if table.schema:
@@ -112,6 +118,7 @@ class Workspace:
         self, table: Table, rows: DataFrame, since: datetime | None = None, within: Span | Spans = ALL_TIME
     ) -> DataFrame:
         """Put `rows` in place of what `read` gives for the same `since` or `within`, and return them as written."""
+        self._changes.check_replaceable(table.name)
         return self._write(table, rows, Span.since(since) if since else within).rows
 
     def add(self, table: Table, rows: DataFrame) -> Written:
@@ -139,7 +146,7 @@ class Workspace:
             absent = self._conform(table, absent, rivals.schema)
             return self._write(table, absent if self.holds(table) else self.read(table).unionByName(absent))
 
-        return self.redoable(table, change)
+        return self.redoable(change).result
 
     def upsert(
         self, table: Table, rows: DataFrame, update: Sequence[str] | None = None, at: datetime | None = None
@@ -155,7 +162,7 @@ class Workspace:
             merged = upsert(rivals, incoming, table.key, rows.columns if update is None else update)
             return self._write(table, merged.unionByName(others), spans)
 
-        self.redoable(table, change)
+        self.redoable(change)
 
     def compact(self, table: Table, within: Span = ALL_TIME) -> None:
         """Merge the folders that runs added to a history, or to a span of it, into one per day.
@@ -169,7 +176,7 @@ class Workspace:
             if days := self.store.scattered_days(table.name, within):
                 self.replace(table, self.read(table, within=days), within=days)
 
-        self.redoable(table, change)
+        self.redoable(change)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep what a run skipped or rejected in a table of that name, and log how much it was."""
@@ -180,19 +187,18 @@ class Workspace:
             if seen.get["rows"]:
                 log.warning("%s: %d, listed in %s", name, seen.get["rows"], self.store.paths(name)[0])
 
-        self.redoable(Table(name), change)
+        self.redoable(change)
 
     def report_errors(self, name: str, errors: Mapping[str, str]) -> None:
         """Keep the errors of a run's failed parts in a table of that name, in place of an earlier run's."""
         if errors or name in self.store:
             self.report(name, self.spark.createDataFrame(list(errors.items()), "part string, error string"))
 
-    def _redo(self, name: str) -> bool:
-        changes = self._changes.get(name)
-        for change in changes or ():
-            change()
-        self._changes[name] = changes
-        return bool(changes)
+    def _usual_place(self, export: Export) -> tuple[str, str]:
+        return f"{self._input_dir}/{export.name}.parquet", "parquet"
+
+    def _redo(self, changed: set[str]) -> set[str]:
+        return self._changes.redo(changed, self.store.revert)
 
     def _split(self, table: Table, spans: Spans) -> tuple[DataFrame, DataFrame]:
         """The rows that can share a key with new ones of these times, and the others in the same folders."""
@@ -203,7 +209,13 @@ class Workspace:
         return rows.where(within), rows.where(~within)
 
     def _write(self, table: Table, rows: DataFrame, replacing: Span | Spans = NO_TIME) -> Written:
-        self._changes[table.name] = None
+        before = self.holds(table), self.version(table)
+        written = self._write_folders(table, rows, replacing)
+        if before != (True, self.version(table)):
+            self._changes.note_write(table.name)
+        return written
+
+    def _write_folders(self, table: Table, rows: DataFrame, replacing: Span | Spans) -> Written:
         if table.timed_by is None:
             return self.store.write(table.name, rows, replacing=replacing)
         # Rewritten rows are divided by day too, so that the next change to them rewrites one day at most.
@@ -239,6 +251,15 @@ class Workspace:
         return rows.select(*(cells[field.name].try_cast(field.dataType).alias(field.name) for field in schema))
 
 
+def _load(reader: DataFrameReader, export: Export, path: str, file_format: str) -> DataFrame:
+    rows = reader.load(path, file_format)
+    # Spark guesses the types of partition columns, and would read a table named '007' as the number 7.
+    guessed = [name for name, kind in rows.dtypes if name in export.partitioned_by and kind != "string"]
+    if guessed:
+        return reader.schema(rows.withColumns(dict.fromkeys(guessed, F.lit(""))).schema).load(path, file_format)
+    return rows
+
+
 def _time(table: Table, rows: DataFrame) -> Column:
     is_date = isinstance(rows.schema[table.timed_by].dataType, DateType)
     return utc_midnight(table.timed_by) if is_date else F.col(table.timed_by)
