@@ -85,18 +85,23 @@ def table_freshness(tables: DataFrame, listing: DataFrame, seen: DataFrame, as_o
     )
 
 
-def adaptive_freshness(rows: DataFrame, watched: DataFrame, as_of: datetime) -> DataFrame:
-    """The hourly check of watched tables, by their write times alone.
+def daily_writes(rows: DataFrame) -> DataFrame:
+    """Per UTC day and value of all other columns, how many rows were `written`, and when the `newest` was."""
+    per_day = rows.groupBy(*(name for name in rows.columns if name != SYNC_COLUMN), utc_day(SYNC_COLUMN).alias("day"))
+    return per_day.agg(F.max(SYNC_COLUMN).alias("newest"), F.count("*").alias("written"))
+
+
+def adaptive_freshness(daily: DataFrame, watched: DataFrame, as_of: datetime) -> DataFrame:
+    """The hourly check of watched tables, from the `daily_writes` of each table or of its parts.
 
     A table that was discovered automatically and wrote on only 2 to 9 of the last 21 days loads now and then, and is
     allowed a week.
     """
-    active_day = F.when(F.col(SYNC_COLUMN) >= as_of - timedelta(days=21), utc_day(SYNC_COLUMN)).alias("active_day")
-    per_day = rows.groupBy(*TABLE, active_day).agg(F.max(SYNC_COLUMN).alias("newest"), F.count("*").alias("written"))
-    writes = per_day.groupBy(*TABLE).agg(
+    active_day = F.when(F.col("newest") >= as_of - timedelta(days=21), F.col("day"))
+    writes = daily.groupBy(*TABLE).agg(
         F.expr("max(newest) FILTER (WHERE newest >= TIMESTAMP '1971-01-01 00:00:00Z') AS last_write_at"),
         F.expr("sum(written) AS row_count"),
-        F.expr("count(active_day) AS active_days"),
+        F.count_distinct(active_day).alias("active_days"),
     )
     cadence = "IF(auto_discovered AND active_days BETWEEN 2 AND 9, greatest(cadence_minutes, 10080), cadence_minutes)"
     tables = watched.where("active").join(writes, TABLE, "left").selectExpr(

@@ -139,6 +139,12 @@ def _inspect(settings: DataFrame, named: Sequence[str], available: list[str]) ->
     return totals.get(("", ""), 0), used
 
 
+def columns_read(rows: DataFrame, settings: DataFrame, named: Sequence[str]) -> list[str]:
+    """The columns that a look at the live rows' write times and `named` columns has to decode."""
+    _, used = _inspect(settings, named, rows.columns)
+    return [*TABLE, DELETE_COLUMN, SYNC_COLUMN, *(name for names in used.values() for name in names)]
+
+
 def event_times(rows: DataFrame, catalog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every row of the tables that have a business date, with that date as `event_time` and the `keep` columns."""
     dated = catalog.where("event_date_column IS NOT NULL").select(*TABLE, "event_date_column")

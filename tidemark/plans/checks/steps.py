@@ -6,12 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.names import TABLE
+from tidemark.functions.names import SYNC_COLUMN, TABLE
 from tidemark.operators.warehouse import check_suite, checks, inventory
 from tidemark.plans.incidents.steps import known_incidents, record_results
 from tidemark.session import concurrently, materialize
 from tidemark.sources import tables
 from tidemark.sources.damage import ReadableRows
+from tidemark.sources.summaries import FileSummaries
 from tidemark.sources.workspace import Workspace
 
 
@@ -45,11 +46,16 @@ def run_checks(
         results=history,
         as_of=as_of,
     )
+
+    def put_off() -> None:
+        checked, newest = check_suite.due_targets(targets, work), workspace.read(tables.TARGETS)
+        workspace.replace(tables.TARGETS, check_suite.advance_due_times(newest, checked, as_of))
+
     results, known, _ = concurrently(
         workspace.spark,
         lambda: check_suite.run_checks(inputs, suite),
         lambda: materialize(known_incidents(workspace, as_of)),
-        lambda: workspace.replace(tables.TARGETS, check_suite.advance_due_times(targets, work, as_of)),
+        lambda: workspace.redoable(put_off),
     )
     inputs.source.report("unreadable_checked_tables")
     return record_results(workspace, results, known, as_of)
@@ -62,29 +68,38 @@ def extend_watch_list(workspace: Workspace) -> DataFrame:
     return watched
 
 
-def _judge_watched(source: ReadableRows, watched: DataFrame, as_of: datetime) -> DataFrame:
-    verdicts = source.compute(lambda rows: checks.adaptive_freshness(rows, watched, as_of))
-    return verdicts.withColumn("unread_files", F.lit(len(source.untraced_files)))
+def _file_writes(workspace: Workspace, watched: DataFrame) -> FileSummaries:
+    return FileSummaries(workspace, tables.FILE_WRITES, checks.daily_writes, [*TABLE, SYNC_COLUMN], watched)
+
+
+def _judge_watched(writes: FileSummaries, watched: DataFrame, as_of: datetime) -> DataFrame:
+    verdicts = checks.adaptive_freshness(writes.rows, watched, as_of)
+    return verdicts.withColumn("unread_files", F.lit(len(writes.source.untraced_files)))
 
 
 def record_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
     """Judge the watched tables and add the verdicts to their history.
 
+    Only files that are new or changed since the last run are read, and only those of watched tables if the export is
+    partitioned by table. What the others hold is known from their stored summaries.
+
     Files that cannot be read are reported, and a table that has one or has no readable rows is dead. `unread_files`
     counts those that cannot be traced to a table, and so might have changed any verdict.
     """
-    source = ReadableRows(workspace)
-    verdicts = _judge_watched(source, workspace.read(tables.WATCH_LIST), as_of)
-    source.report("unreadable_watched_tables")
+    watched = workspace.read(tables.WATCH_LIST).where("active")
+    writes = _file_writes(workspace, watched)
+    writes.store()
+    verdicts = materialize(_judge_watched(writes, watched, as_of))
+    writes.source.report("unreadable_watched_tables")
     workspace.append(tables.FRESHNESS_HISTORY, verdicts.withColumn("checked_at", F.lit(as_of)), as_of)
     return verdicts
 
 
 def current_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
-    """Each watched table's verdict at the run time: as stored if all have one of that time, else from the rows."""
+    """Each watched table's verdict at the run time: as stored if all have one of that time, else judged now."""
     watched = workspace.read(tables.WATCH_LIST).where("active")
     if workspace.holds(tables.FRESHNESS_HISTORY):
         stored = workspace.read(tables.FRESHNESS_HISTORY, as_of).where(F.col("checked_at") == as_of)
         if watched.join(stored, TABLE, "left_anti").isEmpty():
             return stored.join(watched, TABLE, "left_semi")
-    return _judge_watched(ReadableRows(workspace), watched, as_of)
+    return _judge_watched(_file_writes(workspace, watched), watched, as_of)

@@ -2,76 +2,125 @@
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from tidemark.functions.names import TABLE
+from tidemark.functions.names import TABLE, quoted
 from tidemark.session import SPARK_ERRORS, materialize
 from tidemark.sources import tables
 from tidemark.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+FILE_PATH = "_metadata.file_path"
+# A Parquet file begins and ends with this mark. One without rows is little more than its list of columns.
+PARQUET_MARK = "PAR1"
+MAX_EMPTY_FILE_BYTES = 16 << 20
+
 _FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[^]]*] Encountered error while reading file (\S+)\.\s")
 
 
-def _table_of(path: str) -> list[str | None]:
+def _table_of(path: str) -> tuple[str | None, ...]:
     """The database and table that the partition folders of a file name; None for each that they do not."""
     folders = dict(part.split("=", 1) for part in unquote(path).split("/")[:-1] if "=" in part)
-    return [unquote(folders[name], "latin-1") if name in folders else None for name in TABLE]
+    return tuple(unquote(folders[name], "latin-1") if name in folders else None for name in TABLE)
+
+
+def is_among(file: str, paths: Iterable[str]) -> Column:
+    """Whether a column names one of some files, however their file system is spelled. On `FILE_PATH`, it skips files."""
+    return F.regexp_replace(file, "^[^/]*(//[^/]*)?", "").isin([urlsplit(path).path for path in paths])
 
 
 class ReadableRows:
     """The `rows` of `mirror_rows`, less what has turned out to be unreadable.
 
     If the export is partitioned by database and table, a damaged file costs its whole table and no other. If not, only
-    the file is left out, and nothing tells whose rows it held.
+    the file is left out, and nothing tells whose rows it held. `in_files` is a condition on a file's `_metadata` and
+    partition columns; other files are not looked at.
     """
 
-    def __init__(self, workspace: Workspace):
-        self._workspace, export = workspace, tables.MIRROR_ROWS.export
-        self.damaged_files: list[str] = []
+    def __init__(self, workspace: Workspace, in_files: Column | str = "true"):
+        self._workspace, self._in_files, export = workspace, in_files, tables.MIRROR_ROWS.export
+        self._damaged: dict[str, str] = {}
         try:
-            self.rows = workspace.read_export(export)
+            rows = workspace.read_export(export)
         except SPARK_ERRORS:
             # The one file that Spark takes the columns from may be the damaged one.
             columns = workspace.read_export(export, mergeSchema="true", ignoreCorruptFiles="true").schema
-            self.rows = workspace.read_export(tables.Export(export.name, columns.toDDL()))
+            rows = workspace.read_export(tables.Export(export.name, columns.toDDL()))
+        self.rows = self._all_rows = rows.where(in_files)
+
+    def compute(self, query: Callable[[DataFrame], DataFrame], reads: Callable[[], Sequence[str]]) -> DataFrame:
+        """Materialize a query of the rows, leaving out the files or tables that it fails on.
 
-    def compute(self, query: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Materialize a query of the rows, trying again without each file or table that it fails on."""
+        The first failure starts one search of all files for damage in the columns that the query `reads`, so that any
+        number of them costs a single further attempt. What that search cannot see is left out as it is met.
+        """
         while True:
             try:
                 return materialize(query(self.rows))
             except SPARK_ERRORS as error:
                 failed = _FAILED_FILE.search(str(error))
-                if not failed or failed[1] in self.damaged_files:
+                if not failed or urlsplit(failed[1]).path in self._damaged:
                     raise
-                self._leave_out(failed[1])
+                self._leave_out([failed[1], *([] if self._damaged else self._search(reads()))])
 
-    def losses(self) -> DataFrame:
-        """Each damaged `file` found so far, with its table if that is known."""
-        found = [(*_table_of(path), path) for path in self.damaged_files]
-        return self._workspace.spark.createDataFrame(found, "database_name string, table_name string, file string")
+    @property
+    def damaged_files(self) -> list[str]:
+        """The files found so far. The driver holds the names of all files anyway, to plan the scan."""
+        return sorted(self._damaged.values())
 
     @property
     def untraced_files(self) -> list[str]:
         """The damaged files that may hold rows of any table."""
         return [path for path in self.damaged_files if None in _table_of(path)]
 
+    def losses(self) -> DataFrame:
+        """Each table that is known to have a damaged `file`, with one of them."""
+        found = {_table_of(path): path for path in reversed(self.damaged_files)}
+        traced = [(*table, path) for table, path in found.items() if None not in table]
+        return self._workspace.spark.createDataFrame(traced, "database_name string, table_name string, file string")
+
+    def without_losses(self, rows: DataFrame, file: str) -> DataFrame:
+        """Those of some rows whose `file` is not damaged and whose table has no damaged file."""
+        lost = {"\0".join(table) for table in map(_table_of, self.damaged_files) if None not in table}
+        if lost:
+            rows = rows.where(~F.concat_ws("\0", *TABLE).isin(lost))
+        return rows.where(~is_among(file, self.untraced_files)) if self.untraced_files else rows
+
     def report(self, name: str) -> None:
         """List the damaged files in a table of that name."""
         errors = {tables.MIRROR_ROWS.name: f"cannot read {', '.join(self.damaged_files)}"}
-        self._workspace.report_errors(name, errors if self.damaged_files else {})
-
-    def _leave_out(self, path: str) -> None:
-        log.error("Cannot read %s", path)
-        self.damaged_files.append(path)
-        database, table = _table_of(path)
-        if database is None or table is None:
-            self.rows = self.rows.where(~F.col("_metadata.file_path").endswith(urlsplit(path).path))
-        else:
-            self.rows = self.rows.where((F.col("database_name") != database) | (F.col("table_name") != table))
+        self._workspace.report_errors(name, errors if self._damaged else {})
+
+    def _leave_out(self, paths: Sequence[str]) -> None:
+        self._damaged |= {urlsplit(path).path: path for path in paths}
+        log.error("Cannot read %d files, such as %s", len(self._damaged), paths[0])
+        self.rows = self.without_losses(self._all_rows, FILE_PATH)
+
+    def _search(self, columns: Sequence[str]) -> list[str]:
+        """The Parquet files that yield fewer rows than their footer states, or that have no footer.
+
+        Spark is told to skip what it cannot read. Counting a file's rows reads only its footer, whereas a checksum
+        makes it decode the columns.
+        """
+        export = tables.Export(tables.MIRROR_ROWS.name, self.rows.schema.toDDL())
+        if self._workspace.locate(export)[1] != "parquet":
+            return []
+        read = [own.name for own in self.rows.schema if own.name in columns and isinstance(own.dataType, AtomicType)]
+        file, files = F.col(FILE_PATH).alias("file"), self._workspace.export_files(tables.MIRROR_ROWS.export)
+        lenient = self._workspace.read_export(export, ignoreCorruptFiles="true").where(self._in_files).groupBy(file)
+        stated = lenient.agg(F.count("*").alias("stated"))
+        decoded = lenient.agg(F.count("*").alias("decoded"), F.max(F.hash(*map(quoted, read))).alias("checksum"))
+        listed = files.where(self._in_files).select(file)
+        counts = materialize(listed.join(stated, "file", "left").join(decoded, "file", "left"))
+        doubtful = dict(counts.where("stated IS NULL OR NOT decoded <=> stated").select("file", "stated").collect())
+
+        silent = files.where(is_among(FILE_PATH, (path for path, rows in doubtful.items() if rows is None)))
+        marked = f"string(substr(content, 1, 4)) = '{PARQUET_MARK}' AND string(substr(content, -4)) = '{PARQUET_MARK}'"
+        empty = silent.where(f"length <= {MAX_EMPTY_FILE_BYTES}").where(marked).select(file).collect()
+        return list(doubtful.keys() - {row.file for row in empty})

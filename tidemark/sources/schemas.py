@@ -118,3 +118,8 @@ SEGMENT_ACTIVITY = """
     database_name string, table_name string, variable string, segment_value string, last_event timestamp,
     last_sync timestamp
 """
+
+FILE_WRITES = """
+    file string, file_size bigint, file_modification_time timestamp, database_name string, table_name string, day date,
+    newest timestamp, written bigint
+"""
