@@ -76,14 +76,13 @@ def test_discovery_reads_only_the_pending_tables_in_three_passes(exports, writte
     assert len(passes) == 3 and all(map(reads_only_orders, passes))
 
 
-def test_reconciliation_aggregates_its_tables_once_and_sorts_only_the_keyed(exports, written_plans):
+def test_reconciliation_reads_its_tables_once_and_sorts_no_rows(exports, written_plans):
     exports.add("warehouse_tables", {})
-    exports.add("table_catalog", {**VERSIONED, "recon_rules": [rule("a", table_b="shop.orders")]})
+    sums = rule("a", "cross_source_agreement", table_b="shop.orders", measure_a="net_sales", measure_b="gross_sales")
+    exports.add("table_catalog", {**VERSIONED, "recon_rules": [sums]})
     (plan,) = written_plans("reconciliation_run")
-    keyed, unkeyed = scans(plan, "mirror_rows")
-    assert reads_only_orders(keyed) and reads_only_orders(unkeyed)
-    assert plan.index("HashAggregate") < plan.index("Union") < plan.index("SortAggregate")
-    assert plan.rindex("SortAggregate") < plan.index(keyed)
+    (scan,) = scans(plan, "mirror_rows")
+    assert reads_only_orders(scan) and "HashAggregate" in plan and "Sort" not in plan
 
 
 @pytest.mark.parametrize("job", ["safe_value_samples", "segment_profile", "approx_top_values"])

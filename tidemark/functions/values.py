@@ -75,11 +75,12 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
     return value.cast("string")
 
 
-def exact_sum(number: Column | str) -> Column:
+def decimal_sum(number: Column | str) -> Column:
     """Sum numbers or numeric text as decimals, and round only the total to a double. The sum of nothing is 0.
 
     Every term is split into its whole part and 18 decimals, which are summed apart so that neither sum can overflow.
-    Whatever these cannot hold of a term, be it tiny or huge, is added as a double.
+    Whatever these cannot hold of a term, be it tiny or huge, is added as a double. That suits amounts of money; for
+    numbers of any size, use `exact_sums`.
     """
     number = F.col(number) if isinstance(number, str) else number
     rough = number.try_cast("double")

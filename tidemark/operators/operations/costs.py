@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json
 from tidemark.functions.clock import midnight, utc_day
-from tidemark.functions.values import exact_sum, finite, percent
+from tidemark.functions.values import decimal_sum, finite, percent
 from tidemark.operators.relational.top import top_overall
 
 RESOURCE = ["cost_source", "resource_name"]
@@ -80,7 +80,7 @@ def vendor_daily_costs(reports: DataFrame) -> DataFrame:
         .where("resource_name IS NOT NULL AND (double(amount) > 0 OR kind != 'cost_groups')")
         .selectExpr("*", "subject AS cost_source", "report_day AS period_start", "kind = 'cost_credits' AS in_credits")
         .groupBy(*RESOURCE_DAY, "fetched_at", "response_id", "in_credits")
-        .agg(exact_sum("amount").alias("amount"))
+        .agg(decimal_sum("amount").alias("amount"))
         .where("amount > 0 OR in_credits")
     )
     version = "struct(fetched_at, response_id, amount, in_credits)"

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators.warehouse import cdc, mirror
+from tidemark.operators.warehouse import cdc, mirror, totals
 from tidemark.sources import tables
 from tidemark.sources.workspace import Workspace
 
@@ -35,7 +35,7 @@ def deduped_totals(
 ) -> DataFrame:
     """Each mirrored table's row count and exact sums of the measures, free of change-capture doubles."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return cdc.deduped_totals(workspace.read(tables.MIRROR_ROWS), workspace.read(tables.CATALOG), measures)
+    return totals.deduped_totals(workspace.read(tables.MIRROR_ROWS), workspace.read(tables.CATALOG), measures)
 
 
 def normalize_event_dates(
