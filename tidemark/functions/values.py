@@ -59,6 +59,14 @@ def native_number(value: Column, data_type: T.DataType) -> Column | None:
     return value.cast("double") if isinstance(data_type, T.NumericType) else None
 
 
+def own_number(value: Column, data_type: T.DataType) -> Column:
+    """A column in its own type where it holds a finite number or plain decimal text, and null elsewhere."""
+    if isinstance(data_type, T.StringType):
+        return F.when(is_number(value), value)
+    native = native_number(value, data_type)
+    return F.lit(None).cast("double") if native is None else F.when(native.isNotNull(), value)
+
+
 def native_event_time(value: Column, data_type: T.DataType) -> Column | None:
     """A date or timestamp column as a UTC instant, or None for a column of any other type."""
     if isinstance(data_type, T.DateType):

@@ -96,11 +96,7 @@ class TableRows:
 
     def fixed_number(self, name: str) -> Column:
         """A business column by its fixed name and in its own type; null where `number` would find none."""
-        column, data_type = self.column(name), self.types.get(name, T.StringType())
-        if isinstance(data_type, T.StringType):
-            return F.when(values.is_number(column), column)
-        native = values.native_number(column, data_type)
-        return F.lit(None).cast("double") if native is None else F.when(native.isNotNull(), column)
+        return values.own_number(self.column(name), self.types.get(name, T.StringType()))
 
     def listed(self, setting: str) -> dict[str, Column]:
         """Every column that an array setting names for some table, in its own type and null for the other tables."""

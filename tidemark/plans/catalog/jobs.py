@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.clock import DEFAULT_AS_OF
 from tidemark.functions.names import TABLE
-from tidemark.operators.warehouse import annotations, catalog, inference, inventory
+from tidemark.operators.warehouse import annotations, catalog, concepts, inference, inventory, joins
 from tidemark.plans.catalog import discovery, steps
-from tidemark.session import concurrently
+from tidemark.session import concurrently, materialize
 from tidemark.sources import tables
 from tidemark.sources.workspace import Workspace
 
@@ -40,15 +40,18 @@ def catalog_discovery_run(
     as_of: datetime = DEFAULT_AS_OF,
     databases: Sequence[str] = (),
     infer_missing: bool = False,
+    with_addenda: bool = False,
+    with_views: bool = False,
 ) -> DataFrame:
     """Weekly discovery: profile new and changed tables, merge their annotations into the catalog, elect authorities.
 
     Their monitor targets, expected segment values and reconciliation rules are brought up to date in the same run.
     With `databases`, only those are looked at and no table is retired. With `infer_missing`, tables without a valid
-    recorded annotation are classified as `infer_table_annotations` sees them.
+    recorded annotation are classified as `infer_table_annotations` sees them. `with_addenda` also stores the quirks
+    and joins of `catalog_details`, and `with_views` what `view_classification_run` reads from the SQL of views.
     """
     with Workspace(spark, input_dir, output_dir) as workspace:
-        entries = discovery.discover(workspace, as_of, databases, infer_missing)
+        entries = discovery.discover(workspace, as_of, databases, infer_missing, with_addenda, with_views)
     return entries.result.select(*TABLE, *_DISCOVERY_COLUMNS)
 
 
@@ -163,13 +166,47 @@ def catalog_details(
 ) -> DataFrame:
     """The catalog for its readers: what a row of each table means, when to use the table, its quirks and its joins.
 
-    This runs discovery, and then stores the newest description and addendum of every table, changed or not.
+    This runs discovery, which then also stores the newest description and addendum of every table, changed or not.
     """
     with Workspace(spark, input_dir, output_dir) as workspace:
-        entries = discovery.discover(workspace, as_of).result
-        settled = annotations.settle_annotations(_inventory(workspace), workspace.read(tables.ANNOTATIONS))
-        described = catalog.refresh_descriptions(entries, settled, workspace.read(tables.ANNOTATION_ADDENDA))
-        return catalog.details(workspace.replace(tables.CATALOG, described))
+        entries = discovery.discover(workspace, as_of, with_addenda=True)
+    return catalog.details(entries.result)
+
+
+def declared_joins_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store the joins and quirks that annotations declare, and measure whether each join loses or multiplies rows.
+
+    This does what `catalog_details` does, which gives every join a referential rule. Both sides of a join are then
+    deduplicated as the catalog said before the run.
+    """
+    with Workspace(spark, input_dir, output_dir) as workspace:
+        stored, stored_rules = workspace.read(tables.CATALOG), workspace.read(tables.RULES)
+        entries = discovery.discover(workspace, as_of, with_addenda=True)
+    with workspace:
+        links = materialize(joins.declared_joins(entries.result, stored_rules))
+        rows, listing = workspace.read(tables.MIRROR_ROWS), workspace.read(tables.WAREHOUSE_TABLES)
+        return workspace.replace(tables.MEASURED_JOINS, joins.measure_joins(links, rows, listing, stored))
+
+
+def concept_resolution_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, measure: str = "net_sales"
+) -> DataFrame:
+    """Answer each business concept from its one authoritative table, as rows and the sum of a measure per day.
+
+    The deduplicated rows behind the answers are stored. Where the catalog has no authority, several, or one in conflict
+    or under review, there is no answer; the tables to choose from are stored instead. The catalog is not changed.
+    """
+    with Workspace(spark, input_dir, output_dir) as workspace:
+        elected = materialize(catalog.elect_authority(workspace.read(tables.CATALOG)))
+        groups, rows = materialize(concepts.resolve(elected)), workspace.read(tables.MIRROR_ROWS)
+        current, _ = concurrently(
+            spark,
+            lambda: workspace.replace(tables.CONCEPT_ROWS, concepts.current_rows(groups, rows, elected)),
+            lambda: workspace.replace(tables.REFUSED_CONCEPTS, concepts.refusals(groups, elected)),
+        )
+    return concepts.daily_figures(groups, current, measure)
 
 
 def catalog_integrity_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

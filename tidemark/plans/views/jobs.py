@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.clock import DEFAULT_AS_OF
 from tidemark.functions.names import TABLE
-from tidemark.operators.warehouse import views
+from tidemark.operators.warehouse import catalog, views
+from tidemark.plans.catalog.steps import store_catalog
 from tidemark.plans.checks.steps import table_freshness
+from tidemark.plans.views.steps import view_facts
 from tidemark.session import concurrently, materialize
 from tidemark.sources import tables
 from tidemark.sources.workspace import Workspace
 
 
 def _statements(workspace: Workspace) -> DataFrame:
-    return materialize(views.read_statements(views.current_views(workspace.read(tables.VIEW_DEFINITIONS))))
+    current = views.current_views(workspace.read(tables.VIEW_DEFINITIONS))
+    return materialize(views.read_statements(current).drop("relationships"))
 
 
 def describe_views(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,6 +26,31 @@ def describe_views(spark: SparkSession, input_dir: str, output_dir: str | None =
     return views.describe_views(_statements(workspace), workspace.read(tables.WAREHOUSE_TABLES))
 
 
+def view_classification_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Classify the warehouse's views into the catalog from their own SQL, and elect authorities again.
+
+    A listed view with columns and a definition is `classified`: its entry takes the statement's grain, scope, need for
+    deduplication and the columns that join each source. It has no rows of its own to check, so it keeps no monitor
+    target. Any other view is reported as `pinned` by a person, `skipped` or with `no_definition`, and left alone.
+    """
+    with Workspace(spark, input_dir, output_dir) as workspace:
+        facts = view_facts(workspace)
+
+        def classify() -> DataFrame:
+            entries, targets = workspace.read(tables.CATALOG), workspace.read(tables.TARGETS)
+            report = views.classification(facts, entries)
+            of_tables = targets.join(report.where("outcome = 'classified'"), TABLE, "left_anti")
+            concurrently(
+                spark,
+                lambda: store_catalog(workspace, materialize(catalog.merge_views(entries, facts))),
+                lambda: workspace.replace(tables.TARGETS, of_tables),
+            )
+            return report
+
+        classified = workspace.redoable(classify)
+    return classified.result
+
+
 def view_lineage(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -139,6 +139,9 @@ SEGMENT_PROFILES = Table("segment_profiles")
 MEASURE_PROFILES = Table("measure_profiles")
 CATALOG_FINDINGS = Table("catalog_findings")
 MEASURED_LINKS = Table("measured_links")
+MEASURED_JOINS = Table("measured_joins")
+CONCEPT_ROWS = Table("concept_rows")
+REFUSED_CONCEPTS = Table("refused_concepts")
 VIEW_LINEAGE = Table("view_lineage")
 
 # The histories that gain a small folder with each run. The cycles merge those of past days.
