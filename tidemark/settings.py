@@ -29,6 +29,9 @@ HOT_KEY_ROWS = Setting("spark.tidemark.hotKeyRows", "500000", int)
 # The measured size up to which per-table settings are broadcast to the warehouse rows.
 BROADCAST_BYTES = Setting("spark.tidemark.broadcastBytes", "67108864", int)
 
+# The parts into which a new stream divides its keys. A late row makes it read the history of one part.
+STREAM_BUCKETS = Setting("spark.tidemark.streamBuckets", "8", int)
+
 # The databases whose values no profile or inferred annotation may expose, separated by commas.
 SENSITIVE_DATABASES = Setting("spark.tidemark.sensitiveDatabases", "people_hr", _names)
 

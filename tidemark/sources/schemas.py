@@ -107,11 +107,11 @@ ERROR_BURSTS = """
     first_log_id bigint
 """
 
-EMITTED_ALERTS = "alert_type string, service_name string, fired_at timestamp, severity string"
+EMITTED_ALERTS = "alert_type string, service_name string, fired_at timestamp, severity string, bucket int"
 
 INCIDENT_EVENTS = """
     result_id bigint, event_type string, event_at timestamp, opened_result_id bigint, database_name string,
-    table_name string, variable string, check_type string, severity string, opened_at timestamp
+    table_name string, variable string, check_type string, severity string, opened_at timestamp, bucket int
 """
 
 SEGMENT_ACTIVITY = """

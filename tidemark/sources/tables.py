@@ -29,7 +29,8 @@ class Table:
 
     Until a job first writes it, reading it gives its `export`, passed through `shape`, or else no rows of its `schema`.
     A history names the timestamp or date it is `timed_by`, so that a run rereads and rewrites only the part it touches.
-    If it is `by_day`, every write is divided into folders of one UTC day.
+    If it is `by_day`, every write is divided into folders of one UTC day. If it is `by_bucket`, its rows have a column
+    `bucket` that follows from their key, and a folder holds only one bucket.
     """
 
     name: str
@@ -39,6 +40,7 @@ class Table:
     export: Export | None = None
     shape: Callable[[DataFrame], DataFrame] | None = None
     schema: str | None = None
+    by_bucket: bool = False
 
 
 def _exported(name: str, schema: str, optional: bool = False) -> Table:
@@ -151,12 +153,12 @@ RUN_HISTORIES = (SERVICE_HEALTH, ALERT_QUEUE, CHECK_RESULTS, PROVIDER_STATUS, AP
 COUNTED_LINES = Table("counted_lines", ("log_id",), "ts", by_day=True)
 HOURLY_COUNTS = Table("hourly_counts", timed_by="window_start", by_day=True, schema=schemas.HOURLY_COUNTS)
 ERROR_LINES = Table("error_lines", ("log_id",), "ts", by_day=True)
-ERROR_BURSTS = Table("error_bursts", timed_by="ended_at", schema=schemas.ERROR_BURSTS)
-ALERT_CANDIDATES = Table("alert_candidates", timed_by="fired_at")
-EMITTED_ALERTS = Table("emitted_alerts", timed_by="fired_at", schema=schemas.EMITTED_ALERTS)
-SCOPED_RESULTS = Table("scoped_results", timed_by="run_ts")
-INCIDENT_EVENTS = Table("incident_events", timed_by="event_at", schema=schemas.INCIDENT_EVENTS)
-OPEN_INCIDENT_EVENTS = Table("open_incident_events", schema=schemas.INCIDENT_EVENTS)
+ERROR_BURSTS = Table("error_bursts", timed_by="ended_at", by_day=True, schema=schemas.ERROR_BURSTS)
+ALERT_CANDIDATES = Table("alert_candidates", timed_by="fired_at", by_bucket=True)
+EMITTED_ALERTS = Table("emitted_alerts", timed_by="fired_at", schema=schemas.EMITTED_ALERTS, by_bucket=True)
+SCOPED_RESULTS = Table("scoped_results", timed_by="run_ts", by_bucket=True)
+INCIDENT_EVENTS = Table("incident_events", timed_by="event_at", schema=schemas.INCIDENT_EVENTS, by_bucket=True)
+OPEN_INCIDENT_EVENTS = Table("open_incident_events", schema=schemas.INCIDENT_EVENTS, by_bucket=True)
 SEGMENT_ACTIVITY = Table("segment_activity", schema=schemas.SEGMENT_ACTIVITY)
 SEGMENT_VERDICTS = Table("segment_verdicts")
 CURRENT_ROWS = Table("current_rows")

@@ -164,6 +164,13 @@ class Workspace:
 
         self.redoable(change)
 
+    def amend(self, table: Table, added: DataFrame, withdrawn: DataFrame) -> None:
+        """Add some rows and take others out. Only the folders that may hold the latter are rewritten."""
+        if spans := self._spans(table, withdrawn, None):
+            stored = self.read(table, within=spans)
+            added = stored.exceptAll(withdrawn.select(*stored.columns)).unionByName(added)
+        self._write(table, added, spans)
+
     def compact(self, table: Table, within: Span = ALL_TIME) -> None:
         """Merge the folders that runs added to a history, or to a span of it, into one per day.
 
@@ -205,7 +212,7 @@ class Workspace:
         rows = self.read(table, within=spans)
         within = F.lit(True)
         if table.timed_by:
-            within = _time(table, rows).between(*(F.timestamp_micros(F.lit(end)) for end in spans.hull))
+            within = _time(table, rows).between(*(F.timestamp_micros(F.lit(end)) for end in spans.hull[:2]))
         return rows.where(within), rows.where(~within)
 
     def _write(self, table: Table, rows: DataFrame, replacing: Span | Spans = NO_TIME) -> Written:
@@ -216,23 +223,25 @@ class Workspace:
         return written
 
     def _write_folders(self, table: Table, rows: DataFrame, replacing: Span | Spans) -> Written:
-        if table.timed_by is None:
-            return self.store.write(table.name, rows, replacing=replacing)
+        time = _time(table, rows) if table.timed_by else None
+        if time is None or table.by_bucket:
+            return self.store.write(table.name, rows, time, replacing=replacing, by_bucket=table.by_bucket)
         # Rewritten rows are divided by day too, so that the next change to them rewrites one day at most.
-        time, by_day = _time(table, rows), table.by_day or bool(self.store.paths(table.name, replacing))
+        by_day = table.by_day or bool(self.store.paths(table.name, replacing))
         if by_day:
             # Rebalancing gathers each day into few files, and still splits a day that is too large for one task.
             rows = rows.withColumn("_day", utc_day(time)).hint("rebalance", "_day").drop("_day")
         return self.store.write(table.name, rows, time, by_day, replacing)
 
     def _spans(self, table: Table, rows: DataFrame, at: datetime | None) -> Spans:
-        """The span of the rows on each day that has any."""
+        """The span of the rows on each day, and in each bucket, that has any."""
         if table.timed_by is None:
             return Spans([ALL_TIME])
         if at is not None:
             return Spans([Span.at(at)])
-        time = _time(table, rows)
-        return Spans(Span(*ends) for _, *ends in rows.groupBy(utc_day(time)).agg(*span_bounds(time)).collect())
+        time, bucket = _time(table, rows), ["bucket"] if table.by_bucket else []
+        days = rows.groupBy(utc_day(time), *bucket).agg(*span_bounds(time)).select("first", "last", *bucket)
+        return Spans(Span(*held) for held in days.collect())
 
     def _conform(self, table: Table, rows: DataFrame, schema: StructType) -> DataFrame:
         """Give rows a table's columns and precision. Missing columns become null.

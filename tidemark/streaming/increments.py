@@ -1,14 +1,13 @@
 """What one micro-batch changes in a stored result.
 
 Where order matters, a late row can undo results already written: it may join two bursts, or open an incident earlier.
-Spark's stateful operators cannot take output back, and would have to drop such rows. These functions instead rework
-the stored result from the batch's earliest event on, which for an on-time batch is next to nothing.
+Spark's stateful operators cannot take output back, and would have to drop such rows. These functions instead replay
+each key from its own earliest row in the batch, and return only the `Difference` to the stored result.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.values import percent
@@ -22,7 +21,8 @@ from tidemark.operators.relational.timeline import with_sessions
 from tidemark.operators.warehouse.incidents import SCOPE, incident_history
 from tidemark.session import materialize
 
-_ALERT_KEY = ["alert_type", "service_name"]
+ALERT_KEY = ["alert_type", "service_name"]
+
 _COUNTED = {
     "request_count": logs.IS_REQUEST,
     "error_count": logs.IS_SERVER_ERROR,
@@ -51,26 +51,43 @@ def hourly_counts(lines: DataFrame, earlier: DataFrame | None = None) -> DataFra
     )
 
 
-def _rework(stored: DataFrame, at: str, since: datetime, touched: DataFrame, reworked: DataFrame) -> DataFrame:
-    """The stored rows, with those of the touched keys from `since` on exchanged for reworked ones."""
-    marked = join_lookup(stored, touched.selectExpr("*", "true AS touched"), touched.columns, "left")
-    kept = marked.where(F.isnull("touched") | (F.col(at) < since)).drop("touched")
-    return reworked.where(F.col(at) >= since).unionByName(kept)
+class Difference(NamedTuple):
+    """The rows to add to a stored table, and those to take out of it."""
+
+    added: DataFrame
+    withdrawn: DataFrame
+
+    @classmethod
+    def between(cls, stored: DataFrame, replayed: DataFrame) -> Self:
+        signed = stored.selectExpr("*", "-1 AS sign").union(replayed.selectExpr(*stored.columns, "1"))
+        net = materialize(signed.groupBy(*stored.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
+        return cls(net.where("sign > 0").drop("sign"), net.where("sign < 0").drop("sign"))
 
 
-def _touched(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return batch.select(*keys).distinct()
+def alert_windows(batch: DataFrame) -> DataFrame:
+    """Per key of a batch of candidates, the time `since` and `until` which its alerts are to be replayed at first."""
+    ends = F.min("fired_at").alias("since"), (F.max("fired_at") + COOLDOWN).alias("until")
+    return batch.groupBy(*ALERT_KEY, "bucket").agg(*ends)
 
 
-def rework_alerts(batch: DataFrame, candidates: DataFrame, emitted: DataFrame, since: datetime) -> DataFrame:
-    """Judge the candidates from `since` on again. An alert `emitted` just before that carries its cooldown in."""
-    touched = _touched(batch, _ALERT_KEY)
-    fired_at = F.col("fired_at")
-    cooling = emitted.where((fired_at > since - COOLDOWN) & (fired_at < since)).select(*candidates.columns)
-    replayed = join_lookup(candidates.where(fired_at >= since).union(cooling), touched, _ALERT_KEY, "left_semi")
-    passed = throttle(replayed.distinct(), _ALERT_KEY, "fired_at", COOLDOWN, census=candidates)
-    reworked = passed.select(*_ALERT_KEY, "fired_at", candidate_severity().alias("severity"))
-    return _rework(emitted, "fired_at", since, touched, reworked)
+def replay_alerts(windows: DataFrame, candidates: DataFrame, emitted: DataFrame) -> tuple[Difference, DataFrame]:
+    """Judge each key's candidates in its window again. An alert `emitted` just before that carries its cooldown in.
+
+    If the replay and the stored alerts agree in the window's last cooldown, they agree ever after. Returns the
+    difference for the keys where they do, and the windows of the others, which have to be replayed further.
+    """
+    fired_at, since, until = F.col("fired_at"), F.col("since"), F.col("until")
+
+    def within(rows: DataFrame, start: Column = since) -> DataFrame:
+        return join_lookup(rows.drop("bucket"), windows, ALERT_KEY).where(fired_at.between(start, until))
+
+    event = [*ALERT_KEY, "fired_at"]
+    cooling = within(emitted, since - COOLDOWN).where(fired_at < since)
+    judged = within(candidates).select(event).union(cooling.select(event)).distinct()
+    passed = throttle(judged, ALERT_KEY, "fired_at", COOLDOWN, census=candidates)
+    changes = Difference.between(within(emitted), within(passed).withColumn("severity", candidate_severity()))
+    apart = changes.added.union(changes.withdrawn).where(fired_at > until - COOLDOWN).select(*windows.columns).distinct()
+    return Difference(*(rows.join(apart, ALERT_KEY, "left_anti").select(*emitted.columns) for rows in changes)), apart
 
 
 def incident_events(incidents: DataFrame) -> DataFrame:
@@ -86,29 +103,42 @@ def incident_events(incidents: DataFrame) -> DataFrame:
     return events.where("result_id IS NOT NULL")
 
 
-def rework_events(
-    batch: DataFrame, results: DataFrame, recent: DataFrame, still_open: DataFrame, since: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Derive the `recent` events from `since` on again, and the opening events of the incidents that are `still_open`.
+def replay_events(
+    batch: DataFrame, results: DataFrame, events: DataFrame, still_open: DataFrame
+) -> tuple[Difference, DataFrame]:
+    """Derive each scope's `events` again from its first result in the batch on, and also those that are `still_open`.
 
     An incident that was open then is still open or was resolved since, so no earlier event has to be read. It is
     carried in as its opening result.
     """
-    touched = _touched(batch, SCOPE)
-    open_then = still_open.unionByName(recent.where(F.col("event_at") >= since)).where(F.col("opened_at") < since)
-    status = "IF(severity = 'critical', 'fail', 'warn') AS status"
-    openings = open_then.selectExpr(*SCOPE, "opened_at AS run_ts", "opened_result_id AS result_id", status)
-    replayed = join_lookup(results.where(F.col("run_ts") >= since).unionByName(openings), touched, SCOPE, "left_semi")
-    history = materialize(incident_history(replayed, census=results))
-    open_now = incident_events(history.where("resolved_at IS NULL"))
+    starts = batch.groupBy(*SCOPE, "bucket").agg(F.min("run_ts").alias("since"))
+
+    def with_start(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows.drop("bucket"), starts, SCOPE)
+
+    recent = with_start(events).where("event_at >= since")
+    open_then = with_start(still_open).unionByName(recent).where("opened_at < since")
+    openings = open_then.selectExpr(*SCOPE, "opened_at", "opened_result_id", "IF(severity = 'critical', 'fail', 'warn')")
+    later = with_start(results).where("run_ts >= since").select(*SCOPE, "run_ts", "result_id", "status")
+    history = materialize(incident_history(later.union(openings), census=results))
+    replayed = with_start(incident_events(history)).where("event_at >= since")
+    open_now = with_start(incident_events(history.where("resolved_at IS NULL"))).select(*still_open.columns)
     return (
-        _rework(recent, "event_at", since, touched, incident_events(history)),
-        open_now.unionByName(still_open.join(touched, SCOPE, "left_anti")),
+        Difference.between(recent.select(*events.columns), replayed),
+        open_now.unionByName(still_open.join(starts, SCOPE, "left_anti")),
     )
 
 
-def merge_bursts(lines: DataFrame, bursts: DataFrame) -> DataFrame:
-    """Merge distinct new error lines into `bursts`. A line is a burst of one, and bursts within the gap become one."""
+def merge_bursts(lines: DataFrame, bursts: DataFrame) -> Difference:
+    """What distinct new error lines change in `bursts`, of which only those beside a service's lines take part."""
+    ends = (F.min("ts") - BURST_GAP).alias("since"), (F.max("ts") + BURST_GAP).alias("until")
+    near = join_lookup(bursts, lines.groupBy("service_name").agg(*ends), ["service_name"])
+    beside = near.where("ended_at >= since AND started_at <= until").select(*bursts.columns)
+    return Difference.between(beside, _merged(lines, beside))
+
+
+def _merged(lines: DataFrame, bursts: DataFrame) -> DataFrame:
+    """A line is a burst of one, and bursts within the gap become one."""
     singles = lines.selectExpr(
         "service_name",
         "ts AS started_at",
