@@ -1,16 +1,22 @@
 """Inferred annotations: their accuracy on held-out catalog entries, and what they make of hand-built tables."""
 
 import json
+import random
 import re
 import shutil
+from itertools import combinations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.exports import columns, picked
 from tests.support import ago, sample_tables
+from tidemark.operators.warehouse import keys, relationships
 from tidemark.plans.catalog import jobs
 from tidemark.plans.reconciliation.jobs import reconcile_references
 
+CAPTURED = "1L AS _peerdb_version", "0Y AS _peerdb_is_deleted", "timestamp(NULL) AS _peerdb_synced_at"
+
 
 def test_held_out_catalog_entries_are_recovered(standard_session, tmp_path):
     samples = sample_tables("sf0.1")
@@ -83,7 +89,7 @@ def test_peers_overrule_the_name_but_a_table_never_votes_for_itself(exports):
     assert found == [*((name, "sales", "audit", "audit") for name in names), ("stock", "inventory", None, "inventory")]
 
 
-def test_versions_that_count_up_make_no_key_and_an_unproved_key_never_deduplicates(exports):
+def test_versions_that_count_up_prove_no_key_and_an_unproved_key_never_deduplicates(exports):
     lines = {
         "single": [(n, 1) for n in range(200)],
         "some_double": [(n, line) for n in range(200) for line in range(1 + (n % 10 == 0))],
@@ -98,7 +104,7 @@ def test_versions_that_count_up_make_no_key_and_an_unproved_key_never_deduplicat
         exports.add("mirror_rows", *({"table_name": name, "customer_id": (r["order_id"] or 0) % 5, **r} for r in rows))
     found = picked(exports.run(jobs.infer_table_annotations), "table_name", "business_key", "annotation")
     assert [(name, key, json.loads(answer)["dedup_key"]) for name, key, answer in found] == [
-        ("keyless", "", []),
+        ("keyless", "customer_id", []),
         ("single", "order_id", ["order_id"]),
         ("some_double", "order_id,line_no", ["order_id", "line_no"]),
         ("triple", "order_id,line_no", ["order_id", "line_no"]),
@@ -106,7 +112,7 @@ def test_versions_that_count_up_make_no_key_and_an_unproved_key_never_deduplicat
     ]
 
 
-def test_a_proved_key_is_found_however_many_versions_it_has(exports):
+def test_a_key_is_found_however_many_versions_it_has(exports):
     histories = {
         "days_10": [(n, day) for n in range(30) for day in range(10)],
         "days_11": [(n, day) for n in range(30) for day in range(11)],
@@ -120,10 +126,40 @@ def test_a_proved_key_is_found_however_many_versions_it_has(exports):
     found = picked(exports.run(jobs.infer_table_annotations), "table_name", "business_key", "annotation")
     assert [(name, key, json.loads(answer)["dedup_key"]) for name, key, answer in found] == [
         *((f"days_{days}", "order_id", ["order_id"]) for days in (10, 11, 40)),
-        ("referring", "", []),
+        ("referring", "order_id", []),
     ]
 
 
+def test_among_twenty_identifiers_few_combinations_meet_the_rows(spark, monkeypatch):
+    chance, names, planted = random.Random(1), [f"c{n}_id" for n in range(20)], (3, 8, 11, 16, 19)
+    records = [[chance.randrange(3) for _ in names] for _ in range(3**5)]
+    for number, record in enumerate(records):
+        for digit, place in enumerate(planted):
+            record[place] = number // 3**digit % 3
+    every = (places for size in range(1, 6) for places in combinations(range(20), size))
+    smallest = next(own for own in every if len({tuple(record[n] for n in own) for record in records}) == len(records))
+
+    clashes, met = keys._clashes, []
+    monkeypatch.setattr(keys, "_clashes", lambda rows, tried: met.append(tried.count()) or clashes(rows, tried))
+    named = "'shop' AS database_name", "'wide' AS table_name"
+    rows = spark.createDataFrame(pa.table(list(zip(*records)), names)).coalesce(1).selectExpr(*named, "*", *CAPTURED)
+    layout = f"transform(array{tuple(names)}, name -> struct(name AS column_name, 'Int64' AS column_type))"
+    table = spark.range(1).selectExpr(*named, "'MergeTree' AS engine", "'' AS sorting_key", f"{layout} AS column_list")
+    assert picked(keys.find_keys(rows, table), "measured_key") == [[names[n] for n in smallest]]
+    assert sum(met) <= 40
+
+
+def test_tables_that_share_their_ids_are_paired_once_and_not_id_by_id(spark, monkeypatch):
+    candidates, paired = relationships._candidates, []
+    monkeypatch.setattr(relationships, "_candidates", lambda *own: paired.extend(own) or candidates(*own))
+    named = "'shop' AS database_name", "concat('t', id % 200) AS table_name"
+    rows = spark.range(200 * 500).selectExpr(*named, "id DIV 200 AS order_id", *CAPTURED)
+    layout = "array(struct('order_id' AS column_name, 'Int64' AS column_type)) AS column_list"
+    listed = spark.range(200).selectExpr(*named, layout, "true AS may_refer", "'order_id' AS key_column")
+    assert picked(relationships.find_links(rows, listed), "matched_rows") == [500] * (200 * 199)
+    assert [side.count() for side in paired] == [200, 200]
+
+
 def test_date_segment_and_scope_are_found_behind_many_other_columns(exports):
     fillers = {f"day_{n}": "Date" for n in range(12)} | {f"note_{n}": "String" for n in range(40)}
     layout = columns(**fillers, salesdate="String", platform="String", brand="String")
