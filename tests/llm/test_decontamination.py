@@ -52,7 +52,7 @@ def test_a_name_with_an_accent_inside_fills_one_slot(spark):
     assert leaks.select("doc_id", "coverage", "reparameterised").collect() == [(1, 1, True)]
 
 
-def test_questions_that_are_mostly_numbers_and_units_are_found_by_their_values(spark):
+def test_questions_that_are_mostly_numbers_and_units_are_found_with_any_values_if_they_have_wording(spark):
     items = [
         "What is the median of 3, 7, 8, 12, 15, 21 and 30?",
         "What is 12 + 7 - 3 * 4 / 2 + 9?",
@@ -61,7 +61,86 @@ def test_questions_that_are_mostly_numbers_and_units_are_found_by_their_values(s
     ]
     others = ["What is 1 + 2 - 5 * 6 / 8 + 4?", "Walk 2 mi 40 yd to miles.", "1, 4, 9, 16, 25, 36, 49, 64, 81, 100"]
     found = leaks_among(spark, in_prose([*items, *map(str.upper, items), *others]), items)
-    assert found == [(n, n % len(items), 1, False) for n in range(2 * len(items))]
+    assert found == [*((n, n % len(items), 1, False) for n in range(2 * len(items))), (8, 1, 1, True)]
+
+
+FORMS = [
+    "Sort these numbers from least to greatest: {numbers}.",
+    "What is the median of {numbers} and {x}?",
+    "Find the mean of {numbers}.",
+    "Convert {x} {u} {y} {v} to {w}.",
+    "Convert {x} {u} to {v}.",
+    "Simplify {x} / {y} + {z} / {y}.",
+    "Add {numbers}.",
+    "{a} runs {x} {u} in {y} minutes. How long does {a} need for {z} {u}?",
+    "{a} scored {numbers} and {b} scored {x}, {y}, {z}. Who did better?",
+    "If {a} owes {b} {x} coins and pays back {y}, what does {a} still owe {b}?",
+]
+
+
+def filled(form: str, draw: random.Random) -> str:
+    names = draw.sample(["Ann", "Li Wei", "Omar", "Zoë", "Mary Jane", "Karl"], 2)
+    numbers = draw.sample([*map(str, range(100, 900)), "3.5", "seven", "twenty-one"], 15)
+    units = draw.sample(["km", "m", "feet", "miles", "yards", "cm"], 3)
+    values = dict(zip("abxyzuvw", [*names, *numbers[:3], *units]))
+    return form.format(**values, numbers=", ".join(numbers[3 : draw.randint(6, 15)]))
+
+
+def test_generated_variants_are_found_and_other_sentences_about_such_values_are_not(spark):
+    others = [
+        "Rooms {numbers} are closed.", "Pages {numbers}.", "Walk {x} {u} {y} {v} to {a}.", "{a} scored {numbers}.",
+        "The median of {numbers} is unknown.", "Dated {x} / {y} / {z}.", "{a} runs {x} {u} in {y} minutes.",
+    ]
+    draw = random.Random(6)
+    items, planted = [filled(form, draw) for form in FORMS], [filled(FORMS[n % 10], draw) for n in range(400)]
+    found = leaks_among(spark, in_prose([*planted, *(filled(others[n % 7], draw) for n in range(400))]), items)
+    assert found == [(n, n % 10, 1, True) for n in range(400)]
+
+
+def test_slots_and_their_consistency_equal_brute_force(spark):
+    draw = random.Random(9)
+    pools = {"name": ["Ann", "Bob", "Eve", "Max"], "number": ["3", "7", "12", "40"], "unit": ["kg", "km", "cm"]}
+    kinds = {value: kind for kind, pool in pools.items() for value in pool}
+
+    def words(seed: int, size: int) -> list[str]:
+        return [f"{word}x" for word in prose(seed, size).lower().replace(".", "").split()]
+
+    wordings = (words(n, 10 + 4 * n) for n in range(8))
+    items = [[draw.choice([*kinds]) if at % 3 == 1 else word for at, word in enumerate(own)] for own in wordings]
+    texts = []
+    for n in range(150):
+        swap = {old: new for pool in pools.values() for old, new in zip(pool, draw.sample(pool, len(pool)))}
+        quote = [
+            draw.choice(pools[kinds[word]]) if word in kinds and draw.random() < 0.3 else swap.get(word, word)
+            for word in items[n % 8]
+            if draw.random() > 0.03
+        ]
+        texts.append([*words(100 + n, 5), *quote, *words(300 + n, 5)])
+
+    def covered(text: list[str], item: list[str]) -> set[int]:
+        theirs, ours, found = [kinds.get(word, word) for word in text], [kinds.get(word, word) for word in item], set()
+        for shift in range(-len(item), len(text)):
+            starts = [at for at in range(max(0, -shift), len(item) - 7) if ours[at:][:8] == theirs[at + shift :][:8]]
+            places = {at + step for at in starts for step in range(8)}
+            slots = [(item[at], text[at + shift]) for at in places if item[at] in kinds]
+            names = {slot for slot in slots if kinds[slot[0]] == "name"}
+            conflicts = len(set(slots)) - len(dict(slots)) + len(names) - len({given for _, given in names})
+            found |= places if 5 * conflicts <= len(slots) else set()
+        return found
+
+    sizes = [(d, i, len(covered(text, item))) for d, text in enumerate(texts) for i, item in enumerate(items)]
+    expected = [(d, i, size) for d, i, size in sizes if size >= min(13, len(items[i]))]
+    docs, questions = ([(n, " ".join(own)) for n, own in enumerate(side)] for side in (texts, items))
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, questions))
+    assert sorted(leaks.select("doc_id", "item_id", "matched_tokens").collect()) == expected
+    assert 40 < len(expected) < 130
+
+
+def test_a_long_instruction_that_many_questions_share_is_no_leak(spark):
+    instruction = "read the following question with care and then give only the letter of the single best answer"
+    items = [f"{instruction} {prose(3000 + n, 30).lower()}" for n in range(300)]
+    texts = [f"{prose(1000 + n, 20)} {instruction} {prose(2000 + n, 20)}" for n in range(300)]
+    assert leaks_among(spark, [*texts, *in_prose([items[7]])], items) == [(300, 7, 1, False)]
 
 
 def test_a_name_or_number_of_several_words_fills_one_slot(spark):
@@ -103,9 +182,14 @@ def test_arithmetic_signs_count_but_hyphens_and_layout_do_not(spark):
 def test_the_shortest_questions_are_found_where_they_stand_alone(spark):
     items = ["Who wrote Hamlet?", "6 * 7", "Photosynthesis"]
     quoting = ["Quiz\r\nwho wrote hamlet\r\nhints", "Q: Who wrote Hamlet? Guess.", 'we ask "Who wrote Hamlet" again']
-    clean = ["the man who wrote Hamlet died", "Who wrote Macbeth?", "6 + 7", "Who wrote", "Hamlet", "On photosynthesis"]
-    found = leaks_among(spark, [*quoting, "6*7 = ?", "- 2 * 3\n- 6 * 7 =\n- 8 * 9", "PHOTOSYNTHESIS", *clean], items)
-    assert found == [(doc_id, item_id, 1, False) for doc_id, item_id in enumerate([0, 0, 0, 1, 1, 2])]
+    quoting += ["the quiz asks who wrote Hamlet? and so on", "6*7 = ?", "- 2 * 3\n- 6 * 7 =\n- 8 * 9", "PHOTOSYNTHESIS"]
+    clean = ["the man who wrote Hamlet died", "Eve wrote Emma.", "6 + 7", "Who wrote", "Hamlet", "On photosynthesis"]
+    found = leaks_among(spark, [*quoting, "Who wrote Macbeth?", *clean], items)
+    assert found == [(doc_id, item_id, 1, doc_id == 7) for doc_id, item_id in enumerate([0, 0, 0, 0, 1, 1, 2, 0])]
+
+    docs, questions = documents(spark, list(enumerate(clean))), benchmark(spark, list(enumerate(items)))
+    anywhere = find_leaks(docs, questions, min_embedded_tokens=1)
+    assert sorted(anywhere.select("doc_id", "item_id").collect()) == [(0, 0), (5, 2)]
 
 
 @pytest.mark.parametrize("filter_cells", [1, decontamination.MAX_FILTER_CELLS])

@@ -3,11 +3,13 @@
 Both sides are read as templates, and windows of these are joined by hash. A match counts only if the document fills
 the question's slots consistently: what is one name or number throughout the question must be one in the document too.
 
-A stock phrase may stand in thousands of questions and a third of all documents. So questions do not meet documents, but
-the distinct excerpts that documents share with the benchmark, and only those whose template could make a leak at all.
+A stock phrase may stand in thousands of questions and a third of all documents, so a question is sought by its own
+part only. And questions do not meet documents, but the distinct excerpts that documents share with the benchmark, and
+only those whose template could make a leak at all.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,6 @@ from tidemark.llm.rows import ROW_KEY, attach, row_key, store_step, without
 from tidemark.llm.templates import LITERAL, NAME, SIGN, Templates
 from tidemark.operators.relational.skew import join_lookup
 
-# A question with fewer tokens is told from ordinary text only as a line, sentence or quotation of its own.
-MIN_ITEM_TOKENS = 5
 # The filter of benchmark windows has at most this many cells of 8 bytes. A fuller one only lets more rows to the join.
 MAX_FILTER_CELLS = 1 << 22
 
@@ -29,11 +29,38 @@ _WINDOW_COLUMNS = (
     "n_tokens bigint, start bigint, window_hash bigint, kinds array<tinyint>, values array<bigint>, "
     "edges array<bigint>, joined boolean"
 )
+# What sets the hash of a window that stands out apart from that of the same window in running text.
+_STANDING_OUT = np.uint64(0x5555555555555555)
+_PLACES = "sequence(edges[0], edges[size(kinds)] - 1)"
 _ITEM = ("item_id", "item_hash", "n_tokens")
 _LEAK = ("item_id", "matched_tokens", "coverage", "reparameterised")
 
 
-def _windows(rows: DataFrame, keys: Sequence[str], widths: Sequence[int], window: int, wanted: Callable) -> DataFrame:
+@dataclass(frozen=True)
+class Thresholds:
+    """How much of a question makes a leak.
+
+    - `window`, `min_tokens`: shared windows of that width must cover so many of its tokens, or all of a shorter one.
+    - `min_consistency`: the share of slots that must be filled without conflict, in each place where it is matched.
+    - `max_sharing`: a passage that questions of more different templates share, such as an instruction, is not theirs.
+      A question that consists of such passages keeps the least shared.
+    - `min_embedded_tokens`: a shorter question is told from ordinary text only if it is a line, sentence or quotation
+      of its own or ends in a question mark. With 1, every question is found anywhere.
+    """
+
+    window: int = 8
+    min_tokens: int = 13
+    min_consistency: float = 0.8
+    max_sharing: int = 20
+    min_embedded_tokens: int = 5
+
+    def must_stand_out(self, n_tokens: int | np.ndarray) -> bool | np.ndarray:
+        return n_tokens < min(self.min_embedded_tokens, self.window + 1)
+
+
+def _windows(
+    rows: DataFrame, keys: Sequence[str], widths: Sequence[int], limits: Thresholds, wanted: Callable
+) -> DataFrame:
     """The template windows of each `text` that `wanted` picks, with names read both as slots and as words.
 
     A third reading joins values of several words. It cannot replace the others, since a capitalised word beside a
@@ -44,13 +71,15 @@ def _windows(rows: DataFrame, keys: Sequence[str], widths: Sequence[int], window
         single, parts = Templates.of(batch["text"]), []
         readings = (single, False), (single, True), (single.with_runs_joined(), True)
         for width in widths:
-            is_short = width < min(MIN_ITEM_TOKENS, window)
-            for templates, names_as_slots in readings[:1] if is_short else readings:
-                starts, hashes = (
-                    templates.sentence_hashes(width) if is_short else templates.window_hashes(width, names_as_slots)
-                )
-                picked = wanted(templates, width, starts, hashes)
-                parts.append(templates.describe(starts[picked], hashes[picked], width, names_as_slots))
+            for templates, names_as_slots in readings:
+                starts, hashes = templates.window_hashes(width, names_as_slots)
+                forms = [(starts, hashes, False)]
+                if limits.must_stand_out(width):
+                    apart = templates.stand_out(starts, width)
+                    forms.append((starts[apart], hashes[apart] ^ _STANDING_OUT, True))
+                for starts, hashes, standing_out in forms:
+                    picked = wanted(templates, width, starts, hashes, standing_out)
+                    parts.append(templates.describe(starts[picked], hashes[picked], width, names_as_slots))
         text_no, *columns = (found := pa.concat_batches(parts)).columns
         return pa.record_batch([*batch.select(keys).take(text_no).columns, *columns], [*keys, *found.column_names[1:]])
 
@@ -58,15 +87,33 @@ def _windows(rows: DataFrame, keys: Sequence[str], widths: Sequence[int], window
     return map_batches(texts, step, ", ".join([*(f"{key} bigint" for key in keys), _WINDOW_COLUMNS]))
 
 
-def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
+def _benchmark_windows(benchmark: DataFrame, limits: Thresholds) -> DataFrame:
     """All windows of all questions. A question shorter than a window is one window."""
 
-    def wanted(templates: Templates, width: int, starts: np.ndarray, _: np.ndarray) -> np.ndarray:
+    def wanted(templates: Templates, width: int, starts: np.ndarray, _: np.ndarray, standing_out: bool) -> np.ndarray:
         lengths = np.diff(templates.bounds)
-        return np.repeat(np.minimum(lengths, window) == width, lengths)[starts]
+        fits = (np.minimum(lengths, limits.window) == width) & (limits.must_stand_out(lengths) == standing_out)
+        return np.repeat(fits, lengths)[starts]
 
     items = benchmark.select(F.col("item_id").cast("bigint"), F.xxhash64("text").alias("item_hash"), "text").distinct()
-    return _windows(items, ["item_id", "item_hash"], range(1, window + 1), window, wanted)
+    return _windows(items, ["item_id", "item_hash"], range(1, limits.window + 1), limits, wanted)
+
+
+def _own_windows(windows: DataFrame, max_sharing: int) -> DataFrame:
+    """The windows within each question's own part, with that part's `n_tokens`."""
+    general = windows.where("joined").selectExpr("item_hash", "window_hash", f"{_PLACES} AS places")
+    template = F.expr("xxhash64(sort_array(collect_set(window_hash))) AS template")
+    typed = general.join(general.groupBy("item_hash").agg(template), "item_hash")
+    sharing = typed.groupBy("window_hash").agg(F.count_distinct("template").alias("sharing"))
+    stock = store_step(sharing.where(F.col("sharing") > max_sharing))
+    if stock.isEmpty():
+        return windows
+    rated = join_lookup(general, stock, ["window_hash"], "left").fillna({"sharing": 0})
+    marked = rated.selectExpr("*", "sharing = min(sharing) OVER (PARTITION BY item_hash) AS is_own")
+    foreign = "array_except(flatten(collect_list(places)), flatten(collect_list(places) FILTER (WHERE is_own)))"
+    parted = windows.join(marked.groupBy("item_hash").agg(F.expr(foreign).alias("stock")), "item_hash")
+    own = parted.where(f"NOT arrays_overlap({_PLACES}, stock)").withColumn("n_tokens", F.expr("n_tokens - size(stock)"))
+    return store_step(own.drop("stock"))
 
 
 def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
@@ -78,19 +125,19 @@ def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
     return cells.view(np.uint64)
 
 
-def _suspect_windows(docs: DataFrame, item_windows: DataFrame, window: int) -> DataFrame:
+def _suspect_windows(docs: DataFrame, item_windows: DataFrame, limits: Thresholds) -> DataFrame:
     """The documents' windows that the benchmark may have, so that the rest are never shuffled."""
     n_windows, widths = item_windows.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
     cells = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, n_windows))
 
-    def wanted(_templates: Templates, _width: int, _starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def wanted(_templates: Templates, _width: int, _starts: np.ndarray, hashes: np.ndarray, _: bool) -> np.ndarray:
         cell = cells.value.take(hashes.view(np.int64) & (len(cells.value) - 1))
         passing = np.flatnonzero(cell)
         for shift in map(np.uint64, _FILTER_SHIFTS):
             passing = passing[cell[passing] >> (hashes[passing] >> shift & 63) & 1 == 1]
         return passing
 
-    return _windows(docs.select(*row_key(), "text"), list(ROW_KEY), widths or [window], window, wanted)
+    return _windows(docs.select(*row_key(), "text"), list(ROW_KEY), widths or [limits.window], limits, wanted)
 
 
 def _excerpts(suspects: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -121,7 +168,7 @@ def _covering(tokens: DataFrame, key: str, min_tokens: int, *others: Column) ->
 def _promising(excerpts: DataFrame, item_windows: DataFrame, min_tokens: int) -> DataFrame:
     """The distinct excerpts that would be a leak if their slots were consistent, which is decided once per template."""
     templates = excerpts.selectExpr("template", "explode(windows.window_hash) AS window_hash").distinct()
-    tokens = item_windows.selectExpr(*_ITEM, "window_hash", "sequence(edges[0], edges[size(kinds)] - 1) AS places")
+    tokens = item_windows.selectExpr(*_ITEM, "window_hash", f"{_PLACES} AS places")
     reached = templates.join(tokens, "window_hash").withColumn("at", F.explode("places"))
     enough = _covering(reached.withColumn("head", F.col("at")), "template", min_tokens).select("template").distinct()
     return join_lookup(excerpts, enough, ["template"], "left_semi").select("excerpt", "windows").distinct()
@@ -167,25 +214,34 @@ def _slot_consistency(aligned: DataFrame) -> DataFrame:
 
 
 def _has_wording(window: int) -> Column:
-    """Whether a place's words fill a third of a window. By slots and signs alone, any date would be a subtraction."""
-    words = F.size(F.filter("tokens", lambda token: token.kind == LITERAL))
-    unsigned = F.size(F.array_distinct(F.filter("tokens", lambda token: token.kind != SIGN)["head"]))
-    return 3 * words >= F.least(unsigned, F.lit(window))
+    """Whether a place with changed values still reads like its question. By slots alone, any date is a subtraction.
 
+    The words that it keeps must fill a third of a window. A whole question only has to keep more than it renames.
+    """
+
+    def count(condition: Callable[[Column], Column]) -> Column:
+        return F.size(F.array_distinct(F.filter("tokens", condition)["head"]))
+
+    words = count(lambda token: token.kind.isin(LITERAL, NAME) & (token.asked == token.given))
+    renamed = count(lambda token: (token.kind == NAME) & (token.asked != token.given))
+    is_wordy = (words > 1) & (3 * words >= F.least(count(lambda token: token.kind != SIGN), F.lit(window)))
+    is_whole = F.expr("size(array_distinct(flatten(transform(tokens, t -> sequence(t.head, t.tail))))) = n_tokens")
+    return is_wordy | ((words > renamed) & is_whole)
 
-def _match_excerpts(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13, min_consistency: float = 0.8
-) -> tuple[DataFrame, DataFrame]:
+
+def _match_excerpts(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> tuple[DataFrame, DataFrame]:
     """The row key and `excerpt` of each document that may hold a question, and the questions in each excerpt."""
-    item_windows = store_step(_benchmark_windows(benchmark, window))
-    excerpts = store_step(_excerpts(_suspect_windows(docs, item_windows, window), item_windows))
-    places = _slot_consistency(_aligned_tokens(_promising(excerpts, item_windows, min_tokens), item_windows))
-    consistent = places.where(F.col("consistency") >= min_consistency).where(~F.col("changed") | _has_wording(window))
+    limits = Thresholds(**thresholds)
+    item_windows = _own_windows(store_step(_benchmark_windows(benchmark, limits)), limits.max_sharing)
+    excerpts = store_step(_excerpts(_suspect_windows(docs, item_windows, limits), item_windows))
+    places = _slot_consistency(_aligned_tokens(_promising(excerpts, item_windows, limits.min_tokens), item_windows))
+    reads_alike = ~F.col("changed") | _has_wording(limits.window)
+    consistent = places.where((F.col("consistency") >= limits.min_consistency) & reads_alike)
     tokens = consistent.select("excerpt", *_ITEM, "joined", "changed", F.inline("tokens"))
     covered = tokens.withColumn("at", F.explode(F.sequence("head", "tail")))
     # A joined slot may differ just by a word beside a verbatim quote, so it is a change only if it adds to the match.
     changed = "max(changed AND NOT joined) OR size(collect_set(IF(changed, NULL, at))) < size(collect_set(at))"
-    leaks = _covering(covered, "excerpt", min_tokens, F.expr(changed).alias("reparameterised"))
+    leaks = _covering(covered, "excerpt", limits.min_tokens, F.expr(changed).alias("reparameterised"))
     leaks = leaks.withColumn("coverage", F.expr("matched_tokens / n_tokens"))
     return excerpts.select(*ROW_KEY, "excerpt"), leaks.select("excerpt", *_LEAK)
 
@@ -193,21 +249,22 @@ def _match_excerpts(
 def find_leaks(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
     """One row per document and question, of `item_id` and `text`, that it contains.
 
-    A document contains a question if shared windows of `window` (8) tokens cover `min_tokens` (13) of the question's
-    tokens, or all of a shorter one, in places where at least `min_consistency` (0.8) of the slots are filled
-    consistently. Returns the row key, `item_id`, `matched_tokens`, their `coverage` of the question, and whether it is
-    `reparameterised`. A name or spelled-out number may be replaced by one of more or fewer words.
+    `Thresholds` says when it does. Returns the row key, `item_id`, `matched_tokens`, their `coverage` of the question's
+    own part, and whether it is `reparameterised`. A name, a spelled-out number or a list of numbers may be replaced by
+    a longer or shorter one. A question without any word, such as "6 * 7", is nothing but its values and must keep them.
 
-    A question of under `MIN_ITEM_TOKENS` tokens must keep its values and be a line, sentence or quotation of its own.
-    Null texts and those without tokens match nothing. Repeated rows on either side are reported once. If either table
-    is empty, so is the result.
+    Null texts and those without tokens match nothing, and texts of any length are searched whole. Repeated rows on
+    either side are reported once, and other columns are not read. If either table is empty, so is the result.
     """
     holders, leaks = _match_excerpts(docs, benchmark, **thresholds)
     return join_lookup(holders, leaks, ["excerpt"]).drop("excerpt")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
-    """All documents, with `contaminated` and their `leaks` as `find_leaks` reports them, ordered by question."""
+    """All documents, with `contaminated` and their `leaks` as `find_leaks` reports them, ordered by question.
+
+    Input columns with these two names are replaced, and all others kept.
+    """
     holders, leaks = _match_excerpts(docs, benchmark, **thresholds)
     listed = leaks.groupBy("excerpt").agg(F.sort_array(F.collect_list(F.struct(*_LEAK))).alias("leaks"))
     flagged = attach(docs, store_step(join_lookup(holders, listed, ["excerpt"]).drop("excerpt")))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from tidemark.llm.batches import hash_strings, hash_windows, list_lengths, offsets, ranges, split_words
 
-LITERAL, NUMBER, UNIT, NAME, SIGN = range(5)
+LITERAL, NUMBER, UNIT, NAME, SIGN, LIST = range(6)
 
 # English number words, and units of length, mass, volume, time, money and proportion.
 NUMBER_WORDS = """
@@ -43,6 +43,7 @@ _ONE_TOKEN = r"^[\p{Lu}\p{Ll}]+$"
 _PUNCTUATION = _TOKEN.sub("", string.punctuation)
 _PAUSE = r"[.,;:!?…。，；：！？][^\pL\pN]*$"
 _STOP = r"""[.:!?…。：！？"'”’»][^\pL\pN]*$"""
+_QUESTION_MARK = r"[?？][^\pL\pN]*$"
 _OPENING_QUOTE = r"""^[^\pL\pN]*["'“‘«]"""
 _TITLE_OR_INITIAL = r"^\PL*(?:Mr|Mrs|Ms|Dr|Prof|(?:\p{Lu}\.)*\p{Lu})\.$"
 
@@ -101,14 +102,20 @@ def _stray_signs(kinds: np.ndarray, values: np.ndarray, pauses: np.ndarray) -> n
     return np.delete(signs, inner[(is_operand(left) | (kinds[left] == UNIT)) & is_operand(right)])
 
 
+def _hashes_at(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the windows at the ascending `starts`. Only their values are read, each once."""
+    lengths = np.minimum(np.diff(starts, append=len(values)), width)
+    return hash_windows(values[ranges(starts, lengths)], width)[offsets(lengths)[:-1]]
+
+
 @dataclass(frozen=True)
 class Templates:
     """The tokens of a batch of texts: their `kinds`, hashes of their case-folded `values`, and each text's `bounds`.
 
     Any capitalised word may be a name. That holds wherever it stands, so a passage reads alike in all surroundings.
     `pauses` marks each gap between tokens in which a clause or text ends, and `stops` each that borders on a line,
-    sentence or quotation. `edges` gives each gap's place among the single tokens, which differs from its own number
-    once runs of them are `joined`.
+    sentence or quotation; `asks` marks those with a question mark. `edges` gives each gap's place among the single
+    tokens, which differs from its own number once runs of them are `joined`.
     """
 
     kinds: np.ndarray
@@ -116,6 +123,7 @@ class Templates:
     bounds: np.ndarray
     pauses: np.ndarray
     stops: np.ndarray
+    asks: np.ndarray
     edges: np.ndarray
     joined: bool = False
 
@@ -143,16 +151,30 @@ class Templates:
         abbreviated = _matching(vocabulary.take(indices[paused]), _TITLE_OR_INITIAL)
         pauses = gaps_before(word_bounds, text_starts, paused[~abbreviated] + 1)
         stops = gaps_before(word_bounds, line_starts, stopped + 1, quoted)
-        return cls(kinds, values, word_bounds[text_starts], pauses, stops, np.arange(len(pauses)))
+        asks = gaps_before(word_bounds, stopped[_matching(vocabulary.take(indices[stopped]), _QUESTION_MARK)] + 1)
+        return cls(kinds, values, word_bounds[text_starts], pauses, stops, asks, np.arange(len(pauses)))
 
     def with_runs_joined(self) -> "Templates":
-        """The reading in which a name or spelled-out number of several words is one slot, with a hash of them all."""
-        later = self._continuations()
+        """The reading in which a name or number of several words, or a list of numbers, is one slot with one value."""
+        joined = self._joining(self._continuations())
+        listed = joined._list_continuations()
+        joined.kinds[listed - 1] = LIST
+        return joined._joining(listed) if len(listed) else joined
+
+    def _joining(self, later: np.ndarray) -> "Templates":
         kept = np.delete(np.arange(len(self.edges)), later)
         values, run = self.values[kept[:-1]], np.searchsorted(kept, later) - 1
         np.add.at(values, run, self.values[later] * (2 * (later - kept[run]) + 1).astype(np.uint64))
         kinds, bounds = self.kinds[kept[:-1]], np.searchsorted(kept, self.bounds)
-        return Templates(kinds, values, bounds, self.pauses[kept], self.stops[kept], self.edges[kept], joined=True)
+        gaps = (marks[kept] for marks in (self.pauses, self.stops, self.asks, self.edges))
+        return Templates(kinds, values, bounds, *gaps, joined=True)
+
+    def _list_continuations(self) -> np.ndarray:
+        """The tokens after the first number in a run of several numbers and their units: "3, 7, 8" or "5 km 300 m"."""
+        at = np.flatnonzero((self.kinds == NUMBER) | (self.kinds == UNIT))
+        begins, is_number = (np.diff(at, prepend=-2) > 1) | self.stops[at], self.kinds[at] == NUMBER
+        run, numbers_before = np.cumsum(begins) - 1, offsets(is_number)[:-1]
+        return at[(numbers_before > numbers_before[begins][run]) & (np.bincount(run, is_number)[run] > 1)]
 
     def _continuations(self) -> np.ndarray:
         """The tokens that carry on a name or number, as in "Li Wei", "twenty-five" and "one hundred and five"."""
@@ -168,34 +190,33 @@ class Templates:
         return np.concatenate([names, spelled[kinds[spelled - 1] == NUMBER], links, links + 1])
 
     def window_hashes(self, width: int, names_as_slots: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The start and hash of each window of a template. One that is mostly slots is told only by its values.
+        """The start and hash of each window of a template.
 
         With `names_as_slots` off, names stay words, and a text reads the same in whatever case it is written.
-        The `joined` reading counts its places differently, so it has hashes of its own.
+        The `joined` reading counts its places differently, so it has hashes of its own. A window that is nothing but
+        slots would match any table, so it is told by its capitalised words, or by its values if it has none.
         """
         slot = (self.kinds != LITERAL) & (self.kinds != SIGN) & (names_as_slots | (self.kinds != NAME))
-        placeholders = hash_strings(pa.array(["", "<number>", "<unit>", "<name>", ""]))
+        placeholders = hash_strings(pa.array(["", "<number>", "<unit>", "<name>", "", "<list>"]))
         starts, slots_before = ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - width + 1, 0)), offsets(slot)
         hashes = hash_windows(np.where(slot, placeholders[self.kinds], self.values), width)[starts]
-        crowded = np.flatnonzero(3 * (slots_before[starts + width] - slots_before[starts]) > 2 * width)
-        hashes[crowded] = self._exact_hashes(starts[crowded], width)
+        bare = np.flatnonzero(slots_before[starts + width] - slots_before[starts] == width)
+        if len(bare):
+            names_before = offsets(self.kinds == NAME)
+            named = names_before[starts[bare] + width] > names_before[starts[bare]]
+            worded = np.where(self.kinds == NAME, self.values, placeholders[self.kinds])
+            for values, own in ((worded, bare[named]), (self.values, bare[~named])):
+                hashes[own] = _hashes_at(values, starts[own], width)
         return starts, ~hashes if self.joined else hashes
 
-    def sentence_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The start of each window that fills whole lines, sentences or quotations, and the hash of its values."""
+    def stand_out(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """Whether each window fills whole lines, sentences or quotations, or ends in a question mark."""
         # Signs at the edge of a line, such as the bullet before an exercise, do not belong to it.
         stops, signs = self.stops.copy(), np.flatnonzero(self.kinds == SIGN)
         runs = signs - np.arange(len(signs))
         outer = signs[np.isin(runs, runs[stops[signs] | stops[signs + 1]])]
         stops[outer] = stops[outer + 1] = True
-        starts = np.flatnonzero(stops[:-width] & stops[width:])
-        starts = starts[starts + width <= self.bounds[np.searchsorted(self.bounds, starts, "right")]]
-        return starts, self._exact_hashes(starts, width)
-
-    def _exact_hashes(self, starts: np.ndarray, width: int) -> np.ndarray:
-        """Hashes of the values in the windows at the ascending `starts`. Only their tokens are read, each once."""
-        lengths = np.minimum(np.diff(starts, append=len(self.values)), width)
-        return hash_windows(self.values[ranges(starts, lengths)], width)[offsets(lengths)[:-1]]
+        return stops[starts] & stops[starts + width] | self.asks[starts + width]
 
     def describe(self, starts: np.ndarray, hashes: np.ndarray, width: int, names_as_slots: bool) -> pa.RecordBatch:
         """Windows as rows: their `text_no`, `n_tokens` of that text, `start` in it, `window_hash`, and their tokens."""
