@@ -1,7 +1,9 @@
 """Writing, deduplicating and reading web archives. All pages are made up for the tests."""
 
+import base64
 import gzip
 import hashlib
+import random
 import zlib
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import frame, in_order
 from tests.support import NOW
 from tidemark.llm.warc import deduplicate_archives, list_archives, read_pages, write_archives
-from tidemark.llm.warc_records import IDENTICAL_PAYLOAD, read_archive
+from tidemark.llm.warc_records import IDENTICAL_PAYLOAD, PAGE_ID, Record, read_archive, write_archive
 
 LOOKS_LIKE_A_RECORD = "<p>é😀</p>\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\x00" * 5
 
@@ -68,6 +70,37 @@ def test_earlier_revisits_follow_their_response_to_a_new_original(spark, tmp_pat
     assert sorted(read.collect()) == [(1, None, 150), (5, 1, 150), (6, 1, 150)]
 
 
+def test_revisits_that_name_no_known_record_are_resolved_by_their_digest(spark, tmp_path):
+    payload, date = b"made-up page", "2024-01-31T00:00:00Z"
+    sha1, md5 = hashlib.sha1(payload), f"md5:{hashlib.md5(payload).hexdigest()}"
+    revisits = [
+        (f"sha1:{base64.b32encode(sha1.digest()).decode()}", None),
+        (f"SHA-1:{sha1.hexdigest().upper()}", "<urn:uuid:unknown>"),
+        (f"sha256:{base64.b32encode(hashlib.sha256(payload).digest()).decode()}", None),
+        (md5, None),
+        *((digest, None) for digest in ("sha1:" + "0" * 40, "sha1:?", "nonsense", None)),
+    ]
+    records = [Record.fresh("response", date, {PAGE_ID: n, "WARC-Payload-Digest": md5}, payload) for n in ("-1", "-2")]
+    for n, (digest, target) in enumerate(revisits):
+        fields = {PAGE_ID: str(n), "WARC-Payload-Digest": digest, "WARC-Refers-To": target}
+        records.append(Record.fresh("revisit", date, fields, b""))
+    archives = frame(spark, [(write_archive(str(tmp_path), date, records),)], archive="string")
+    read = read_pages(archives, payloads=True).where("record_type = 'revisit'")
+    found = sorted(read.select("page_id", "refers_to", "payload").collect())
+    assert found == [(n, -2, payload) if n < 4 else (n, None, None) for n in range(8)]
+
+
+def test_random_pages_equal_brute_force(spark, tmp_path):
+    draw, sizes = random.Random(2), [0, 49, 50, 99, 100, 400]
+    rows = [(n, None, draw.choice("abé") * draw.choice(sizes)) for n in draw.sample(range(999), 200)]
+    expected = []
+    for page_id, _, html in rows:
+        first, size = min(own for own, _, other in rows if other == html), len(html.encode())
+        expected.append((page_id, size, first if size >= 100 and first != page_id else None))
+    read = read_pages(archive(spark, tmp_path, rows, archive_bytes=20_000))
+    assert in_order(read.select("page_id", "payload_bytes", "refers_to").collect()) == in_order(expected)
+
+
 def test_archives_of_other_writers_are_read_and_damaged_ones_refused(tmp_path):
     record = b"WARC/1.0\r\nwarc-type: resource\r\nNote: one\r\n two\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
     (tmp_path / "plain.warc").write_bytes(record * 2)

@@ -23,6 +23,7 @@ from tidemark.llm.warc_records import (
     IDENTICAL_PAYLOAD,
     PAGE_ID,
     Record,
+    canonical_digest,
     labelled_digest,
     read_archive,
     write_archive,
@@ -104,21 +105,23 @@ def _rows_of(archive: str) -> Iterator[dict]:
     for record_no, record in enumerate(read_archive(archive)):
         if (kind := record.get("WARC-Type")) in ("response", "revisit"):
             row = {column: record.get(field) for column, field in _FIELD_COLUMNS.items()}
+            row["stated_digest"] = canonical_digest(record.get("WARC-Payload-Digest"))
             if kind == "revisit":
                 row["original_id"] = record.get("WARC-Refers-To")
             else:
                 _, payload = record.split_block()
                 row.update(payload=payload, payload_bytes=len(payload), digest=hashlib.sha256(payload).hexdigest())
+                row["sha1"] = hashlib.sha1(payload).hexdigest()
             yield row | {"archive": archive, "record_no": record_no}
 
 
 def read_records(archives: DataFrame, payloads: bool = False) -> DataFrame:
     """The response and revisit records of archives, as stored. A damaged archive is an error.
 
-    A response has `payload_bytes`, the `digest` (SHA-256, computed here) and on request the `payload`. A revisit has
-    the `original_id` of the record that it refers to instead.
+    A response has `payload_bytes`, its `digest` (SHA-256) and `sha1` as computed here, and on request the `payload`.
+    A revisit may have the `original_id` of the record that it refers to instead. Either may have a `stated_digest`.
     """
-    kinds = dict.fromkeys(["archive", *_FIELD_COLUMNS, "original_id", "digest"], "string")
+    kinds = dict.fromkeys(["archive", *_FIELD_COLUMNS, "original_id", "stated_digest", "digest", "sha1"], "string")
     kinds |= {"record_no": "long", "payload_bytes": "long"} | ({"payload": "binary"} if payloads else {})
     schema = pa.schema({name: kind.replace("long", "int64") for name, kind in kinds.items()})
 
@@ -149,10 +152,24 @@ def _revisit(record: Record, original: dict) -> Record:
     return Record.fresh("revisit", record.get("WARC-Date"), fields, record.split_block()[0])
 
 
+def _first_per(responses: DataFrame, digest: str) -> DataFrame:
+    return top_per_key(responses, [digest], [F.asc_nulls_last("page_id"), "date", "url", "archive", "record_no"], 1)
+
+
+def _with_original_ids(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Point the revisits that name no known record to the first response that has their payload digest."""
+    digests = "array_compact(array_distinct(array('sha256:' || digest, 'sha1:' || sha1, stated_digest)))"
+    labelled = responses.drop("payload").withColumn("stated_digest", F.explode(F.expr(digests)))
+    holders = _first_per(labelled, "stated_digest").selectExpr("stated_digest", "record_id AS by_digest")
+    named = responses.selectExpr("record_id AS original_id", "record_id AS by_id").distinct()
+    found = join_lookup(join_lookup(revisits, named, ["original_id"], "left"), holders, ["stated_digest"], "left")
+    return found.withColumn("original_id", F.coalesce("by_id", "by_digest"))
+
+
 def _planned_revisits(headers: DataFrame, min_bytes: int) -> DataFrame:
     """The place of each record that is to revisit another, or to revisit a different one, and that `original`."""
     large = headers.where(f"record_type = 'response' AND payload_bytes >= {min_bytes}")
-    first = top_per_key(large, ["digest"], [F.asc_nulls_last("page_id"), "date", "url", "archive", "record_no"], 1)
+    first = _first_per(large, "digest")
     originals = first.select("digest", F.struct("record_id", "url", "date", "digest").alias("original"))
     copies = join_lookup(large.select("digest", "record_id"), originals, ["digest"])
     copies = copies.where("record_id != original.record_id").selectExpr("record_id AS target", "original")
@@ -186,14 +203,14 @@ def deduplicate_archives(archives: DataFrame, folder: str, written_at: datetime,
 def read_pages(archives: DataFrame, payloads: bool = False) -> DataFrame:
     """One row per response or revisit, each with the size, digest and on request the content of its full payload.
 
-    A revisit takes these from the response that it refers to, whose page id is its `refers_to`. They are all null if
-    that response is not in the archives.
+    A revisit takes these from the response that it refers to, whose page id is its `refers_to`. If it names none that
+    is in the archives, the first with its payload digest stands in. They are all null if there is none either.
     """
     records = store_step(read_records(archives, payloads))
     content = ["payload_bytes", "digest AS payload_digest", *(["payload"] if payloads else [])]
     own = ["page_id", "url", "date", "record_id", "record_type"]
     responses = records.where("record_type = 'response'")
     originals = responses.selectExpr("record_id AS original_id", *content, "page_id AS refers_to")
-    revisits = records.where("record_type = 'revisit'").select(*own, "original_id")
+    revisits = _with_original_ids(records.where("record_type = 'revisit'"), responses).select(*own, "original_id")
     resolved = revisits.join(originals, "original_id", "left").drop("original_id")
     return responses.selectExpr(*own, *content).unionByName(resolved, allowMissingColumns=True)

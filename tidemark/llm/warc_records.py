@@ -1,5 +1,6 @@
 """WARC 1.1 records, and the archive files that a task reads and writes one record at a time."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -23,6 +24,18 @@ def labelled_digest(content: bytes) -> str:
     return f"sha256:{hashlib.sha256(content).hexdigest()}"
 
 
+def canonical_digest(labelled: str | None) -> str | None:
+    """A digest field as `algorithm:hex`, whether it is written in base 16 or 32. Any other value stays as it is."""
+    algorithm, _, value = (labelled or "").partition(":")
+    algorithm, value = algorithm.strip().lower().replace("-", ""), value.strip().rstrip("=")
+    try:
+        is_hex = len(value) == 2 * hashlib.new(algorithm).digest_size
+        digest = bytes.fromhex(value) if is_hex else base64.b32decode(value.upper() + "=" * (-len(value) % 8))
+    except ValueError:
+        return labelled
+    return f"{algorithm}:{digest.hex()}"
+
+
 @dataclass(frozen=True)
 class Record:
     """A record's named fields, without `Content-Length`, and its content block."""
