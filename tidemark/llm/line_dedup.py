@@ -8,6 +8,10 @@ from tidemark.llm.columns import WHITE_SPACE, ascii_lower, let, lines, positions
 from tidemark.llm.line_index import LineIndex
 from tidemark.llm.rows import ROW_KEY, attach, row_key, store_step
 from tidemark.session import scratch_folder
+from tidemark.sources.files import Files
+
+# The stored sightings that one bucket of the index is made for.
+BUCKET_BYTES = 256 << 20
 
 
 def line_sightings(docs: DataFrame, min_chars: int = 20) -> DataFrame:
@@ -55,13 +59,16 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, b
 
     A null or empty text is one line and stays as it is, and a text that loses all its lines becomes empty. Rows that
     share an id count as one document, and so do all rows without one, which rank lowest. No rows give no rows.
+    Texts and lines of any length count whole. Input columns named `n_lines` or `n_dropped` are replaced.
     """
     spark = docs.sparkSession
     folder = scratch_folder(spark, "lines")
     batched = line_sightings(docs, min_chars).withColumn("batch", _batch_number(docs, batches))
     batched.write.partitionBy("batch").parquet(f"{folder}/sightings")
     sightings = spark.read.schema(batched.schema).parquet(f"{folder}/sightings")
-    index = LineIndex(spark, f"{folder}/index", min_docs)
+    least_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(least_buckets, Files(spark).size(f"{folder}/sightings") // BUCKET_BYTES)
+    index = LineIndex(spark, f"{folder}/index", min_docs, buckets=buckets)
     for batch in range(batches):
         index.add(str(batch), sightings.where(F.col("batch") == batch))
     return strip_lines(docs, sightings, index.common_lines())

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +10,22 @@ from pyspark.sql import functions as F
 from tidemark.sources.files import Files
 
 _RUN_COLUMNS = "line_hash binary, n_docs bigint, keeper bigint"
+# With this setting, Spark relies on the order of a sorted table if it finds one file in each bucket.
+_USE_STORED_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
-def _merged(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+def _merged(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Two runs as one, by a merge join of each bucket in its stored order."""
+    both = older.join(newer.toDF("line_hash", "more_docs", "other_keeper").hint("merge"), "line_hash", "full")
+    n_docs = "coalesce(n_docs, 0) + coalesce(more_docs, 0) AS n_docs"
+    return both.selectExpr("line_hash", n_docs, "greatest(keeper, other_keeper) AS keeper")
 
 
 class LineIndex:
     """For each line: how many documents hold it, counted up to `min_docs` at least, and the largest id among them.
 
     Every batch adds a run at level 0, and `fanout` runs of a level are compacted into one of the next. Runs are Parquet
-    tables bucketed and sorted alike, so a batch is merge-joined against them without shuffling them.
+    tables bucketed and sorted alike, so they are merged with a batch or each other without a shuffle or a sort.
 
     A numbered file in `folder` lists the runs after each batch; a batch that fails leaves the index as it was. An index
     that is opened again keeps its `min_docs` and `buckets`, the latter by default `spark.sql.shuffle.partitions`.
@@ -32,6 +38,8 @@ class LineIndex:
         if fanout < 2:
             raise ValueError("Compaction needs a fanout of at least 2.")
         self._spark, self._folder, self._fanout, self._files = spark, folder.rstrip("/"), fanout, Files(spark)
+        if spark.conf.get(_USE_STORED_ORDER, None) is None:
+            spark.conf.set(_USE_STORED_ORDER, "true")
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._state = {"min_docs": min_docs, "buckets": buckets, "batches": [], "levels": []}
         if listings := self._files.names(f"{self._folder}/listings"):
@@ -50,7 +58,8 @@ class LineIndex:
         if batch_name in self._state["batches"]:
             return
         holders = sightings.select("line_hash", F.col("doc_id").cast("bigint").alias("keeper")).distinct()
-        news = self._by_bucket(_merged(holders.withColumn("n_docs", F.lit(1))))
+        counted = holders.groupBy("line_hash").agg(F.count("*").alias("n_docs"), F.max("keeper").alias("keeper"))
+        news = counted.repartition(self._state["buckets"], "line_hash")
         for name in sum(self._state["levels"], []):
             settled = self._read(name).where(F.col("n_docs") >= self._state["min_docs"])
             settled = settled.selectExpr("line_hash AS settled_hash", "keeper AS settled_keeper")
@@ -63,7 +72,7 @@ class LineIndex:
 
     def common_lines(self) -> DataFrame:
         """The `line_hash` and `keeper` of each line that at least `min_docs` documents hold."""
-        totals = _merged(self._union(sum(self._state["levels"], [])))
+        totals = self._merge(sum(self._state["levels"], []))
         return totals.where(F.col("n_docs") >= self._state["min_docs"]).drop("n_docs")
 
     def _levels_with(self, run: str) -> list[list[str]]:
@@ -73,16 +82,16 @@ class LineIndex:
             runs.append(run)
             if len(runs) < self._fanout:
                 return levels
-            run = self._write(_merged(self._by_bucket(self._union(runs))))
+            run = self._write(self._merge(runs))
             runs.clear()
         return [*levels, [run]]
 
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self._state["buckets"], "line_hash")
-
-    def _union(self, names: list[str]) -> DataFrame:
-        """One plain scan. Spark 4.1 takes a union of bucketed scans for bucketed, and would not merge the runs."""
-        return self._spark.read.schema(_RUN_COLUMNS).parquet(*(f"{self._folder}/{name}" for name in names))
+    def _merge(self, names: list[str]) -> DataFrame:
+        """Merge runs two at a time, the smaller first. Spark knows a result to be bucketed only once it is written."""
+        while len(names) > 2:
+            names = [self._write(self._merge(names[:2])), *names[2:]]
+        runs = list(map(self._read, names)) or [self._spark.read.schema(_RUN_COLUMNS).parquet()]
+        return reduce(_merged, runs)
 
     def _write(self, rows: DataFrame) -> str:
         name = f"run_{uuid.uuid4().hex}"
