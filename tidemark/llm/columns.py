@@ -24,6 +24,11 @@ def words(text: Column | str) -> Column:
     return matches(text, r"\S+")
 
 
+def has_words(text: Column | str, count: int) -> Column:
+    """Whether a text has at least `count` words, which is decided without reading further."""
+    return or_empty(text).rlike(rf"\A(?:\s*+\S++){{{count}}}")
+
+
 def lines(text: Column | str) -> Column:
     """The lines of a text, of which an empty text has one."""
     return F.split(or_empty(text), "\n")
