@@ -2,16 +2,21 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. Its result is written
 as Parquet below `spark.checkpoint.dir` and read again, so a lost executor costs only work of the running stage.
+
+In all stages, texts of any length are processed whole, columns beside those of documents are ignored, and an empty
+table gives an empty one. Rows that are equal in id and text share their fate: all of them stay, or none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.evaluation import once
+from tidemark.llm.columns import has_words
 from tidemark.llm.decontamination import drop_contaminated
 from tidemark.llm.jobs import read_table, read_vocabulary
 from tidemark.llm.line_dedup import deduplicate_lines
 from tidemark.llm.pieces import encode_pieces
-from tidemark.llm.quality import drop_low_quality
+from tidemark.llm.quality import MIN_WORDS, drop_low_quality
 from tidemark.llm.rows import store_step
 from tidemark.llm.simhash import drop_near_duplicates
 from tidemark.session import apply_job_defaults
@@ -31,9 +36,14 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line that three documents share only in the last of them. All rows stay, with `n_chars` recounted."""
+    """Keep each line that three documents share only in the last of them, and recount `n_chars`.
+
+    A document that this cuts down to fewer words than the quality rules demand goes; all others stay.
+    """
     docs = _documents(spark, docs)
-    return deduplicate_lines(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    cut = deduplicate_lines(docs).withColumn("text", once(F.col("text")))
+    kept = cut.where((F.col("n_dropped") == 0) | has_words("text", MIN_WORDS))
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +57,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text as SentencePiece ids, none if it is null or empty, and verify that they decode to it."""
-    return encode_pieces(docs, read_vocabulary(spark))
+    """Encode each text as SentencePiece ids, none if it is null or empty, and verify that they decode to it.
+
+    Train on `model_ids`, which are what the model's own encoder gives and so what prompts will be read as. `ids` and
+    `alternatives` are the likeliest segmentations, for subword regularisation.
+    """
+    return encode_pieces(docs, read_vocabulary(spark), with_model_ids=True)
 
 
 STAGES = [
