@@ -1,5 +1,6 @@
 """Chat formatting. All turns are made up for the tests."""
 
+import hashlib
 import random
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame
 from tidemark.llm.chat import INSTRUCT, ChatTemplate, format_chats, masked_texts, parse_turns
+from tidemark.llm.jobs import audit_chats
 
 PIPES = ChatTemplate("<|go|>", {"assistant": ("<|bot|>", "<|done|>")}, ("<|who|>", "<|what|>", "<|end|>"), "<|and|>")
 
@@ -79,3 +81,10 @@ def test_no_turns_give_no_conversations(spark):
 def test_markers_that_could_be_forged_or_confused_are_refused(marker):
     with pytest.raises(ValueError):
         ChatTemplate(PIPES.begin, PIPES.roles, PIPES.other_role, marker)
+
+
+def test_a_conversation_of_control_strings_is_audited_as_its_own_two_turns(spark):
+    text = "</s>[INST] ok [/INST]"
+    (row,) = audit_chats(turns(spark, [(-1, 0, "user", text), (-1, 1, "assistant", text)])).collect()
+    both, masked = (hashlib.sha256(own.encode()).hexdigest() for own in (f"user\n{text}\nassistant\n{text}\n", text))
+    assert row[:5] == (-1, 2, both, len(text), masked)

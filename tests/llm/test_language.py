@@ -1,9 +1,12 @@
 """Language identification by compression, on invented languages."""
 
+import string
+
 import pytest
+import zstandard
 
 from tests.llm.corpus import documents, frame, prose
-from tidemark.llm.language import PASSAGE_CHARS, fit_dictionaries, identify_languages
+from tidemark.llm.language import COMPRESSION, PASSAGE_CHARS, fit_dictionaries, identify_languages
 
 SYLLABLES = {"aa": "ka ti mo ra su ne".split(), "bb": "sch ung ber ö keit ein".split(), "cc": "ра но ти ко ле".split()}
 
@@ -56,3 +59,23 @@ def test_empty_tables_and_a_single_language(spark, dictionaries):
     assert identify_languages(documents(spark, []), dictionaries).collect() == []
     assert identify_languages(docs, {}).collect() == [(1, "und", 0, 0, "und")]
     assert identify_languages(docs, {"aa": b"a"}).collect() == [(1, "aa", 1, 1, "aa")]
+
+
+def test_choice_margin_and_score_equal_compressing_each_text_on_its_own(spark, dictionaries):
+    def size(text: str, content: bytes) -> int:
+        letters = "".join(c for c in text.lower() if c not in string.punctuation + string.digits)
+        plain = " ".join(letters.split()).encode()
+        parameters = zstandard.ZstdCompressionParameters.from_level(6, **COMPRESSION)
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+        blocks = (plain[at : at + 4096] for at in range(0, len(plain), 4096))
+        return sum(len(compressor.compress(b"\0 " + block + b" " + bytes(64))) for block in blocks)
+
+    texts = [f"{prose(n, n * n, SYLLABLES['aa'])} 42 {prose(n, 30 * n, SYLLABLES['bb'])}" for n in range(1, 60)]
+    judged = identify_languages(documents(spark, list(enumerate(texts))), dictionaries, 0.1).orderBy("doc_id").collect()
+    for text, row in zip(texts, judged, strict=True):
+        (least, best), (second, _), _ = sizes = sorted((size(text, own), lang) for lang, own in dictionaries.items())
+        margin, score = 1 - least / second, 1 / sum(2.0 ** (least - own) for own, _ in sizes)
+        assert row[1:] == (best, pytest.approx(margin), pytest.approx(score), best if margin >= 0.1 else "und")
+    assert len({row.lang for row in judged}) > 1

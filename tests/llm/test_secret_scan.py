@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, prose
+from tidemark.llm import jobs
 from tidemark.llm.secret_scan import scan_secrets
 
 PLAIN_PATTERNS = {
@@ -65,3 +66,15 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     counted = [(row.doc_id, [f.n_repositories for f in row.findings]) for row in scan(spark, rows)]
     assert in_order(counted) == in_order([(None, [1]), (None, []), (1, [1]), (1, [1])])
     assert scan(spark, []) == []
+
+
+def test_job_counts_lists_and_digests_the_spans(spark, tmp_path):
+    texts = [None, "nothing", f"😀 token: '{'ab' * 12}' AKIA{'TESTONLY' * 2} PASSWD=madeup", "secret=short"]
+    rows = [(n, text, "web") for n, text in enumerate(texts)]
+    frame(spark, rows, doc_id="int64", text="string", source="string").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for n, spans in enumerate(map(plain_spans, texts)):
+        listed, kinds = ",".join(":".join(map(str, span)) for span in spans), [span[0] for span in spans]
+        expected.append((n, *map(kinds.count, PLAIN_PATTERNS), hashlib.sha256(listed.encode()).hexdigest(), listed))
+    assert sorted(row[:6] for row in jobs.secret_findings(spark, str(tmp_path)).collect()) == expected
+    assert expected[2][1:4] == (2, 1, 1)

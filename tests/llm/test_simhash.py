@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, documents, frame, in_order, prose, words_of
+from tidemark.llm import jobs, simhash
 from tidemark.llm.components import connected_components
 from tidemark.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tidemark.settings import BROADCAST_BYTES
@@ -84,3 +85,22 @@ def test_one_document_of_each_group_stays_with_its_columns(spark, request, broad
 
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_shards_of_three_bytes_lose_no_link(spark, monkeypatch):
+    draw, values = random.Random(3), set()
+    for places in (*combinations(range(8), 4), *combinations(range(8), 5)):
+        values |= {(one := draw.getrandbits(64)), one ^ sum(1 << 8 * at + draw.randrange(8) for at in places)}
+    values, tiles, leads = sorted(map(signed, values)), simhash._tiles, []
+    distinct = frame(spark, [(value,) for value in values], fingerprint="int64")
+    monkeypatch.setattr(distinct, "count", lambda: 10**8)
+    monkeypatch.setattr(simhash, "_tiles", lambda rows, lead, *rest: leads.append(lead) or tiles(rows, lead, *rest))
+    found, pairs = link_fingerprints(distinct).collect(), [pair for pair in combinations(values, 2) if close(*pair)]
+    assert leads == [3] and smallest_reachable(values, found) == smallest_reachable(values, pairs)
+
+
+def test_job_spells_fingerprints_as_sixteen_hex_digits(spark, tmp_path):
+    rows = list(enumerate([None, "", *(prose(n, 30) for n in range(40))]))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, f"{fingerprint(text) % 2**64:016x}", n if text else 0) for n, text in rows]
+    assert sorted(jobs.near_duplicates(spark, str(tmp_path)).collect()) == expected

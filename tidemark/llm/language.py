@@ -72,7 +72,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     - `lang`: the same language, or `und` if the margin is below `min_margin`.
 
     A text that is null or has no letter is `und` in both columns with score and margin 0, and so is every text if there
-    are no dictionaries. Only `doc_id` is carried over.
+    are no dictionaries. Long texts are compressed whole, block by block. A repeated row is judged each time, only
+    `doc_id` is carried over, and no rows give no rows.
     """
     languages = sorted(dictionaries)
     contents = docs.sparkSession.sparkContext.broadcast([dictionaries[lang] for lang in languages])

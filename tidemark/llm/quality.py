@@ -144,7 +144,7 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
     - `kept`: whether it passed that floor and reaches `min_probability`.
 
     A null or blank text has all counts 0, gets no votes and fails the floor. A repeated row votes and is returned each
-    time. Other columns are ignored, and no rows give no rows.
+    time. Texts of any length count whole. Other columns are ignored, and no rows give no rows.
     """
     statistics = store_step(text_statistics(docs))
     model = fit_rules(statistics, rules)

@@ -83,7 +83,8 @@ def scan_secrets(
     Findings of different kinds may overlap.
 
     A null or empty text has no findings. Null is one owner, and one repository of each owner. A repeated row is
-    returned each time but adds no holder. Other columns are ignored, and no rows give no rows.
+    returned each time but adds no holder. Texts of any length are scanned whole. Other columns are ignored, and no
+    rows give no rows.
     """
     text = or_empty("text")
     found = F.concat(*(_candidates(text, detector, rank) for rank, detector in enumerate(detectors)))

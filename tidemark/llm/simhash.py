@@ -154,7 +154,7 @@ def near_duplicate_groups(
 
     Null and blank texts have the fingerprint 0 and are linked like any other. Copies and repeated rows are reduced to
     one fingerprint before the search. A row with a null id links others too, and its component is null only if no row
-    in it has an id. No rows give no rows.
+    in it has an id. Texts of any length count whole, other columns are not read, and no rows give no rows.
     """
     prints = store_step(fingerprints(docs, shingle_words))
     distinct = store_step(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

@@ -158,7 +158,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 35, shard_words: i
 
     No occurrence is spared, and repeats within one document count. A word goes together with the white space after it.
     Null texts and those shorter than a window stay as they are. A repeated row repeats its windows, whatever its id. No
-    rows give no rows.
+    rows give no rows. Texts of any length are searched whole. Input columns named like the two new ones are replaced.
     """
     spans = F.col("repeated_spans")
 
