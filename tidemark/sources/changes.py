@@ -59,7 +59,7 @@ class Changes:
             self._made.append(Change(None, {name}))
 
     def redo(self, changed: set[str], revert: Callable[[str], None]) -> set[str]:
-        """Make again every change that rests on `changed` tables, or on one that does. Returns the tables they wrote."""
+        """Make again every change that rests on `changed` tables, or on one that does. Returns what they wrote."""
         self._outdated |= changed & self._copied
         stale, undone = [], set()
         while (found := [own for own in self._made if (own.reads | own.writes) & (changed | undone)]) != stale:

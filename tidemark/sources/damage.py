@@ -31,7 +31,7 @@ def _table_of(path: str) -> tuple[str | None, ...]:
 
 
 def is_among(file: str, paths: Iterable[str]) -> Column:
-    """Whether a column names one of some files, however their file system is spelled. On `FILE_PATH`, it skips files."""
+    """Whether a column names one of some files, however their scheme is spelled. On `FILE_PATH`, it skips files."""
     return F.regexp_replace(file, "^[^/]*(//[^/]*)?", "").isin([urlsplit(path).path for path in paths])
 
 

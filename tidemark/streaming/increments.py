@@ -86,7 +86,8 @@ def replay_alerts(windows: DataFrame, candidates: DataFrame, emitted: DataFrame)
     judged = within(candidates).select(event).union(cooling.select(event)).distinct()
     passed = throttle(judged, ALERT_KEY, "fired_at", COOLDOWN, census=candidates)
     changes = Difference.between(within(emitted), within(passed).withColumn("severity", candidate_severity()))
-    apart = changes.added.union(changes.withdrawn).where(fired_at > until - COOLDOWN).select(*windows.columns).distinct()
+    differing = changes.added.union(changes.withdrawn)
+    apart = differing.where(fired_at > until - COOLDOWN).select(*windows.columns).distinct()
     return Difference(*(rows.join(apart, ALERT_KEY, "left_anti").select(*emitted.columns) for rows in changes)), apart
 
 
@@ -118,7 +119,8 @@ def replay_events(
 
     recent = with_start(events).where("event_at >= since")
     open_then = with_start(still_open).unionByName(recent).where("opened_at < since")
-    openings = open_then.selectExpr(*SCOPE, "opened_at", "opened_result_id", "IF(severity = 'critical', 'fail', 'warn')")
+    status = "IF(severity = 'critical', 'fail', 'warn')"
+    openings = open_then.selectExpr(*SCOPE, "opened_at", "opened_result_id", status)
     later = with_start(results).where("run_ts >= since").select(*SCOPE, "run_ts", "result_id", "status")
     history = materialize(incident_history(later.union(openings), census=results))
     replayed = with_start(incident_events(history)).where("event_at >= since")
