@@ -102,21 +102,31 @@ def segment_value_lifecycle(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store the expected values of each tracked segment: add new ones, retire vanished ones, revive returning ones."""
-    with Workspace(spark, input_dir, output_dir) as workspace:
+
+    def refresh() -> DataFrame:
         tracked = segments.active_segments(workspace.read(tables.TARGETS))
         stored, rows = workspace.read(tables.SEGMENT_VALUES), workspace.read(tables.MIRROR_ROWS)
         values = materialize(segments.value_lifecycle(stored, rows, tracked, as_of))
         workspace.replace(tables.SEGMENT_VALUES, values.drop("change_type"))
-    return values
+        return values
+
+    with Workspace(spark, input_dir, output_dir) as workspace:
+        refreshed = workspace.redoable(refresh)
+    return refreshed.result
 
 
 def sync_targets(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Bring the stored monitor targets in step with the catalog and the segments now worth tracking."""
-    with Workspace(spark, input_dir, output_dir) as workspace:
+
+    def sync() -> DataFrame:
         rows, catalogued = _rows_and_tables(workspace, "right")
         chosen = segments.select_segments(rows, catalogued.where("NOT is_view"), as_of)
         targets = materialize(segments.sync_targets(workspace.read(tables.TARGETS), catalogued, chosen))
         workspace.replace(tables.TARGETS, targets.drop("previous_status"))
-    return targets.select(*SEGMENT, "previous_status", "status", "event_date_column", "is_static")
+        return targets
+
+    with Workspace(spark, input_dir, output_dir) as workspace:
+        synced = workspace.redoable(sync)
+    return synced.result.select(*SEGMENT, "previous_status", "status", "event_date_column", "is_static")
