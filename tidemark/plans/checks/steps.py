@@ -15,6 +15,8 @@ from tidemark.sources.damage import ReadableRows
 from tidemark.sources.summaries import FileSummaries
 from tidemark.sources.workspace import Workspace
 
+_WATCHED_COLUMNS = (*TABLE, SYNC_COLUMN)
+
 
 def active_tables(workspace: Workspace) -> DataFrame:
     """The active targets that stand for a whole table."""
@@ -69,12 +71,11 @@ def extend_watch_list(workspace: Workspace) -> DataFrame:
 
 
 def _file_writes(workspace: Workspace, watched: DataFrame) -> FileSummaries:
-    return FileSummaries(workspace, tables.FILE_WRITES, checks.daily_writes, [*TABLE, SYNC_COLUMN], watched)
+    return FileSummaries(workspace, tables.FILE_WRITES, checks.daily_writes, _WATCHED_COLUMNS, watched)
 
 
-def _judge_watched(writes: FileSummaries, watched: DataFrame, as_of: datetime) -> DataFrame:
-    verdicts = checks.adaptive_freshness(writes.rows, watched, as_of)
-    return verdicts.withColumn("unread_files", F.lit(len(writes.source.untraced_files)))
+def _noting_unread(verdicts: DataFrame, source: ReadableRows) -> DataFrame:
+    return verdicts.withColumn("unread_files", F.lit(len(source.untraced_files)))
 
 
 def record_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
@@ -89,7 +90,7 @@ def record_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
     watched = workspace.read(tables.WATCH_LIST).where("active")
     writes = _file_writes(workspace, watched)
     writes.store()
-    verdicts = materialize(_judge_watched(writes, watched, as_of))
+    verdicts = _noting_unread(materialize(checks.adaptive_freshness(writes.rows, watched, as_of)), writes.source)
     writes.source.report("unreadable_watched_tables")
     workspace.append(tables.FRESHNESS_HISTORY, verdicts.withColumn("checked_at", F.lit(as_of)), as_of)
     return verdicts
@@ -102,4 +103,12 @@ def current_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
         stored = workspace.read(tables.FRESHNESS_HISTORY, as_of).where(F.col("checked_at") == as_of)
         if watched.join(stored, TABLE, "left_anti").isEmpty():
             return stored.join(watched, TABLE, "left_semi")
-    return _judge_watched(_file_writes(workspace, watched), watched, as_of)
+    if workspace.holds(tables.FILE_WRITES):
+        writes = _file_writes(workspace, watched)
+        return _noting_unread(checks.adaptive_freshness(writes.rows, watched, as_of), writes.source)
+
+    def from_all_rows(rows: DataFrame) -> DataFrame:
+        return checks.adaptive_freshness(checks.daily_writes(rows.select(*_WATCHED_COLUMNS)), watched, as_of)
+
+    source = ReadableRows(workspace)
+    return _noting_unread(source.compute(from_all_rows, lambda: _WATCHED_COLUMNS), source)
