@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, frame, in_order, prose
 from tidemark.llm import decontamination
-from tidemark.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from tidemark.llm.decontamination import classify_questions, drop_contaminated, find_leaks, flag_contaminated
 
 TEMPLATE = (
     "{a} carries {x} {u} of apples to the market and meets {b} there. {c} hands {y} {u} of them to {d}, and then "
@@ -163,6 +163,46 @@ def test_a_name_or_number_of_several_words_fills_one_slot(spark):
     assert leaks_among(spark, in_prose(passages), items) == expected
 
 
+def test_a_name_with_particles_fills_one_slot(spark):
+    pears = "{} sold 12 pears to {}. How many did {} keep?".format
+    passages = [
+        pears("Jan van der Meer", "Rosa de Luca", "Jan van der Meer"),
+        pears("Ann", "Al bin Omar", "Ann"),
+        pears("Jan van Dam", "Jan van Dam", "Jan de Wit"),
+        pears("Ann", "Rosa, de Luca", "Ann"),
+    ]
+    assert leaks_among(spark, in_prose(passages), [pears("Tom", "Eve", "Tom")]) == [(0, 0, 1, True), (1, 0, 1, True)]
+
+
+def test_questions_of_one_template_are_aligned_as_one_class_and_a_quote_is_traced(spark, monkeypatch):
+    align, places = decontamination._aligned_tokens, []
+    monkeypatch.setattr(decontamination, "_aligned_tokens", lambda *sides: places.append(align(*sides)) or places[-1])
+    names = "Ann", "Bob", "Eve", "Max", "Raj"
+    items = [question(names[n % 5], names[(n + 1) % 5], str(100 + n // 10), str(n % 10)) for n in range(500)]
+    variants = [question("Zoë", "Omar", str(1000 + n), str(n)) for n in range(300)]
+    texts = [*variants, items[123], items[77].upper(), f"{items[499]} {items[8]}"]
+    docs, questions = documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items)))
+    shown = "doc_id", "item_id", "n_items", "coverage", "reparameterised", "quoted_ids"
+    leaks, quoted = find_leaks(docs, questions).select(*shown), [[]] * 300 + [[123], [77], [8, 499]]
+    assert sorted(leaks.collect()) == [(n, 0, 500, 1, not ids, ids) for n, ids in enumerate(quoted)]
+    assert places[0].count() <= 2 * (len(texts) + 1)
+
+
+def test_a_class_without_words_is_found_only_with_the_values_of_one_question(spark):
+    items = [f"{a} * {b}" for a in range(2, 12) for b in range(20, 30) if (a + b) % 2]
+    texts = [f"{a} * {b}" for a in range(2, 12) for b in range(20, 30)]
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items))))
+    expected = [(n, [items.index(text)]) for n, text in enumerate(texts) if text in items]
+    assert sorted(leaks.select("doc_id", "quoted_ids").collect()) == expected
+
+
+def test_a_class_has_one_wording_and_repeats_its_values_in_the_same_slots(spark):
+    reworded = question().replace("apples", "pears")
+    items = [question(), question("Li", "Max", "9", "2", "pounds"), question(y="12"), question(f="Bob"), reworded, None]
+    classes = classify_questions(benchmark(spark, list(enumerate(items)) * 2))
+    assert sorted(classes.select("item_id", "class_id").collect()) == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 4)]
+
+
 def test_arithmetic_signs_count_but_hyphens_and_layout_do_not(spark):
     items = ["What is 37 * 48?", "Compute 9 - 4 - 2", "How tall is a well-fed 5-year-old horse?"]
     passages = [
@@ -222,9 +262,9 @@ def test_matched_tokens_equal_brute_force_however_full_the_filter(spark, monkeyp
 def test_a_stock_phrase_pairs_nothing_and_a_much_copied_question_is_aligned_once(spark, monkeypatch):
     align, aligned = decontamination._aligned_tokens, []
 
-    def recording(excerpts, item_windows):
+    def recording(excerpts, classes):
         aligned.extend(excerpts.collect())
-        return align(excerpts, item_windows)
+        return align(excerpts, classes)
 
     monkeypatch.setattr(decontamination, "_aligned_tokens", recording)
     stock = "choose the best of the {} answers that are given below"
@@ -242,8 +282,9 @@ def test_odd_rows_on_both_sides(spark):
     rows = [*clean, (20, two_versions), (None, question()), (21, question()), (21, question())]
     docs = documents(spark, rows, "leaks", "item_id")
     items = benchmark(spark, [(1, question()), (1, question()), (None, question()), (2, None), (3, "")])
-    flagged = flag_contaminated(docs, items).selectExpr("doc_id", "contaminated", "leaks.item_id", "item_id")
-    expected = [(key, False, []) for key, _ in clean] + [(key, True, [None, 1]) for key in (20, None, 21, 21)]
+    shown = "doc_id", "contaminated", "leaks.item_id", "leaks.n_items", "item_id"
+    flagged = flag_contaminated(docs, items).selectExpr(*shown)
+    expected = [(key, False, [], []) for key, _ in clean] + [(key, True, [1], [2]) for key in (20, None, 21, 21)]
     assert in_order(flagged.collect()) == in_order((*row, "unrelated") for row in expected)
     assert in_order(drop_contaminated(docs, items).collect()) == in_order((*row, *["unrelated"] * 2) for row in clean)
 

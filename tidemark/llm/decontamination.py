@@ -4,8 +4,8 @@ Both sides are read as templates, and windows of these are joined by hash. A mat
 the question's slots consistently: what is one name or number throughout the question must be one in the document too.
 
 A stock phrase may stand in thousands of questions and a third of all documents, so a question is sought by its own
-part only. And questions do not meet documents, but the distinct excerpts that documents share with the benchmark, and
-only those whose template could make a leak at all.
+part only. And questions do not meet documents. Classes of questions with one template meet the distinct excerpts that
+documents share with the benchmark, and only those whose template could make a leak at all.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_batches
+from tidemark.llm.question_classes import QuestionClasses, window_tokens
 from tidemark.llm.rows import ROW_KEY, attach, row_key, store_step, without
 from tidemark.llm.templates import LITERAL, NAME, SIGN, Templates
 from tidemark.operators.relational.skew import join_lookup
@@ -32,8 +33,8 @@ _WINDOW_COLUMNS = (
 # What sets the hash of a window that stands out apart from that of the same window in running text.
 _STANDING_OUT = np.uint64(0x5555555555555555)
 _PLACES = "sequence(edges[0], edges[size(kinds)] - 1)"
-_ITEM = ("item_id", "item_hash", "n_tokens")
-_LEAK = ("item_id", "matched_tokens", "coverage", "reparameterised")
+_CLASS = ("form", "n_tokens")
+_LEAK = ("item_id", "matched_tokens", "coverage", "reparameterised", "n_items", "quoted_ids")
 
 
 @dataclass(frozen=True)
@@ -116,6 +117,10 @@ def _own_windows(windows: DataFrame, max_sharing: int) -> DataFrame:
     return store_step(own.drop("stock"))
 
 
+def _classes(benchmark: DataFrame, limits: Thresholds) -> QuestionClasses:
+    return QuestionClasses.of(_own_windows(store_step(_benchmark_windows(benchmark, limits)), limits.max_sharing))
+
+
 def _bloom_filter(windows: DataFrame, n_windows: int) -> np.ndarray:
     """A blocked Bloom filter: the low bits of a hash choose a cell, and its high bits the bits to set there."""
     cells = np.zeros(min(MAX_FILTER_CELLS, 2 << n_windows.bit_length()), np.int64)
@@ -156,45 +161,36 @@ def _excerpts(suspects: DataFrame, item_windows: DataFrame) -> DataFrame:
 
 
 def _covering(tokens: DataFrame, key: str, min_tokens: int, *others: Column) -> DataFrame:
-    """Each `key` and question of which it has enough tokens `at`, with these `matched_tokens` and other aggregates.
+    """Each `key` and class of which it has enough tokens `at`, with these `matched_tokens` and other aggregates.
 
     The tokens of one slot share their `head` and count once towards `min_tokens`, as a long name is no more evidence.
     """
     sizes = F.size(F.collect_set("at")).alias("matched_tokens"), F.size(F.collect_set("head")).alias("heads")
-    counted = tokens.groupBy(key, *_ITEM).agg(*sizes, *others)
+    counted = tokens.groupBy(key, *_CLASS).agg(*sizes, *others)
     return counted.where((F.col("heads") >= min_tokens) | (F.col("matched_tokens") == F.col("n_tokens")))
 
 
 def _promising(excerpts: DataFrame, item_windows: DataFrame, min_tokens: int) -> DataFrame:
     """The distinct excerpts that would be a leak if their slots were consistent, which is decided once per template."""
     templates = excerpts.selectExpr("template", "explode(windows.window_hash) AS window_hash").distinct()
-    tokens = item_windows.selectExpr(*_ITEM, "window_hash", f"{_PLACES} AS places")
+    tokens = item_windows.selectExpr(*_CLASS, "window_hash", f"{_PLACES} AS places")
     reached = templates.join(tokens, "window_hash").withColumn("at", F.explode("places"))
     enough = _covering(reached.withColumn("head", F.col("at")), "template", min_tokens).select("template").distinct()
     return join_lookup(excerpts, enough, ["template"], "left_semi").select("excerpt", "windows").distinct()
 
 
-def _aligned_tokens(excerpts: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """For each place where a question lies over an excerpt: its matched tokens, beside the excerpt's values."""
-    theirs = excerpts.selectExpr("excerpt", "inline(windows) AS (doc_start, window_hash, doc_values, doc_joined)")
-    tokens = F.transform(
-        "kinds",
-        lambda kind, n: F.struct(
-            F.get("edges", n).alias("head"),
-            (F.get("edges", n + 1) - 1).alias("tail"),
-            kind.alias("kind"),
-            F.get("values", n).alias("asked"),
-            F.get("doc_values", n).alias("given"),
-        ),
-    )
-    place = ["excerpt", *_ITEM, "joined", "shift"]
-    matched = theirs.join(item_windows, "window_hash").withColumn("shift", F.expr("doc_start - start"))
-    paired = matched.select(*place, F.explode(tokens).alias("token"))
-    return paired.groupBy(*place).agg(F.collect_set("token").alias("tokens"))
+def _aligned_tokens(excerpts: DataFrame, classes: QuestionClasses) -> DataFrame:
+    """For each place where a class of questions lies over an excerpt: its matched tokens, with the excerpt's values."""
+    theirs = excerpts.selectExpr("excerpt", "inline(windows) AS (doc_start, window_hash, `values`, doc_joined)")
+    place = ["excerpt", *_CLASS, "joined", "shift"]
+    matched = theirs.join(classes.windows, "window_hash").withColumn("shift", F.expr("doc_start - start"))
+    paired = classes.with_variables(matched.select(*place, F.inline(window_tokens())).distinct())
+    token = F.struct("head", "tail", "kind", "value", "variable", "renamed")
+    return paired.groupBy(*place).agg(F.collect_list(token).alias("tokens"))
 
 
 def _slot_consistency(aligned: DataFrame) -> DataFrame:
-    """Add `consistency`, the share of slots that are filled without conflict, and whether any is `changed`.
+    """Add `consistency`, the share of slots that are filled without conflict.
 
     Each further value given for one value of the question is a conflict, and so is each name given to a second person.
     """
@@ -202,15 +198,12 @@ def _slot_consistency(aligned: DataFrame) -> DataFrame:
     def distinct(slots: str, *fields: str):
         return F.size(F.array_distinct(F.transform(slots, lambda slot: F.xxhash64(*(slot[name] for name in fields)))))
 
-    split = distinct("slots", "kind", "asked", "given") - distinct("slots", "kind", "asked")
-    merged = distinct("names", "asked", "given") - distinct("names", "given")
-    slotted = aligned.withColumn("slots", F.filter("tokens", lambda token: token.kind != LITERAL))
-    return slotted.withColumn("names", F.filter("slots", lambda slot: slot.kind == NAME)).withColumns(
-        {
-            "consistency": 1 - (split + merged) / F.greatest(F.size("slots"), F.lit(1)),
-            "changed": F.exists("slots", lambda slot: slot.asked != slot.given),
-        }
-    )
+    split = distinct("slots", "variable", "value") - distinct("slots", "variable")
+    merged = distinct("names", "variable", "value") - distinct("names", "value")
+    n_slots = F.size(F.filter("tokens", lambda token: token.kind != LITERAL))
+    slotted = aligned.withColumn("slots", F.filter("tokens", lambda token: ~token.kind.isin(LITERAL, SIGN)))
+    named = slotted.withColumn("names", F.filter("slots", lambda slot: slot.kind == NAME))
+    return named.withColumn("consistency", 1 - (split + merged) / F.greatest(n_slots, F.lit(1))).drop("slots", "names")
 
 
 def _has_wording(window: int) -> Column:
@@ -222,37 +215,51 @@ def _has_wording(window: int) -> Column:
     def count(condition: Callable[[Column], Column]) -> Column:
         return F.size(F.array_distinct(F.filter("tokens", condition)["head"]))
 
-    words = count(lambda token: token.kind.isin(LITERAL, NAME) & (token.asked == token.given))
-    renamed = count(lambda token: (token.kind == NAME) & (token.asked != token.given))
+    words = count(lambda token: token.kind.isin(LITERAL, NAME) & ~token.renamed)
+    renamed = count(lambda token: token.renamed)
     is_wordy = (words > 1) & (3 * words >= F.least(count(lambda token: token.kind != SIGN), F.lit(window)))
     is_whole = F.expr("size(array_distinct(flatten(transform(tokens, t -> sequence(t.head, t.tail))))) = n_tokens")
     return is_wordy | ((words > renamed) & is_whole)
 
 
 def _match_excerpts(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> tuple[DataFrame, DataFrame]:
-    """The row key and `excerpt` of each document that may hold a question, and the questions in each excerpt."""
+    """The row key and `excerpt` of each document that may hold a question, and the classes found in each excerpt."""
     limits = Thresholds(**thresholds)
-    item_windows = _own_windows(store_step(_benchmark_windows(benchmark, limits)), limits.max_sharing)
-    excerpts = store_step(_excerpts(_suspect_windows(docs, item_windows, limits), item_windows))
-    places = _slot_consistency(_aligned_tokens(_promising(excerpts, item_windows, limits.min_tokens), item_windows))
-    reads_alike = ~F.col("changed") | _has_wording(limits.window)
-    consistent = places.where((F.col("consistency") >= limits.min_consistency) & reads_alike)
-    tokens = consistent.select("excerpt", *_ITEM, "joined", "changed", F.inline("tokens"))
+    classes = _classes(benchmark, limits)
+    excerpts = store_step(_excerpts(_suspect_windows(docs, classes.windows, limits), classes.windows))
+    places = _slot_consistency(_aligned_tokens(_promising(excerpts, classes.windows, limits.min_tokens), classes))
+    consistent = classes.with_quoted(places.where(F.col("consistency") >= limits.min_consistency))
+    reading_alike = consistent.where(~F.col("changed") | _has_wording(limits.window))
+    tokens = reading_alike.select("excerpt", *_CLASS, "joined", "changed", "quoted_id", F.inline("tokens"))
     covered = tokens.withColumn("at", F.explode(F.sequence("head", "tail")))
     # A joined slot may differ just by a word beside a verbatim quote, so it is a change only if it adds to the match.
     changed = "max(changed AND NOT joined) OR size(collect_set(IF(changed, NULL, at))) < size(collect_set(at))"
-    leaks = _covering(covered, "excerpt", limits.min_tokens, F.expr(changed).alias("reparameterised"))
-    leaks = leaks.withColumn("coverage", F.expr("matched_tokens / n_tokens"))
+    quoted = F.expr("sort_array(collect_set(quoted_id) FILTER (WHERE NOT joined)) AS quoted_ids")
+    leaks = _covering(covered, "excerpt", limits.min_tokens, F.expr(changed).alias("reparameterised"), quoted)
+    leaks = join_lookup(leaks, classes.summary, ["form"]).withColumn("coverage", F.expr("matched_tokens / n_tokens"))
     return excerpts.select(*ROW_KEY, "excerpt"), leaks.select("excerpt", *_LEAK)
 
 
+def classify_questions(benchmark: DataFrame, **thresholds: float) -> DataFrame:
+    """Each question's `item_id` and, as `class_id`, the `item_id` under which `find_leaks` reports it.
+
+    Questions without tokens are in no class, and repeated rows are listed once.
+    """
+    classes = _classes(benchmark, Thresholds(**thresholds))
+    firsts = classes.summary.selectExpr("form", "item_id AS class_id")
+    return join_lookup(classes.members, firsts, ["form"]).drop("form")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, **thresholds: float) -> DataFrame:
-    """One row per document and question, of `item_id` and `text`, that it contains.
+    """One row per document and class of questions, of `item_id` and `text`, that it contains.
 
     `Thresholds` says when it does. Returns the row key, `item_id`, `matched_tokens`, their `coverage` of the question's
     own part, and whether it is `reparameterised`. A name, a spelled-out number or a list of numbers may be replaced by
     a longer or shorter one. A question without any word, such as "6 * 7", is nothing but its values and must keep them.
 
+    Questions that differ only in their values are one class of `n_items`, reported under its smallest `item_id`. For
+    each matched place with slots, `quoted_ids` names the first question that has just these values, if there is one.
+
     Null texts and those without tokens match nothing, and texts of any length are searched whole. Repeated rows on
     either side are reported once, and other columns are not read. If either table is empty, so is the result.
     """

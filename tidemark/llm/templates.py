@@ -33,6 +33,8 @@ OPENING_WORDS = """
     is are was were do does did has have had can could should would how what which who why where
     now later next today yesterday tomorrow finally suppose assume let help
 """.split()
+# Particles that stand in lower case within a personal name.
+NAME_PARTICLES = "al bin da de del della den der di dos du el ibn la le ter van von zu".split()
 
 _SIGN_FORMS = {"-": "[−–]", "*": "[×⋅]", "/": "[÷⁄]"}
 # Doubled marks are layout, and a hyphen between letters is no minus.
@@ -187,7 +189,19 @@ class Templates:
         links = links[_among(values[links - 1], ["hundred", "thousand", "million", "billion"])]
         # "One hundred and two hundred" are two numbers.
         links = links[pauses[links + 2] | (values.take(links + 2, mode="clip") != values[links - 1])]
-        return np.concatenate([names, spelled[kinds[spelled - 1] == NUMBER], links, links + 1])
+        numbers = spelled[kinds[spelled - 1] == NUMBER], links, links + 1
+        return np.concatenate([np.union1d(names, self._particles_before(at[kinds[at] == NAME])), *numbers])
+
+    def _particles_before(self, names: np.ndarray) -> np.ndarray:
+        """The one or two particles that tie some names to an earlier one, as in "Jan van der Meer", and those names."""
+
+        def is_particle(at: np.ndarray) -> np.ndarray:
+            return _among(self.values[at], NAME_PARTICLES) & ~self.pauses[at]
+
+        last = names[is_particle(names - 1)] - 1
+        first = last - (is_particle(last - 1) & (self.kinds[last - 1] != NAME))
+        tied = (self.kinds[first - 1] == NAME) & ~_among(self.values[first - 1], OPENING_WORDS)
+        return np.concatenate([first[tied], last[tied], last[tied] + 1])
 
     def window_hashes(self, width: int, names_as_slots: bool) -> tuple[np.ndarray, np.ndarray]:
         """The start and hash of each window of a template.
