@@ -10,7 +10,6 @@ from tidemark.functions.clock import DAY, DEFAULT_AS_OF
 from tidemark.operators.operations import alerts, anomalies, explain
 from tidemark.operators.relational.chains import throttle
 from tidemark.plans.alerts import steps
-from tidemark.session import concurrently
 from tidemark.sources import tables
 from tidemark.sources.workspace import Workspace
 
@@ -29,7 +28,7 @@ def anomaly_detector_run(
     """The hourly detector: apply the anomaly rules, hold back repeats of the last four hours and queue the rest."""
     with Workspace(spark, input_dir, output_dir) as workspace:
         raised = steps.detect(workspace, as_of, rules)
-    return raised.select("alert_type", alerts.subject_of().alias("subject"), "severity", "message")
+    return raised.result.select("alert_type", alerts.subject_of().alias("subject"), "severity", "message")
 
 
 def alerter_run(
@@ -42,7 +41,7 @@ def alerter_run(
     """The hourly alerter: move recent unacknowledged alerts to the outbox, most urgent first. It sends no mail."""
     with Workspace(spark, input_dir, output_dir) as workspace:
         outbox = steps.send(workspace, as_of, dry_run)
-    return outbox.select(
+    return outbox.result.select(
         "alert_id", "send_order", "severity", "subject", "provider", "provider_status", "acknowledged_at", "ack_by"
     )
 
@@ -62,15 +61,9 @@ def triage_critical_alerts(
 def acknowledge_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge recorded acknowledgements into the alert queue so that the first wins, and report the others."""
     with Workspace(spark, input_dir, output_dir) as workspace:
-        acks = alerts.acknowledgements(workspace.read(tables.API_RESPONSES))
-        merged = alerts.acknowledge(workspace.read(tables.ALERT_QUEUE), acks)
-        concurrently(
-            spark,
-            lambda: workspace.replace(tables.ALERT_QUEUE, merged.drop("applied_response_id")),
-            lambda: workspace.report("ignored_acknowledgements", alerts.ignored_acknowledgements(acks, merged)),
-        )
+        merged = steps.acknowledge(workspace)
     newly = "applied_response_id IS NOT NULL AS newly_acknowledged"
-    return merged.selectExpr("alert_id", "acknowledged_at", "ack_by", newly)
+    return merged.result.selectExpr("alert_id", "acknowledged_at", "ack_by", newly)
 
 
 def alert_feed(

@@ -11,6 +11,7 @@ from tidemark.operators.warehouse import check_suite, checks, inventory
 from tidemark.plans.incidents.steps import known_incidents, record_results
 from tidemark.session import concurrently, materialize
 from tidemark.sources import tables
+from tidemark.sources.changes import Change
 from tidemark.sources.damage import ReadableRows
 from tidemark.sources.summaries import FileSummaries
 from tidemark.sources.workspace import Workspace
@@ -63,11 +64,16 @@ def run_checks(
     return record_results(workspace, results, known, as_of)
 
 
-def extend_watch_list(workspace: Workspace) -> DataFrame:
+def extend_watch_list(workspace: Workspace) -> Change[DataFrame]:
     """Store the watch list with every mirrored table on it, and return it with `is_new`."""
-    watched = inventory.extend_watch_list(workspace.read(tables.WATCH_LIST), workspace.read(tables.WAREHOUSE_TABLES))
-    workspace.replace(tables.WATCH_LIST, watched.drop("is_new"))
-    return watched
+    listing = workspace.read(tables.WAREHOUSE_TABLES)
+
+    def extend() -> DataFrame:
+        watched = inventory.extend_watch_list(workspace.read(tables.WATCH_LIST), listing)
+        workspace.replace(tables.WATCH_LIST, watched.drop("is_new"))
+        return watched
+
+    return workspace.redoable(extend)
 
 
 def _file_writes(workspace: Workspace, watched: DataFrame) -> FileSummaries:

@@ -35,8 +35,8 @@ def check_history_append(
 def incident_lifecycle(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the incident table from the whole result history, as is needed after results arrived late."""
     with Workspace(spark, input_dir, output_dir) as workspace:
-        stored = workspace.replace(tables.INCIDENTS, incidents.as_incident_table(steps.implied_incidents(workspace)))
-    return incidents.from_incident_table(stored).drop("attached_on")
+        stored = steps.rebuild(workspace, steps.implied_incidents)
+    return stored.result.drop("attached_on")
 
 
 def incident_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,9 +53,8 @@ def incident_alerts(spark: SparkSession, input_dir: str, output_dir: str | None
 def incident_rollup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the incident table with floods grouped, day by day, under one parent per database; list the children."""
     with Workspace(spark, input_dir, output_dir) as workspace:
-        found = materialize(incidents.incident_lifecycle(workspace.read(tables.CHECK_RESULTS)))
-        stored = workspace.replace(tables.INCIDENTS, incidents.as_incident_table(incidents.replay_rollups(found)))
-    return incidents.attached_incidents(incidents.from_incident_table(stored))
+        stored = steps.rebuild(workspace, steps.replayed_incidents)
+    return incidents.attached_incidents(stored.result)
 
 
 def incident_board(spark: SparkSession, input_dir: str, output_dir: str | None = None, limit: int = 200) -> DataFrame:

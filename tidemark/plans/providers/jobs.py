@@ -39,10 +39,11 @@ def registry_sync(
     """Add newly listed services, jobs and hosts to the registry, and deactivate those that vanished."""
     with Workspace(spark, input_dir, output_dir) as workspace:
         registry = steps.sync_registry(workspace, as_of)
-    return registry.select("service_name", "platform", "region", "active", "change_type")
+    return registry.result.select("service_name", "platform", "region", "active", "change_type")
 
 
 def schedule_inventory(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every listed scheduler trigger with its target, last outcome and whether it still exists."""
     with Workspace(spark, input_dir, output_dir) as workspace:
-        return steps.sync_triggers(workspace)
+        triggers = steps.sync_triggers(workspace)
+    return triggers.result
