@@ -1,11 +1,14 @@
 """Which files of the warehouse export a job opens. All damage here is made up for the tests."""
 
+import json
 import os
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import orc
 
 from tests.exports import picked
 from tests.support import NOW, ago, assert_same_rows
@@ -15,6 +18,8 @@ from tidemark.operators.warehouse.check_suite import CHECKS
 from tidemark.plans.alerts.jobs import idle_sinks
 from tidemark.plans.checks import jobs
 from tidemark.sources import summaries
+from tidemark.sources.damage import ReadableRows
+from tidemark.sources.workspace import Workspace
 
 BY_TABLE = ["database_name", "table_name"]
 WATCH = {"cadence_minutes": 60, "active": True, "auto_discovered": False}
@@ -62,6 +67,35 @@ def test_twenty_damaged_files_cost_one_further_attempt(exports, monkeypatch, par
     assert reported.count("file:") == 20
 
 
+WRITERS = {
+    "parquet": pq.write_table,
+    "orc": lambda rows, path: orc.write_table(rows, path, compression="zlib"),
+    "json": lambda rows, path: path.write_text("\n".join(map(json.dumps, rows.to_pylist())) + "\n"),
+}
+DAMAGES = {
+    "overwritten": lambda content: b"\xff" * len(content),
+    "cut": lambda content: content[:-10],
+    "footer": lambda content: content[:-200] + b"\xff" * 170 + content[-30:],
+}
+
+
+@pytest.mark.parametrize("file_format", WRITERS)
+def test_one_search_finds_the_damaged_files_of_any_format_and_spares_empty_ones(spark, tmp_path, file_format):
+    folder = tmp_path / f"mirror_rows.{file_format}"
+    folder.mkdir()
+    rows = pa.Table.from_pylist([{"database_name": "shop", "table_name": "orders", "quantity": n} for n in range(100)])
+    WRITERS[file_format](rows, folder / "whole")
+    WRITERS[file_format](rows.slice(0, 0), folder / "without-rows")
+    damaged = {f"{name}-{n}": damage for name, damage in DAMAGES.items() for n in range(4)}
+    for name, damage in damaged.items():
+        (folder / name).write_bytes(damage((folder / "whole").read_bytes()))
+
+    source, attempts = ReadableRows(Workspace(spark, str(tmp_path))), []
+    total = source.compute(lambda own: attempts.append(1) or own.selectExpr("sum(quantity) AS n"), lambda: ["quantity"])
+    assert (picked(total, "n"), len(attempts)) == ([4950], 2)
+    assert [Path(path).name for path in source.damaged_files] == sorted(damaged)
+
+
 @pytest.mark.parametrize(("partitioned", "named_files"), [(True, 10), (False, 10), (True, 0)])
 def test_a_second_run_reads_only_changed_files_and_equals_a_full_scan(
     exports, tmp_path, monkeypatch, partitioned, named_files

@@ -3,11 +3,14 @@
 import logging
 import re
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+from pyarrow import orc, parquet
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, StructType
 
 from tidemark.functions.names import TABLE, quoted
 from tidemark.session import SPARK_ERRORS, materialize
@@ -17,8 +20,7 @@ from tidemark.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 FILE_PATH = "_metadata.file_path"
-# A Parquet file begins and ends with this mark. One without rows is little more than its list of columns.
-PARQUET_MARK = "PAR1"
+# A file without rows is little more than its list of columns.
 MAX_EMPTY_FILE_BYTES = 16 << 20
 
 _FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[^]]*] Encountered error while reading file (\S+)\.\s")
@@ -35,6 +37,33 @@ def is_among(file: str, paths: Iterable[str]) -> Column:
     return F.regexp_replace(file, "^[^/]*(//[^/]*)?", "").isin([urlsplit(path).path for path in paths])
 
 
+def _readable_columns(workspace: Workspace, export: tables.Export) -> StructType:
+    """The columns of an export's sound files, or of the first if there is a footer that Spark cannot even skip."""
+    try:
+        return workspace.read_export(export, mergeSchema="true", ignoreCorruptFiles="true", mode="DROPMALFORMED").schema
+    except SPARK_ERRORS:
+        for file in workspace.export_files(export).select("path").toLocalIterator():
+            with suppress(*SPARK_ERRORS):
+                return workspace.read_export_file(export, file.path).schema
+        raise
+
+
+def _states_no_rows(file_format: str) -> Column:
+    """Whether a Parquet or ORC file's `content` has a sound footer by which it is empty. Spark skips both alike."""
+
+    def is_empty(file: pa.BufferReader) -> bool:
+        try:
+            return (orc.ORCFile(file).nrows if file_format == "orc" else parquet.read_metadata(file).num_rows) == 0
+        except (pa.ArrowException, OSError):
+            return False
+
+    @F.arrow_udf("boolean")
+    def are_empty(contents: pa.Array) -> pa.Array:
+        return pa.array([is_empty(pa.BufferReader(content.as_buffer())) for content in contents], pa.bool_())
+
+    return are_empty("content")
+
+
 class ReadableRows:
     """The `rows` of `mirror_rows`, less what has turned out to be unreadable.
 
@@ -50,8 +79,7 @@ class ReadableRows:
             rows = workspace.read_export(export)
         except SPARK_ERRORS:
             # The one file that Spark takes the columns from may be the damaged one.
-            columns = workspace.read_export(export, mergeSchema="true", ignoreCorruptFiles="true").schema
-            rows = workspace.read_export(tables.Export(export.name, columns.toDDL()))
+            rows = workspace.read_export(tables.Export(export.name, _readable_columns(workspace, export).toDDL()))
         self.rows = self._all_rows = rows.where(in_files)
 
     def compute(self, query: Callable[[DataFrame], DataFrame], reads: Callable[[], Sequence[str]]) -> DataFrame:
@@ -103,24 +131,27 @@ class ReadableRows:
         self.rows = self.without_losses(self._all_rows, FILE_PATH)
 
     def _search(self, columns: Sequence[str]) -> list[str]:
-        """The Parquet files that yield fewer rows than their footer states, or that have no footer.
+        """The files that yield fewer rows than their footer states or than they have lines, or have no sound footer.
 
-        Spark is told to skip what it cannot read. Counting a file's rows reads only its footer, whereas a checksum
-        makes it decode the columns.
+        Spark is told to skip what it cannot read. Counting a file's rows decodes no column, whereas a checksum does.
         """
         export = tables.Export(tables.MIRROR_ROWS.name, self.rows.schema.toDDL())
-        if self._workspace.locate(export)[1] != "parquet":
-            return []
         read = [own.name for own in self.rows.schema if own.name in columns and isinstance(own.dataType, AtomicType)]
         file, files = F.col(FILE_PATH).alias("file"), self._workspace.export_files(tables.MIRROR_ROWS.export)
-        lenient = self._workspace.read_export(export, ignoreCorruptFiles="true").where(self._in_files).groupBy(file)
-        stated = lenient.agg(F.count("*").alias("stated"))
-        decoded = lenient.agg(F.count("*").alias("decoded"), F.max(F.hash(*map(quoted, read))).alias("checksum"))
+
+        def per_file(mode: str, *aggregates: Column) -> DataFrame:
+            lenient = self._workspace.read_export(export, ignoreCorruptFiles="true", mode=mode)
+            return lenient.where(self._in_files).groupBy(file).agg(*aggregates)
+
+        checksum = F.max(F.hash(*map(quoted, read))).alias("checksum")
+        stated = per_file("PERMISSIVE", F.count("*").alias("stated"))
+        decoded = per_file("DROPMALFORMED", F.count("*").alias("decoded"), checksum)
         listed = files.where(self._in_files).select(file)
         counts = materialize(listed.join(stated, "file", "left").join(decoded, "file", "left"))
         doubtful = dict(counts.where("stated IS NULL OR NOT decoded <=> stated").select("file", "stated").collect())
 
-        silent = files.where(is_among(FILE_PATH, (path for path, rows in doubtful.items() if rows is None)))
-        marked = f"string(substr(content, 1, 4)) = '{PARQUET_MARK}' AND string(substr(content, -4)) = '{PARQUET_MARK}'"
-        empty = silent.where(f"length <= {MAX_EMPTY_FILE_BYTES}").where(marked).select(file).collect()
-        return list(doubtful.keys() - {row.file for row in empty})
+        empty, (_, file_format) = {path for path in doubtful if doubtful[path] is None}, self._workspace.locate(export)
+        if empty and file_format != "json":
+            small = files.where(is_among(FILE_PATH, empty)).where(f"length <= {MAX_EMPTY_FILE_BYTES}")
+            empty = {row.file for row in small.where(_states_no_rows(file_format)).select(file).collect()}
+        return list(doubtful.keys() - empty)

@@ -1,6 +1,7 @@
 """What a job reads and writes: exports in an input folder, and the monitor's tables in an output folder."""
 
 import logging
+import re
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
@@ -89,7 +90,7 @@ class Workspace:
 
     def read_export(self, export: Export, **options: str) -> DataFrame:
         """An export as delivered, whatever jobs have stored since."""
-        reader = self.spark.read.options(**EXPORT_OPTIONS, **options)
+        reader = self.spark.read.options(**EXPORT_OPTIONS | options)
         if export.schema:
             reader = reader.schema(export.schema)
         found = self.locate(export)
@@ -97,6 +98,12 @@ class Workspace:
             return reader.parquet()
         return _load(reader, export, *(found or self._usual_place(export)))
 
+    def read_export_file(self, export: Export, path: str) -> DataFrame:
+        """The rows at one `path` of `export_files`, with their partition columns."""
+        folder, file_format = self.locate(export)
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+        return _load(self.spark.read.options(**EXPORT_OPTIONS, basePath=folder), export, literal, file_format)
+
     def export_files(self, export: Export) -> DataFrame:
         """One row per file of an export, with its partition columns. Only asking for its `content` opens it."""
         path, _ = self.locate(export) or self._usual_place(export)
