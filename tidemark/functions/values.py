@@ -83,23 +83,6 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
     return value.cast("string")
 
 
-def decimal_sum(number: Column | str) -> Column:
-    """Sum numbers or numeric text as decimals, and round only the total to a double. The sum of nothing is 0.
-
-    Every term is split into its whole part and 18 decimals, which are summed apart so that neither sum can overflow.
-    Whatever these cannot hold of a term, be it tiny or huge, is added as a double. That suits amounts of money; for
-    numbers of any size, use `exact_sums`.
-    """
-    number = F.col(number) if isinstance(number, str) else number
-    rough = number.try_cast("double")
-    # An exponent too small even for a double would take a decimal for ever to round.
-    exact = F.coalesce(F.when(rough != 0, number.try_cast("decimal(36, 18)")), F.lit(0))
-    units = exact.cast("bigint").cast("decimal(18, 0)")
-    whole, decimals = F.sum(units.cast("decimal(28, 0)")), F.sum(exact - units).cast("decimal(37, 18)")
-    total = F.coalesce((whole.try_cast("decimal(37, 18)") + decimals).cast("double"), whole.cast("double") + decimals)
-    return F.coalesce(total + F.sum(rough - exact.cast("double")), F.lit(0.0))
-
-
 def percent(part: Column | str, whole: Column | str) -> Column:
     """`part` as a percentage of `whole`, and 0 if there is no whole."""
     part = F.col(part) if isinstance(part, str) else part

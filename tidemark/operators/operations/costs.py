@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import json
 from tidemark.functions.clock import midnight, utc_day
-from tidemark.functions.values import decimal_sum, finite, percent
+from tidemark.functions.values import finite, is_number, percent
+from tidemark.operators.relational.sums import exact_sums
 from tidemark.operators.relational.top import top_overall
 
 RESOURCE = ["cost_source", "resource_name"]
@@ -66,7 +67,8 @@ def _reported_amounts(reports: DataFrame) -> DataFrame:
         WHEN 'cost_flat' THEN transform(flatten(array_compact(cost_flat.results)), r -> array('*', r.amount))
     END"""
     listed = reports.withColumns(shapes).selectExpr(*reports.columns, f"explode({items}) AS item")
-    amount = F.when(finite(F.expr("try_cast(item[1] AS double)")).isNotNull(), F.expr("item[1]")).otherwise("0")
+    text, rough = F.expr("item[1]"), finite(F.expr("try_cast(item[1] AS double)"))
+    amount = F.when(rough.isNull(), "0").when(is_number(text), text).otherwise(rough.cast("string"))
     return listed.select("*", F.expr("item[0] AS resource_name"), amount.alias("amount"))
 
 
@@ -75,14 +77,13 @@ def vendor_daily_costs(reports: DataFrame) -> DataFrame:
 
     Vendors restate recent days, so the newest report of a day sets the cost. Units stay as first reported.
     """
-    per_report = (
+    amounts = (
         _reported_amounts(reports.where("problem IS NULL"))
         .where("resource_name IS NOT NULL AND (double(amount) > 0 OR kind != 'cost_groups')")
         .selectExpr("*", "subject AS cost_source", "report_day AS period_start", "kind = 'cost_credits' AS in_credits")
-        .groupBy(*RESOURCE_DAY, "fetched_at", "response_id", "in_credits")
-        .agg(decimal_sum("amount").alias("amount"))
-        .where("amount > 0 OR in_credits")
     )
+    summed = exact_sums(amounts, [*RESOURCE_DAY, "fetched_at", "response_id", "in_credits"], F.col("amount"))
+    per_report = summed.withColumnRenamed("total", "amount").where("amount > 0 OR in_credits")
     version = "struct(fetched_at, response_id, amount, in_credits)"
     days = per_report.groupBy(*RESOURCE_DAY).agg(F.expr(f"min({version}) AS first"), F.expr(f"max({version}) AS last"))
     return days.selectExpr(
