@@ -26,7 +26,7 @@ def reconciliation_run(
     with Workspace(spark, input_dir, output_dir) as workspace:
         judged = steps.run_rules(workspace, as_of)
     figures = "total_a", "total_b", "diff_pct", "verdict", "status AS rule_status", "stable_runs"
-    return judged.selectExpr(*TABLE, "rule_id", *figures)
+    return judged.result.selectExpr(*TABLE, "rule_id", *figures)
 
 
 def reconcile_segments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
