@@ -32,17 +32,24 @@ LISTED_VALUES = 50
 _IS_VOLUME = "check_type = 'volume' AND coalesce(variable, '') = ''"
 
 
-def activity(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """The newest business date and write of each target's live rows, per segment value."""
-    return newest_sightings(sightings(rows, targets))
+def activity(rows: DataFrame, targets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The newest business date and write of each target's live rows, per segment value and any further columns."""
+    return merge_activity(_times(sightings(rows, targets, per), per), per)
 
 
-def newest_sightings(seen: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Reduce `sightings` to `activity`, continuing from an `earlier` result if there is one."""
-    times = seen.selectExpr(*VALUE, "event_time AS last_event", "synced_at AS last_sync")
-    if earlier is not None:
-        times = earlier.unionByName(times)
-    return times.groupBy(*VALUE).agg(F.expr("max(last_event) AS last_event"), F.expr("max(last_sync) AS last_sync"))
+def newest_sightings(seen: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Reduce `sightings` to `activity`, continuing from an `earlier` result."""
+    return merge_activity(earlier.unionByName(_times(seen)))
+
+
+def merge_activity(parts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The `activity` of some rows from that of their parts."""
+    newest = F.expr("max(last_event) AS last_event"), F.expr("max(last_sync) AS last_sync")
+    return parts.groupBy(*per, *VALUE).agg(*newest)
+
+
+def _times(seen: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return seen.selectExpr(*keep, *VALUE, "event_time AS last_event", "synced_at AS last_sync")
 
 
 def _limit(*weeks: str) -> Column:

@@ -1,5 +1,6 @@
 """Choosing the segments to watch in each table, such as platform or brand, and learning their values and rhythm."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,8 +105,8 @@ def active_segments(targets: DataFrame) -> DataFrame:
     return targets.where("status = 'active' AND variable != ''")
 
 
-def sightings(rows: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per live row and target, with the row's `segment_value`, `event_time` and `synced_at`.
+def sightings(rows: DataFrame, targets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per live row and target, with the row's `segment_value`, `event_time`, `synced_at` and `keep` columns.
 
     A segment target skips rows where it is null. A whole-table target sees all rows, with a null value. Works on
     streams too.
@@ -117,7 +118,8 @@ def sightings(rows: DataFrame, targets: DataFrame) -> DataFrame:
     timed = bound.with_event_time(bound.frame.where("is_live"))
     value = bound.text("variables", F.col("variable")).alias("segment_value")
     per_target = timed.withColumn("variable", F.explode("variables"))
-    seen = per_target.select(*SEGMENT, value, "event_date_column", "event_time", "synced_at")
+    kept = [bound.column(name).alias(name) for name in keep]
+    seen = per_target.select(*SEGMENT, value, "event_date_column", "event_time", "synced_at", *kept)
     return seen.where("segment_value IS NOT NULL OR variable = ''")
 
 

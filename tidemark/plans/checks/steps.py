@@ -2,18 +2,20 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import SYNC_COLUMN, TABLE
 from tidemark.operators.warehouse import check_suite, checks, inventory
+from tidemark.operators.warehouse.mirror import columns_read
 from tidemark.plans.incidents.steps import known_incidents, record_results
 from tidemark.session import concurrently, materialize
 from tidemark.sources import tables
 from tidemark.sources.changes import Change
 from tidemark.sources.damage import ReadableRows
-from tidemark.sources.summaries import FileSummaries
+from tidemark.sources.summaries import SOURCE_FILE, FileSummaries
 from tidemark.sources.workspace import Workspace
 
 _WATCHED_COLUMNS = (*TABLE, SYNC_COLUMN)
@@ -31,23 +33,38 @@ def table_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
     return checks.table_freshness(monitored, workspace.read(tables.WAREHOUSE_TABLES), seen, as_of)
 
 
+def _file_activity(files: FileSummaries, targets: DataFrame) -> DataFrame:
+    """The activity of all targets in each file. It depends on the columns that they name, and on their types."""
+    scopes, rows, named = check_suite.checked_scopes(targets), files.source.rows, check_suite.NAMING_SETTINGS
+    types = F.create_map(*(F.lit(part) for column in rows.dtypes for part in column))
+    typed = scopes.withColumn("types", F.array(*(F.try_element_at(types, F.col(name)) for name in named)))
+    reads = partial(columns_read, rows, scopes, named)
+    return files.of(typed, lambda own: checks.activity(own, scopes, [SOURCE_FILE]), reads, [*named, "types"])
+
+
 def run_checks(
     workspace: Workspace,
     as_of: datetime,
     force_refresh: bool = False,
     suite: Mapping[str, check_suite.Check] = check_suite.CHECKS,
 ) -> Change[DataFrame]:
-    """Run the checks that are due, record their results and incidents, and set when their tables are due again."""
+    """Run the checks that are due, record their results and incidents, and set when their tables are due again.
+
+    Unless the run is a trial, it keeps what it found in each file. Later runs read only the files that are new or
+    changed, and those that may hold a table whose segments or business date have been changed.
+    """
     targets, history = workspace.read(tables.TARGETS), workspace.read(tables.CHECK_RESULTS)
     work = materialize(check_suite.plan_checks(targets, history, as_of, force_refresh, suite))
+    files = None if workspace.is_trial else FileSummaries(workspace, tables.FILE_ACTIVITY)
     inputs = check_suite.CheckInputs(
         work=work,
-        source=ReadableRows(workspace),
+        source=files.source if files else ReadableRows(workspace),
         listing=workspace.read(tables.WAREHOUSE_TABLES),
         catalog=workspace.read(tables.CATALOG),
         values=workspace.read(tables.SEGMENT_VALUES),
         results=history,
         as_of=as_of,
+        summarised=partial(_file_activity, files, targets) if files else None,
     )
 
     def put_off() -> None:
@@ -76,8 +93,11 @@ def extend_watch_list(workspace: Workspace) -> Change[DataFrame]:
     return workspace.redoable(extend)
 
 
-def _file_writes(workspace: Workspace, watched: DataFrame) -> FileSummaries:
-    return FileSummaries(workspace, tables.FILE_WRITES, checks.daily_writes, _WATCHED_COLUMNS, watched)
+def _file_writes(files: FileSummaries, watched: DataFrame, store: bool) -> DataFrame:
+    def summarise(rows: DataFrame) -> DataFrame:
+        return checks.daily_writes(rows.select(*_WATCHED_COLUMNS, SOURCE_FILE))
+
+    return files.of(watched, summarise, lambda: _WATCHED_COLUMNS, store=store)
 
 
 def _noting_unread(verdicts: DataFrame, source: ReadableRows) -> DataFrame:
@@ -94,10 +114,10 @@ def record_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
     counts those that cannot be traced to a table, and so might have changed any verdict.
     """
     watched = workspace.read(tables.WATCH_LIST).where("active")
-    writes = _file_writes(workspace, watched)
-    writes.store()
-    verdicts = _noting_unread(materialize(checks.adaptive_freshness(writes.rows, watched, as_of)), writes.source)
-    writes.source.report("unreadable_watched_tables")
+    files = FileSummaries(workspace, tables.FILE_WRITES)
+    writes = _file_writes(files, watched, store=True)
+    verdicts = _noting_unread(materialize(checks.adaptive_freshness(writes, watched, as_of)), files.source)
+    files.source.report("unreadable_watched_tables")
     workspace.append(tables.FRESHNESS_HISTORY, verdicts.withColumn("checked_at", F.lit(as_of)), as_of)
     return verdicts
 
@@ -110,8 +130,9 @@ def current_freshness(workspace: Workspace, as_of: datetime) -> DataFrame:
         if watched.join(stored, TABLE, "left_anti").isEmpty():
             return stored.join(watched, TABLE, "left_semi")
     if workspace.holds(tables.FILE_WRITES):
-        writes = _file_writes(workspace, watched)
-        return _noting_unread(checks.adaptive_freshness(writes.rows, watched, as_of), writes.source)
+        files = FileSummaries(workspace, tables.FILE_WRITES)
+        writes = _file_writes(files, watched, store=False)
+        return _noting_unread(checks.adaptive_freshness(writes, watched, as_of), files.source)
 
     def from_all_rows(rows: DataFrame) -> DataFrame:
         return checks.adaptive_freshness(checks.daily_writes(rows.select(*_WATCHED_COLUMNS)), watched, as_of)

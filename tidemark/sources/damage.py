@@ -68,34 +68,39 @@ class ReadableRows:
     """The `rows` of `mirror_rows`, less what has turned out to be unreadable.
 
     If the export is partitioned by database and table, a damaged file costs its whole table and no other. If not, only
-    the file is left out, and nothing tells whose rows it held. `in_files` is a condition on a file's `_metadata` and
-    partition columns; other files are not looked at.
+    the file is left out, and nothing tells whose rows it held.
     """
 
-    def __init__(self, workspace: Workspace, in_files: Column | str = "true"):
-        self._workspace, self._in_files, export = workspace, in_files, tables.MIRROR_ROWS.export
+    def __init__(self, workspace: Workspace):
+        self._workspace, export = workspace, tables.MIRROR_ROWS.export
         self._damaged: dict[str, str] = {}
         try:
             rows = workspace.read_export(export)
         except SPARK_ERRORS:
             # The one file that Spark takes the columns from may be the damaged one.
             rows = workspace.read_export(tables.Export(export.name, _readable_columns(workspace, export).toDDL()))
-        self.rows = self._all_rows = rows.where(in_files)
-
-    def compute(self, query: Callable[[DataFrame], DataFrame], reads: Callable[[], Sequence[str]]) -> DataFrame:
+        self.rows = self._all_rows = rows
+
+    def compute(
+        self,
+        query: Callable[[DataFrame], DataFrame],
+        reads: Callable[[], Sequence[str]],
+        in_files: Column | str = "true",
+    ) -> DataFrame:
         """Materialize a query of the rows, leaving out the files or tables that it fails on.
 
         The first failure starts one search of all files for damage in the columns that the query `reads`, so that any
         number of them costs a single further attempt. What that search cannot see is left out as it is met.
+        `in_files` is a condition on a file's `_metadata` and partition columns; other files are not looked at.
         """
         while True:
             try:
-                return materialize(query(self.rows))
+                return materialize(query(self.rows.where(in_files)))
             except SPARK_ERRORS as error:
                 failed = _FAILED_FILE.search(str(error))
                 if not failed or urlsplit(failed[1]).path in self._damaged:
                     raise
-                self._leave_out([failed[1], *([] if self._damaged else self._search(reads()))])
+                self._leave_out([failed[1], *([] if self._damaged else self._search(reads(), in_files))])
 
     @property
     def damaged_files(self) -> list[str]:
@@ -130,7 +135,7 @@ class ReadableRows:
         log.error("Cannot read %d files, such as %s", len(self._damaged), paths[0])
         self.rows = self.without_losses(self._all_rows, FILE_PATH)
 
-    def _search(self, columns: Sequence[str]) -> list[str]:
+    def _search(self, columns: Sequence[str], in_files: Column | str) -> list[str]:
         """The files that yield fewer rows than their footer states or than they have lines, or have no sound footer.
 
         Spark is told to skip what it cannot read. Counting a file's rows decodes no column, whereas a checksum does.
@@ -141,12 +146,12 @@ class ReadableRows:
 
         def per_file(mode: str, *aggregates: Column) -> DataFrame:
             lenient = self._workspace.read_export(export, ignoreCorruptFiles="true", mode=mode)
-            return lenient.where(self._in_files).groupBy(file).agg(*aggregates)
+            return lenient.where(in_files).groupBy(file).agg(*aggregates)
 
         checksum = F.max(F.hash(*map(quoted, read))).alias("checksum")
         stated = per_file("PERMISSIVE", F.count("*").alias("stated"))
         decoded = per_file("DROPMALFORMED", F.count("*").alias("decoded"), checksum)
-        listed = files.where(self._in_files).select(file)
+        listed = files.where(in_files).select(file)
         counts = materialize(listed.join(stated, "file", "left").join(decoded, "file", "left"))
         doubtful = dict(counts.where("stated IS NULL OR NOT decoded <=> stated").select("file", "stated").collect())
 

@@ -119,6 +119,10 @@ SEGMENT_ACTIVITY = """
     last_sync timestamp
 """
 
+FILE_ACTIVITY = f"""
+    file string, file_size bigint, file_modification_time timestamp, settings_hash bigint, {SEGMENT_ACTIVITY}
+"""
+
 FILE_WRITES = """
     file string, file_size bigint, file_modification_time timestamp, database_name string, table_name string, day date,
     newest timestamp, written bigint

@@ -128,6 +128,7 @@ COST_HISTORY = Table("cost_history", ("cost_source", "resource_name", "period_st
 COST_DIGEST = Table("cost_digest")
 FRESHNESS_HISTORY = Table("freshness_history", (*TABLE, "checked_at"), "checked_at")
 FILE_WRITES = Table("file_writes", schema=schemas.FILE_WRITES)
+FILE_ACTIVITY = Table("file_activity", schema=schemas.FILE_ACTIVITY)
 CHECK_HISTORY = Table("check_history", ("result_id",), "run_ts", by_day=True)
 INCIDENTS = Table("incidents", ("incident_id",), "open_until")
 ANNOTATIONS = Table("annotations", ("response_id",))

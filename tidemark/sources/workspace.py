@@ -40,7 +40,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         apply_job_defaults(spark)
-        self.spark = spark
+        self.spark, self.is_trial = spark, not output_dir
         self._input_dir = str(input_dir).rstrip("/")
         self._files = Files(spark)
         if not self._files.exists(self._input_dir):
