@@ -1,5 +1,6 @@
 """Which files of the warehouse export a job opens. All damage here is made up for the tests."""
 
+import gzip
 import json
 import os
 import shutil
@@ -96,6 +97,21 @@ def test_one_search_finds_the_damaged_files_of_any_format_and_spares_empty_ones(
     assert [Path(path).name for path in source.damaged_files] == sorted(damaged)
 
 
+def test_one_search_finds_compressed_files_that_are_cut_off_anywhere(spark, tmp_path):
+    folder = tmp_path / "mirror_rows.json"
+    folder.mkdir()
+    rows = ({"database_name": "shop", "table_name": "orders", "quantity": n} for n in range(5000))
+    whole = gzip.compress("".join(f"{json.dumps(row)}\n" for row in rows).encode())
+    damaged = {f"cut-{size}.gz": whole[:size] for size in (5, 30, len(whole) // 3, len(whole) // 2, len(whole) - 20)}
+    for name, content in {"whole.gz": whole, "joined.gz": whole * 2, "empty.gz": gzip.compress(b""), **damaged}.items():
+        (folder / name).write_bytes(content)
+
+    source, attempts = ReadableRows(Workspace(spark, str(tmp_path))), []
+    total = source.compute(lambda own: attempts.append(1) or own.selectExpr("sum(quantity) AS n"), lambda: ["quantity"])
+    assert (picked(total, "n"), len(attempts)) == ([3 * sum(range(5000))], 2)
+    assert [Path(path).name for path in source.damaged_files] == sorted(damaged)
+
+
 @pytest.mark.parametrize(("partitioned", "named_files"), [(True, 10), (False, 10), (True, 0)])
 def test_a_second_run_reads_only_changed_files_and_equals_a_full_scan(
     exports, tmp_path, monkeypatch, partitioned, named_files

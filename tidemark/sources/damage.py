@@ -22,7 +22,11 @@ log = logging.getLogger(__name__)
 FILE_PATH = "_metadata.file_path"
 # A file without rows is little more than its list of columns.
 MAX_EMPTY_FILE_BYTES = 16 << 20
+# The search holds a compressed file whole while it unpacks it. A larger one that is cut off costs a retry of its own.
+MAX_UNPACKED_FILE_BYTES = 64 << 20
 
+# The endings of compressed text files, and their codecs.
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 _FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[^]]*] Encountered error while reading file (\S+)\.\s")
 
 
@@ -64,6 +68,27 @@ def _states_no_rows(file_format: str) -> Column:
     return are_empty("content")
 
 
+def _broken_archives(files: DataFrame) -> DataFrame:
+    """The compressed `files` that do not unpack to their end. To a lenient scan they only look shorter."""
+
+    def unpacks(content: pa.Buffer, ending: str) -> bool:
+        try:
+            with pa.CompressedInputStream(pa.BufferReader(content), _CODECS[ending]) as stream:
+                while stream.read(1 << 20):
+                    pass
+        except (pa.ArrowException, OSError):
+            return False
+        return True
+
+    @F.arrow_udf("boolean")
+    def are_whole(contents: pa.Array, endings: pa.Array) -> pa.Array:
+        return pa.array([unpacks(own.as_buffer(), end.as_py()) for own, end in zip(contents, endings)], pa.bool_())
+
+    ending = F.substring_index(FILE_PATH, ".", -1)
+    compressed = files.where(ending.isin(*_CODECS)).where(f"length <= {MAX_UNPACKED_FILE_BYTES}")
+    return compressed.where(~are_whole("content", ending))
+
+
 class ReadableRows:
     """The `rows` of `mirror_rows`, less what has turned out to be unreadable.
 
@@ -139,6 +164,7 @@ class ReadableRows:
         """The files that yield fewer rows than their footer states or than they have lines, or have no sound footer.
 
         Spark is told to skip what it cannot read. Counting a file's rows decodes no column, whereas a checksum does.
+        Compressed JSON files state no count, and are unpacked to see whether they are whole.
         """
         export = tables.Export(tables.MIRROR_ROWS.name, self.rows.schema.toDDL())
         read = [own.name for own in self.rows.schema if own.name in columns and isinstance(own.dataType, AtomicType)]
@@ -159,4 +185,5 @@ class ReadableRows:
         if empty and file_format != "json":
             small = files.where(is_among(FILE_PATH, empty)).where(f"length <= {MAX_EMPTY_FILE_BYTES}")
             empty = {row.file for row in small.where(_states_no_rows(file_format)).select(file).collect()}
-        return list(doubtful.keys() - empty)
+        broken = _broken_archives(files.where(in_files)).select(file).collect() if file_format == "json" else []
+        return [*(doubtful.keys() - empty), *(row.file for row in broken)]
