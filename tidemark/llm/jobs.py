@@ -106,7 +106,8 @@ def secret_findings(
 ) -> DataFrame:
     """Find the credentials in `documents`, and tell live-looking ones from copied examples by who holds them.
 
-    `spans` lists all findings as kind:start:end, and `base_sha256` digests that list without the speculative kinds.
+    `spans` lists all whole matches as kind:start:end, and `base_sha256` digests that list without the speculative
+    kinds. `findings` also tells where in its match each secret begins.
     """
     scanned = secret_scan.scan_secrets(read_table(spark, input_dir, "documents"), F.col(owner), F.col(repository))
     firm = [detector.kind for detector in secret_scan.DETECTORS if not detector.speculative]
@@ -114,8 +115,13 @@ def secret_findings(
     def having(field: str, *values: str) -> Column:
         return F.filter("findings", lambda finding: finding[field].isin(*values))
 
+    def placed(own: Column) -> Column:
+        rank = F.array_position(F.lit([detector.kind for detector in secret_scan.DETECTORS]), own.kind)
+        span = F.concat_ws(":", own.kind, own.match_start, own.end)
+        return F.struct(own.match_start.alias("start"), rank.alias("rank"), span.alias("span"))
+
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda own: F.concat_ws(":", own.kind, own.start, own.end)), ",")
+        return F.array_join(F.sort_array(F.transform(findings, placed))["span"], ",")
 
     return scanned.select(
         "doc_id",
