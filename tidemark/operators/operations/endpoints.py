@@ -255,7 +255,7 @@ def _lines_during(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Per request `log_id`, the `text` of the first application lines that its service logged while it ran.
 
     The sweep numbers a service's lines and tells each request the number reached when it began. Its lines are then
-    those with the next numbers, which an equi-join finds.
+    those with the next numbers. They lie within two pages of `CONTEXT_LINES` lines, which an equi-join finds.
     """
     app_lines = lines.where(IS_APP_LINE)
     logged = with_message(app_lines).selectExpr("service_name", "ts", "1 AS is_line", "log_id", "message").distinct()
@@ -268,10 +268,13 @@ def _lines_during(requests: DataFrame, lines: DataFrame) -> DataFrame:
     swept = sweep.running(sums={"line_no": "is_line"}, maxima={"running_until": "ends_at"}).rows
     relevant = materialize(swept.where("is_line = 0 OR unix_micros(ts) <= running_until"))
 
-    wanted = relevant.where("is_line = 0").selectExpr(
-        "service_name", "log_id", "ends_at", f"explode(sequence(line_no + 1, line_no + {CONTEXT_LINES})) AS line_no"
+    paged = relevant.withColumn("page", F.expr(f"line_no DIV {CONTEXT_LINES}"))
+    wanted = paged.where("is_line = 0").selectExpr(
+        "service_name", "log_id", "ends_at", "line_no AS reached", "explode(array(page, page + 1)) AS page"
     )
-    found = relevant.where("is_line = 1").select("service_name", "line_no", "ts", "message")
-    during = wanted.join(found, ["line_no", "service_name"]).where("unix_micros(ts) <= ends_at")
+    found = paged.where("is_line = 1").select("service_name", "page", "line_no", "ts", "message")
+    # Both sides grow with the logs, and take many times the compressed size by which Spark would choose to broadcast.
+    nearby = wanted.join(found.hint("merge"), ["page", "service_name"])
+    during = nearby.where(f"line_no - reached BETWEEN 1 AND {CONTEXT_LINES} AND unix_micros(ts) <= ends_at")
     text = F.expr(r"array_join(sort_array(collect_list(struct(line_no, message))).message, '\n') AS text")
     return during.groupBy("log_id").agg(text)
